@@ -41,8 +41,10 @@ def vm_image_classifier(
 
 def payload_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every payload scored for hostility, with a report of the area under the ROC curve."""
-    fitted = classify_payloads(*read_tables(spark, data_dir, "packets", "packet_labels"))
-    return fitted.reported_to(f"{output_folder(spark, out_dir)}/payload_classifier.json")
+    packets, labels = read_tables(spark, data_dir, "packets", "packet_labels")
+    out_dir = output_folder(spark, out_dir)
+    fitted = classify_payloads(packets, labels, f"{out_dir}/payload_model")
+    return fitted.reported_to(f"{out_dir}/payload_classifier.json")
 
 
 def traffic_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
