@@ -1,39 +1,53 @@
-"""Backfill a live job from stored logs."""
+"""Backfill a live job from stored logs. Called again on the same `out_dir`, a backfill resumes."""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.functions.times import DAY, slot_number
+from fleetgauge.sinks.datasets import save_parquet
+from fleetgauge.sources.schemas import LOGS
+from fleetgauge.sources.tables import read_table, table_path
 from fleetgauge.storage import Storage, literal
-from fleetgauge.streaming.runtime import LiveJob, read_feed
-from fleetgauge.workspace import new_run_folder
+from fleetgauge.streaming.catalog import JobBuilder, connect, input_tables
 
 
-def replay(build_job: Callable[..., LiveJob], *logs: DataFrame, step: timedelta = DAY) -> DataFrame:
-    """Feed `logs`, unchanged, to the job `build_job(*feeds)` and return its final table.
+def replay_in_place(
+    build: JobBuilder, spark: SparkSession, data_dir: str, out_dir: str
+) -> DataFrame:
+    """Stream the logs' files as they lie through a job that takes rows in any order."""
+    job = connect(build, spark, data_dir, out_dir)
+    job.process_available()
+    return job.read()
+
 
-    A stored log may lie in any order. It is delivered one `step` of recorded_at at a time, which
-    gives the job the order of arrival it counts on and keeps its state to about one step.
+def replay_by_arrival(
+    build: JobBuilder, spark: SparkSession, data_dir: str, out_dir: str, step: timedelta = DAY
+) -> DataFrame:
+    """Deliver the logs, unchanged, one `step` of recorded_at per batch, and return the job's table.
+
+    A stored log may lie in any order. This gives a job the order of arrival that its watermark
+    counts on, and keeps its state to about one step.
     """
-    spark = logs[0].sparkSession
-    storage, folder = Storage(spark), new_run_folder(spark)
-    feeds, deliveries = [], defaultdict(list)
-    for number, log in enumerate(logs):
-        waiting, inbox = f"{folder}/waiting_{number}", f"{folder}/inbox_{number}"
-        by_step = log.withColumn("arrival", slot_number("recorded_at", step))
-        by_step.write.partitionBy("arrival").parquet(waiting)
+    storage, inbox = Storage(spark), f"{out_dir}/replay_inbox"
+    deliveries = defaultdict(list)
+    for name in set(input_tables(build)).intersection(LOGS):
+        waiting = f"{out_dir}/replay_waiting/{name}"
+        if not storage.exists(table_path(inbox, name)):
+            log = read_table(spark, data_dir, name)
+            by_step = log.withColumn("arrival", slot_number("recorded_at", step))
+            save_parquet(by_step, waiting, ["arrival"])
+            storage.make_folder(table_path(inbox, name))
         for delivery in storage.glob(f"{literal(waiting)}/arrival=*"):
             arrival = int(delivery.name.removeprefix("arrival="))
-            deliveries[arrival].append((delivery.path, f"{inbox}/{arrival}"))
-        storage.make_folder(inbox)
-        feeds.append(read_feed(spark, inbox, log.schema))
+            deliveries[arrival].append((delivery.path, f"{table_path(inbox, name)}/{arrival}"))
 
-    job = build_job(*feeds)
+    job = connect(build, spark, data_dir, out_dir, feed_dir=inbox)
+    if storage.glob(f"{literal(inbox)}/*/*"):
+        job.process_available()
     for arrival in sorted(deliveries):
         for waiting, arrived in deliveries[arrival]:
             storage.rename(waiting, arrived)
