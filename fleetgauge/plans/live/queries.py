@@ -1,69 +1,84 @@
-"""Each plan replays stored logs through one live job and returns the job's final table."""
+"""Each plan replays stored logs through one live job and returns the job's final table.
 
-from __future__ import annotations
+Run again with the same `out_dir`, a plan resumes where it stopped.
+"""
 
-from collections.abc import Callable, Sequence
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.sources.tables import read_tables
+from fleetgauge.plans.defaults import output_folder
 from fleetgauge.streaming import flows, meters, packets
-from fleetgauge.streaming.replay import replay
-from fleetgauge.streaming.runtime import LiveJob
-from fleetgauge.workspace import new_run_folder
+from fleetgauge.streaming.replay import replay_by_arrival, replay_in_place
 
 
-def _replay(
-    spark: SparkSession,
-    data_dir: str,
-    job: Callable[..., LiveJob],
-    logs: Sequence[str],
-    lookups: Sequence[str] = (),
+def stream_sample_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    static, out_dir = read_tables(spark, data_dir, *lookups), new_run_folder(spark)
-    return replay(lambda *feeds: job(*feeds, *static, out_dir), *read_tables(spark, data_dir, *logs))
-
-
-def stream_sample_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meter feed validated, rid of redelivered readings and appended to an archive."""
-    return _replay(spark, data_dir, meters.sample_ingest, ["samples"])
+    out_dir = output_folder(spark, out_dir)
+    return replay_in_place(meters.sample_ingest, spark, data_dir, out_dir)
 
 
-def stream_cpu_hour_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cpu_hour_avg(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Every resource's one-hour CPU mean, refreshed every ten minutes."""
-    return _replay(spark, data_dir, meters.cpu_hour_average, ["samples"])
+    out_dir = output_folder(spark, out_dir)
+    return replay_by_arrival(meters.cpu_hour_average, spark, data_dir, out_dir)
 
 
-def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_readings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The newest reading of every resource and meter."""
-    return _replay(spark, data_dir, meters.latest_readings, ["samples"])
+    out_dir = output_folder(spark, out_dir)
+    return replay_in_place(meters.latest_readings, spark, data_dir, out_dir)
 
 
-def stream_silent_vms(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silent_vms(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """VMs that sent no CPU sample for more than half an hour, and when they resumed."""
-    return _replay(spark, data_dir, meters.silent_vms, ["samples"])
+    out_dir = output_folder(spark, out_dir)
+    return replay_by_arrival(meters.silent_vms, spark, data_dir, out_dir)
 
 
-def stream_vm_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vm_edges(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The weighted VM links of each two-hour window, corrected for late readings."""
-    return _replay(spark, data_dir, flows.vm_links, ["flows"], ["mac_to_rid", "rid_to_id"])
+    out_dir = output_folder(spark, out_dir)
+    return replay_in_place(flows.vm_links, spark, data_dir, out_dir)
 
 
-def stream_link_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_link_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each MAC pair's conversations, ended by 15 minutes of quiet."""
-    return _replay(spark, data_dir, flows.link_sessions, ["flows"])
+    out_dir = output_folder(spark, out_dir)
+    return replay_by_arrival(flows.link_sessions, spark, data_dir, out_dir)
 
 
-def stream_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rate_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Live alerts for sources that open more than ten connections in two seconds."""
-    return _replay(spark, data_dir, packets.flood_alerts, ["packets"])
+    out_dir = output_folder(spark, out_dir)
+    return replay_by_arrival(packets.flood_alerts, spark, data_dir, out_dir)
 
 
-def stream_content_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_content_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Live alerts for forbidden web content, addressed to the attacked VM and its project."""
-    return _replay(spark, data_dir, packets.content_alerts, ["packets"], ["mac_to_rid", "vm_info"])
+    out_dir = output_folder(spark, out_dir)
+    return replay_in_place(packets.content_alerts, spark, data_dir, out_dir)
 
 
-def stream_syn_cpu_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_syn_cpu_impact(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """A VM's CPU in the ten-minute windows in which many connections were opened to it."""
-    return _replay(spark, data_dir, packets.syn_cpu_impact, ["packets", "samples"], ["mac_to_rid"])
+    out_dir = output_folder(spark, out_dir)
+    return replay_by_arrival(packets.syn_cpu_impact, spark, data_dir, out_dir)

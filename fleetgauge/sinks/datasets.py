@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +22,14 @@ def hour_folders(ts: str = "ts") -> dict[str, Column]:
     return {**day_folders(ts), "hour": utc_hour_of_day(ts)}
 
 
+def save_parquet(rows: DataFrame, path: str, levels: Sequence[str] = ()) -> None:
+    """Write rows in place of all earlier ones, in folders by the columns `levels`."""
+    _save(rows.sparkSession, rows.write.partitionBy(*levels).mode("overwrite"), path)
+
+
 def write_dataset(rows: DataFrame, path: str) -> DataFrame:
     """Write a dataset in place of the earlier one, and return it as read back."""
-    _save(rows.sparkSession, rows.write.mode("overwrite"), path)
+    save_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 

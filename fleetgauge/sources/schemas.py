@@ -87,6 +87,9 @@ SCHEMAS = {
     "packet_labels": _schema(packet_id=_LONG, hostile=_INT),
 }
 
+# The tables that collectors keep adding to. The others describe the cloud as it stands.
+LOGS = ("samples", "flows", "packets")
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it with another type."""

@@ -17,9 +17,13 @@ class Inventory(NamedTuple):
     mac_to_rid: DataFrame
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table with its declared schema, after checking that the files have it."""
-    path = f"{folder}/{name}.parquet"
+    path = table_path(folder, name)
     check_schema(spark.read.parquet(path).schema, SCHEMAS[name], path)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
@@ -30,3 +34,9 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def read_inventory(spark: SparkSession, folder: str) -> Inventory:
     return Inventory(*read_tables(spark, folder, *Inventory._fields))
+
+
+def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stream a log with its declared schema: the files that it has, then those that arrive."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return reader.parquet(table_path(folder, name), recursiveFileLookup=True)

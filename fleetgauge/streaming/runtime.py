@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -10,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from fleetgauge.functions.times import HOUR, SECOND, micros, micros_between
 from fleetgauge.session import session_setting
@@ -22,6 +22,8 @@ TOLERANCE = HOUR
 # it. With this delay the watermark only frees state and never drops such a row.
 _WATERMARK_DELAY = f"{2 * TOLERANCE // SECOND + 1} seconds"
 
+_NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 @dataclass(frozen=True)
 class LiveJob:
@@ -35,35 +37,28 @@ class LiveJob:
     writers: Sequence[DataStreamWriter]
     read: Callable[[], DataFrame]
 
-    def start(self, every: timedelta) -> list[StreamingQuery]:
-        """Keep running, and look for new files at the given interval."""
-        return self._start(processingTime=f"{every.total_seconds()} seconds")
+    def running(self, every: timedelta) -> AbstractContextManager[list[StreamingQuery]]:
+        """Run for the length of a `with` block, looking for new files at the given interval."""
+        return self._started(processingTime=f"{every.total_seconds()} seconds")
 
     def process_available(self) -> None:
         """Work off everything that has arrived, then stop."""
-        queries = self._start(availableNow=True)
-        try:
+        with self._started(availableNow=True) as queries:
             for query in queries:
                 query.awaitTermination()
+
+    @contextmanager
+    def _started(self, **trigger: object) -> Iterator[list[StreamingQuery]]:
+        queries = []
+        try:
+            # No output waits for the watermark, so a batch without new rows has nothing to emit.
+            with session_setting(self.spark, _NO_DATA_BATCHES, "false"):
+                queries.extend(writer.trigger(**trigger).start() for writer in self.writers)
+            yield queries
         finally:
             for query in queries:
                 query.stop()
 
-    def _start(self, **trigger: object) -> list[StreamingQuery]:
-        # No output waits for the watermark, so a batch without new rows would have nothing to emit.
-        with session_setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-            return [writer.trigger(**trigger).start() for writer in self.writers]
-
-
-def read_feed(
-    spark: SparkSession, folder: str, schema: StructType, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files that arrive anywhere below `folder`, oldest first."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
-
 
 def on_time() -> Column:
     """Whether ts is known and within `TOLERANCE` of recorded_at; never null."""
