@@ -17,12 +17,12 @@ from fleetgauge.jobs.connection_graphs import publish_vm_graph
 from fleetgauge.jobs.cpu_report import report_vm_cpu
 from fleetgauge.jobs.inventory import import_inventory
 from fleetgauge.plans.catalog import all_plans
-from fleetgauge.session import build_session
+from fleetgauge.session import LARGE_STATE_SETTINGS, build_session
 from fleetgauge.sources.archive import FLOW_METER, METER_PLACEHOLDER
 from fleetgauge.sources.database import InventoryDatabase
 from fleetgauge.sources.tables import read_inventory
 from fleetgauge.streaming.catalog import LIVE_JOBS, connect
-from fleetgauge.workspace import new_run_folder
+from fleetgauge.workspace import new_scratch_folder
 
 USAGE_STATUS = 1
 
@@ -53,7 +53,7 @@ def _connection_graph(arguments: argparse.Namespace) -> None:
     spark = build_session(f"Connection graph of {arguments.vmid}")
     if arguments.inventory.startswith("jdbc:"):
         database = _database(arguments.inventory, arguments.jdbc_settings)
-        inventory = import_inventory(spark, database, new_run_folder(spark))
+        inventory = import_inventory(spark, database, new_scratch_folder(spark).path)
     else:
         inventory = read_inventory(spark, arguments.inventory)
     publish_vm_graph(
@@ -94,7 +94,7 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _live(arguments: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder of tables."""
-    spark = build_session(arguments.job)
+    spark = build_session(arguments.job, settings=LARGE_STATE_SETTINGS)
     job = connect(LIVE_JOBS[arguments.job], spark, arguments.data_dir, arguments.out_dir)
     if arguments.every is None:
         job.process_available()

@@ -48,6 +48,11 @@ class TimeWindow:
     def covers(self, column: str = "ts") -> Column:
         return F.col(column).between(F.lit(self.start), F.lit(self.end))
 
+    def widened(self, width: timedelta) -> TimeWindow:
+        """The window grown to the whole clock slots of `width` that it touches."""
+        slots = self.slots(width)
+        return TimeWindow(slots[0], slots[-1] + width - timedelta.resolution)
+
     def slots(self, width: timedelta) -> list[datetime]:
         """The starts of the clock slots of `width`, such as days, that the window touches."""
         first, last = ((moment - EPOCH) // width for moment in (self.start, self.end))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetgauge.graph.topology import Topology, name_groups, with_peer_values
 from fleetgauge.operators.links import from_both_ends, join_ends
 from fleetgauge.operators.skew import join_skewed
-from fleetgauge.workspace import Checkpoint, checkpoint
+from fleetgauge.workspace import checkpoint
 
 
 def connected_components(graph: Topology) -> DataFrame:
@@ -32,13 +32,14 @@ def connected_components(graph: Topology) -> DataFrame:
             "id", F.explode(F.array("id", "peer")).alias("label")
         )
         priority = F.xxhash64("label", F.lit(len(contractions)))
-        merged = checkpoint(candidates.groupBy("id").agg(F.min_by("label", priority).alias("label")))
+        lowest = F.min_by("label", priority).alias("label")
+        merged = checkpoint(candidates.groupBy("id").agg(lowest))
         contractions.append(merged)
-        between = join_ends(links.rows, merged.lookup, "id").select(
+        between = join_ends(links.rows, merged.rows, "id").select(
             F.least("src_label", "dst_label").alias("src_id"),
             F.greatest("src_label", "dst_label").alias("dst_id"),
         )
-        links = checkpoint(between.where(F.col("src_id") != F.col("dst_id")).distinct())
+        links = links.advance(between.where(F.col("src_id") != F.col("dst_id")).distinct())
 
     unmerged = graph.vertices.select("id", F.col("id").alias("label"))
     steps = [unmerged, *(merged.rows for merged in contractions)]
@@ -60,11 +61,11 @@ def hop_distances(graph: Topology, starts: DataFrame) -> DataFrame:
     adjacency = checkpoint(graph.adjacency()).rows
     levels = [checkpoint(starts.select("id", F.lit(None).cast("long").alias("via_id")))]
     while levels[-1].count:
-        reached = with_peer_values(adjacency, levels[-1].lookup.select("id"))
+        reached = with_peer_values(adjacency, levels[-1].rows.select("id"))
         reached = reached.groupBy("id").agg(F.min("peer").alias("via_id"))
         # Without directions, a level's neighbours lie at most one level back.
         for known in levels[-2:]:
-            reached = reached.join(known.lookup.select("id"), "id", "left_anti")
+            reached = reached.join(known.rows.select("id"), "id", "left_anti")
         levels.append(checkpoint(reached))
     numbered = (
         level.rows.select("id", F.lit(hops).alias("hops"), "via_id")
@@ -85,45 +86,44 @@ def dependency_cycles(graph: Topology) -> DataFrame:
     for seed in count():
         if not links.count:
             break
-        marks = checkpoint(
-            _lowest_each_way(links, seed)
-            .groupBy("id")
-            .agg(
-                F.max(F.when(F.col("outgoing"), F.col("label"))).alias("reaches"),
-                F.max(F.when(~F.col("outgoing"), F.col("label"))).alias("reached_by"),
-            )
+        ways = {"reaches": F.col("outgoing"), "reached_by": ~F.col("outgoing")}
+        learned = (
+            F.coalesce(F.max(F.when(way, F.col("label"))), "id").alias(name)
+            for name, way in ways.items()
         )
+        marks = checkpoint(_lowest_each_way(links.rows, seed).groupBy("id").agg(*learned))
         on_cycle = marks.rows.where(F.col("reaches") == F.col("reached_by"))
         settled.append(on_cycle.select("id", "reaches"))
-        undecided = join_ends(links.rows, marks.lookup, "id").where(
+        undecided = join_ends(links.rows, marks.rows, "id").where(
             (F.col("src_reaches") == F.col("dst_reaches"))
             & (F.col("src_reached_by") == F.col("dst_reached_by"))
             & (F.col("src_reaches") != F.col("src_reached_by"))
         )
-        links = checkpoint(undecided.select("src_id", "dst_id"))
+        links = links.advance(undecided.select("src_id", "dst_id"))
     return name_groups(reduce(DataFrame.union, settled), "cycle").where(F.col("cycle_size") > 1)
 
 
-def _lowest_each_way(links: Checkpoint, seed: int) -> DataFrame:
-    """id, outgoing and label: the vertex of lowest hash along, or against, the links from id."""
-    steps = from_both_ends(links.rows, "id")
-    ends = steps.select("id").distinct()
+def _lowest_each_way(links: DataFrame, seed: int) -> DataFrame:
+    """id, outgoing and label: the vertex of lowest hash along, or against, the links from id.
+
+    A vertex asks its neighbours for their labels, and also the vertex that its own label names.
+    Those shortcuts take a label along a chain in far fewer steps than the chain is long.
+    """
+    steps = from_both_ends(links, "id")
+    lowest = F.min_by("label", F.xxhash64("label", F.lit(seed)))
+    nearest = steps.withColumn("label", F.explode(F.array("id", "peer")))
     labels = checkpoint(
-        ends.select(
-            "id",
-            F.explode(F.lit([True, False])).alias("outgoing"),
-            F.col("id").alias("label"),
-            F.lit(True).alias("changed"),
-        ),
-        changes=F.count("*"),
+        nearest.groupBy("id", "outgoing").agg(lowest.alias("label")), changes=F.count("*")
     )
-    lowest = F.min_by("label", F.xxhash64("label", F.lit(seed)))
     while labels.figures["changes"]:
-        news = labels.lookup.where("changed").select(F.col("id").alias("peer"), "outgoing", "label")
-        heard = join_skewed(steps, news, ["peer", "outgoing"]).drop("peer")
-        held = labels.rows.select("id", "outgoing", "label", F.col("label").alias("held"))
-        labels = checkpoint(
-            held.unionByName(heard, allowMissingColumns=True)
+        label = F.col("label")
+        shortcuts = labels.rows.select("id", label.alias("peer"), "outgoing", label.alias("held"))
+        asked = steps.unionByName(shortcuts, allowMissingColumns=True)
+        answers = labels.rows.select(F.col("id").alias("peer"), "outgoing", label)
+        # A vertex without links in a direction has no row for it, and is its own label.
+        heard = join_skewed(asked, answers, ["peer", "outgoing"], "left")
+        labels = labels.advance(
+            heard.withColumn("label", F.coalesce(label, "peer"))
             .groupBy("id", "outgoing")
             .agg(lowest.alias("label"), (lowest != F.max("held")).alias("changed")),
             changes=F.count_if("changed"),

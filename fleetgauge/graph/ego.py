@@ -31,6 +31,9 @@ from fleetgauge.workspace import checkpoint
 VM_COLUMNS = ("id", "vmid", "cpu_utilization", *OWNER_COLUMNS)
 LINK_COLUMNS = ("source", "target", "bandwidth")
 
+# Up to this many MACs of one VM are written into the flow scan as a filter.
+MAX_FILTER_MACS = 256
+
 _PUBLISHED_NAMES = {
     "rid": "vmid",
     "cpu_util": "cpu_utilization",
@@ -92,12 +95,12 @@ def connection_graph(
     flows = flows.where(window.covers())
     nearby = _listed_ids(inventory).join(_neighbourhood(flows, inventory, vmid), "id", "left_semi")
     members = checkpoint(nearby.join(inventory.mac_to_rid, "rid", "left"))
-    if members.fits_broadcast:
-        rids = members.lookup.select(F.col("rid").alias("resource_id"))
+    if members.fits_broadcast():
+        rids = members.rows.select(F.col("rid").alias("resource_id"))
         samples = samples.join(rids, "resource_id", "left_semi")
-        flows = join_ends(flows, members.lookup.select("mac"), "mac", "left_semi")
+        flows = join_ends(flows, members.rows.select("mac"), "mac", "left_semi")
 
-    interfaces = _with_cpu(members.lookup, samples, window)
+    interfaces = _with_cpu(members.rows, samples, window)
     links = owner_links(pair_means(flows), interfaces.select("mac", "id"))
     return ConnectionGraph(
         interfaces.withColumnsRenamed(_PUBLISHED_NAMES).select(*VM_COLUMNS).distinct(),
@@ -118,8 +121,8 @@ def all_connection_graphs(
     adjacency = Topology(inventory.rid_to_id, links).adjacency()
 
     nearby = adjacency.toDF("centre_id", "id").union(vms.rows.select("id", "id"))
-    members = join_skewed(nearby, vms.lookup, "id")
-    vm_links = join_ends(links, vms.lookup.select("id"), "id", "left_semi")
+    members = join_skewed(nearby, vms.rows, "id")
+    vm_links = join_ends(links, vms.rows.select("id"), "id", "left_semi")
     return ConnectionGraph(
         members.withColumnsRenamed(_PUBLISHED_NAMES).select("centre_id", *VM_COLUMNS),
         _links_by_centre(vm_links, adjacency)
@@ -140,15 +143,19 @@ def _with_cpu(listed: DataFrame, samples: DataFrame, window: TimeWindow) -> Data
 
 def _neighbourhood(flows: DataFrame, inventory: Inventory, vmid: str) -> DataFrame:
     """The id of the centre and the ids linked to it, possibly repeated."""
-    own_ids = inventory.rid_to_id.where(F.col("rid") == vmid)
-    own_macs = checkpoint(mac_ids(inventory.mac_to_rid, own_ids).select("mac"))
+    own_macs = inventory.mac_to_rid.where(F.col("rid") == vmid).select("mac")
+    listed = [row.mac for row in own_macs.take(MAX_FILTER_MACS + 1)]
     pairs = flows.select("src_mac", "dst_mac")
-    if not own_macs.fits_broadcast:
-        pairs = pairs.distinct()
-    touching = join_skewed(from_both_ends(pairs, "mac"), own_macs.lookup, "mac", "left_semi")
+    if len(listed) <= MAX_FILTER_MACS:
+        pairs = pairs.where(F.col("src_mac").isin(listed) | F.col("dst_mac").isin(listed))
+        touching = from_both_ends(pairs, "mac").where(F.col("mac").isin(listed))
+    else:
+        touching = join_skewed(from_both_ends(pairs.distinct(), "mac"), own_macs, "mac")
     peer_macs = touching.select(F.col("peer").alias("mac")).distinct()
     peers = mac_ids(inventory.mac_to_rid.join(peer_macs, "mac"), inventory.rid_to_id)
-    return peers.select("id").union(centres(own_ids).select("centre_id"))
+
+    own_ids = inventory.rid_to_id.where(F.col("rid") == vmid)
+    return peers.where(own_ids.exists()).select("id").union(centres(own_ids).select("centre_id"))
 
 
 def _links_by_centre(links: DataFrame, adjacency: DataFrame) -> DataFrame:

@@ -27,8 +27,8 @@ def pagerank(graph: Topology, iterations: int = 20, damping: float = 0.85) -> Da
     for _ in range(iterations):
         base = 1 - damping + damping * state.figures["unspent"] / state.count
         share = damping * F.col("score") / F.col("out_degree")
-        inflow = with_peer_values(links, state.lookup.select("id", share.alias("score")))
-        state = checkpoint(
+        inflow = with_peer_values(links, state.rows.select("id", share.alias("score")))
+        state = state.advance(
             state.rows.withColumn("score", F.lit(base))
             .unionByName(inflow.drop("peer"), allowMissingColumns=True)
             .groupBy("id")
@@ -51,11 +51,11 @@ def core_numbers(graph: Topology) -> DataFrame:
     previous_total = None
     while bounds.figures["total"] != previous_total:
         previous_total = bounds.figures["total"]
-        histogram = with_peer_values(adjacency, bounds.lookup).groupBy("id", "bound").count()
+        histogram = with_peer_values(adjacency, bounds.rows).groupBy("id", "bound").count()
         supported = histogram.select("id", F.least("bound", at_least).alias("bound"))
         lowered = supported.groupBy("id").agg(F.max("bound").alias("bound"))
-        bounds = checkpoint(lowered, total=F.sum("bound"))
-    return graph.vertices.join(bounds.lookup, "id", "left").select(
+        bounds = bounds.advance(lowered, total=F.sum("bound"))
+    return graph.vertices.join(bounds.rows, "id", "left").select(
         "id", or_zero("bound").cast("int").alias("core_number")
     )
 

@@ -83,7 +83,7 @@ def load_flows(flows: DataFrame, out_dir: str) -> DataFrame:
     usable = F.col("status") == "ok"
     root = f"{out_dir}/flow_archive"
     folders = {"meter": F.lit(FLOW_METER), **day_folders()}
-    write_folders(checked.where(usable).drop("status"), root, folders)
+    write_folders(checked.where(usable).drop("status"), root, folders, rebalance=False)
     quarantined = write_dataset(checked.where(~usable), f"{out_dir}/flow_quarantine")
     return (
         _read_back(flows, root)

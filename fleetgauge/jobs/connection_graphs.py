@@ -39,9 +39,8 @@ def publish_vm_graph(
     samples, flows = read_meter(spark, paths, CPU_METER), read_flows(spark, paths, flow_meter)
     window = TimeWindow.ending(as_of, LOOK_BACK)
     rows = checkpoint(ego.connection_graph(samples, flows, inventory, vmid, window).as_rows()).rows
-    graph = ego.ConnectionGraph.from_rows(rows)
-    write_document(graph, vm_file(out_dir, DOCUMENT_FILE, vmid))
-    return graph
+    write_document(rows, vm_file(out_dir, DOCUMENT_FILE, vmid))
+    return ego.ConnectionGraph.from_rows(rows)
 
 
 def publish_graph_datasets(graph: ego.ConnectionGraph, out_dir: str) -> ego.ConnectionGraph:

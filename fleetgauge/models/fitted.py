@@ -22,3 +22,13 @@ class Fitted:
         """Write the report as a JSON file and return the rows."""
         write_report(self.rows.sparkSession, path, self.report)
         return self.rows
+
+
+def save_model(model: Model, path: str) -> Model:
+    """Save a model in place of the earlier one, and return it as loaded again.
+
+    A freshly fitted model drags its training summary, and so the session, into every task that
+    applies it. The loaded one has no summary.
+    """
+    model.write().overwrite().save(path)
+    return type(model).load(path)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import is_finite, or_zero, signed_log
-from fleetgauge.models.fitted import Fitted
+from fleetgauge.models.fitted import Fitted, save_model
 from fleetgauge.operators.inventory import attached_macs, vm_attributes
 from fleetgauge.operators.links import finite_flows, from_both_ends, pair_means
 from fleetgauge.operators.meters import CUMULATIVE_METERS, GAUGE_METERS
@@ -23,12 +23,17 @@ _ABSENT = -1.0
 
 
 def classify_images(
-    vm_info: DataFrame, samples: DataFrame, flows: DataFrame, mac_to_rid: DataFrame, seed: int = 1
+    vm_info: DataFrame,
+    samples: DataFrame,
+    flows: DataFrame,
+    mac_to_rid: DataFrame,
+    model_path: str,
+    seed: int = 1,
 ) -> Fitted:
     """Predict every listed VM's image with a random forest over its meters and its traffic.
 
     VMs with a known image are split into the folds 'train' and 'test'; the others are
-    'unlabelled'. The report gives the accuracy on the test fold.
+    'unlabelled'. The model is saved to `model_path`; the report gives its test accuracy.
     """
     fold = (
         F.when(F.col("image").isNull(), "unlabelled")
@@ -55,7 +60,7 @@ def classify_images(
             RandomForestClassifier(numTrees=30, maxDepth=8, seed=seed),
             IndexToString(inputCol="prediction", outputCol="predicted_image", labels=images.labels),
         ]
-        model = Pipeline(stages=stages).fit(images.transform(train))
+        model = save_model(Pipeline(stages=stages).fit(images.transform(train)), model_path)
         scored = model.transform(vms.rows)
     else:
         model, scored = None, vms.rows.withColumn("predicted_image", F.lit(None).cast("string"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.text import decode_percent_escapes
-from fleetgauge.models.fitted import Fitted
+from fleetgauge.models.fitted import Fitted, save_model
 from fleetgauge.operators.skew import join_skewed
 from fleetgauge.workspace import checkpoint
 
@@ -29,8 +29,10 @@ def classify_payloads(packets: DataFrame, packet_labels: DataFrame, model_path:
     """
     texts = packets.where(F.col("payload") != "").select("packet_id", "payload")
     held_out = F.col("packet_id") % TEST_EVERY == 0
+    labelled = join_skewed(texts, packet_labels.where(~held_out), "packet_id")
+    examples = _with_features(labelled).select("packet_id", "hostile", "features")
     train = checkpoint(
-        join_skewed(texts, packet_labels.where(~held_out), "packet_id").distinct(),
+        examples.dropDuplicates(["packet_id"]),
         train_packets=F.count("*"),
         train_hostile=F.count_if(F.col("hostile") == 1),
     )
@@ -39,9 +41,7 @@ def classify_payloads(packets: DataFrame, packet_labels: DataFrame, model_path:
         learner = LogisticRegression(
             labelCol="hostile", regParam=1e-3, standardization=False, maxIter=25
         )
-        learner.fit(_with_features(train.rows)).write().overwrite().save(model_path)
-        # A freshly fitted model drags its training summary, and so the session, into every task.
-        model = LogisticRegressionModel.load(model_path)
+        model = save_model(learner.fit(train.rows), model_path)
         scored = score_payloads(model, texts)
     else:
         prior = (train.figures["train_hostile"] + 1) / (train.count + 2)

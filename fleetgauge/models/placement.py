@@ -11,8 +11,8 @@ from fleetgauge.functions.numbers import or_zero, signed_log
 from fleetgauge.operators.inventory import attached_macs, vm_attributes
 from fleetgauge.operators.links import finite_flows, from_both_ends, join_ends, pair_means
 from fleetgauge.operators.meters import cpu_means, finite_cpu_samples
-from fleetgauge.operators.skew import SLICE, join_skewed, running_sum, with_running
-from fleetgauge.workspace import Checkpoint, checkpoint
+from fleetgauge.operators.skew import join_skewed, running_sum, with_running
+from fleetgauge.workspace import checkpoint
 
 _HOST = ("region_name", "hostname")
 _HOST_SLICES = 4096
@@ -35,19 +35,19 @@ def plan_moves(
     other only the one with more to gain moves. So each move's saved_bandwidth is exact, the
     savings add up, and no host ends above the limit unless it began there and took in nothing.
     """
-    vms = checkpoint(_placed_vms(samples, vm_info), load=F.sum("busy_vcpus"))
+    placed = checkpoint(_placed_vms(samples, vm_info), load=F.sum("busy_vcpus"))
     ties = checkpoint(_ties(flows, mac_to_rid)).rows
-    hosts = checkpoint(_numbered_hosts(vms.rows))
-    limit = (1 + slack) * (vms.figures["load"] or 0.0) / max(hosts.count, 1)
+    hosts = checkpoint(_numbered_hosts(placed.rows))
+    limit = (1 + slack) * (placed.figures["load"] or 0.0) / max(hosts.count, 1)
 
-    plan = []
+    vms, plan = placed.rows, []
     for wave in range(1, waves + 1):
-        applicants = checkpoint(_apply_to_hosts(_best_regions(ties, vms), hosts, wave))
-        admitted = checkpoint(_admit(applicants.rows, vms.rows, limit))
-        moves = checkpoint(_without_rivals(admitted, ties))
-        plan.append(moves.rows.withColumn("wave", F.lit(wave)))
+        applicants = checkpoint(_apply_to_hosts(_best_regions(ties, vms), hosts.rows, wave)).rows
+        admitted = checkpoint(_admit(applicants, vms, limit)).rows
+        moves = checkpoint(_without_rivals(admitted, ties)).rows
+        plan.append(moves.withColumn("wave", F.lit(wave)))
         if wave < waves:
-            vms = checkpoint(_after_moves(vms.rows, moves))
+            vms = checkpoint(_after_moves(vms, moves)).rows
     return reduce(DataFrame.union, plan).select(
         "wave",
         "rid",
@@ -89,15 +89,17 @@ def _ties(flows: DataFrame, mac_to_rid: DataFrame) -> DataFrame:
 def _numbered_hosts(vms: DataFrame) -> DataFrame:
     """Number each region's hosts from 1, so that one can be drawn with a hash and a join."""
     hosts = vms.where(F.col("hostname").isNotNull()).select(*_HOST).distinct()
-    sliced = hosts.withColumn(SLICE, F.pmod(F.xxhash64("hostname"), F.lit(_HOST_SLICES)))
-    return with_running(sliced, ["region_name"], "hostname", number=running_sum(F.lit(1)))
+    slices = F.pmod(F.xxhash64("hostname"), F.lit(_HOST_SLICES))
+    ordered = hosts.withColumn("order", F.struct(slices, "hostname"))
+    numbered = with_running(ordered, ["region_name"], "order", slices, number=running_sum(F.lit(1)))
+    return numbered.drop("order")
 
 
-def _best_regions(ties: DataFrame, vms: Checkpoint) -> DataFrame:
+def _best_regions(ties: DataFrame, vms: DataFrame) -> DataFrame:
     """The movable VMs that would gain in another region, with that region_name and the gain."""
-    peers = vms.lookup.select(F.col("rid").alias("peer"), "region_name")
+    peers = vms.select(F.col("rid").alias("peer"), "region_name")
     pulls = join_skewed(ties, peers, "peer").groupBy("rid", "region_name")
-    movable = vms.lookup.where("movable").select(
+    movable = vms.where("movable").select(
         "rid",
         F.col("region_name").alias("from_region"),
         F.col("hostname").alias("from_host"),
@@ -115,11 +117,11 @@ def _best_regions(ties: DataFrame, vms: Checkpoint) -> DataFrame:
     )
 
 
-def _apply_to_hosts(candidates: DataFrame, hosts: Checkpoint, wave: int) -> DataFrame:
-    sizes = hosts.rows.groupBy("region_name").agg(F.count("*").alias("host_count"))
+def _apply_to_hosts(candidates: DataFrame, hosts: DataFrame, wave: int) -> DataFrame:
+    sizes = hosts.groupBy("region_name").agg(F.count("*").alias("host_count"))
     drawn = F.pmod(F.xxhash64("rid", F.lit(wave)), F.col("host_count")) + 1
     applications = join_skewed(candidates, sizes, "region_name").withColumn("number", drawn)
-    return join_skewed(applications, hosts.lookup, ["region_name", "number"])
+    return join_skewed(applications, hosts, ["region_name", "number"])
 
 
 def _priority(prefix: str = "") -> Column:
@@ -133,20 +135,20 @@ def _admit(applicants: DataFrame, vms: DataFrame, limit: float) -> DataFrame:
         join_skewed(applicants, rooms, _HOST)
         .where(F.col("busy_vcpus") <= F.col("room"))
         .withColumn("priority", _priority())
-        .withColumn(SLICE, F.rint(-signed_log("gain") * _GAIN_SLICE_RESOLUTION))
     )
-    queued = with_running(queue, _HOST, "priority", needed=running_sum("busy_vcpus"))
+    slices = F.rint(-signed_log("gain") * _GAIN_SLICE_RESOLUTION)
+    queued = with_running(queue, _HOST, "priority", slices, needed=running_sum("busy_vcpus"))
     return queued.where(F.col("needed") <= F.col("room")).select(*applicants.columns)
 
 
-def _without_rivals(admitted: Checkpoint, ties: DataFrame) -> DataFrame:
+def _without_rivals(admitted: DataFrame, ties: DataFrame) -> DataFrame:
     pairs = ties.select(F.col("rid").alias("src_rid"), F.col("peer").alias("dst_rid"))
-    rivals = join_ends(pairs, admitted.lookup.select("rid", "gain"), "rid")
+    rivals = join_ends(pairs, admitted.select("rid", "gain"), "rid")
     outranked = rivals.where(_priority("dst_") < _priority("src_"))
     waiting = outranked.select(F.col("src_rid").alias("rid")).distinct()
-    return admitted.rows.join(waiting, "rid", "left_anti")
+    return admitted.join(waiting, "rid", "left_anti")
 
 
-def _after_moves(vms: DataFrame, moves: Checkpoint) -> DataFrame:
-    arrived = moves.rows.withColumn("movable", F.lit(False)).select(*vms.columns)
-    return vms.join(moves.lookup.select("rid"), "rid", "left_anti").union(arrived)
+def _after_moves(vms: DataFrame, moves: DataFrame) -> DataFrame:
+    arrived = moves.withColumn("movable", F.lit(False)).select(*vms.columns)
+    return vms.join(moves.select("rid"), "rid", "left_anti").union(arrived)

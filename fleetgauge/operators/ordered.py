@@ -1,67 +1,61 @@
-"""Trailing windows, as-of joins, exact percentiles and sessions over series of any size."""
+"""Trailing windows, as-of joins and sessions over time series of any size."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import signed_log
-from fleetgauge.functions.times import SECOND, micros, micros_between
+from fleetgauge.functions.times import SECOND, micros, micros_between, slot_number
 from fleetgauge.operators.skew import (
-    SLICE,
     join_skewed,
     running_max,
     running_sum,
-    slice_crowded,
+    split_by_size,
     with_running,
 )
 
-# Values that differ by more than about one part in this many fall into different slices.
-_VALUE_SLICE_RESOLUTION = 2**16
+# A crowded series is scanned in slices of this length. One holds at most ten million instants and
+# a year has three million of them, so a task can sort either.
+SLICE_LENGTH = 10 * SECOND
 
 
-def slice_by_second(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut crowded series into the seconds of their `ts`, each at most a million instants."""
-    return slice_crowded(rows, keys, F.unix_seconds("ts"))
+def time_slices(ts: Column | str = "ts") -> Column:
+    return slot_number(ts, SLICE_LENGTH)
 
 
-def trailing_sums(
-    rows: DataFrame, keys: Sequence[str], seconds: Column, **values: Column
+def with_trailing_sums(
+    rows: DataFrame, keys: Sequence[str], seconds: Column, sliced: bool = False, **values: Column
 ) -> DataFrame:
-    """For each key and distinct `ts`, sum `values` over the last `seconds`, both ends included.
+    """Add to each row the sums of `values` over its key's last `seconds`, both ends included.
 
-    The rows come from `slice_by_second`; `seconds` may depend on the keys. A sliding frame would
-    add up the whole window again for every row. Here time is cut into blocks as long as the
-    window, so that a window is the tail of one block plus the head of the next: two running sums.
-    Nothing is subtracted, so a huge or infinite value affects only the windows that hold it.
+    `seconds` may depend on the keys. A sliding frame would add up the whole window again for every
+    row. Here time is cut into blocks as long as the window, so that a window is the tail of one
+    block plus the head of the next: two running sums. Nothing is subtracted, so a huge or infinite
+    value affects only the windows that hold it.
+
+    A block is scanned in one task unless it is `sliced`. Rows with equal times always share a
+    task, so callers condense a crowded key to one row per instant first.
     """
     length = seconds.cast("long") * micros(SECOND)
-    offset = F.pmod(F.unix_micros("ts"), length)
-    entries = rows.select(
-        *keys,
-        *(value.alias(name) for name, value in values.items()),
-        F.pmod(SLICE, seconds).alias(SLICE),
-        offset.alias("_offset"),
-        F.posexplode(
-            F.array(F.unix_micros("ts") - offset, F.unix_micros("ts") - offset + length)
-        ).alias("_blocks_ago", "_block"),
-    )
-    own = F.col("_blocks_ago") == 0
-    instants = entries.groupBy(*keys, "_block", SLICE, "_offset").agg(
-        F.bool_or(own).alias("_observed"),
-        *(F.sum(F.when(own, F.col(name))).alias(f"_head_{name}") for name in values),
-        *(F.sum(F.when(~own, F.col(name))).alias(f"_tail_{name}") for name in values),
+    instant, own = F.unix_micros("ts"), F.col("_blocks_ago") == 0
+    entries = (
+        rows.withColumn("_offset", F.pmod(instant, length))
+        .withColumn("_blocks_ago", F.explode(F.lit([0, 1])))
+        .withColumn("_block", instant - F.col("_offset") + F.col("_blocks_ago") * length)
     )
-    heads = {f"_head_{name}": running_sum(f"_head_{name}") for name in values}
-    tails = {f"_tail_{name}": running_sum(f"_tail_{name}", reverse=True) for name in values}
-    scanned = with_running(instants, [*keys, "_block"], "_offset", **heads, **tails)
-    return scanned.where("_observed").select(
-        *keys,
-        F.timestamp_micros(F.col("_block") + F.col("_offset")).alias("ts"),
-        *((F.col(f"_head_{name}") + F.col(f"_tail_{name}")).alias(name) for name in values),
+    parts = {}
+    for name, value in values.items():
+        parts[f"_head_{name}"] = running_sum(F.when(own, value))
+        parts[f"_tail_{name}"] = running_sum(F.when(~own, value), reverse=True)
+    slices = time_slices(F.timestamp_micros("_offset")) if sliced else None
+    return (
+        with_running(entries, [*keys, "_block"], "_offset", slices, **parts)
+        .where(own)
+        .withColumns({name: F.col(f"_head_{name}") + F.col(f"_tail_{name}") for name in values})
+        .drop("_offset", "_blocks_ago", "_block", *parts)
     )
 
 
@@ -71,49 +65,24 @@ def join_latest(
     """Give each row the newest reading of its key at or before its `ts`, as the struct `latest`.
 
     `latest` holds the reading's `ts` and `value`, the greatest if there are several at that time.
-    It is null if no reading is at most `max_age` old.
+    It is null if no reading is at most `max_age` old. Keys and times must not be null, and
+    readings without a value are ignored.
     """
-    reading = F.struct("ts", value).alias("latest")
-    events = readings.select(key, "ts", reading).unionByName(
-        rows.select(key, "ts"), allowMissingColumns=True
-    )
-    timeline = (
-        slice_by_second(events, [key])
-        .groupBy(key, SLICE, "ts")
-        .agg(
-            F.max(F.col("latest")[value]).alias(value),
-            F.bool_or(F.col("latest").isNotNull()).alias("_read"),
-            F.bool_or(F.col("latest").isNull()).alias("_asked"),
-        )
-    )
-    newest = running_max(F.when(F.col("_read"), F.struct("ts", value)))
-    answers = with_running(timeline, [key], "ts", latest=newest).where(
-        F.col("_asked") & (micros_between("latest.ts", "ts") <= micros(max_age))
-    )
-    return join_skewed(rows, answers.select(key, "ts", "latest"), [key, "ts"], "left")
+    known = readings.select(key, "ts", value, F.lit(False).alias("_asks"))
+    events = rows.withColumn("_asks", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    newest = running_max(F.when(F.col(value).isNotNull(), F.struct("ts", value)))
 
+    def ordinary(part: DataFrame) -> DataFrame:
+        return with_running(part, [key], "ts", latest=newest).where("_asks")
 
-def exact_percentiles(
-    rows: DataFrame, key: str, value: str, percents: Mapping[str, int]
-) -> DataFrame:
-    """Per key, `sample_count` (n) and for each percent p the value at position ceil(p*n/100)."""
-    magnitude = F.rint(signed_log(value) * _VALUE_SLICE_RESOLUTION)
-    counts = slice_crowded(rows, [key], magnitude).groupBy(key, SLICE, value).count()
-    ranked = with_running(
-        counts,
-        [key],
-        value,
-        at_most=running_sum("count"),
-        at_least=running_sum("count", reverse=True),
-    )
-    total = F.col("at_most") + F.col("at_least") - F.col("count")
-    return ranked.groupBy(key).agg(
-        F.sum("count").alias("sample_count"),
-        *(
-            F.min(F.when(F.col("at_most") * 100 >= total * percent, F.col(value))).alias(name)
-            for name, percent in percents.items()
-        ),
-    )
+    def crowded(part: DataFrame) -> DataFrame:
+        instants = part.groupBy(key, "ts").agg(F.max(value).alias(value))
+        answers = with_running(instants, [key], "ts", time_slices(), latest=newest)
+        return join_skewed(part.where("_asks"), answers.drop(value), [key, "ts"])
+
+    fresh = micros_between("latest.ts", "ts") <= micros(max_age)
+    answered = split_by_size(events, key, ordinary, crowded)
+    return answered.select(*rows.columns, F.when(fresh, F.col("latest")).alias("latest"))
 
 
 def with_session_start(spans: DataFrame, keys: Sequence[str], max_gap: timedelta) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import (
@@ -16,8 +16,9 @@ from fleetgauge.functions.times import (
     slot_number,
 )
 from fleetgauge.operators.meters import cpu_samples, finite_cpu_samples
-from fleetgauge.operators.ordered import exact_percentiles, slice_by_second, trailing_sums
-from fleetgauge.operators.skew import SLICE, join_skewed, running_max, with_running
+from fleetgauge.operators.ordered import time_slices, with_trailing_sums
+from fleetgauge.operators.percentiles import exact_percentiles, median_and_spread
+from fleetgauge.operators.skew import join_skewed, running_max, split_by_size, with_running
 from fleetgauge.workspace import checkpoint
 
 # Scales a median absolute deviation to the standard deviation of normally distributed data.
@@ -26,13 +27,30 @@ MAD_TO_SIGMA = 0.6745
 
 def cpu_trailing_average(samples: DataFrame, length: timedelta = HOUR) -> DataFrame:
     """At every moment a resource reported, its mean CPU over the preceding `length`."""
-    sums = trailing_sums(
-        slice_by_second(cpu_samples(samples), ["resource_id"]),
-        ["resource_id"],
-        F.lit(length // SECOND),
-        sample_count=F.lit(1),
-        total=F.col("cpu_util"),
-    )
+    if length % SECOND:
+        raise ValueError(f"the length must be whole seconds, not {length}")
+    figures = {name: F.col(name) for name in ("sample_count", "total")}
+
+    def instants(cpu: DataFrame) -> DataFrame:
+        return cpu.groupBy("resource_id", "ts").agg(
+            F.count("*").alias("sample_count"), F.sum("cpu_util").alias("total")
+        )
+
+    def ordinary(cpu: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("resource_id").orderBy("instant")
+        trailing = in_order.rangeBetween(-micros(length), Window.currentRow)
+        return (
+            instants(cpu.repartition("resource_id"))
+            .withColumn("instant", F.unix_micros("ts"))
+            .withColumns({name: F.sum(name).over(trailing) for name in figures})
+            .drop("instant")
+        )
+
+    def crowded(cpu: DataFrame) -> DataFrame:
+        seconds = F.lit(length // SECOND)
+        return with_trailing_sums(instants(cpu), ["resource_id"], seconds, sliced=True, **figures)
+
+    sums = split_by_size(cpu_samples(samples), "resource_id", ordinary, crowded)
     cpu_util = F.col("total") / F.col("sample_count")
     return sums.select("resource_id", "ts", "sample_count", cpu_util.alias("cpu_util"))
 
@@ -46,13 +64,18 @@ def counter_rates(samples: DataFrame) -> DataFrame:
     cumulative = samples.dropna(subset=["resource_id", "ts"]).where(
         (F.col("counter_type") == "cumulative") & F.col("counter_volume").isNotNull()
     )
-    readings = (
-        slice_by_second(cumulative, series)
-        .groupBy(*series, SLICE, "ts")
-        .agg(F.max("counter_volume").alias("reading"))
-    )
     previous = running_max(F.struct("ts", "reading"), include_current=False)
-    steps = with_running(readings, series, "ts", previous=previous)
+
+    def with_previous(part: DataFrame, slices: Column | None = None) -> DataFrame:
+        readings = part.groupBy(*series, "ts").agg(F.max("counter_volume").alias("reading"))
+        return with_running(readings, series, "ts", slices, previous=previous)
+
+    steps = split_by_size(
+        cumulative,
+        "resource_id",
+        ordinary=lambda part: with_previous(part.repartition(*series)),
+        crowded=lambda part: with_previous(part, time_slices()),
+    )
 
     reading, before = F.col("reading"), F.col("previous.reading")
     elapsed = micros_between("previous.ts", "ts") / micros(SECOND)
@@ -112,7 +135,8 @@ def cpu_overload_episodes(
     A lower reading or a pause longer than `max_gap` ends a run. Of several readings at one time,
     the highest counts.
     """
-    pieces = _overload_pieces(samples, threshold, min(max_gap, min_duration, 5 * MINUTE))
+    cpu = _near_overload(cpu_samples(samples), threshold, max_gap)
+    pieces = _overload_pieces(cpu, threshold, min(max_gap, min_duration))
     in_order = Window.partitionBy("resource_id").orderBy("started_at")
     pause = micros_between(F.lag("ended_at").over(in_order), "started_at")
     continues = F.lag("overloaded").over(in_order) & (pause <= micros(max_gap))
@@ -131,15 +155,23 @@ def cpu_overload_episodes(
     return runs.where(micros_between("started_at", "ended_at") >= micros(min_duration)).drop("run")
 
 
-def _overload_pieces(samples: DataFrame, threshold: float, cell_width: timedelta) -> DataFrame:
+def _near_overload(cpu: DataFrame, threshold: float, max_gap: timedelta) -> DataFrame:
+    """Leave out the bulk of the low readings: those too long after a high one to end a run."""
+    slotted = cpu.withColumn("slot", slot_number("ts", max_gap))
+    within_reach = slotted.where(F.col("cpu_util") >= threshold).select(
+        "resource_id", F.explode(F.array("slot", F.col("slot") + 1)).alias("slot")
+    )
+    return join_skewed(slotted, within_reach.distinct(), ["resource_id", "slot"], "left_semi")
+
+
+def _overload_pieces(cpu: DataFrame, threshold: float, cell_width: timedelta) -> DataFrame:
     """Condense each cell of a series to at most three pieces, so that little is left to sort.
 
     A cell is too short to hold a whole episode or a pause that ends one. Only the readings
     before its first low reading and those after its last can belong to an episode.
     """
     readings = (
-        cpu_samples(samples)
-        .groupBy("resource_id", "ts")
+        cpu.groupBy("resource_id", "ts")
         .agg(F.max("cpu_util").alias("cpu_util"))
         .withColumn("cell", slot_number("ts", cell_width))
     )
@@ -175,16 +207,12 @@ def cpu_outliers(samples: DataFrame, max_score: float = 3.5) -> DataFrame:
     A resource whose readings mostly equal their median has no spread and gives no rows.
     """
     cpu = finite_cpu_samples(samples)
-    medians = exact_percentiles(cpu, "resource_id", "cpu_util", {"cpu_median": 50})
-    medians = checkpoint(medians.drop("sample_count"))
-    deviation = F.col("cpu_util") - F.col("cpu_median")
-    distances = join_skewed(cpu, medians.lookup, "resource_id").withColumn("away", F.abs(deviation))
-    spreads = exact_percentiles(distances, "resource_id", "away", {"spread": 50})
-    levels = spreads.where(F.col("spread") > 0).join(medians.lookup, "resource_id")
+    levels = median_and_spread(cpu, "resource_id", "cpu_util")
+    deviation = F.col("cpu_util") - F.col("median")
     return (
-        join_skewed(cpu, levels, "resource_id")
+        join_skewed(cpu, checkpoint(levels).rows, "resource_id")
         .withColumn("score", F.try_divide(MAD_TO_SIGMA * deviation, F.col("spread")))
         .where(F.abs("score") > max_score)
-        .select("resource_id", "ts", "cpu_util", "cpu_median", "score")
+        .select("resource_id", "ts", "cpu_util", F.col("median").alias("cpu_median"), "score")
         .distinct()
     )

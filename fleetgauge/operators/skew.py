@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.numbers import or_zero
 from fleetgauge.workspace import Checkpoint, checkpoint
 
-SLICE = "_slice"
+Transform = Callable[[DataFrame], DataFrame]
 
-# A key is crowded above this many rows, unless it holds less than 1/MAX_CROWDED_KEYS of all rows.
-CROWDED_ROWS = 5_000
-MAX_CROWDED_KEYS = 50_000
+# A key with more rows than this is crowded: its rows are never brought together in one task.
+CROWDED_ROWS = 20_000
 
 
 def join_skewed(
@@ -43,38 +42,36 @@ def join_salted(
     A lookup too large to broadcast is repeated `salts` times, and each row picks a copy by the
     hash of its `spread_by` column.
     """
-    if lookup.fits_broadcast:
-        return rows.join(lookup.lookup, key)
+    if lookup.fits_broadcast():
+        return rows.join(F.broadcast(lookup.rows), key)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     copies = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [key, "_salt"]).drop("_salt")
 
 
-def slice_crowded(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
-    """Add the `SLICE` column that `with_running` needs: `position` for crowded keys, else null.
+def split_by_size(rows: DataFrame, key: str, ordinary: Transform, crowded: Transform) -> DataFrame:
+    """Compute one result in two ways, chosen for each key by its number of rows.
 
-    `position` must never fall as the order of the later scan rises; the second of a timestamp is
-    an example. A first pass over the key columns finds the crowded keys. Each holds more than a
-    fixed share of the rows, which bounds their number and so the size of the broadcast.
+    `ordinary` gets the keys with at most `CROWDED_ROWS` rows. It may sort or collect a key in one
+    task, which takes a single shuffle. `crowded` gets the others and must keep each one spread.
+    The keys are counted in a first pass that reads no other column.
     """
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > CROWDED_ROWS)
-    large = checkpoint(sizes, total=F.sum("count"))
+    sizes = rows.groupBy(key).count()
+    large = checkpoint(sizes.where(F.col("count") > CROWDED_ROWS).select(key))
     if not large.count:
-        return unsliced(rows)
-    crowded = large.rows.where(F.col("count") > large.figures["total"] // MAX_CROWDED_KEYS)
-    crowded = crowded.select(*keys, F.lit(True).alias("_crowded"))
-    marked = rows.join(F.broadcast(crowded), list(keys), "left")
-    return marked.withColumn(SLICE, F.when(F.col("_crowded"), position)).drop("_crowded")
-
-
-def unsliced(rows: DataFrame) -> DataFrame:
-    """Prepare rows for `with_running` whose groups are known to be small."""
-    return rows.withColumn(SLICE, F.lit(None).cast("long"))
+        return ordinary(rows)
+    return ordinary(join_skewed(rows, large.rows, key, "left_anti")).unionByName(
+        crowded(join_skewed(rows, large.rows, key, "left_semi"))
+    )
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows of a key up to the current one, or from it on if `reverse`."""
+    """An aggregate over the rows of a key up to the current one, or from it on if `reverse`.
+
+    With `include_current`, rows that tie with the current one count too. Without it there must
+    be no ties. `combine` gives the aggregate of two stretches from theirs, null if empty.
+    """
 
     value: Column | str
     aggregate: Callable[[Column | str], Column]
@@ -84,7 +81,11 @@ class Running:
 
     def frame(self, group: Sequence[str], order: str, include_current: bool) -> WindowSpec:
         ordered = Window.partitionBy(*group).orderBy(F.desc(order) if self.reverse else order)
-        return ordered.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+        return ordered if include_current else ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+    def after(self, carried: Column, group: Sequence[str], order: str) -> Column:
+        own = self.aggregate(self.value).over(self.frame(group, order, self.include_current))
+        return self.combine(carried, own)
 
 
 def running_sum(value: Column | str, reverse: bool = False) -> Running:
@@ -95,28 +96,31 @@ def running_max(value: Column | str, include_current: bool = True) -> Running:
     return Running(value, F.max, F.greatest, include_current=include_current)
 
 
-def with_running(rows: DataFrame, keys: Sequence[str], order: str, **columns: Running) -> DataFrame:
-    """Add running aggregates per key, without sorting a crowded key in a single task.
+def with_running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    slices: Column | None = None,
+    **columns: Running,
+) -> DataFrame:
+    """Add running aggregates per key, in the order of the column `order`.
 
-    The rows come from `slice_crowded` and are unique in `keys` and `order`. Every slice is scanned
-    by itself. One total per slice is enough to carry the slices before it into its results.
+    `slices` cuts each key into stretches and must never fall as `order` rises. Every slice is then
+    sorted and scanned by itself, and one total per slice carries the slices before it into its
+    results. Without `slices`, a key is scanned in one task.
     """
-    group = [*keys, SLICE]
-    totals = (
-        rows.where(F.col(SLICE).isNotNull())
-        .groupBy(*group)
-        .agg(*(spec.aggregate(spec.value).alias(name) for name, spec in columns.items()))
+    if slices is None:
+        nothing = F.lit(None)
+        return rows.withColumns({n: spec.after(nothing, keys, order) for n, spec in columns.items()})
+
+    sliced, group = rows.withColumn("_slice", slices), [*keys, "_slice"]
+    totals = sliced.groupBy(*group).agg(
+        *(spec.aggregate(spec.value).alias(name) for name, spec in columns.items())
     )
     before_slice = [
-        spec.aggregate(name).over(spec.frame(keys, SLICE, include_current=False)).alias(name)
+        spec.aggregate(name).over(spec.frame(keys, "_slice", include_current=False)).alias(name)
         for name, spec in columns.items()
     ]
     carried = totals.select(*group, F.struct(*before_slice).alias("_carried"))
-    results = {
-        name: spec.combine(
-            F.col("_carried")[name],
-            spec.aggregate(spec.value).over(spec.frame(group, order, spec.include_current)),
-        )
-        for name, spec in columns.items()
-    }
-    return rows.join(carried, group, "left").withColumns(results).drop("_carried", SLICE)
+    results = {n: spec.after(F.col("_carried")[n], group, order) for n, spec in columns.items()}
+    return sliced.join(carried, group, "left").withColumns(results).drop("_carried", "_slice")

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.times import TimeWindow
 from fleetgauge.graph import connectivity, ego, ranking, similarity, triangles
 from fleetgauge.graph.topology import Topology
-from fleetgauge.jobs import archiving, connection_graphs
+from fleetgauge.jobs import connection_graphs
 from fleetgauge.operators import quality
 from fleetgauge.operators.meters import CPU_METER
 from fleetgauge.plans.defaults import AS_OF, SHARED_PROXY, WEB_SERVER, output_folder
-from fleetgauge.sources.archive import window_paths
-from fleetgauge.sources.tables import Inventory, read_inventory, read_table, read_tables
-from fleetgauge.workspace import new_run_folder
+from fleetgauge.plans.staging import stage_archive
+from fleetgauge.sources.tables import Inventory, read_table, read_tables
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Inventory]:
-    return *read_tables(spark, data_dir, "samples", "flows"), read_inventory(spark, data_dir)
+    samples, flows, *lookups = read_tables(spark, data_dir, "samples", "flows", *Inventory._fields)
+    return samples, flows, Inventory(*lookups)
 
 
 def _window(as_of: str) -> TimeWindow:
@@ -38,10 +38,8 @@ def vm_connection_graph(
 ) -> DataFrame:
     """One VM, its neighbours and the links among them, from the archive to a JSON file."""
     samples, flows, inventory = _inputs(spark, data_dir)
-    archive = new_run_folder(spark)
-    archiving.store_samples(samples.where(F.col("counter_name") == CPU_METER), archive)
-    archiving.store_flows(flows, archive)
-    paths, out_dir = window_paths(archive, _window(as_of)), output_folder(spark, out_dir)
+    paths = stage_archive(samples, CPU_METER, _window(as_of), flows)
+    out_dir = output_folder(spark, out_dir)
     graph = connection_graphs.publish_vm_graph(spark, paths, vmid, inventory, out_dir, as_of)
     return graph.as_rows()
 

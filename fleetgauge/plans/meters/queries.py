@@ -6,26 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import TimeWindow
-from fleetgauge.jobs import archiving, cpu_report
+from fleetgauge.jobs import cpu_report
 from fleetgauge.operators import correlation, meters, series, usage
 from fleetgauge.plans.defaults import AS_OF, WEB_SERVER, output_folder
-from fleetgauge.sources.archive import window_paths
+from fleetgauge.plans.staging import stage_archive
 from fleetgauge.sources.tables import read_table, read_tables
-from fleetgauge.workspace import new_run_folder
 
 
 def _last_hour(as_of: str) -> TimeWindow:
     return TimeWindow.ending(as_of, cpu_report.LOOK_BACK)
 
 
-def _archive_paths(spark: SparkSession, data_dir: str, meter: str, window: TimeWindow) -> str:
-    """Lay all of a meter's samples out as an archive, and return the paths for `window`."""
-    root = new_run_folder(spark)
-    samples = read_table(spark, data_dir, "samples")
-    archiving.store_samples(samples.where(F.col("counter_name") == meter), root)
-    return window_paths(root, window)
-
-
 def vm_cpu_report(
     spark: SparkSession,
     data_dir: str,
@@ -34,14 +25,15 @@ def vm_cpu_report(
     out_dir: str | None = None,
 ) -> DataFrame:
     """One VM's mean CPU of the last hour, from the meter archive to a text file."""
-    paths = _archive_paths(spark, data_dir, meters.CPU_METER, _last_hour(as_of))
+    samples = read_table(spark, data_dir, "samples")
+    paths = stage_archive(samples, meters.CPU_METER, _last_hour(as_of))
     return cpu_report.report_vm_cpu(spark, paths, vmid, output_folder(spark, out_dir), as_of)
 
 
 def cpu_avg_by_vm(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Every resource's mean CPU of the last hour, from the meter archive."""
     window = _last_hour(as_of)
-    paths = _archive_paths(spark, data_dir, meters.CPU_METER, window)
+    paths = stage_archive(read_table(spark, data_dir, "samples"), meters.CPU_METER, window)
     return cpu_report.average_cpu(spark, paths, window.start, window.end)
 
 
@@ -50,7 +42,7 @@ def meter_window_table(
 ) -> DataFrame:
     """One meter's archived readings of the last hour, as a named table queried with SQL."""
     window = _last_hour(as_of)
-    paths = _archive_paths(spark, data_dir, meter, window)
+    paths = stage_archive(read_table(spark, data_dir, "samples"), meter, window)
     name = cpu_report.register_window_table(spark, paths, meter, window.start, window.end)
     return spark.sql("SELECT :name AS table_name, * FROM IDENTIFIER(:name)", {"name": name})
 

@@ -35,8 +35,9 @@ def vm_image_classifier(
 ) -> DataFrame:
     """Each VM's image as told from its meters and traffic, with a report of the accuracy."""
     tables = read_tables(spark, data_dir, "vm_info", "samples", "flows", "mac_to_rid")
-    fitted = classify_images(*tables)
-    return fitted.reported_to(f"{output_folder(spark, out_dir)}/image_classifier.json")
+    out_dir = output_folder(spark, out_dir)
+    fitted = classify_images(*tables, f"{out_dir}/image_model")
+    return fitted.reported_to(f"{out_dir}/image_classifier.json")
 
 
 def payload_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

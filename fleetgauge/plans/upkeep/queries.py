@@ -10,7 +10,7 @@ from fleetgauge.operators import inventory, quality
 from fleetgauge.plans.defaults import output_folder
 from fleetgauge.sources.archive import all_paths
 from fleetgauge.sources.tables import read_inventory, read_table, read_tables
-from fleetgauge.workspace import new_run_folder
+from fleetgauge.workspace import new_scratch_folder
 
 
 def meter_archive_write(
@@ -25,7 +25,7 @@ def meter_archive_compaction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The hourly archive rewritten as daily files without redelivered readings."""
-    hourly = new_run_folder(spark)
+    hourly = new_scratch_folder(spark).path
     archiving.store_samples(read_table(spark, data_dir, "samples"), hourly)
     return archiving.compact_samples(spark, all_paths(hourly), output_folder(spark, out_dir))
 

@@ -17,9 +17,9 @@ from fleetgauge.functions.text import (
 from fleetgauge.security.rules import (
     CONTENT_RULES,
     SCOPE_COLUMNS,
+    RuleTable,
     forbidden_sids,
     is_web,
-    join_applicable,
 )
 
 _CONNECTION = ("src_ip", "src_port", "dst_ip")
@@ -47,7 +47,8 @@ def rule_matches(packets: DataFrame, inspect_rules: DataFrame) -> DataFrame:
     haystack = F.when(ignore_case, F.col("folded")).otherwise(payload)
     first_position = F.position(text, haystack).alias("first_position")
     return (
-        join_applicable(searched, rules)
+        RuleTable(rules)
+        .join_applicable(searched)
         .where(F.contains(haystack, text))
         .select("sid", "packet_id", first_position, "rule_action", "msg")
         .distinct()

@@ -1,32 +1,25 @@
-"""Security groups: which inbound traffic their allow rules cover.
-
-A rule and a packet are both a *traffic class*: a protocol, a port range and a source network, each
-of which may be left open. A packet is the class of one port and one address, open where its field
-is missing. A rule covers a packet, or makes another rule redundant, if its class contains theirs.
-"""
+"""Security groups: which inbound traffic their allow rules cover."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from ipaddress import IPv4Network
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.addresses import (
-    IPV4_BITS,
-    clear_low_bits,
-    ipv4_to_int,
-    is_prefix,
-    network_of,
-    prefix_length,
-    prefix_network,
-)
+from fleetgauge.functions.addresses import is_prefix, network_of
 from fleetgauge.functions.numbers import or_zero
 from fleetgauge.operators.inventory import attached_macs, vm_attributes
 from fleetgauge.operators.skew import join_skewed
+from fleetgauge.security.traffic_classes import (
+    CLASS_COLUMNS,
+    HEADER_COLUMNS,
+    allows_protocol,
+    join_containing,
+    rule_classes,
+    with_packet_class,
+)
 from fleetgauge.workspace import checkpoint
 
 CLOUD_NETWORK = IPv4Network("10.0.0.0/8")
@@ -34,7 +27,7 @@ CLOUD_NETWORK = IPv4Network("10.0.0.0/8")
 # Remote login and the database.
 SENSITIVE_PORTS = (22, 3306)
 
-_ALL_PORTS = -1
+_RULE_KEY = ("group_id", *CLASS_COLUMNS)
 
 
 def malformed_rules(allow_rules: DataFrame) -> DataFrame:
@@ -47,16 +40,23 @@ def violations(
 ) -> DataFrame:
     """One row per packet and receiving VM where no rule of the VM's groups covers the packet.
 
-    Packets that look alike to the rules are judged once.
+    Packets that look alike to the rules are judged once, and only the refusals are joined back.
     """
-    details = ["src_ip", "protocol", "dst_port", "ts"]
-    received = join_skewed(packets, attached_macs(mac_to_rid, "dst_mac"), "dst_mac").select(
-        "packet_id", "rid", *details, _packet_class().alias("traffic")
+    logged = packets.select("packet_id", "ts", "dst_mac", F.struct(*HEADER_COLUMNS).alias("header"))
+    attempts = join_skewed(
+        logged.select("dst_mac", "header").distinct(),
+        attached_macs(mac_to_rid, "dst_mac").join(vm_groups.distinct(), "rid", "left"),
+        "dst_mac",
+    )
+    classified = with_packet_class(attempts.select("*", "header.*"))
+    refusals = (
+        join_containing(classified, _distinct_rules(allow_rules), "left")
+        .groupBy("dst_mac", "header", "rid")
+        .agg(F.count("first_rule_id").alias("covering_rules"))
+        .where(F.col("covering_rules") == 0)
     )
-    attempts = join_skewed(received.select("rid", "traffic").distinct(), vm_groups.distinct(), "rid")
-    allowed = _join_containing(attempts, _rule_classes(allow_rules)).select("rid", "traffic")
-    refused = join_skewed(received, allowed.distinct(), ["rid", "traffic"], "left_anti")
-    return refused.select("packet_id", "rid", *details).distinct()
+    refused = join_skewed(logged, refusals, ["dst_mac", "header"])
+    return refused.select("packet_id", "rid", "header.*", "ts").distinct()
 
 
 def rule_usage(
@@ -64,21 +64,23 @@ def rule_usage(
 ) -> DataFrame:
     """For every rule, how many distinct packets to its group's VMs it covers, and the latest one."""
     attempts = (
-        packets.select("packet_id", "dst_mac", "src_ip", "protocol", "dst_port", "ts")
+        packets.select("packet_id", "dst_mac", *HEADER_COLUMNS, "ts")
         .distinct()
-        .groupBy("dst_mac", "src_ip", "protocol", "dst_port")
+        .groupBy("dst_mac", *HEADER_COLUMNS)
         .agg(F.count("*").alias("packet_count"), F.max("ts").alias("last_used"))
-        .select("dst_mac", _packet_class().alias("traffic"), "packet_count", "last_used")
     )
     guarded = attached_macs(mac_to_rid, "dst_mac").join(vm_groups.distinct(), "rid")
-    seen = join_skewed(attempts, guarded.select("dst_mac", "group_id").distinct(), "dst_mac")
-    rules = _rule_classes(allow_rules)
+    seen = join_skewed(
+        with_packet_class(attempts), guarded.select("dst_mac", "group_id").distinct(), "dst_mac"
+    )
+    rules = _distinct_rules(allow_rules)
     per_class = (
-        _join_containing(seen, rules)
-        .groupBy("group_id", "allowed")
+        join_containing(seen, rules)
+        .groupBy("first_rule_id")
         .agg(F.sum("packet_count").alias("packet_count"), F.max("last_used").alias("last_used"))
+        .join(rules, "first_rule_id")
     )
-    used = join_skewed(rules, per_class, ["group_id", "allowed"]).drop("group_id")
+    used = join_skewed(rule_classes(allow_rules), per_class, _RULE_KEY).drop(*_RULE_KEY)
     return allow_rules.join(used, "rule_id", "left").select(
         "rule_id", "group_id", or_zero("packet_count").alias("packet_count"), "last_used"
     )
@@ -89,20 +91,15 @@ def redundant_rules(allow_rules: DataFrame) -> DataFrame:
 
     A rule is replaced by a wider one of its group, or by an equal one with a smaller id.
     """
-    rules = _rule_classes(allow_rules)
-    own = rules.withColumnRenamed("allowed", "traffic")
-    equal = F.col("allowed") == F.col("traffic")
+    rules = _distinct_rules(allow_rules)
     replacements = (
-        _join_containing(own.select("group_id", "traffic").distinct(), rules)
-        .groupBy("group_id", "traffic")
-        .agg(
-            F.min(F.when(equal, F.col("first_rule_id"))).alias("first_equal"),
-            F.min(F.when(~equal, F.col("first_rule_id"))).alias("first_wider"),
-        )
+        join_containing(rules.withColumnRenamed("first_rule_id", "first_equal"), rules)
+        .groupBy(*_RULE_KEY, "first_equal")
+        .agg(F.min(F.nullif("first_rule_id", "first_equal")).alias("first_wider"))
     )
     replaced_by = F.least("first_wider", F.nullif("first_equal", "rule_id"))
     return (
-        join_skewed(own, replacements, ["group_id", "traffic"])
+        join_skewed(rule_classes(allow_rules), replacements, _RULE_KEY)
         .select("rule_id", "group_id", replaced_by.alias("replaced_by"))
         .where(F.col("replaced_by").isNotNull())
     )
@@ -116,24 +113,18 @@ def exposed_vms(
     trusted: IPv4Network = CLOUD_NETWORK,
 ) -> DataFrame:
     """The VMs with one of the TCP `ports` open to some address outside the `trusted` network."""
-    rule, port = F.col("allowed"), F.col("port")
-    only_trusted = (rule["prefix_length"] >= trusted.prefixlen) & (
-        network_of(rule["network"], F.lit(trusted.prefixlen)) == int(trusted.network_address)
-    )
-    harmless = (
-        only_trusted
-        | (rule["protocol"] != "tcp")
-        | (port < rule["port_min"])
-        | (port > rule["port_max"])
+    only_trusted = (F.col("prefix_length") >= trusted.prefixlen) & (
+        network_of(F.col("network"), F.lit(trusted.prefixlen)) == int(trusted.network_address)
     )
     per_group = (
-        _readable_rules(allow_rules)
+        rule_classes(allow_rules)
+        .where(allows_protocol("tcp") & ~only_trusted)
         .withColumn("port", F.explode(F.lit(list(ports))))
-        .where(~harmless.eqNullSafe(True))
+        .where(F.col("port").between(F.col("first_port"), F.col("last_port")))
         .groupBy("group_id", "port")
         .agg(
             F.count("*").alias("rule_count"),
-            F.bool_or(or_zero(rule["prefix_length"]) == 0).alias("open_to_all"),
+            F.bool_or(F.col("prefix_length") <= 0).alias("open_to_all"),
         )
     )
     return (
@@ -144,83 +135,7 @@ def exposed_vms(
     )
 
 
-def _traffic_class(port_min: Column, port_max: Column, network: Column, length: Column) -> Column:
-    return F.struct(
-        "protocol",
-        port_min.alias("port_min"),
-        port_max.alias("port_max"),
-        network.alias("network"),
-        length.alias("prefix_length"),
-    )
-
-
-def _packet_class() -> Column:
-    port, address = F.col("dst_port"), ipv4_to_int(F.col("src_ip"))
-    return _traffic_class(port, port, address, F.when(address.isNotNull(), IPV4_BITS))
-
-
-def _readable_rules(allow_rules: DataFrame) -> DataFrame:
-    """rule_id, group_id and the class `allowed` of the rules that can cover anything."""
-    prefix, low, high = F.col("remote_ip_prefix"), F.col("port_min"), F.col("port_max")
-    void = ~is_prefix(prefix) | (low > high)
-    allowed = _traffic_class(low, high, prefix_network(prefix), prefix_length(prefix))
-    return allow_rules.where(~void.eqNullSafe(True)).select(
-        "rule_id", "group_id", allowed.alias("allowed")
-    )
-
-
-def _rule_classes(allow_rules: DataFrame) -> DataFrame:
-    """`_readable_rules`, parsed once for the several steps that use them."""
-    return checkpoint(_readable_rules(allow_rules)).rows
-
-
-def _join_containing(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair each row with the classes `allowed` in its group_id that contain its class `traffic`.
-
-    Equal rules appear once, with their first_rule_id. This is tuple space search (Srinivasan, Suri
-    and Varghese, 1999). A group's rules come in a bounded number of *shapes*, which say how much
-    of the protocol, port and address a rule fixes. For each shape, the rules that can contain a
-    class share one key, so no row is compared with all the rules of a large group.
-    """
-    allowed, traffic, shape = F.col("allowed"), F.col("traffic"), F.col("shape")
-    classes = rules.groupBy("group_id", "allowed").agg(F.min("rule_id").alias("first_rule_id"))
-    index = classes.withColumn("shape", _shape(allowed)).withColumn("key", _key(allowed, shape))
-    shapes = rules.select("group_id", _shape(allowed).alias("shape")).distinct()
-    probes = join_skewed(rows, shapes, "group_id").withColumn("key", _key(traffic, shape))
-    candidates = join_skewed(probes, index, ["group_id", "shape", "key"])
-    return candidates.where(_contains(allowed, traffic)).drop("shape", "key")
-
-
-def _shape(allowed: Column) -> Column:
-    """Whether the protocol is fixed, the prefix length, and the port bits that vary in the range."""
-    differing = allowed["port_min"].bitwiseXOR(allowed["port_max"])
-    port_bits = (
-        F.when(differing == 0, 0)
-        .when(differing > 0, F.length(F.bin(differing)))
-        .otherwise(_ALL_PORTS)
-    )
-    return F.struct(
-        allowed["protocol"].isNotNull().alias("fixes_protocol"),
-        allowed["prefix_length"].alias("prefix_length"),
-        port_bits.alias("port_bits"),
-    )
-
-
-def _key(traffic: Column, shape: Column) -> Column:
-    """The parts of a class that the rules of a shape fix."""
-    port_block = clear_low_bits(traffic["port_min"], shape["port_bits"])
-    return F.struct(
-        F.when(shape["fixes_protocol"], traffic["protocol"]).alias("protocol"),
-        network_of(traffic["network"], shape["prefix_length"]).alias("network"),
-        F.when(shape["port_bits"] != _ALL_PORTS, port_block).alias("port_block"),
-    )
-
-
-def _contains(allowed: Column, traffic: Column) -> Column:
-    """What is left to check once the keys agree: the ends of the port range and the prefix's size."""
-    conditions = {
-        "port_min": allowed["port_min"] <= traffic["port_min"],
-        "port_max": allowed["port_max"] >= traffic["port_max"],
-        "prefix_length": allowed["prefix_length"] <= traffic["prefix_length"],
-    }
-    return reduce(and_, (allowed[field].isNull() | met for field, met in conditions.items()))
+def _distinct_rules(allow_rules: DataFrame) -> DataFrame:
+    """Each group's classes, parsed once, with the first_rule_id of the rules that state them."""
+    first = F.min("rule_id").alias("first_rule_id")
+    return checkpoint(rule_classes(allow_rules).groupBy(*_RULE_KEY).agg(first)).rows

@@ -9,16 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import MINUTE, slot_number
-from fleetgauge.operators.ordered import slice_by_second, trailing_sums, with_session_start
-from fleetgauge.operators.skew import SLICE, join_skewed, unsliced
-from fleetgauge.security.rules import (
-    FLOOD_RULE,
-    SCOPE_COLUMNS,
-    attributable_syns,
-    join_applicable,
-)
+from fleetgauge.operators.ordered import with_session_start, with_trailing_sums
+from fleetgauge.operators.skew import join_skewed, split_by_size
+from fleetgauge.security.rules import FLOOD_RULE, SCOPE_COLUMNS, RuleTable, attributable_syns
 from fleetgauge.workspace import checkpoint
 
+_RULE_COLUMNS = ("sid", "rate_count", "rate_seconds", "rule_action")
+
 
 def rate_alerts(packets: DataFrame, inspect_rules: DataFrame) -> DataFrame:
     """One alert per rate rule and packet that takes its source over the rule's limit.
@@ -26,19 +23,22 @@ def rate_alerts(packets: DataFrame, inspect_rules: DataFrame) -> DataFrame:
     window_count is the number of the source's packets under that rule in the `rate_seconds` up to
     this one, both ends included. Copies of a packet count once.
     """
-    rules = inspect_rules.where(F.col("rate_count").isNotNull() & (F.col("rate_seconds") > 0))
-    limits = ["sid", "rate_count", "rate_seconds"]
+    seconds, limit = F.col("rate_seconds"), F.col("rate_count")
+    rate_rules = inspect_rules.where(limit.isNotNull() & (seconds > 0))
+    rules = RuleTable(rate_rules.select(*_RULE_COLUMNS, *SCOPE_COLUMNS))
     timed = packets.where(F.col("src_ip").isNotNull() & F.col("ts").isNotNull())
-    watched = join_applicable(
-        timed.select("packet_id", "src_ip", "ts", *SCOPE_COLUMNS),
-        rules.select(*limits, "rule_action", *SCOPE_COLUMNS),
-    )
-    alerts = _over_limit(
-        slice_by_second(watched, ["sid", "src_ip"]).distinct(),
-        [*limits, "src_ip"],
-        F.col("rate_seconds"),
-        F.col("rate_count"),
-    )
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        watched = rules.join_applicable(part.repartition("src_ip").distinct())
+        counted = with_trailing_sums(watched, ["src_ip", "sid"], seconds, window_count=F.lit(1))
+        return counted.where(F.col("window_count") > limit)
+
+    def crowded(part: DataFrame) -> DataFrame:
+        watched = rules.join_applicable(part.distinct())
+        return _over_limit(watched, ["src_ip", *_RULE_COLUMNS], seconds, limit, sliced=True)
+
+    headers = timed.select("packet_id", "src_ip", "ts", *SCOPE_COLUMNS)
+    alerts = split_by_size(headers, "src_ip", ordinary, crowded)
     return alerts.select("sid", "packet_id", "src_ip", "ts", "window_count", "rule_action")
 
 
@@ -48,17 +48,17 @@ def flood_alerts(packets: DataFrame, *columns: str) -> DataFrame:
     The rule's window is so short that its blocks of time already split a flooding source.
     """
     syns = attributable_syns(packets).select("packet_id", "src_ip", "ts", *columns).distinct()
-    return _over_limit(
-        unsliced(syns), ["src_ip"], F.lit(FLOOD_RULE.seconds), F.lit(FLOOD_RULE.count)
-    )
+    return _over_limit(syns, ["src_ip"], F.lit(FLOOD_RULE.seconds), F.lit(FLOOD_RULE.count))
 
 
 def _over_limit(
-    packets: DataFrame, keys: Sequence[str], seconds: Column, limit: Column
+    packets: DataFrame, keys: Sequence[str], seconds: Column, limit: Column, sliced: bool = False
 ) -> DataFrame:
-    counts = trailing_sums(packets, keys, seconds, window_count=F.lit(1))
-    excessive = counts.where(F.col("window_count") > limit)
-    return join_skewed(packets.drop(SLICE), excessive, [*keys, "ts"])
+    """Count per instant and join back, so that even a burst at one instant stays spread out."""
+    instants = packets.groupBy(*keys, "ts").count()
+    counted = with_trailing_sums(instants, keys, seconds, sliced, window_count=F.col("count"))
+    excessive = counted.where(F.col("window_count") > limit).drop("count")
+    return join_skewed(packets, excessive, [*keys, "ts"])
 
 
 def flood_incidents(packets: DataFrame, max_gap: timedelta = MINUTE) -> DataFrame:

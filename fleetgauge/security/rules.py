@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +42,9 @@ CONTENT_RULES = (
 # The packet fields that an inspection rule may be restricted to; null in a rule means any.
 SCOPE_COLUMNS = ("protocol", "dst_port", "tcp_flags")
 
+# A rule table up to this size goes to every executor, so that packets are checked where they are.
+MAX_BROADCAST_RULE_BYTES = 8 * 2**20
+
 
 def is_syn() -> Column:
     """Whether a packet opens a TCP connection."""
@@ -68,25 +70,34 @@ def forbidden_sids(text: Column) -> Column:
     return F.concat(*hits).cast("array<long>")
 
 
-def join_applicable(packets: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair each packet with the rules whose `SCOPE_COLUMNS` are null or equal to its own.
+class RuleTable:
+    """Inspection rules, looked up by the packet fields that they are restricted to.
 
-    A rule leaves some of the three fields open. The packet is looked up once for each such
-    combination that occurs among the rules, at most eight, which makes this an equi-join.
+    A rule leaves some of the three `SCOPE_COLUMNS` open. A packet is looked up once for each such
+    combination that occurs among the rules, at most eight, which makes the lookup an equi-join.
     """
-    open_fields = [F.col(column).isNull() for column in SCOPE_COLUMNS]
-    in_use = {tuple(row) for row in rules.select(*open_fields).distinct().collect()}
-    scopes = [
-        F.struct(
-            *(
-                F.when(F.lit(not is_open), F.col(column)).alias(f"scope_{column}")
-                for column, is_open in zip(SCOPE_COLUMNS, combination)
+
+    def __init__(self, rules: DataFrame) -> None:
+        open_fields = F.array(*map(F.isnull, SCOPE_COLUMNS)).alias("open_fields")
+        size = F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("size")
+        combinations = rules.groupBy(open_fields).agg(size).collect()
+        is_small = sum(row.size for row in combinations) <= MAX_BROADCAST_RULE_BYTES
+        self._rules = F.broadcast(rules) if is_small else rules
+        self._in_use = [row.open_fields for row in combinations] or [[True] * len(SCOPE_COLUMNS)]
+
+    def join_applicable(self, packets: DataFrame) -> DataFrame:
+        """Pair each packet with the rules whose `SCOPE_COLUMNS` are null or equal to its own."""
+        probe_columns = [f"probe_{column}" for column in SCOPE_COLUMNS]
+        scopes = [
+            F.struct(
+                *(
+                    F.when(F.lit(not is_open), F.col(column)).alias(probe)
+                    for column, probe, is_open in zip(SCOPE_COLUMNS, probe_columns, open_fields)
+                )
             )
-        )
-        for combination in product((False, True), repeat=len(SCOPE_COLUMNS))
-        if combination in in_use or not in_use
-    ]
-    probes = packets.select("*", F.inline(F.array_distinct(F.array(*scopes)))).drop(*SCOPE_COLUMNS)
-    same_scope = [F.col(f"scope_{column}").eqNullSafe(F.col(column)) for column in SCOPE_COLUMNS]
-    scope_columns = [f"scope_{column}" for column in SCOPE_COLUMNS]
-    return probes.join(rules, same_scope).drop(*scope_columns, *SCOPE_COLUMNS)
+            for open_fields in self._in_use
+        ]
+        probes = packets.select("*", F.inline(F.array_distinct(F.array(*scopes))))
+        same_scope = [F.equal_null(*pair) for pair in zip(probe_columns, SCOPE_COLUMNS)]
+        paired = probes.drop(*SCOPE_COLUMNS).join(self._rules, same_scope)
+        return paired.drop(*probe_columns, *SCOPE_COLUMNS)

@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import DAY, EPOCH, slot_number
-from fleetgauge.sinks.datasets import day_folders, write_folders
-from fleetgauge.storage import Storage, literal
-from fleetgauge.workspace import checkpoint
+from fleetgauge.sinks.datasets import day_folders, read_folders, write_folders
+from fleetgauge.storage import Storage, folder_number, literal
 
 
 class AppendLog:
@@ -38,35 +35,30 @@ class AppendLog:
         self._top_folders = dict(top_folders or {})
 
     def read(self) -> DataFrame:
-        return self._read(self._batch_folders("year=*/month=*/day=*"))
+        return read_folders(self._spark, self._schema, self._batch_folders("year=*/month=*/day=*"))
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add the rows that no earlier batch holds. Repeating a batch rewrites its own folders."""
         instant = F.unix_micros(self._time)
-        batch = checkpoint(
-            rows.distinct(),
-            days=F.collect_set(slot_number(self._time, DAY)),
-            first=F.min(instant),
-            last=F.max(instant),
-        )
-        if not batch.count:
+        days, first, last = rows.agg(
+            F.collect_set(slot_number(self._time, DAY)), F.min(instant), F.max(instant)
+        ).first()
+        if not days:
             return
-        dates = (EPOCH + number * DAY for number in batch.figures["days"])
         earlier = [
             folder
-            for date in dates
+            for date in (EPOCH + number * DAY for number in days)
             for folder in self._batch_folders(f"year={date.year}/month={date.month}/day={date.day}")
-            if int(folder.rsplit("=", 1)[1]) < batch_id
+            if folder_number(folder) < batch_id
         ]
-        first, last = (F.timestamp_micros(F.lit(batch.figures[end])) for end in ("first", "last"))
-        stored = self._read(earlier).where(F.col(self._time).between(first, last))
-        same_row = reduce(and_, (batch.rows[name].eqNullSafe(stored[name]) for name in rows.columns))
+        span = (F.timestamp_micros(F.lit(end)) for end in (first, last))
+        stored = read_folders(self._spark, self._schema, earlier)
+        stored = stored.where(F.col(self._time).between(*span))
+        same_row = [rows[name].eqNullSafe(stored[name]) for name in rows.columns]
+        new = rows.distinct().join(stored, same_row, "left_anti")
         folders = {**self._top_folders, **day_folders(self._time), "batch": F.lit(batch_id)}
-        write_folders(batch.rows.join(stored, same_row, "left_anti"), self._root, folders)
+        write_folders(new, self._root, folders, rebalance=False)
 
     def _batch_folders(self, days: str) -> list[str]:
-        levels = [literal(self._root), *(f"{name}=*" for name in self._top_folders), days, "batch=*"]
-        return [entry.path for entry in Storage(self._spark).glob("/".join(levels))]
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*map(literal, folders))
+        top = (f"{name}=*" for name in self._top_folders)
+        return Storage(self._spark).glob("/".join([literal(self._root), *top, days, "batch=*"]))

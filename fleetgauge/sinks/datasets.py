@@ -22,29 +22,35 @@ def hour_folders(ts: str = "ts") -> dict[str, Column]:
     return {**day_folders(ts), "hour": utc_hour_of_day(ts)}
 
 
-def save_parquet(rows: DataFrame, path: str, levels: Sequence[str] = ()) -> None:
-    """Write rows in place of all earlier ones, in folders by the columns `levels`."""
-    _save(rows.sparkSession, rows.write.partitionBy(*levels).mode("overwrite"), path)
-
-
 def write_dataset(rows: DataFrame, path: str) -> DataFrame:
     """Write a dataset in place of the earlier one, and return it as read back."""
-    save_parquet(rows, path)
+    _save(rows.sparkSession, rows.write.mode("overwrite"), path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
-def write_folders(rows: DataFrame, root: str, folders: Mapping[str, Column]) -> None:
+def write_folders(
+    rows: DataFrame, root: str, folders: Mapping[str, Column], rebalance: bool = True
+) -> None:
     """Write rows to `root/<level>=<value>/...`, replacing just the folders that they fall into.
 
-    Rebalancing brings a small folder's rows together in one file and spreads a large folder's
-    over many tasks. Files are staged and moved into place at the end, so a rerun after a stop
-    leaves every row as often as the input has it.
+    Files are staged and moved into place at the end, so a rerun after a stop leaves every row as
+    often as the input has it. Rebalancing brings a small folder's rows together in one file and
+    spreads a large folder's over many tasks. It costs a shuffle, which is not worth it where each
+    task's rows fall into a few folders anyway.
     """
-    placed = rows.withColumns(dict(folders)).hint("rebalance", *folders)
+    placed = rows.withColumns(dict(folders))
+    if rebalance:
+        placed = placed.hint("rebalance", *folders)
     writer = placed.write.partitionBy(*folders).mode("overwrite")
     _save(rows.sparkSession, writer.option("partitionOverwriteMode", "dynamic"), root)
 
 
+def read_folders(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
+    """The rows in the given folders. Without any, Spark knows at once that there are no rows."""
+    rows = spark.read.schema(schema).parquet(*map(literal, folders))
+    return rows if folders else rows.limit(0)
+
+
 def _save(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
     # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
     with session_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):

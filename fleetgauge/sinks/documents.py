@@ -9,13 +9,15 @@ links by source and target.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.graph.ego import LINK_COLUMNS, VM_COLUMNS, ConnectionGraph
 from fleetgauge.operators.skew import join_skewed
-from fleetgauge.storage import Entry, Storage, literal
-from fleetgauge.workspace import checkpoint, new_run_folder
+from fleetgauge.storage import Storage, literal
+from fleetgauge.workspace import checkpoint, new_scratch_folder
 
 ITEMS_PER_PIECE = 10_000
 
@@ -77,27 +79,26 @@ def documents(
     )
 
 
-def write_document(graph: ConnectionGraph, path: str) -> None:
-    """Write one graph to one file, replacing an earlier one.
+def write_document(graph_rows: DataFrame, path: str) -> None:
+    """Write one graph, given as `ConnectionGraph.as_rows`, to one file in place of an earlier one.
 
-    Executors render and sort the array elements into part files. Those are then copied end to
-    end, so the document is never held in memory, whatever its size.
+    Executors render and sort the array elements into part files, each with a comma after it.
+    Those are then copied end to end, so the document is never held in memory, whatever its size.
     """
-    storage = Storage(graph.vms.sparkSession)
-    vms = _element_parts(storage, graph.vms.orderBy("id"), _vm())
-    links = _element_parts(storage, graph.links.orderBy("source", "target"), _link())
+    spark = graph_rows.sparkSession
+    storage, scratch = Storage(spark), new_scratch_folder(spark)
+    element = F.when(F.col("kind") == "vm", _json(_vm())).otherwise(_json(_link()))
+    elements = graph_rows.orderBy("kind", "id", "source", "target").select("kind", element)
+    writer = elements.write.partitionBy("kind").mode("append")
+    writer.text(scratch.path, compression="none", lineSep=",")
+
     with storage.create(path) as document:
-        for opening, parts in ((b'{"vms":[', vms), (b'],"links":[', links)):
+        for opening, kind in ((b'{"vms":[', "vm"), (b'],"links":[', "link")):
             document.write(opening)
+            parts = storage.glob(f"{literal(scratch.path)}/kind={kind}/part-*")
+            parts.sort(key=lambda part: int(posixpath.basename(part).split("-")[1]))
             for part in parts:
-                last_comma = 1 if part is parts[-1] else 0
-                storage.copy_bytes(part.path, document, part.size - last_comma)
+                last_comma = 1 if part == parts[-1] else 0
+                storage.copy_bytes(part, document, storage.size(part) - last_comma)
         document.write(b"]}")
-
-
-def _element_parts(storage: Storage, rows: DataFrame, element: Column) -> list[Entry]:
-    """Write each row's JSON with a comma after it, and list the non-empty files in order."""
-    folder = new_run_folder(rows.sparkSession)
-    rows.select(_json(element)).write.text(folder, compression="none", lineSep=",")
-    parts = [part for part in storage.glob(f"{literal(folder)}/part-*") if part.size]
-    return sorted(parts, key=lambda part: int(part.name.split("-")[1]))
+    scratch.remove()

@@ -5,19 +5,21 @@
 
 An update writes beside the current data and takes effect when its commit file appears. A stop
 before that leaves the table as it was, and readers never see half an update. There must be one
-writer at a time.
+writer at a time. Nothing is deleted, since a reader may still be at work on an older version;
+`superseded_folders` tells a retention job what can go.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.sinks.datasets import write_folders
-from fleetgauge.storage import Storage, literal
+from fleetgauge.sinks.datasets import read_folders, write_folders
+from fleetgauge.storage import Storage, folder_number, literal
 from fleetgauge.workspace import checkpoint
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -34,7 +36,8 @@ class MergeTable:
         self._storage = Storage(spark)
         self._root = root
         self._schema = schema
-        self._partition = F.lit(0) if partition is None else partition
+        self._partitioned = partition is not None
+        self._partition = partition if self._partitioned else F.lit(0)
 
     def has(self, version: int) -> bool:
         """Whether the update `version` has taken effect."""
@@ -46,20 +49,31 @@ class MergeTable:
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
         folders = [
-            literal(f"{self._root}/data/{version}/part={partition}")
+            f"{self._root}/data/{version}/part={partition}"
             for partition, version in self._holders(self._latest_version()).items()
             if partitions is None or partition in partitions
         ]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return read_folders(self._spark, self._schema, folders)
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders that later updates have replaced."""
+        latest = self._latest_version()
+        holders, superseded = self._holders(latest), []
+        for folder in self._storage.glob(f"{literal(self._root)}/data/*/part=*"):
+            version = int(posixpath.basename(posixpath.dirname(folder)))
+            in_progress = latest is None or version > latest
+            if not in_progress and holders.get(folder_number(folder)) != version:
+                superseded.append(folder)
+        return superseded
 
     def merge(self, version: int, updates: DataFrame, combine: Combine) -> set[int]:
         """Set the partitions that `updates` fall into to `combine(their rows, updates)`.
 
         Returns those partitions.
         """
-        saved = checkpoint(updates, touched=F.collect_set(self._partition))
-        touched = set(saved.figures["touched"])
-        self.replace(version, touched, combine(self.read(touched), saved.rows))
+        with checkpoint(updates, touched=F.collect_set(self._partition)) as saved:
+            touched = set(saved.figures["touched"])
+            self.replace(version, touched, combine(self.read(touched), saved.rows))
         return touched
 
     def upsert(self, version: int, updates: DataFrame, keys: Sequence[str]) -> None:
@@ -78,10 +92,10 @@ class MergeTable:
         if latest is not None and version < latest:
             raise ValueError(f"update {version} comes after the newer update {latest}")
         folder = f"{self._root}/data/{version}"
-        write_folders(rows, folder, {"part": self._partition})
+        write_folders(rows, folder, {"part": self._partition}, rebalance=self._partitioned)
         holders = {n: held for n, held in self._holders(latest).items() if n not in partitions}
         for written in self._storage.glob(f"{literal(folder)}/part=*"):
-            holders[int(written.name.removeprefix("part="))] = version
+            holders[folder_number(written)] = version
 
         pending = f"{self._root}/commits/_{version}.pending"
         self._storage.write_text(pending, json.dumps(holders))
@@ -92,7 +106,8 @@ class MergeTable:
 
     def _latest_version(self) -> int | None:
         commits = self._storage.glob(f"{literal(self._root)}/commits/*.json")
-        return max((int(commit.name.removesuffix(".json")) for commit in commits), default=None)
+        names = (posixpath.basename(commit) for commit in commits)
+        return max((int(name.removesuffix(".json")) for name in names), default=None)
 
     def _holders(self, version: int | None) -> dict[int, int]:
         if version is None:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -101,7 +101,7 @@ def _read_files(spark: SparkSession, patterns: list[str], fields: list[StructFie
 def _distinct_locations(spark: SparkSession, patterns: list[str]) -> list[str]:
     """The matched files and folders, such that overlapping patterns read no file twice."""
     storage = Storage(spark)
-    matched = {entry.path for pattern in patterns for entry in storage.glob(pattern)}
+    matched = {path for pattern in patterns for path in storage.glob(pattern)}
 
     def inside_another(path: str) -> bool:
         return any(path[: slash.start()] in matched for slash in re.finditer("/", path))
@@ -112,5 +112,7 @@ def _distinct_locations(spark: SparkSession, patterns: list[str]) -> list[str]:
 def _stored_schema(spark: SparkSession, locations: list[str], origin: str) -> StructType:
     try:
         return spark.read.parquet(*locations, mergeSchema=True, recursiveFileLookup=True).schema
-    except PySparkException as error:
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
         raise SchemaError(f"{origin}: the files do not share one schema") from error

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.sources.schemas import SCHEMAS, check_schema
@@ -29,14 +31,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, name) for name in names]
+    """Read several tables, listing and checking their files side by side."""
+    with ThreadPoolExecutor() as pool:
+        reads = [
+            pool.submit(inheritable_thread_target(spark)(read_table), spark, folder, name)
+            for name in names
+        ]
+        return [read.result() for read in reads]
 
 
 def read_inventory(spark: SparkSession, folder: str) -> Inventory:
     return Inventory(*read_tables(spark, folder, *Inventory._fields))
 
 
-def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, name: str, max_batch_bytes: int | None = None
+) -> DataFrame:
     """Stream a log with its declared schema: the files that it has, then those that arrive."""
     reader = spark.readStream.schema(SCHEMAS[name])
+    if max_batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(table_path(folder, name), recursiveFileLookup=True)

@@ -2,65 +2,64 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    path: str
-    size: int
-    is_folder: bool
-
-    @property
-    def name(self) -> str:
-        return self.path.rsplit("/", 1)[-1]
-
-
 def literal(path: str) -> str:
     """Escape a path so that none of its characters acts as a wildcard."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def folder_number(path: str) -> int:
+    """The number at the end of a path such as `log/batch=12`."""
+    return int(path.rpartition("=")[2])
+
+
 class Storage:
     """The few Hadoop file system calls that readers and writers need."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path_class = self._hadoop.fs.Path
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._apache = spark._jvm.org.apache
+        self._path_class = self._apache.hadoop.fs.Path
+        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
 
-    def _locate(self, path: str):
+    def locate(self, path: str):
+        """Hadoop's file system and path objects for a path."""
         location = self._path_class(path)
         return location.getFileSystem(self._settings), location
 
     def exists(self, path: str) -> bool:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
-    def glob(self, pattern: str) -> list[Entry]:
-        """List what a wildcard pattern matches, by name, leaving out hidden and marker files."""
-        system, location = self._locate(pattern)
-        entries = (
-            Entry(status.getPath().toString(), status.getLen(), status.isDirectory())
-            for status in system.globStatus(location) or ()
-        )
-        return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, location = self.locate(path)
+        return system.getContentSummary(location).getLength()
+
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that a wildcard pattern matches, sorted, without hidden and marker files."""
+        system, location = self.locate(pattern)
+        paths = (status.getPath().toString() for status in system.globStatus(location) or ())
+        return sorted(path for path in paths if not posixpath.basename(path).startswith(("_", ".")))
 
     def make_folder(self, path: str) -> None:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         system.mkdirs(location)
 
     def rename(self, path: str, new_path: str) -> None:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         if not system.rename(location, self._path_class(new_path)):
             raise OSError(f"could not rename {path} to {new_path}")
 
     def read_text(self, path: str) -> str:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
@@ -71,12 +70,29 @@ class Storage:
     @contextmanager
     def create(self, path: str) -> Iterator:
         """Open a file for writing bytes, replacing an earlier one."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         with closing(system.create(location, True)) as stream:
             yield stream
 
     def copy_bytes(self, path: str, stream, size: int) -> None:
         """Append the first `size` bytes of a file to an open stream through a small buffer."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         with closing(system.open(location)) as source:
-            self._hadoop.io.IOUtils.copyBytes(source, stream, size, False)
+            self._apache.commons.io.IOUtils.copyLarge(source, stream, 0, size)
+
+
+class ScratchFolder:
+    """A folder that is created under a fresh name and goes, at the latest, with the application.
+
+    These are the only folders that the library removes.
+    """
+
+    def __init__(self, storage: Storage, parent: str) -> None:
+        self.path = f"{parent}/fleetgauge-scratch-{uuid.uuid4().hex}"
+        self._system, self._location = storage.locate(self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._location, True)

@@ -35,13 +35,18 @@ def input_tables(build: JobBuilder) -> list[str]:
 
 
 def connect(
-    build: JobBuilder, spark: SparkSession, data_dir: str, out_dir: str, feed_dir: str | None = None
+    build: JobBuilder,
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    feed_dir: str | None = None,
+    max_batch_bytes: int | None = None,
 ) -> LiveJob:
     """Build a job on the tables in `data_dir`, following the logs there or in `feed_dir`."""
     inputs = {}
     for name in input_tables(build):
         if name in LOGS:
-            inputs[name] = read_feed(spark, feed_dir or data_dir, name)
+            inputs[name] = read_feed(spark, feed_dir or data_dir, name, max_batch_bytes)
         else:
             inputs[name] = read_table(spark, data_dir, name)
     return build(**inputs, out_dir=out_dir)

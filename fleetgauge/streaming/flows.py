@@ -93,13 +93,14 @@ def link_sessions(flows: DataFrame, out_dir: str, max_gap: timedelta = 15 * MINU
         instants = _as_totals(batch).withColumns(
             {"started_at": ts, "ended_at": ts, "slot": slot_number(ts, max_gap)}
         )
-        new = checkpoint(join_spans(instants, "slot"), first=F.unix_micros(F.min("started_at")))
-        if not new.count:
-            return
-        first_hour = (new.figures["first"] - micros(max_gap)) // micros(HOUR)
-        in_reach = [hour for hour in table.partitions() if hour >= first_hour]
-        chained = with_session_start(table.read(in_reach).unionByName(new.rows), _PAIR, max_gap)
-        table.replace(batch_id, in_reach, join_spans(chained, "session_start"))
+        spans = join_spans(instants, "slot")
+        with checkpoint(spans, first=F.unix_micros(F.min("started_at"))) as new:
+            if not new.count:
+                return
+            first_hour = (new.figures["first"] - micros(max_gap)) // micros(HOUR)
+            in_reach = [hour for hour in table.partitions() if hour >= first_hour]
+            chained = with_session_start(table.read(in_reach).unionByName(new.rows), _PAIR, max_gap)
+            table.replace(batch_id, in_reach, join_spans(chained, "session_start"))
 
     readings = flows.where(on_time()).dropna(subset=list(_PAIR))
     writers = [

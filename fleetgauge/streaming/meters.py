@@ -130,13 +130,13 @@ def silent_vms(samples: DataFrame, out_dir: str, max_gap: timedelta = 30 * MINUT
         spans = heartbeats.groupBy("resource_id", slot_number("ts", max_gap).alias("slot")).agg(
             F.min("ts").alias("started_at"), F.max("ts").alias("ended_at")
         )
-        new = checkpoint(spans.drop("slot"), first_day=F.min(slot_number("started_at", DAY)))
-        if not new.count:
-            return
-        # A gap that closed before the batch's first heartbeat cannot change.
-        unsettled = range(new.figures["first_day"], _NOT_RESUMED + 1)
-        known = stretches.read(unsettled).drop("resumed_at")
-        stretches.replace(batch_id, unsettled, _stretches(known.unionByName(new.rows), max_gap))
+        with checkpoint(spans.drop("slot"), first_day=F.min(slot_number("started_at", DAY))) as new:
+            if not new.count:
+                return
+            # A gap that closed before the batch's first heartbeat cannot change.
+            unsettled = range(new.figures["first_day"], _NOT_RESUMED + 1)
+            known = stretches.read(unsettled).drop("resumed_at")
+            stretches.replace(batch_id, unsettled, _stretches(known.unionByName(new.rows), max_gap))
         silences.replace(batch_id, unsettled, _silences(stretches.read(unsettled), max_gap))
 
     writers = [

@@ -76,7 +76,8 @@ def content_alerts(
 
     def store(matches: DataFrame, batch_id: int) -> None:
         addressed = join_skewed(matches.distinct(), victims, "dst_mac", "left")
-        alert_log.append(batch_id, addressed.select(*columns, "recorded_at"))
+        with checkpoint(addressed.select(*columns, "recorded_at")) as alerts:
+            alert_log.append(batch_id, alerts.rows)
 
     writer = each_batch(forbidden_content(packets), out_dir, "content_alerts", store)
     return LiveJob(packets.sparkSession, [writer], lambda: alert_log.read().select(*columns))

@@ -8,18 +8,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.functions.times import DAY, slot_number
-from fleetgauge.sinks.datasets import save_parquet
+from fleetgauge.sinks.datasets import write_folders
 from fleetgauge.sources.schemas import LOGS
 from fleetgauge.sources.tables import read_table, table_path
-from fleetgauge.storage import Storage, literal
+from fleetgauge.storage import Storage, folder_number, literal
 from fleetgauge.streaming.catalog import JobBuilder, connect, input_tables
 
+# A backlog is worked off in batches of this size, so that a stop costs one of them at most.
+BACKLOG_BATCH_BYTES = 256 * 2**30
+
 
 def replay_in_place(
     build: JobBuilder, spark: SparkSession, data_dir: str, out_dir: str
 ) -> DataFrame:
     """Stream the logs' files as they lie through a job that takes rows in any order."""
-    job = connect(build, spark, data_dir, out_dir)
+    job = connect(build, spark, data_dir, out_dir, max_batch_bytes=BACKLOG_BATCH_BYTES)
     job.process_available()
     return job.read()
 
@@ -37,13 +40,12 @@ def replay_by_arrival(
     for name in set(input_tables(build)).intersection(LOGS):
         waiting = f"{out_dir}/replay_waiting/{name}"
         if not storage.exists(table_path(inbox, name)):
-            log = read_table(spark, data_dir, name)
-            by_step = log.withColumn("arrival", slot_number("recorded_at", step))
-            save_parquet(by_step, waiting, ["arrival"])
+            by_step = {"arrival": slot_number("recorded_at", step)}
+            write_folders(read_table(spark, data_dir, name), waiting, by_step, rebalance=False)
             storage.make_folder(table_path(inbox, name))
         for delivery in storage.glob(f"{literal(waiting)}/arrival=*"):
-            arrival = int(delivery.name.removeprefix("arrival="))
-            deliveries[arrival].append((delivery.path, f"{table_path(inbox, name)}/{arrival}"))
+            arrival = folder_number(delivery)
+            deliveries[arrival].append((delivery, f"{table_path(inbox, name)}/{arrival}"))
 
     job = connect(build, spark, data_dir, out_dir, feed_dir=inbox)
     if storage.glob(f"{literal(inbox)}/*/*"):

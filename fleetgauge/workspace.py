@@ -10,10 +10,11 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+from fleetgauge.sinks.datasets import write_dataset
+from fleetgauge.storage import ScratchFolder, Storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_WORD_BYTES = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,81 +27,72 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="fleetgauge-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetgauge-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
 def new_run_folder(spark: SparkSession) -> str:
-    """Return a path below the shared folder that no other run uses."""
+    """Return a path below the shared folder that no other run uses, for output that is to stay."""
     return f"{shared_folder(spark)}/fleetgauge-{uuid.uuid4().hex}"
 
 
+def new_scratch_folder(spark: SparkSession) -> ScratchFolder:
+    return ScratchFolder(Storage(spark), shared_folder(spark))
+
+
 @dataclass(frozen=True)
 class Checkpoint:
-    """Rows saved in the shared folder, with figures measured while they were written."""
+    """Rows saved in the shared folder, with figures measured while they were written.
+
+    They can be read until `discard` is called, a `with` block on them ends, or the application
+    does.
+    """
 
     rows: DataFrame
     count: int
-    fits_broadcast: bool
     figures: dict[str, Any]
+    folder: ScratchFolder
+
+    def fits_broadcast(self) -> bool:
+        """Whether the saved files are small enough for Spark to broadcast them in a join."""
+        spark = self.rows.sparkSession
+        return Storage(spark).size(self.folder.path) <= _broadcast_limit(spark)
+
+    def advance(self, rows: DataFrame, **figures: Column) -> Checkpoint:
+        """Save the next state of a loop, and only then discard this one."""
+        successor = checkpoint(rows, **figures)
+        self.discard()
+        return successor
+
+    def discard(self) -> None:
+        self.folder.remove()
+
+    def __enter__(self) -> Checkpoint:
+        return self
 
-    @property
-    def lookup(self) -> DataFrame:
-        """The rows as a join side: broadcast if their measured size allows, else shuffled."""
-        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+    def __exit__(self, *error: object) -> None:
+        self.discard()
 
 
 def checkpoint(rows: DataFrame, **figures: Column) -> Checkpoint:
-    """Compute `rows` once, save them reliably and evaluate the aggregates `figures` on the way."""
-    spark = rows.sparkSession
-    shared_folder(spark)
-    row_bytes = sum(_value_bytes(F.col(f.name), f.dataType) for f in rows.schema) + _WORD_BYTES
-    observation = Observation()
-    saved = rows.observe(
+    """Compute `rows` once, save them reliably and evaluate the aggregates `figures` on the way.
+
+    The rows become a Parquet table. Later steps thus read only the columns that they need, and
+    Spark chooses between a broadcast and a shuffle by the table's true size.
+    """
+    folder, observation = new_scratch_folder(rows.sparkSession), Observation()
+    observed = rows.observe(
         observation,
         F.count("*").alias("_count"),
-        F.sum(row_bytes).alias("_bytes"),
         *(figure.alias(name) for name, figure in figures.items()),
-    ).checkpoint()
-    measured = observation.get
-    return Checkpoint(
-        rows=_without_size_estimate(saved),
-        count=measured["_count"],
-        fits_broadcast=(measured["_bytes"] or 0) <= _broadcast_limit(spark),
-        figures={name: measured[name] for name in figures},
     )
-
-
-def _value_bytes(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, (StringType, BinaryType)):
-        content = F.octet_length(value).cast("long")
-    elif isinstance(data_type, StructType):
-        content = sum(_value_bytes(value[f.name], f.dataType) for f in data_type)
-    elif isinstance(data_type, ArrayType):
-        content = F.aggregate(
-            value,
-            F.lit(0).cast("long"),
-            lambda total, item: total + _value_bytes(item, data_type.elementType),
-        )
-    else:
-        return F.lit(_WORD_BYTES)
-    return F.coalesce(content, F.lit(0)) + _WORD_BYTES
+    saved = write_dataset(observed, folder.path)
+    measured = dict(observation.get)
+    return Checkpoint(saved, measured.pop("_count"), measured, folder)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t").index(unit)
-
-
-def _without_size_estimate(saved: DataFrame) -> DataFrame:
-    """Rewrap checkpointed rows, inside the JVM, so that they forget their estimated size.
-
-    A checkpoint inherits its plan's estimate and every join multiplies estimates. In a loop the
-    number's length then doubles with each iteration, until planning takes longer than the work.
-    """
-    spark = saved.sparkSession
-    rewrapped = spark._jsparkSession.createDataFrame(saved._jdf.rdd(), saved._jdf.schema())
-    return DataFrame(rewrapped, spark)
