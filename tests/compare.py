@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from fleetgauge.functions.times import as_utc
 from fleetgauge.sources.schemas import SCHEMAS
+from fleetgauge.sources.tables import table_path
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -36,14 +37,17 @@ def assert_rows(result: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            stored = f"read_parquet('{table_path(data_dir, name)}', can_have_nan = true)"
+            database.execute(f"CREATE VIEW {name} AS FROM {stored}")
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """Assert the same columns, types and rows as the statement gives, and return their number."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_rows(rows_of(actual), rows_of(expected))
+    return actual.num_rows
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
