@@ -31,8 +31,8 @@ from fleetgauge.workspace import checkpoint
 VM_COLUMNS = ("id", "vmid", "cpu_utilization", *OWNER_COLUMNS)
 LINK_COLUMNS = ("source", "target", "bandwidth")
 
-# Up to this many MACs of one VM are written into the flow scan as a filter.
-MAX_FILTER_MACS = 256
+# Up to this many MACs or rids are fetched and written into the scans as a filter.
+MAX_FILTER_VALUES = 200
 
 _PUBLISHED_NAMES = {
     "rid": "vmid",
@@ -65,7 +65,13 @@ class ConnectionGraph(NamedTuple):
 
 def described_vms(samples: DataFrame, inventory: Inventory, window: TimeWindow) -> DataFrame:
     """All VMs: id, rid, their mean cpu_util in the window, and their owner and host."""
-    return _with_cpu(_listed_ids(inventory), samples, window)
+    return (
+        cpu_avg_by_vm(samples, window)
+        .withColumnRenamed("resource_id", "rid")
+        .join(vm_attributes(inventory.vm_info, *OWNER_COLUMNS), "rid")
+        .join(inventory.rid_to_id, "rid")
+        .select("id", "rid", "cpu_util", *OWNER_COLUMNS)
+    )
 
 
 def all_vertices(
@@ -88,23 +94,25 @@ def connection_graph(
 ) -> ConnectionGraph:
     """The graph around one VM; empty if `vmid` has no id.
 
-    A first pass over the flows finds the neighbours. If they are few enough to broadcast, both
-    logs are narrowed to them while they are scanned and next to nothing is shuffled. Around a hub
-    the logs are averaged first, as for the whole graph.
+    For a VM with few neighbours, all inputs are filtered down to those while they are scanned, and
+    next to nothing is shuffled. A hub's graph is cut out of the links of the whole cloud.
     """
-    flows = flows.where(window.covers())
-    nearby = _listed_ids(inventory).join(_neighbourhood(flows, inventory, vmid), "id", "left_semi")
-    members = checkpoint(nearby.join(inventory.mac_to_rid, "rid", "left"))
-    if members.fits_broadcast():
-        rids = members.rows.select(F.col("rid").alias("resource_id"))
-        samples = samples.join(rids, "resource_id", "left_semi")
-        flows = join_ends(flows, members.rows.select("mac"), "mac", "left_semi")
-
-    interfaces = _with_cpu(members.rows, samples, window)
-    links = owner_links(pair_means(flows), interfaces.select("mac", "id"))
+    if nearby := _nearby(flows.where(window.covers()), inventory.mac_to_rid, vmid):
+        rids, macs = nearby
+        samples = samples.where(F.col("resource_id").isin(rids))
+        flows = flows.where(F.col("src_mac").isin(macs) & F.col("dst_mac").isin(macs))
+        inventory = Inventory(*(lookup.where(F.col("rid").isin(rids)) for lookup in inventory))
+
+    links = _saved_links(flows, inventory, window)
+    (centre_id,) = inventory.rid_to_id.where(F.col("rid") == vmid).agg(F.min("id")).first()
+    is_centre = F.col("id") == F.lit(centre_id)
+    peers = from_both_ends(links, "id").where(is_centre).select("peer")
+    around = inventory.rid_to_id.where(is_centre).select("id").union(peers)
+    vms = described_vms(samples, inventory, window).join(around, "id", "left_semi")
+    among_vms = join_ends(links, vms.select("id"), "id", "left_semi")
     return ConnectionGraph(
-        interfaces.withColumnsRenamed(_PUBLISHED_NAMES).select(*VM_COLUMNS).distinct(),
-        links.withColumnsRenamed(_PUBLISHED_NAMES),
+        vms.withColumnsRenamed(_PUBLISHED_NAMES).select(*VM_COLUMNS),
+        among_vms.withColumnsRenamed(_PUBLISHED_NAMES).select(*LINK_COLUMNS),
     )
 
 
@@ -115,14 +123,13 @@ def all_connection_graphs(
 
     The work grows with the size of the result, not with the square of a hub's degree.
     """
-    owners = mac_ids(inventory.mac_to_rid, inventory.rid_to_id)
-    links = checkpoint(owner_links(pair_means(flows.where(window.covers())), owners)).rows
-    vms = checkpoint(described_vms(samples, inventory, window))
+    links = _saved_links(flows, inventory, window)
+    vms = checkpoint(described_vms(samples, inventory, window)).rows
     adjacency = Topology(inventory.rid_to_id, links).adjacency()
 
-    nearby = adjacency.toDF("centre_id", "id").union(vms.rows.select("id", "id"))
-    members = join_skewed(nearby, vms.rows, "id")
-    vm_links = join_ends(links, vms.rows.select("id"), "id", "left_semi")
+    nearby = adjacency.toDF("centre_id", "id").union(vms.select("id", "id"))
+    members = join_skewed(nearby, vms, "id")
+    vm_links = join_ends(links, vms.select("id"), "id", "left_semi")
     return ConnectionGraph(
         members.withColumnsRenamed(_PUBLISHED_NAMES).select("centre_id", *VM_COLUMNS),
         _links_by_centre(vm_links, adjacency)
@@ -131,31 +138,33 @@ def all_connection_graphs(
     )
 
 
-def _listed_ids(inventory: Inventory) -> DataFrame:
-    return inventory.rid_to_id.join(vm_attributes(inventory.vm_info, *OWNER_COLUMNS), "rid")
+def _saved_links(flows: DataFrame, inventory: Inventory, window: TimeWindow) -> DataFrame:
+    owners = mac_ids(inventory.mac_to_rid, inventory.rid_to_id)
+    return checkpoint(owner_links(pair_means(flows.where(window.covers())), owners)).rows
+
 
+def _nearby(flows: DataFrame, mac_to_rid: DataFrame, vmid: str) -> tuple[list, list] | None:
+    """The rids of a VM and its neighbours, and all their MACs; None if there are too many."""
 
-def _with_cpu(listed: DataFrame, samples: DataFrame, window: TimeWindow) -> DataFrame:
-    cpu = cpu_avg_by_vm(samples, window).withColumnRenamed("resource_id", "rid")
-    others = [column for column in listed.columns if column not in ("id", "rid")]
-    return cpu.join(listed, "rid").select("id", "rid", "cpu_util", *others)
+    def interfaces(column: str, values: list) -> DataFrame:
+        return mac_to_rid.where(F.col(column).isin(values))
 
+    if (own_macs := _few(interfaces("rid", [vmid]).select("mac"))) is None:
+        return None
+    sent, received = F.col("src_mac").isin(own_macs), F.col("dst_mac").isin(own_macs)
+    other_end = F.when(sent, F.col("dst_mac")).otherwise(F.col("src_mac"))
+    if (peer_macs := _few(flows.where(sent | received).select(other_end).distinct())) is None:
+        return None
+    if (peers := _few(interfaces("mac", peer_macs).select("rid"))) is None:
+        return None
+    macs = _few(interfaces("rid", [vmid, *peers]).select("mac"))
+    return None if macs is None else ([vmid, *peers], macs)
 
-def _neighbourhood(flows: DataFrame, inventory: Inventory, vmid: str) -> DataFrame:
-    """The id of the centre and the ids linked to it, possibly repeated."""
-    own_macs = inventory.mac_to_rid.where(F.col("rid") == vmid).select("mac")
-    listed = [row.mac for row in own_macs.take(MAX_FILTER_MACS + 1)]
-    pairs = flows.select("src_mac", "dst_mac")
-    if len(listed) <= MAX_FILTER_MACS:
-        pairs = pairs.where(F.col("src_mac").isin(listed) | F.col("dst_mac").isin(listed))
-        touching = from_both_ends(pairs, "mac").where(F.col("mac").isin(listed))
-    else:
-        touching = join_skewed(from_both_ends(pairs.distinct(), "mac"), own_macs, "mac")
-    peer_macs = touching.select(F.col("peer").alias("mac")).distinct()
-    peers = mac_ids(inventory.mac_to_rid.join(peer_macs, "mac"), inventory.rid_to_id)
 
-    own_ids = inventory.rid_to_id.where(F.col("rid") == vmid)
-    return peers.where(own_ids.exists()).select("id").union(centres(own_ids).select("centre_id"))
+def _few(values: DataFrame) -> list | None:
+    """The non-null values of a single column, or None if it has over `MAX_FILTER_VALUES` rows."""
+    rows = values.take(MAX_FILTER_VALUES + 1)
+    return None if len(rows) > MAX_FILTER_VALUES else [row[0] for row in rows if row[0] is not None]
 
 
 def _links_by_centre(links: DataFrame, adjacency: DataFrame) -> DataFrame:

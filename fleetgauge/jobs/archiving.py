@@ -1,41 +1,45 @@
-"""Fill and compact the meter archive. Each job returns figures read back from what it stored."""
+"""Fill and compact the meter archive. Each job returns figures read back from what is stored.
+
+A load replaces the folders that its rows fall into, so running it again doubles nothing. It must
+therefore hold all rows of those folders, unless it is given a `delivery` name. Its rows then get a
+subfolder of that name, and late rows join those that earlier deliveries stored. The loads of one
+archive are either all named or all unnamed.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import or_zero
 from fleetgauge.functions.times import hour_start, utc_date
 from fleetgauge.operators.quality import flow_status
-from fleetgauge.sinks.datasets import day_folders, hour_folders, write_dataset, write_folders
+from fleetgauge.sinks.datasets import day_folders, hour_folders, write_folders
 from fleetgauge.sources.archive import FLOW_METER, Paths, read_all_meters
 from fleetgauge.storage import literal
 
 
-def store_samples(samples: DataFrame, root: str) -> None:
-    """Put the samples that have a time, unchanged, into folders by meter and UTC hour.
-
-    A folder is replaced as a whole, so `samples` must hold all rows of the hours it touches.
-    """
-    folders = {"meter": F.col("counter_name"), **hour_folders()}
+def store_samples(samples: DataFrame, root: str, delivery: str | None = None) -> None:
+    """Put the samples that have a time, unchanged, into folders by meter and UTC hour."""
+    folders = {"meter": F.col("counter_name"), **hour_folders(), **_delivery_folder(delivery)}
     write_folders(samples.where(F.col("ts").isNotNull()), root, folders)
 
 
-def store_flows(flows: DataFrame, root: str) -> None:
+def store_flows(flows: DataFrame, root: str, delivery: str | None = None) -> None:
     """Like `store_samples`, for flow readings, which the archive keeps as a meter of their own."""
-    folders = {"meter": F.lit(FLOW_METER), **hour_folders()}
+    folders = {"meter": F.lit(FLOW_METER), **hour_folders(), **_delivery_folder(delivery)}
     write_folders(flows.where(F.col("ts").isNotNull()), root, folders)
 
 
-def archive_samples(samples: DataFrame, out_dir: str) -> DataFrame:
-    """Store raw samples in `archive`, and those without a time in `sample_quarantine`.
+def archive_samples(samples: DataFrame, out_dir: str, delivery: str | None = None) -> DataFrame:
+    """Store raw samples in `archive`; those without a time go, by arrival, to `sample_quarantine`.
 
-    Returns one row per archive folder with its rows, its resources and the sum of its volumes.
+    Returns one row per meter and hour with its rows, its resources and the sum of its volumes.
     """
     root = f"{out_dir}/archive"
-    store_samples(samples, root)
-    write_dataset(samples.where(F.col("ts").isNull()), f"{out_dir}/sample_quarantine")
+    store_samples(samples, root, delivery)
+    by_arrival = {**day_folders("recorded_at"), **_delivery_folder(delivery)}
+    write_folders(samples.where(F.col("ts").isNull()), f"{out_dir}/sample_quarantine", by_arrival)
     return (
         _read_back(samples, root)
         .groupBy("counter_name", hour_start())
@@ -74,26 +78,34 @@ def compact_samples(spark: SparkSession, paths: Paths, out_dir: str) -> DataFram
     return before.join(after, ["counter_name", "sample_date"])
 
 
-def load_flows(flows: DataFrame, out_dir: str) -> DataFrame:
-    """Store usable flow readings in `flow_archive` by day, the rest in `flow_quarantine`.
+def load_flows(flows: DataFrame, out_dir: str, delivery: str | None = None) -> DataFrame:
+    """Validate flow readings and store them, unchanged, in one pass without a shuffle.
 
-    Returns the stored rows and their bandwidth per hour of arrival and status.
+    Usable ones go to `flows/area=archive` by the day of their time. The others go to
+    `flows/area=quarantine` by their status and day of arrival. Returns the stored rows and their
+    bandwidth per hour of arrival and status.
     """
-    checked = flows.withColumn("status", flow_status())
     usable = F.col("status") == "ok"
-    root = f"{out_dir}/flow_archive"
-    folders = {"meter": F.lit(FLOW_METER), **day_folders()}
-    write_folders(checked.where(usable).drop("status"), root, folders, rebalance=False)
-    quarantined = write_dataset(checked.where(~usable), f"{out_dir}/flow_quarantine")
+    folders = {
+        "area": F.when(usable, "archive").otherwise("quarantine"),
+        "status": F.col("status"),
+        **day_folders(F.when(usable, F.col("ts")).otherwise(F.col("recorded_at"))),
+        **_delivery_folder(delivery),
+    }
+    checked, root = flows.withColumn("status", flow_status()), f"{out_dir}/flows"
+    write_folders(checked, root, folders, rebalance=False)
     return (
-        _read_back(flows, root)
-        .withColumn("status", F.lit("ok"))
-        .unionByName(quarantined)
+        flows.sparkSession.read.schema(checked.schema)
+        .parquet(literal(root))
         .groupBy(hour_start("recorded_at").alias("arrival_hour"), "status")
         .agg(F.count("*").alias("row_count"), F.sum(or_zero("bandwidth")).alias("bandwidth_sum"))
     )
 
 
+def _delivery_folder(delivery: str | None) -> dict[str, Column]:
+    return {} if delivery is None else {"delivery": F.lit(delivery)}
+
+
 def _read_back(written: DataFrame, root: str) -> DataFrame:
     reader = written.sparkSession.read.schema(written.schema)
     return reader.parquet(literal(root), recursiveFileLookup=True)

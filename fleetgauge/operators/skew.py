@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -29,8 +31,9 @@ def join_skewed(
     """
     keys = [on] if isinstance(on, str) else list(on)
     types = dict(rows.dtypes)
-    key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, other))
+    hashed = ", ".join(f"CAST(`{key}` AS {types[key]})" for key in keys)
+    key_hash = f"xxhash64({hashed}) AS _key_hash"
+    left, right = (side.selectExpr("*", key_hash) for side in (rows, other))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
@@ -103,17 +106,19 @@ def with_running(
     slices: Column | None = None,
     **columns: Running,
 ) -> DataFrame:
-    """Add running aggregates per key, in the order of the column `order`.
+    """Add running aggregates per non-null key, in the order of the column `order`.
 
     `slices` cuts each key into stretches and must never fall as `order` rises. Every slice is then
     sorted and scanned by itself, and one total per slice carries the slices before it into its
     results. Without `slices`, a key is scanned in one task.
     """
     if slices is None:
-        nothing = F.lit(None)
-        return rows.withColumns({n: spec.after(nothing, keys, order) for n, spec in columns.items()})
+        results = {name: spec.after(F.lit(None), keys, order) for name, spec in columns.items()}
+        return rows.withColumns(results)
 
-    sliced, group = rows.withColumn("_slice", slices), [*keys, "_slice"]
+    # Spark would infer this filter for the totals alone, and then compute `rows` twice.
+    group = [*keys, "_slice"]
+    sliced = rows.withColumn("_slice", slices).where(reduce(and_, map(F.isnotnull, group)))
     totals = sliced.groupBy(*group).agg(
         *(spec.aggregate(spec.value).alias(name) for name, spec in columns.items())
     )

@@ -14,11 +14,11 @@ from fleetgauge.workspace import new_scratch_folder
 
 
 def meter_archive_write(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery: str | None = None
 ) -> DataFrame:
     """Raw samples stored in folders by meter and hour, with what each folder holds."""
     samples = read_table(spark, data_dir, "samples")
-    return archiving.archive_samples(samples, output_folder(spark, out_dir))
+    return archiving.archive_samples(samples, output_folder(spark, out_dir), delivery)
 
 
 def meter_archive_compaction(
@@ -30,9 +30,12 @@ def meter_archive_compaction(
     return archiving.compact_samples(spark, all_paths(hourly), output_folder(spark, out_dir))
 
 
-def flow_archive_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def flow_archive_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery: str | None = None
+) -> DataFrame:
     """Usable flow readings stored by day, and the others quarantined with their fault."""
-    return archiving.load_flows(read_table(spark, data_dir, "flows"), output_folder(spark, out_dir))
+    flows = read_table(spark, data_dir, "flows")
+    return archiving.load_flows(flows, output_folder(spark, out_dir), delivery)
 
 
 def cpu_hourly_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -43,19 +43,17 @@ def violations(
     Packets that look alike to the rules are judged once, and only the refusals are joined back.
     """
     logged = packets.select("packet_id", "ts", "dst_mac", F.struct(*HEADER_COLUMNS).alias("header"))
-    attempts = join_skewed(
-        logged.select("dst_mac", "header").distinct(),
-        attached_macs(mac_to_rid, "dst_mac").join(vm_groups.distinct(), "rid", "left"),
-        "dst_mac",
-    )
-    classified = with_packet_class(attempts.select("*", "header.*"))
+    attempts = logged.select("dst_mac", "header").distinct().select("*", "header.*")
+    receivers = attached_macs(mac_to_rid, "dst_mac")
+    received = join_skewed(with_packet_class(attempts), receivers, "dst_mac")
+    guarded = join_skewed(received, vm_groups.distinct(), "rid", "left")
     refusals = (
-        join_containing(classified, _distinct_rules(allow_rules), "left")
+        join_containing(guarded, _distinct_rules(allow_rules), "left")
         .groupBy("dst_mac", "header", "rid")
         .agg(F.count("first_rule_id").alias("covering_rules"))
         .where(F.col("covering_rules") == 0)
     )
-    refused = join_skewed(logged, refusals, ["dst_mac", "header"])
+    refused = join_skewed(logged, checkpoint(refusals).rows, ["dst_mac", "header"])
     return refused.select("packet_id", "rid", "header.*", "ts").distinct()
 
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import DAY, EPOCH, slot_number
+from fleetgauge.functions.times import utc_date
 from fleetgauge.sinks.datasets import day_folders, read_folders, write_folders
 from fleetgauge.storage import Storage, folder_number, literal
 
@@ -39,26 +39,23 @@ class AppendLog:
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add the rows that no earlier batch holds. Repeating a batch rewrites its own folders."""
-        instant = F.unix_micros(self._time)
-        days, first, last = rows.agg(
-            F.collect_set(slot_number(self._time, DAY)), F.min(instant), F.max(instant)
-        ).first()
-        if not days:
-            return
-        earlier = [
-            folder
-            for date in (EPOCH + number * DAY for number in days)
-            for folder in self._batch_folders(f"year={date.year}/month={date.month}/day={date.day}")
-            if folder_number(folder) < batch_id
-        ]
-        span = (F.timestamp_micros(F.lit(end)) for end in (first, last))
-        stored = read_folders(self._spark, self._schema, earlier)
-        stored = stored.where(F.col(self._time).between(*span))
+        stored = self._possible_originals(batch_id, rows)
         same_row = [rows[name].eqNullSafe(stored[name]) for name in rows.columns]
         new = rows.distinct().join(stored, same_row, "left_anti")
         folders = {**self._top_folders, **day_folders(self._time), "batch": F.lit(batch_id)}
         write_folders(new, self._root, folders, rebalance=False)
 
+    def _possible_originals(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """What earlier batches stored for the stretch of each day that `rows` lie in."""
+        instant = F.unix_micros(self._time)
+        days = rows.groupBy(utc_date(self._time)).agg(F.min(instant), F.max(instant)).collect()
+        folders, in_reach = [], F.lit(False)
+        for date, *ends in days:
+            of_day = self._batch_folders(f"year={date.year}/month={date.month}/day={date.day}")
+            folders += [folder for folder in of_day if folder_number(folder) < batch_id]
+            in_reach |= F.col(self._time).between(*(F.timestamp_micros(F.lit(end)) for end in ends))
+        return read_folders(self._spark, self._schema, folders).where(in_reach)
+
     def _batch_folders(self, days: str) -> list[str]:
         top = (f"{name}=*" for name in self._top_folders)
         return Storage(self._spark).glob("/".join([literal(self._root), *top, days, "batch=*"]))

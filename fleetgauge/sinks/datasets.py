@@ -12,7 +12,7 @@ from fleetgauge.session import session_setting
 from fleetgauge.storage import literal
 
 
-def day_folders(ts: str = "ts") -> dict[str, Column]:
+def day_folders(ts: Column | str = "ts") -> dict[str, Column]:
     """The folder levels year, month and day of a time column, in UTC."""
     date = utc_date(ts)
     return {"year": F.year(date), "month": F.month(date), "day": F.dayofmonth(date)}

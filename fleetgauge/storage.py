@@ -25,8 +25,8 @@ class Storage:
     """The few Hadoop file system calls that readers and writers need."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._apache = spark._jvm.org.apache
-        self._path_class = self._apache.hadoop.fs.Path
+        self._java = spark._jvm
+        self._path_class = getattr(self._java, "org.apache.hadoop.fs.Path")
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
 
     def locate(self, path: str):
@@ -78,7 +78,7 @@ class Storage:
         """Append the first `size` bytes of a file to an open stream through a small buffer."""
         system, location = self.locate(path)
         with closing(system.open(location)) as source:
-            self._apache.commons.io.IOUtils.copyLarge(source, stream, 0, size)
+            self._java.org.apache.commons.io.IOUtils.copyLarge(source, stream, 0, size)
 
 
 class ScratchFolder:

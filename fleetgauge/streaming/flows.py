@@ -45,6 +45,7 @@ def vm_links(
         "window_start timestamp, src long, dst long, bandwidth double",
         partition=window_number,
     )
+    owners = checkpoint(mac_ids(mac_to_rid, rid_to_id)).rows
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("window_start", *_PAIR).agg(
@@ -56,8 +57,7 @@ def vm_links(
         touched = totals.merge(
             batch_id, add_up(readings), lambda stored, new: add_up(stored.unionByName(new))
         )
-        means = _with_mean(totals.read(touched))
-        summed = owner_links(means, mac_ids(mac_to_rid, rid_to_id), "window_start")
+        summed = owner_links(_with_mean(totals.read(touched)), owners, "window_start")
         links.replace(batch_id, touched, summed.toDF("window_start", "src", "dst", "bandwidth"))
 
     writer = each_batch(flows.dropna(subset=[*_PAIR, "ts"]), out_dir, "vm_links", store)

@@ -74,8 +74,9 @@ def test_a_graph_holds_the_vms_around_its_centre_and_all_links_among_them(cloud,
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-def test_a_centre_too_large_to_narrow_the_scans_gets_the_same_graph(cloud, monkeypatch):
-    monkeypatch.setattr(ego, "MAX_FILTER_MACS", 0)
+@pytest.mark.parametrize("limit", [0, 2])
+def test_a_centre_too_large_to_narrow_the_scans_gets_the_same_graph(cloud, monkeypatch, limit):
+    monkeypatch.setattr(ego, "MAX_FILTER_VALUES", limit)
     assert_rows(ego.connection_graph(*cloud, "vm1", WINDOW).links, links_among(MEMBERS[1]))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetgauge.jobs import archiving, upserts
 from fleetgauge.sinks.append_log import AppendLog
 from fleetgauge.sinks.merge_table import MergeTable
-from fleetgauge.sources.archive import all_paths
+from fleetgauge.sources.archive import all_paths, read_flows
 from fleetgauge.storage import Storage
 from tests.builders import at, flow, sample
 from tests.compare import assert_rows
@@ -56,7 +56,18 @@ def test_unusable_flows_are_quarantined_with_their_first_fault(spark, table, tmp
         figures = archiving.load_flows(table("flows", rows), str(tmp_path))
     faults = [("no_time", 1), ("no_mac", 1), ("bad_mac", 1)]
     assert_rows(figures.select("status", "row_count"), [("ok", 1), *faults])
-    assert_rows(spark.read.parquet(f"{tmp_path}/flow_quarantine").groupBy("status").count(), faults)
+    quarantine = spark.read.parquet(f"{tmp_path}/flows/area=quarantine")
+    assert_rows(quarantine.groupBy("status").count(), faults)
+    assert_rows(read_flows(spark, f"{tmp_path}/flows/area=archive"), [(MAC, MAC, None, at())])
+
+
+def test_a_named_delivery_adds_late_rows_to_a_folder_once(table, tmp_path):
+    for delivery, value in (("monday", 1.0), ("tuesday", 2.0), ("tuesday", 2.0)):
+        samples = table("samples", [sample("a", value, at())])
+        hours = archiving.archive_samples(samples, str(tmp_path), delivery)
+        days = archiving.load_flows(table("flows", [flow(MAC, MAC, value)]), str(tmp_path), delivery)
+    assert_rows(hours, [("cpu_util", at(), 2, 1, 3.0)])
+    assert_rows(days, [(at(), "ok", 2, 3.0)])
 
 
 def test_hourly_figures_resume_with_the_unfinished_delivery(spark, table, tmp_path, monkeypatch):
