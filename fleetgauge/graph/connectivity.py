@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.graph.topology import Topology, name_groups, with_peer_values
+from fleetgauge.graph.topology import Topology, name_groups, peer_join
 from fleetgauge.operators.links import from_both_ends, join_ends
 from fleetgauge.operators.skew import join_skewed
 from fleetgauge.workspace import checkpoint
@@ -58,15 +58,15 @@ def hop_distances(graph: Topology, starts: DataFrame) -> DataFrame:
 
     via_id is the smallest neighbour one hop nearer to a start.
     """
-    adjacency = checkpoint(graph.adjacency()).rows
     levels = [checkpoint(starts.select("id", F.lit(None).cast("long").alias("via_id")))]
-    while levels[-1].count:
-        reached = with_peer_values(adjacency, levels[-1].rows.select("id"))
-        reached = reached.groupBy("id").agg(F.min("peer").alias("via_id"))
-        # Without directions, a level's neighbours lie at most one level back.
-        for known in levels[-2:]:
-            reached = reached.join(known.rows.select("id"), "id", "left_anti")
-        levels.append(checkpoint(reached))
+    with peer_join(graph.adjacency()) as links:
+        while levels[-1].count:
+            reached = links.with_values(levels[-1].rows.select("id"))
+            reached = reached.groupBy("id").agg(F.min("peer").alias("via_id"))
+            # Without directions, a level's neighbours lie at most one level back.
+            for known in levels[-2:]:
+                reached = reached.join(known.rows.select("id"), "id", "left_anti")
+            levels.append(checkpoint(reached))
     numbered = (
         level.rows.select("id", F.lit(hops).alias("hops"), "via_id")
         for hops, level in enumerate(levels)

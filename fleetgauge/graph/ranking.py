@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import or_zero
-from fleetgauge.graph.topology import Topology, degrees, with_peer_values
+from fleetgauge.graph.topology import Topology, degrees, peer_join, with_peer_values
 from fleetgauge.operators.skew import join_skewed
 from fleetgauge.workspace import checkpoint
 
@@ -14,28 +14,27 @@ _ITERATIONS_PER_CHECKPOINT = 5
 
 
 def pagerank(graph: Topology, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """id and score. Vertices without outgoing links share their score among all, so it sums to 1."""
-    links = checkpoint(graph.directed().toDF("peer", "id")).rows
-    out_degrees = links.groupBy(F.col("peer").alias("id")).agg(F.count("*").alias("out_degree"))
-    unspent = F.sum(F.when(F.col("out_degree").isNull(), F.col("score")).otherwise(0.0))
-
-    # Scores are kept at a mean of 1 and scaled down at the end.
-    start = graph.vertices.join(out_degrees, "id", "left").withColumn("score", F.lit(1.0))
-    state = checkpoint(start, unspent=unspent)
-    if not state.count:
-        return state.rows.select("id", "score")
-    for _ in range(iterations):
-        base = 1 - damping + damping * state.figures["unspent"] / state.count
-        share = damping * F.col("score") / F.col("out_degree")
-        inflow = with_peer_values(links, state.rows.select("id", share.alias("score")))
-        state = state.advance(
-            state.rows.withColumn("score", F.lit(base))
-            .unionByName(inflow.drop("peer"), allowMissingColumns=True)
-            .groupBy("id")
-            .agg(F.max("out_degree").alias("out_degree"), F.sum("score").alias("score")),
-            unspent=unspent,
-        )
-    return state.rows.select("id", (F.col("score") / state.count).alias("score"))
+    """id and score. A vertex without outgoing links shares its score among all; they sum to 1."""
+    score, out_degree = F.col("score"), F.col("out_degree")
+    unspent = or_zero(F.sum(F.when(out_degree.isNull(), score)))
+    per_link = (damping * score / out_degree).alias("score")
+    gathered = [F.max(out_degree).alias("out_degree"), F.sum(score).alias("score")]
+
+    with peer_join(graph.directed().toDF("peer", "id")) as links:
+        out_degrees = links.rows.groupBy("peer").count().toDF("id", "out_degree")
+        # Scores are kept at a mean of 1 and scaled down at the end.
+        start = graph.vertices.join(out_degrees, "id", "left").withColumn("score", F.lit(1.0))
+        state = checkpoint(start, unspent=unspent)
+        if not state.count:
+            return state.rows.select("id", score)
+        for _ in range(iterations):
+            base = 1 - damping + damping * state.figures["unspent"] / state.count
+            inflow = links.with_values(state.rows.select("id", per_link))
+            terms = state.rows.withColumn("score", F.lit(base)).unionByName(
+                inflow, allowMissingColumns=True
+            )
+            state = state.advance(terms.groupBy("id").agg(*gathered), unspent=unspent)
+    return state.rows.select("id", (score / state.count).alias("score"))
 
 
 def core_numbers(graph: Topology) -> DataFrame:
@@ -45,16 +44,16 @@ def core_numbers(graph: Topology) -> DataFrame:
     The values only fall, and stop at the core numbers (Lü, Zhou, Zhang and Stanley, 2016).
     Neighbours are counted per distinct value first, so a hub sorts a short histogram.
     """
-    adjacency = checkpoint(graph.adjacency()).rows
     at_least = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("bound")))
-    bounds = checkpoint(degrees(adjacency).toDF("id", "bound"), total=F.sum("bound"))
-    previous_total = None
-    while bounds.figures["total"] != previous_total:
-        previous_total = bounds.figures["total"]
-        histogram = with_peer_values(adjacency, bounds.rows).groupBy("id", "bound").count()
-        supported = histogram.select("id", F.least("bound", at_least).alias("bound"))
-        lowered = supported.groupBy("id").agg(F.max("bound").alias("bound"))
-        bounds = bounds.advance(lowered, total=F.sum("bound"))
+    supported, total = F.least("bound", at_least).alias("bound"), F.sum("bound")
+    with peer_join(graph.adjacency()) as links:
+        bounds = checkpoint(degrees(links.rows).toDF("id", "bound"), total=total)
+        previous_total = None
+        while bounds.figures["total"] != previous_total:
+            previous_total = bounds.figures["total"]
+            histogram = links.with_values(bounds.rows).groupBy("id", "bound").count()
+            lowered = histogram.select("id", supported).groupBy("id").max("bound")
+            bounds = bounds.advance(lowered.toDF("id", "bound"), total=total)
     return graph.vertices.join(bounds.rows, "id", "left").select(
         "id", or_zero("bound").cast("int").alias("core_number")
     )
@@ -66,16 +65,15 @@ def communities(graph: Topology, iterations: int = 10) -> DataFrame:
     All vertices at once take the commonest label among their neighbours and themselves, the
     smallest one on a tie, so the outcome does not depend on partitioning.
     """
-    voters = checkpoint(_with_self(graph)).rows
     labels = graph.vertices.select("id", F.col("id").alias("community_id"))
     most_votes_then_smallest = F.struct(-F.col("count"), "community_id")
-    for done in range(1, iterations + 1):
-        votes = with_peer_values(voters, labels).groupBy("id", "community_id").count()
-        labels = votes.groupBy("id").agg(
-            F.min_by("community_id", most_votes_then_smallest).alias("community_id")
-        )
-        if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-            labels = checkpoint(labels).rows
+    winner = F.min_by("community_id", most_votes_then_smallest).alias("community_id")
+    with peer_join(_with_self(graph)) as voters:
+        for done in range(1, iterations + 1):
+            votes = voters.with_values(labels).groupBy("id", "community_id").count()
+            labels = votes.groupBy("id").agg(winner)
+            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+                labels = checkpoint(labels).rows
     sizes = labels.groupBy("community_id").agg(F.count("*").alias("community_size"))
     return join_skewed(labels, sizes, "community_id").select("id", "community_id", "community_size")
 

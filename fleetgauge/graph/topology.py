@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.operators import skew
 from fleetgauge.operators.inventory import mac_ids
 from fleetgauge.operators.links import from_both_ends, join_ends
-from fleetgauge.operators.skew import join_skewed
+from fleetgauge.operators.skew import Transform, join_skewed
+from fleetgauge.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -47,6 +53,47 @@ def with_peer_values(adjacency: DataFrame, values: DataFrame) -> DataFrame:
     return join_skewed(adjacency, values.withColumnRenamed("id", "peer"), "peer")
 
 
+class PeerJoin(NamedTuple):
+    """A saved adjacency, and `with_peer_values` bound to it."""
+
+    rows: DataFrame
+    with_values: Transform
+
+
+@contextmanager
+def peer_join(adjacency: DataFrame) -> Iterator[PeerJoin]:
+    """Prepare an adjacency for a loop that joins it to ever new values.
+
+    An adjacency too large to broadcast is partitioned and sorted once, so that each iteration
+    shuffles only the values to it. A hub's links are dealt out into shares of bounded size, and its
+    value is sent to each share. Whatever the loop keeps must be saved before the block ends.
+    """
+    with checkpoint(adjacency) as saved:
+        if saved.fits_broadcast():
+            yield PeerJoin(saved.rows, partial(with_peer_values, saved.rows))
+            return
+
+        needed = F.ceil(F.count("*") / skew.CROWDED_ROWS).alias("shares")
+        hubs = checkpoint(saved.rows.groupBy("peer").agg(needed).where(F.col("shares") > 1)).rows
+        shares, place = F.coalesce("shares", F.lit(1)), ["peer", "share"]
+
+        def with_share(rows: DataFrame, share: Column) -> DataFrame:
+            return join_skewed(rows, hubs, "peer", "left").withColumn("share", share).drop("shares")
+
+        dealt = with_share(saved.rows, F.pmod(F.xxhash64("id"), shares))
+        links = dealt.repartition(*place).sortWithinPartitions(*place).persist()
+        every_share = F.explode(F.sequence(F.lit(0), shares - 1))
+
+        def join(values: DataFrame) -> DataFrame:
+            sent = with_share(values.withColumnRenamed("id", "peer"), every_share)
+            return links.join(sent, place).drop("share")
+
+        try:
+            yield PeerJoin(saved.rows, join)
+        finally:
+            links.unpersist()
+
+
 def name_groups(labels: DataFrame, name: str) -> DataFrame:
     """Turn id and label into id, <name>_id (the smallest id with that label) and <name>_size."""
     groups = labels.groupBy("label").agg(

@@ -175,24 +175,23 @@ def _overload_pieces(cpu: DataFrame, threshold: float, cell_width: timedelta) ->
         .agg(F.max("cpu_util").alias("cpu_util"))
         .withColumn("cell", slot_number("ts", cell_width))
     )
-    cell = Window.partitionBy("resource_id", "cell")
-    low_ts = F.when(F.col("cpu_util") < threshold, F.col("ts"))
+    cell, high, ts = ["resource_id", "cell"], F.col("cpu_util") >= threshold, F.col("ts")
+    extent = [F.min(ts).alias("started_at"), F.max(ts).alias("ended_at")]
+    broken = readings.where(~high).groupBy(*cell).agg(*extent)
     piece = (
-        F.when(F.col("ts") > F.max(low_ts).over(cell), "tail")
-        .when(F.col("ts") >= F.min(low_ts).over(cell), "broken")
+        F.when(ts > F.col("ended_at"), "tail")
+        .when(ts > F.col("started_at"), "broken")
         .otherwise("head")
     )
-    return (
-        readings.withColumn("piece", piece)
-        .groupBy("resource_id", "cell", "piece")
-        .agg(
-            F.min("ts").alias("started_at"),
-            F.max("ts").alias("ended_at"),
-            F.count("*").alias("reading_count"),
-            F.sum("cpu_util").alias("total"),
-        )
-        .withColumn("overloaded", F.col("piece") != "broken")
+    overloaded = (
+        join_skewed(readings.where(high), broken, cell, "left")
+        .withColumn("piece", piece)
+        .where(F.col("piece") != "broken")
+        .groupBy(*cell, "piece")
+        .agg(*extent, F.count("*").alias("reading_count"), F.sum("cpu_util").alias("total"))
     )
+    pieces = overloaded.unionByName(broken, allowMissingColumns=True)
+    return pieces.withColumn("overloaded", F.col("piece").isNotNull())
 
 
 def cpu_percentiles(samples: DataFrame) -> DataFrame:

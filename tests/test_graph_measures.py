@@ -7,10 +7,12 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetgauge import workspace
 from fleetgauge.graph import connectivity, ranking, similarity, triangles
-from fleetgauge.graph.topology import Topology
+from fleetgauge.graph.topology import Topology, peer_join
+from fleetgauge.operators import skew
 from tests.compare import assert_rows
 
 VERTICES = range(-3, 50)
@@ -46,6 +48,16 @@ def distances(start: int, steps: dict[int, set]) -> dict[int, int]:
     return found
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_hub_reaches_each_neighbour_once_from_several_tasks(graph, monkeypatch):
+    monkeypatch.setattr(skew, "CROWDED_ROWS", 3)
+    with peer_join(graph.adjacency()) as links:
+        heard = links.with_values(graph.vertices.withColumn("value", -F.col("id")))
+        rows = heard.select("id", "peer", "value", F.spark_partition_id().alias("task")).collect()
+    assert_rows([row[:3] for row in rows], [(v, p, -p) for v in VERTICES for p in PEERS[v]])
+    assert len({row.task for row in rows if row.peer == 0}) > 2
+
+
 def test_components(graph):
     islands = {vertex: distances(vertex, PEERS) for vertex in VERTICES}
     expected = [(vertex, min(island), len(island)) for vertex, island in islands.items()]
