@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.numbers import bit_length
+
 IPV4_BITS = 32
 
 _MAC = r"\A[:.-]*+(?:[0-9A-Fa-f][:.-]*+){12}\z"
@@ -49,6 +51,13 @@ def prefix_network(prefix: Column) -> Column:
     return network_of(address, prefix_length(prefix))
 
 
+def enclosing_prefix(lowest: Column, highest: Column) -> Column:
+    """The text of the smallest prefix that holds both addresses, which are given as numbers."""
+    length = IPV4_BITS - bit_length(lowest.bitwiseXOR(highest))
+    octets = (F.shiftright(network_of(lowest, length), bits) % 256 for bits in (24, 16, 8, 0))
+    return F.when(length.isNotNull(), F.format_string("%d.%d.%d.%d/%d", *octets, length))
+
+
 def network_of(address: Column, length: Column) -> Column:
     """The first address of the network with `length` leading bits that holds `address`."""
     return clear_low_bits(address, IPV4_BITS - length)

@@ -1,4 +1,4 @@
-"""How missing and non-finite readings enter arithmetic."""
+"""Arithmetic on readings that may be missing or not finite, and on bit patterns."""
 
 from __future__ import annotations
 
@@ -17,6 +17,11 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < math.inf
 
 
+def bit_length(number: Column) -> Column:
+    """How many binary digits a whole number from 0 up needs; none for 0."""
+    return F.when(number == 0, 0).otherwise(F.length(F.bin(number)))
+
+
 def signed_log(value: Column | str) -> Column:
     """Compress a quantity that spans orders of magnitude, keeping its sign and its zero."""
     return F.signum(value) * F.log1p(F.abs(value))

@@ -65,6 +65,35 @@ def layered_graph(flows: DataFrame, mac_to_rid: DataFrame, vm_info: DataFrame) -
     )
 
 
+def host_failure_impact(flows: DataFrame, mac_to_rid: DataFrame, vm_info: DataFrame) -> DataFrame:
+    """Per host, its own VMs, and the listed VMs elsewhere that would lose a peer they send to.
+
+    Of the latter it gives the number, their projects and the bandwidth that they send there.
+    """
+    vms = vm_attributes(vm_info, "hostname", "project")
+    links = join_ends(pair_means(flows), attached_macs(mac_to_rid), "mac")
+    figures = {
+        "dependent_vms": F.count("*"),
+        "dependent_projects": F.count_distinct("src_project"),
+        "lost_bandwidth": F.sum("bandwidth"),
+    }
+    dependents = (
+        join_ends(links, vms, "rid")
+        .where(~F.equal_null("src_hostname", "dst_hostname"))
+        .groupBy(F.col("dst_hostname").alias("hostname"), "src_rid", "src_project")
+        .agg(F.sum("bandwidth").alias("bandwidth"))
+        .groupBy("hostname")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    )
+    return (
+        vms.where(F.col("hostname").isNotNull())
+        .groupBy("hostname")
+        .agg(F.count("*").alias("vm_count"))
+        .join(dependents, "hostname", "left")
+        .withColumns({name: or_zero(name) for name in figures})
+    )
+
+
 def locality_hourly(flows: DataFrame, mac_to_rid: DataFrame, vm_info: DataFrame) -> DataFrame:
     """Per hour, the links and bandwidth that stay in a VM, a host or a region, or leave it."""
     links = owner_links(

@@ -11,10 +11,11 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import or_zero
+from fleetgauge.functions.numbers import bit_length, or_zero
 from fleetgauge.functions.times import hour_start, utc_date
 from fleetgauge.operators.inventory import attached_macs, vm_attributes
-from fleetgauge.operators.meters import cpu_means, cpu_samples
+from fleetgauge.operators.meters import cpu_means, cpu_samples, finite_cpu_samples
+from fleetgauge.operators.percentiles import exact_percentiles
 from fleetgauge.operators.skew import join_skewed
 
 # Means are compared at this many decimals, since their last bits depend on the order of adding.
@@ -99,6 +100,23 @@ def idle_vms(
     )
 
 
+def resize_advice(samples: DataFrame, vm_info: DataFrame, target_cpu: float = 70.0) -> DataFrame:
+    """The VMs whose size differs from the fewest virtual CPUs that would carry their load.
+
+    That is the least power of two at which the 95th percentile of CPU is at most `target_cpu`.
+    """
+    vcpus, advised = F.col("vcpus"), F.col("advised_vcpus")
+    needed = F.greatest(F.ceil(vcpus * F.least("cpu_p95", F.lit(100)) / target_cpu), F.lit(1))
+    return (
+        exact_percentiles(finite_cpu_samples(samples), "resource_id", "cpu_util", {"cpu_p95": 95})
+        .withColumnRenamed("resource_id", "rid")
+        .join(vm_attributes(vm_info, "project", "vcpus").where(vcpus > 0), "rid")
+        .withColumn("advised_vcpus", F.pow(2.0, bit_length(needed - 1)).cast("long"))
+        .where(advised != vcpus)
+        .select("rid", "project", vcpus, "cpu_p95", advised)
+    )
+
+
 def region_cpu_quantiles(
     samples: DataFrame, vm_info: DataFrame, rank_error: float = 0.002
 ) -> DataFrame:

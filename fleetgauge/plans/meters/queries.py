@@ -123,6 +123,11 @@ def idle_vms(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.idle_vms(*tables)
 
 
+def vm_resize_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """VMs that have too many or too few virtual CPUs for their usual peak, and a better size."""
+    return usage.resize_advice(*read_tables(spark, data_dir, "samples", "vm_info"))
+
+
 def cpu_traffic_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each VM's CPU follows its incoming bandwidth, and at what cost per kbit/s."""
     tables = read_tables(spark, data_dir, "samples", "flows", "mac_to_rid")

@@ -33,6 +33,12 @@ def payload_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.rule_matches(*read_tables(spark, data_dir, "packets", "inspect_rules"))
 
 
+def content_rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each content rule fires, and how often analysts found its packets hostile."""
+    tables = read_tables(spark, data_dir, "packets", "inspect_rules", "packet_labels")
+    return content.rule_precision(*tables)
+
+
 def split_payload_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forbidden content in reassembled web connections, also where it is cut across packets."""
     return content.reassembled_matches(read_table(spark, data_dir, "packets"))
@@ -74,6 +80,11 @@ def allow_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy.rule_usage(*read_tables(spark, data_dir, *_POLICY_TABLES))
 
 
+def tightened_allow_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each used allow rule narrowed to the protocol, ports and sources that it really admits."""
+    return policy.tightened_rules(*read_tables(spark, data_dir, *_POLICY_TABLES))
+
+
 def redundant_allow_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow rules that another rule of their group makes needless."""
     return policy.redundant_rules(read_table(spark, data_dir, "allow_rules"))

@@ -69,6 +69,12 @@ def layered_connection_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.layered_graph(*read_tables(spark, data_dir, "flows", "mac_to_rid", "vm_info"))
 
 
+def host_failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each host's failure would take down, and who elsewhere depends on that."""
+    tables = read_tables(spark, data_dir, "flows", "mac_to_rid", "vm_info")
+    return traffic.host_failure_impact(*tables)
+
+
 def traffic_locality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, the traffic that stays within a VM, a host or a region, and that between regions."""
     return traffic.locality_hourly(*read_tables(spark, data_dir, "flows", "mac_to_rid", "vm_info"))

@@ -55,6 +55,27 @@ def rule_matches(packets: DataFrame, inspect_rules: DataFrame) -> DataFrame:
     )
 
 
+def rule_precision(
+    packets: DataFrame, inspect_rules: DataFrame, packet_labels: DataFrame
+) -> DataFrame:
+    """For every content rule, its matches and the share of the labelled ones that were hostile.
+
+    A rule without matches is dead weight; one with a low share wastes the analysts' time.
+    """
+    matches = rule_matches(packets, inspect_rules).join(packet_labels, "packet_id", "left")
+    judged = matches.groupBy("sid").agg(
+        F.count("*").alias("match_count"),
+        F.count("hostile").alias("labelled_count"),
+        F.avg("hostile").alias("hostile_share"),
+    )
+    return (
+        inspect_rules.where(F.col("match_text") != "")
+        .select("sid", "rule_action", "match_text")
+        .join(judged, "sid", "left")
+        .fillna(0, ["match_count", "labelled_count"])
+    )
+
+
 def forbidden_content(packets: DataFrame) -> DataFrame:
     """The web packets that fire a built-in content rule, once per `sid`, without their payload."""
     fired = F.explode(forbidden_sids(F.col("payload")))

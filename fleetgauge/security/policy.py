@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from ipaddress import IPv4Network
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.addresses import is_prefix, network_of
+from fleetgauge.functions.addresses import IPV4_BITS, enclosing_prefix, is_prefix, network_of
 from fleetgauge.functions.numbers import or_zero
 from fleetgauge.operators.inventory import attached_macs, vm_attributes
 from fleetgauge.operators.skew import join_skewed
@@ -60,30 +60,47 @@ def violations(
 def rule_usage(
     packets: DataFrame, mac_to_rid: DataFrame, vm_groups: DataFrame, allow_rules: DataFrame
 ) -> DataFrame:
-    """For every rule, how many distinct packets to its group's VMs it covers, and the latest one."""
-    attempts = (
-        packets.select("packet_id", "dst_mac", *HEADER_COLUMNS, "ts")
-        .distinct()
-        .groupBy("dst_mac", *HEADER_COLUMNS)
-        .agg(F.count("*").alias("packet_count"), F.max("ts").alias("last_used"))
-    )
-    guarded = attached_macs(mac_to_rid, "dst_mac").join(vm_groups.distinct(), "rid")
-    seen = join_skewed(
-        with_packet_class(attempts), guarded.select("dst_mac", "group_id").distinct(), "dst_mac"
+    """For every rule, how many distinct packets to its group's VMs it covers, and the latest."""
+    used = _per_used_rule(
+        packets,
+        mac_to_rid,
+        vm_groups,
+        allow_rules,
+        packet_count=F.sum("packet_count"),
+        last_used=F.max("last_used"),
     )
-    rules = _distinct_rules(allow_rules)
-    per_class = (
-        join_containing(seen, rules)
-        .groupBy("first_rule_id")
-        .agg(F.sum("packet_count").alias("packet_count"), F.max("last_used").alias("last_used"))
-        .join(rules, "first_rule_id")
-    )
-    used = join_skewed(rule_classes(allow_rules), per_class, _RULE_KEY).drop(*_RULE_KEY)
-    return allow_rules.join(used, "rule_id", "left").select(
+    return allow_rules.join(used.drop(*_RULE_KEY), "rule_id", "left").select(
         "rule_id", "group_id", or_zero("packet_count").alias("packet_count"), "last_used"
     )
 
 
+def tightened_rules(
+    packets: DataFrame, mac_to_rid: DataFrame, vm_groups: DataFrame, allow_rules: DataFrame
+) -> DataFrame:
+    """Each used rule, narrowed as far as it can be while covering the same logged packets.
+
+    The rows have the columns of allow_rules and a packet_count. A field stays open if one of the
+    packets lacks it, and the protocol also if they differ in it.
+    """
+
+    def unless_missing(column: Column, figure: Column) -> Column:
+        return F.when(F.bool_and(column.isNotNull()), figure)
+
+    protocol, port = F.col("protocol"), F.col("dst_port")
+    address = F.when(F.col("prefix_length") == IPV4_BITS, F.col("network"))
+    figures = {
+        "protocol": F.when(F.min("protocols") == F.max("protocols"), F.min(protocol)),
+        "port_min": unless_missing(port, F.min(port)),
+        "port_max": unless_missing(port, F.max(port)),
+        "remote_ip_prefix": unless_missing(
+            address, enclosing_prefix(F.min(address), F.max(address))
+        ),
+        "packet_count": F.sum("packet_count"),
+    }
+    used = _per_used_rule(packets, mac_to_rid, vm_groups, allow_rules, **figures)
+    return used.select("rule_id", "group_id", *figures)
+
+
 def redundant_rules(allow_rules: DataFrame) -> DataFrame:
     """The rules that can all be deleted, each with the smallest rule_id that replaces it.
 
@@ -133,6 +150,37 @@ def exposed_vms(
     )
 
 
+def _per_used_rule(
+    packets: DataFrame,
+    mac_to_rid: DataFrame,
+    vm_groups: DataFrame,
+    allow_rules: DataFrame,
+    **figures: Column,
+) -> DataFrame:
+    """Aggregate, for each rule that covers any, the packets that it covers.
+
+    The `figures` see one row per receiver and header, with its class, packet_count and last_used.
+    """
+    attempts = (
+        packets.select("packet_id", "dst_mac", *HEADER_COLUMNS, "ts")
+        .distinct()
+        .groupBy("dst_mac", *HEADER_COLUMNS)
+        .agg(F.count("*").alias("packet_count"), F.max("ts").alias("last_used"))
+    )
+    guarded = attached_macs(mac_to_rid, "dst_mac").join(vm_groups.distinct(), "rid")
+    seen = join_skewed(
+        with_packet_class(attempts), guarded.select("dst_mac", "group_id").distinct(), "dst_mac"
+    )
+    rules = _distinct_rules(allow_rules)
+    per_class = (
+        join_containing(seen, rules)
+        .groupBy("first_rule_id")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .join(rules, "first_rule_id")
+    )
+    return join_skewed(rule_classes(allow_rules), per_class, _RULE_KEY)
+
+
 def _distinct_rules(allow_rules: DataFrame) -> DataFrame:
     """Each group's classes, parsed once, with the first_rule_id of the rules that state them."""
     first = F.min("rule_id").alias("first_rule_id")

@@ -19,7 +19,7 @@ from fleetgauge.functions.addresses import (
     prefix_length,
     prefix_network,
 )
-from fleetgauge.functions.numbers import or_zero
+from fleetgauge.functions.numbers import bit_length, or_zero
 from fleetgauge.operators.skew import join_skewed
 
 HEADER_COLUMNS = ("src_ip", "protocol", "dst_port")
@@ -100,12 +100,11 @@ def _class_columns(low: Column, high: Column, network: Column, length: Column) -
 def _shape_columns() -> dict[str, Column]:
     """Whether a rule fixes the protocol, how many address bits, and which port bits it does not."""
     differing = F.col("first_port").bitwiseXOR(F.col("last_port"))
+    free_bits = F.when(differing.between(0, _HIGHEST_PORT), bit_length(differing))
     return {
         "fixes_protocol": F.col("protocols") != _ANY_PROTOCOL,
         "fixed_address_bits": F.col("prefix_length"),
-        "free_port_bits": F.when(differing == 0, 0)
-        .when(differing.between(1, _HIGHEST_PORT), F.length(F.bin(differing)))
-        .otherwise(_ALL_PORT_BITS),
+        "free_port_bits": free_bits.otherwise(_ALL_PORT_BITS),
     }
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from fleetgauge.jobs import packet_checks
 from fleetgauge.security import content, policy, probes, rates, rules
+from fleetgauge.sources.tables import read_tables
 from tests.builders import TICK, at, packet
 from tests.compare import assert_rows, rows_of
 
@@ -106,6 +107,16 @@ def test_a_packet_needs_a_rule_of_its_own_vm(spark, table, tmp_path, caplog):
     assert "malformed prefix" in caplog.text
 
 
+def test_tightening_the_rules_refuses_no_logged_packet_that_passed(spark, odd_dir):
+    *cloud, allow_rules = read_tables(
+        spark, odd_dir, "packets", "mac_to_rid", "vm_groups", "allow_rules"
+    )
+    tightened = policy.tightened_rules(*cloud, allow_rules).drop("packet_count")
+    assert not tightened.subtract(allow_rules).isEmpty()
+    before = policy.violations(*cloud, allow_rules)
+    assert_rows(policy.violations(*cloud, tightened), rows_of(before))
+
+
 def test_deleting_redundant_rules_changes_no_verdict(table):
     chance, ports = random.Random(9), [None, 0, 21, 22, 23, 127, 128, 65535]
     prefixes = [None, "0.0.0.0/0", "10.0.0.0/8", "10.1.0.0/16", "10.1.0.1/32"]
