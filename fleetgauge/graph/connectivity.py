@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.graph.topology import Topology, name_groups, peer_join
+from fleetgauge.graph.topology import Topology, name_groups, peer_join, with_peer_values
 from fleetgauge.operators.links import from_both_ends, join_ends
 from fleetgauge.operators.skew import join_skewed
 from fleetgauge.workspace import checkpoint
@@ -56,17 +56,25 @@ def _relabel(labels: DataFrame, later: DataFrame) -> DataFrame:
 def hop_distances(graph: Topology, starts: DataFrame) -> DataFrame:
     """Breadth-first search from the ids in `starts`: id, hops and via_id of all that it reaches.
 
-    via_id is the smallest neighbour one hop nearer to a start.
+    via_id is the smallest neighbour one hop nearer to a start. Whenever half of the remaining
+    vertices have been reached, the links into them are dropped. The many small levels along a
+    chain then cost little, however large the graph.
     """
     levels = [checkpoint(starts.select("id", F.lit(None).cast("long").alias("via_id")))]
-    with peer_join(graph.adjacency()) as links:
-        while levels[-1].count:
-            reached = links.with_values(levels[-1].rows.select("id"))
-            reached = reached.groupBy("id").agg(F.min("peer").alias("via_id"))
-            # Without directions, a level's neighbours lie at most one level back.
-            for known in levels[-2:]:
-                reached = reached.join(known.rows.select("id"), "id", "left_anti")
-            levels.append(checkpoint(reached))
+    vertex_count = F.approx_count_distinct("id")
+    unexplored, first_kept = checkpoint(graph.adjacency(), vertices=vertex_count), 0
+    while levels[-1].count:
+        if 2 * sum(level.count for level in levels[first_kept:]) > unexplored.figures["vertices"]:
+            visited = reduce(DataFrame.union, (level.rows for level in levels[first_kept:]))
+            remaining = join_skewed(unexplored.rows, visited, "id", "left_anti")
+            unexplored = unexplored.advance(remaining, vertices=vertex_count)
+            first_kept = len(levels)
+        reached = with_peer_values(unexplored.rows, levels[-1].rows.select("id"))
+        reached = reached.groupBy("id").agg(F.min("peer").alias("via_id"))
+        # Without directions, a level's neighbours lie at most one level back.
+        for known in levels[first_kept:][-2:]:
+            reached = reached.join(known.rows.select("id"), "id", "left_anti")
+        levels.append(checkpoint(reached))
     numbered = (
         level.rows.select("id", F.lit(hops).alias("hops"), "via_id")
         for hops, level in enumerate(levels)
@@ -106,26 +114,28 @@ def dependency_cycles(graph: Topology) -> DataFrame:
 def _lowest_each_way(links: DataFrame, seed: int) -> DataFrame:
     """id, outgoing and label: the vertex of lowest hash along, or against, the links from id.
 
-    A vertex asks its neighbours for their labels, and also the vertex that its own label names.
-    Those shortcuts take a label along a chain in far fewer steps than the chain is long.
+    A vertex hears of its neighbours' new labels, and also takes the label of the vertex that its
+    own label names. Those jumps carry a label along a chain in far fewer steps than it is long.
     """
-    steps = from_both_ends(links, "id")
-    lowest = F.min_by("label", F.xxhash64("label", F.lit(seed)))
-    nearest = steps.withColumn("label", F.explode(F.array("id", "peer")))
-    labels = checkpoint(
-        nearest.groupBy("id", "outgoing").agg(lowest.alias("label")), changes=F.count("*")
-    )
-    while labels.figures["changes"]:
-        label = F.col("label")
-        shortcuts = labels.rows.select("id", label.alias("peer"), "outgoing", label.alias("held"))
-        asked = steps.unionByName(shortcuts, allowMissingColumns=True)
-        answers = labels.rows.select(F.col("id").alias("peer"), "outgoing", label)
-        # A vertex without links in a direction has no row for it, and is its own label.
-        heard = join_skewed(asked, answers, ["peer", "outgoing"], "left")
-        labels = labels.advance(
-            heard.withColumn("label", F.coalesce(label, "peer"))
-            .groupBy("id", "outgoing")
-            .agg(lowest.alias("label"), (lowest != F.max("held")).alias("changed")),
-            changes=F.count_if("changed"),
-        )
+    label, vertex_and_way = F.col("label"), ["id", "outgoing"]
+    lowest = F.min_by(label, F.xxhash64(label, F.lit(seed)))
+    outcome = [lowest.alias("label"), (~lowest.eqNullSafe(F.max("held"))).alias("changed")]
+    changes = F.count_if("changed")
+
+    with peer_join(from_both_ends(links, "id")) as steps:
+        nearest = steps.rows.withColumn("label", F.explode(F.array("id", "peer")))
+        nearest = nearest.withColumn("held", F.lit(None).cast("long"))
+        labels = checkpoint(nearest.groupBy(*vertex_and_way).agg(*outcome), changes=changes)
+        while labels.figures["changes"]:
+            news = labels.rows.where("changed").withColumnRenamed("outgoing", "way")
+            heard = steps.with_values(news).where(F.col("outgoing") == F.col("way"))
+            # A vertex without links in a direction has no row for it, and is its own label.
+            jumped = join_skewed(
+                labels.rows.withColumnRenamed("label", "held"),
+                labels.rows.select(F.col("id").alias("held"), "outgoing", label),
+                ["held", "outgoing"],
+                "left",
+            ).withColumn("label", F.coalesce(label, "held"))
+            offers = jumped.unionByName(heard, allowMissingColumns=True)
+            labels = labels.advance(offers.groupBy(*vertex_and_way).agg(*outcome), changes=changes)
     return labels.rows
