@@ -1,3 +1 @@
 """Analytics for the monitoring data of a private cloud, as Spark jobs."""
-
-__version__ = "0.1.0"

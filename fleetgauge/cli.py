@@ -155,5 +155,5 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("job", choices=LIVE_JOBS)
     live.add_argument("data_dir", help="folder of tables")
     live.add_argument("out_dir", help="the job's tables and checkpoints; reuse it to resume")
-    live.add_argument("--every", type=float, help="keep running, with a batch every so many seconds")
+    live.add_argument("--every", type=float, help="keep running, with this many seconds per batch")
     return parser

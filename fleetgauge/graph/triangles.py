@@ -35,7 +35,7 @@ def triangles(adjacency: DataFrame) -> DataFrame:
 
 
 def clustering(graph: Topology) -> DataFrame:
-    """Every vertex's degree, its triangles, and the share of its neighbour pairs that are linked."""
+    """Every vertex's degree, its triangles and the share of linked pairs among its neighbours."""
     adjacency = checkpoint(graph.adjacency()).rows
     corners = triangles(adjacency).select(F.explode("corners").alias("id"))
     counts = corners.groupBy("id").agg(F.count("*").alias("triangles"))

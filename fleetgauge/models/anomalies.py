@@ -49,9 +49,8 @@ def anomaly_scores(samples: DataFrame, flows: DataFrame, mac_to_rid: DataFrame)
         deviations[f"{name}_z"] = or_zero(distance / spread)
 
     score = F.sqrt(sum(F.col(name) ** 2 for name in deviations))
-    largest = F.greatest(
-        *(F.struct(F.col(f"{name}_z").alias("z"), F.lit(name).alias("name")) for name in MIN_SPREADS)
-    )
+    named = (F.struct(F.col(f"{n}_z").alias("z"), F.lit(n).alias("name")) for n in MIN_SPREADS)
+    largest = F.greatest(*named)
     return centred.withColumns(deviations).select(
         "rid",
         "hour_start",

@@ -28,6 +28,7 @@ MIN_SPAN = 1e-6
 _SCREEN_MARGIN = 1e-3
 _CANCELLATION = 1e-9
 
+_PAIRS_PER_CHUNK = 4096
 _PAIR_SCHEMA = "hostname string, rid_a string, rid_b string, hour_count long, correlation double"
 
 
@@ -116,9 +117,10 @@ def _correlated_pairs(tile: pd.DataFrame, floor: float, min_hours: int) -> pd.Da
     first, second = rows[row], columns[column]
 
     hour_count, correlation = np.empty(len(first), np.int64), np.empty(len(first))
-    for start in range(0, len(first), 4096):
-        chunk = slice(start, start + 4096)
-        hour_count[chunk], correlation[chunk] = _pearson(values[first[chunk]], values[second[chunk]])
+    for start in range(0, len(first), _PAIRS_PER_CHUNK):
+        chunk = slice(start, start + _PAIRS_PER_CHUNK)
+        x, y = values[first[chunk]], values[second[chunk]]
+        hour_count[chunk], correlation[chunk] = _pearson(x, y)
     kept, rids = correlation >= floor, tile["rid"].to_numpy()
     return pd.DataFrame(
         {

@@ -24,7 +24,8 @@ COMPARED_DECIMALS = 6
 
 def owner_rollup(samples: DataFrame, vm_info: DataFrame) -> DataFrame:
     """Mean CPU per user, per project and for the whole cloud, every VM weighing the same."""
-    vms = cpu_means(cpu_samples(samples)).join(vm_attributes(vm_info, "project", "user_name"), "rid")
+    owners = vm_attributes(vm_info, "project", "user_name")
+    vms = cpu_means(cpu_samples(samples)).join(owners, "rid")
     scope = (
         F.when(F.grouping("project") == 1, "all")
         .when(F.grouping("user_name") == 1, "project")

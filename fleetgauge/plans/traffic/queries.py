@@ -76,7 +76,7 @@ def host_failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_locality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour, the traffic that stays within a VM, a host or a region, and that between regions."""
+    """Per hour, the traffic that stays within a VM, a host or a region, or crosses regions."""
     return traffic.locality_hourly(*read_tables(spark, data_dir, "flows", "mac_to_rid", "vm_info"))
 
 

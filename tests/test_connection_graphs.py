@@ -1,4 +1,4 @@
-"""Links, connection graphs and their JSON documents, on a graph small enough to work out by hand."""
+"""Links, connection graphs and their JSON documents, on a graph worked out by hand."""
 
 from __future__ import annotations
 

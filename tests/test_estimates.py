@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -35,7 +34,8 @@ def test_distinct_sources(spark, large_data_dir):
         WHERE src_ip IS NOT NULL AND dst_ip IS NOT NULL AND ts IS NOT NULL
         GROUP BY dst_ip, ROLLUP (hour)"""
     exact = {row[:2]: row[2] for row in rows_of(run_sql(statement, large_data_dir))}
-    estimates = {row[1:3]: row[3] for row in rows_of(approx_distinct_sources(spark, large_data_dir))}
+    rows = rows_of(approx_distinct_sources(spark, large_data_dir))
+    estimates = {(address, hour): count for _, address, hour, count in rows}
     assert share_within(estimates, exact, 0.05, 2) >= 0.99
     assert share_within(estimates, exact, 0.2, 4) == 1
 

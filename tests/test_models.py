@@ -36,7 +36,8 @@ def test_the_forecast_beats_repeating_the_previous_hour(spark, data_dir, tmp_pat
 
 def test_the_forecast_does_not_see_the_hour_it_predicts(spark, odd_dir):
     samples, hour, volume = read_table(spark, odd_dir, "samples"), at(-180), F.col("counter_volume")
-    altered = samples.withColumn("counter_volume", F.when(F.col("ts") < hour, volume).otherwise(-volume))
+    other_future = F.when(F.col("ts") < hour, volume).otherwise(-volume)
+    altered = samples.withColumn("counter_volume", other_future)
     original, repeated = (
         forecast_cpu(rows, plans.TRAIN_UNTIL).rows.where(F.col("hour_start") == hour)
         for rows in (samples, altered)

@@ -39,7 +39,8 @@ def test_each_rate_rule_counts_its_own_packets(table):
     ]
     packets = [packet(1, dst_port=22), packet(2, dst_port=None), packet(3, at(1), dst_port=22)]
     alerts = rates.rate_alerts(table("packets", packets * 2), table("inspect_rules", inspect_rules))
-    assert_rows(alerts.select("sid", "packet_id", "window_count"), [(1, 3, 2), (2, 1, 2), (2, 2, 2)])
+    expected = [(1, 3, 2), (2, 1, 2), (2, 2, 2)]
+    assert_rows(alerts.select("sid", "packet_id", "window_count"), expected)
 
 
 @pytest.mark.usefixtures("without_broadcasts")
@@ -121,8 +122,8 @@ def test_deleting_redundant_rules_changes_no_verdict(table):
     chance, ports = random.Random(9), [None, 0, 21, 22, 23, 127, 128, 65535]
     prefixes = [None, "0.0.0.0/0", "10.0.0.0/8", "10.1.0.0/16", "10.1.0.1/32"]
     allow_rules = [
-        (n, n % 20, chance.choice([None, "tcp"]), *chance.choices(ports, k=2), chance.choice(prefixes))
-        for n in range(200)
+        (number, number % 20, protocol, *chance.choices(ports, k=2), chance.choice(prefixes))
+        for number, protocol in enumerate(chance.choices([None, "tcp"], k=200))
     ]
     headers = [
         {"protocol": protocol, "dst_port": port, "src_ip": source}
@@ -135,9 +136,10 @@ def test_deleting_redundant_rules_changes_no_verdict(table):
         table("mac_to_rid", [("m1", f"vm{group}") for group in range(20)]),
         table("vm_groups", [(f"vm{group}", group) for group in range(20)]),
     )
-    needless = {row[0] for row in rows_of(policy.redundant_rules(table("allow_rules", allow_rules)))}
+    all_rules = table("allow_rules", allow_rules)
+    needless = {row.rule_id for row in policy.redundant_rules(all_rules).collect()}
     kept = table("allow_rules", [rule for rule in allow_rules if rule[0] not in needless])
     assert len(needless) > 20
     assert policy.redundant_rules(kept).isEmpty()
-    before = policy.violations(*cloud, table("allow_rules", allow_rules))
+    before = policy.violations(*cloud, all_rules)
     assert_rows(policy.violations(*cloud, kept), rows_of(before))

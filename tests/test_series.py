@@ -71,8 +71,8 @@ def test_a_host_cut_into_tiles_gives_the_pairs_of_a_full_comparison(table):
     for first, second in combinations(hourly, 2):
         shared = hourly[first].keys() & hourly[second].keys()
         if len(shared) >= 12:
-            pearson = correlation(*([hourly[vm][hour] for hour in shared] for vm in (first, second)))
-            expected.append(("host", first, second, len(shared), pearson))
+            x, y = ([hourly[vm][hour] for hour in shared] for vm in (first, second))
+            expected.append(("host", first, second, len(shared), correlation(x, y)))
 
     hourly["flat"] = dict.fromkeys(range(24), 0.1)
     rows = [sample(vm, cpu, at(60 * hour)) for vm in hourly for hour, cpu in hourly[vm].items()]

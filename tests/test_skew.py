@@ -68,7 +68,7 @@ def test_spark_splits_a_hot_key_even_between_two_groupings_by_it(spark, capsys):
 def test_trailing_sums_with_a_length_per_key(frame, sliced):
     readings = [*random_readings(1), ("hot", at(-1), math.inf), ("b", at(-1), 1e300)]
     lengths = {"hot": 45, "b": 5, "c": 600}
-    seconds = F.create_map(*(F.lit(part) for item in lengths.items() for part in item))[F.col("key")]
+    seconds = F.coalesce(*(F.when(F.col("key") == key, length) for key, length in lengths.items()))
     result = ordered.with_trailing_sums(
         frame(readings), ["key"], seconds, sliced, total=F.col("value")
     )
@@ -83,14 +83,15 @@ def test_trailing_sums_with_a_length_per_key(frame, sliced):
 @pytest.mark.usefixtures("either_key_size")
 def test_every_row_gets_the_newest_reading_that_is_not_too_old(frame):
     readings, asking = random_readings(2, count=25), [*random_readings(3), ("new", at(), 0.0)]
-    result = ordered.join_latest(frame(asking).drop("value"), frame(readings), "key", "value", MINUTE)
+    rows = frame(asking).drop("value")
+    result = ordered.join_latest(rows, frame(readings), "key", "value", MINUTE)
 
     def latest(key, now):
         fresh = [row[1:] for row in readings if row[0] == key and now - MINUTE <= row[1] <= now]
         return max(fresh, default=(None, None))
 
     expected = [(key, ts, *latest(key, ts)) for key, ts, _ in asking]
-    assert_rows(result.select("key", "ts", F.col("latest.ts").alias("at"), "latest.value"), expected)
+    assert_rows(result.select("key", F.col("ts").alias("asked_at"), "latest.*"), expected)
 
 
 @pytest.mark.usefixtures("either_key_size")
@@ -106,7 +107,10 @@ def test_percentiles_and_spreads_are_exact(frame):
     percents = {"p1": 1, "p50": 50, "p95": 95, "top": 100}
     assert_rows(
         percentiles.exact_percentiles(frame(readings), "key", "value", percents),
-        [(key, len(own), *(pick(own, p) for p in percents.values())) for key, own in values.items()],
+        [
+            (key, len(own), *(pick(own, percent) for percent in percents.values()))
+            for key, own in values.items()
+        ],
     )
     assert_rows(
         percentiles.median_and_spread(frame(readings), "key", "value"),

@@ -64,8 +64,9 @@ def test_unusable_flows_are_quarantined_with_their_first_fault(spark, table, tmp
 def test_a_named_delivery_adds_late_rows_to_a_folder_once(table, tmp_path):
     for delivery, value in (("monday", 1.0), ("tuesday", 2.0), ("tuesday", 2.0)):
         samples = table("samples", [sample("a", value, at())])
+        flows = table("flows", [flow(MAC, MAC, value)])
         hours = archiving.archive_samples(samples, str(tmp_path), delivery)
-        days = archiving.load_flows(table("flows", [flow(MAC, MAC, value)]), str(tmp_path), delivery)
+        days = archiving.load_flows(flows, str(tmp_path), delivery)
     assert_rows(hours, [("cpu_util", at(), 2, 1, 3.0)])
     assert_rows(days, [(at(), "ok", 2, 3.0)])
 

@@ -76,7 +76,8 @@ def test_a_restart_loses_and_doubles_nothing(spark, odd_dir, tmp_path, monkeypat
     cuts = [at(-10_000), at(-300, 2), at(-60, 2), at(10_000)]
     for batch, (start, end) in enumerate(pairwise(cuts)):
         for log in LOGS:
-            deliver(tmp_path, log, [row for row in tables[log] if start <= row["recorded_at"] < end])
+            arrived = [row for row in tables[log] if start <= row["recorded_at"] < end]
+            deliver(tmp_path, log, arrived)
         if batch == 1:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                 stop_after_the_next_write(patch)
@@ -86,8 +87,9 @@ def test_a_restart_loses_and_doubles_nothing(spark, odd_dir, tmp_path, monkeypat
 
     assert_matches_sql(job().read(), equivalent_sql(PLAN_OF_JOB[name]), odd_dir)
     for log in UNTIMELY_FEEDS.get(name, ()):
-        untimely = [not row["ts"] or abs(row["ts"] - row["recorded_at"]) > HOUR for row in tables[log]]
-        assert spark.read.parquet(f"{out_dir}/untimely_{log}").count() == sum(untimely)
+        delays = [abs(row["ts"] - row["recorded_at"]) for row in tables[log] if row["ts"]]
+        untimely = len(tables[log]) - sum(delay <= HOUR for delay in delays)
+        assert spark.read.parquet(f"{out_dir}/untimely_{log}").count() == untimely
     assert not spark.streams.active
 
 
