@@ -24,16 +24,13 @@ from fleetgauge.operators.links import (
     resolve_endpoints,
 )
 from fleetgauge.operators.meters import cpu_avg_by_vm
-from fleetgauge.operators.skew import join_skewed
+from fleetgauge.operators.skew import few_values, join_skewed
 from fleetgauge.sources.tables import Inventory
 from fleetgauge.workspace import checkpoint
 
 VM_COLUMNS = ("id", "vmid", "cpu_utilization", *OWNER_COLUMNS)
 LINK_COLUMNS = ("source", "target", "bandwidth")
 
-# Up to this many MACs or rids are fetched and written into the scans as a filter.
-MAX_FILTER_VALUES = 200
-
 _PUBLISHED_NAMES = {
     "rid": "vmid",
     "cpu_util": "cpu_utilization",
@@ -54,14 +51,6 @@ class ConnectionGraph(NamedTuple):
         links = self.links.select(F.lit("link").alias("kind"), "*")
         return vms.unionByName(links, allowMissingColumns=True)
 
-    @classmethod
-    def from_rows(cls, rows: DataFrame) -> ConnectionGraph:
-        """The inverse of `as_rows`."""
-        return cls(
-            rows.where(F.col("kind") == "vm").select(*VM_COLUMNS),
-            rows.where(F.col("kind") == "link").select(*LINK_COLUMNS),
-        )
-
 
 def described_vms(samples: DataFrame, inventory: Inventory, window: TimeWindow) -> DataFrame:
     """All VMs: id, rid, their mean cpu_util in the window, and their owner and host."""
@@ -104,11 +93,11 @@ def connection_graph(
         inventory = Inventory(*(lookup.where(F.col("rid").isin(rids)) for lookup in inventory))
 
     links = _saved_links(flows, inventory, window)
-    (centre_id,) = inventory.rid_to_id.where(F.col("rid") == vmid).agg(F.min("id")).first()
-    is_centre = F.col("id") == F.lit(centre_id)
+    centre = inventory.rid_to_id.where(F.col("rid") == vmid).orderBy("id").take(1)
+    is_centre = F.col("id").isin([row.id for row in centre])
     peers = from_both_ends(links, "id").where(is_centre).select("peer")
     around = inventory.rid_to_id.where(is_centre).select("id").union(peers)
-    vms = described_vms(samples, inventory, window).join(around, "id", "left_semi")
+    vms = checkpoint(described_vms(samples, inventory, window).join(around, "id", "left_semi")).rows
     among_vms = join_ends(links, vms.select("id"), "id", "left_semi")
     return ConnectionGraph(
         vms.withColumnsRenamed(_PUBLISHED_NAMES).select(*VM_COLUMNS),
@@ -149,24 +138,19 @@ def _nearby(flows: DataFrame, mac_to_rid: DataFrame, vmid: str) -> tuple[list, l
     def interfaces(column: str, values: list) -> DataFrame:
         return mac_to_rid.where(F.col(column).isin(values))
 
-    if (own_macs := _few(interfaces("rid", [vmid]).select("mac"))) is None:
+    if (own_macs := few_values(interfaces("rid", [vmid]).select("mac"))) is None:
         return None
     sent, received = F.col("src_mac").isin(own_macs), F.col("dst_mac").isin(own_macs)
     other_end = F.when(sent, F.col("dst_mac")).otherwise(F.col("src_mac"))
-    if (peer_macs := _few(flows.where(sent | received).select(other_end).distinct())) is None:
+    other_ends = flows.where(sent | received).select(other_end).distinct()
+    if (peer_macs := few_values(other_ends)) is None:
         return None
-    if (peers := _few(interfaces("mac", peer_macs).select("rid"))) is None:
+    if (peers := few_values(interfaces("mac", peer_macs).select("rid"))) is None:
         return None
-    macs = _few(interfaces("rid", [vmid, *peers]).select("mac"))
+    macs = few_values(interfaces("rid", [vmid, *peers]).select("mac"))
     return None if macs is None else ([vmid, *peers], macs)
 
 
-def _few(values: DataFrame) -> list | None:
-    """The non-null values of a single column, or None if it has over `MAX_FILTER_VALUES` rows."""
-    rows = values.take(MAX_FILTER_VALUES + 1)
-    return None if len(rows) > MAX_FILTER_VALUES else [row[0] for row in rows if row[0] is not None]
-
-
 def _links_by_centre(links: DataFrame, adjacency: DataFrame) -> DataFrame:
     """Repeat each link for every centre that is, or neighbours, both of its ends.
 

@@ -15,7 +15,6 @@ from fleetgauge.sinks.documents import ITEMS_PER_PIECE, documents, write_documen
 from fleetgauge.sinks.reports import vm_file
 from fleetgauge.sources.archive import FLOW_METER, Paths, read_flows, read_meter
 from fleetgauge.sources.tables import Inventory
-from fleetgauge.workspace import checkpoint
 
 LOOK_BACK = 2 * HOUR
 
@@ -38,9 +37,9 @@ def publish_vm_graph(
     """
     samples, flows = read_meter(spark, paths, CPU_METER), read_flows(spark, paths, flow_meter)
     window = TimeWindow.ending(as_of, LOOK_BACK)
-    rows = checkpoint(ego.connection_graph(samples, flows, inventory, vmid, window).as_rows()).rows
-    write_document(rows, vm_file(out_dir, DOCUMENT_FILE, vmid))
-    return ego.ConnectionGraph.from_rows(rows)
+    graph = ego.connection_graph(samples, flows, inventory, vmid, window)
+    write_document(graph, vm_file(out_dir, DOCUMENT_FILE, vmid))
+    return graph
 
 
 def publish_graph_datasets(graph: ego.ConnectionGraph, out_dir: str) -> ego.ConnectionGraph:

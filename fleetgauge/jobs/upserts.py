@@ -37,9 +37,15 @@ class MaintainedTable:
                 lambda stored, new: self.add_up(stored.unionByName(new)),
             )
 
-    def catch_up(self, log: DataFrame) -> DataFrame:
-        """Apply a log's unfinished deliveries, oldest first, and return the table."""
+    def catch_up(self, log: DataFrame, as_of: datetime | str | None = None) -> DataFrame:
+        """Apply a log's unfinished deliveries, oldest first, and return the table.
+
+        A delivery is applied only once, so it must be complete. For a log that is still growing,
+        `as_of` holds back the dates that are not over by then.
+        """
         dates = log.select(utc_date("recorded_at").alias("date")).distinct()
+        if as_of is not None:
+            dates = dates.where(F.col("date") < as_utc(as_of).date())
         arrival = F.col("recorded_at")
         for arrival_date in sorted(row.date for row in dates.collect()):
             midnight = as_utc(datetime.combine(arrival_date, time()))
@@ -74,9 +80,11 @@ def hourly_cpu_table(spark: SparkSession, root: str) -> MaintainedTable:
     return MaintainedTable(table, as_figures, add_up)
 
 
-def update_hourly_cpu(samples: DataFrame, root: str) -> DataFrame:
+def update_hourly_cpu(
+    samples: DataFrame, root: str, as_of: datetime | str | None = None
+) -> DataFrame:
     """Bring the `hourly_cpu_table` at `root` up to date and return it, with means for sums."""
-    hours = hourly_cpu_table(samples.sparkSession, root).catch_up(samples)
+    hours = hourly_cpu_table(samples.sparkSession, root).catch_up(samples, as_of)
     cpu_avg = (F.col("cpu_sum") / F.col("sample_count")).alias("cpu_avg")
     return hours.select("resource_id", "hour_start", "sample_count", cpu_avg, "cpu_min", "cpu_max")
 
@@ -110,6 +118,8 @@ def link_history_table(spark: SparkSession, root: str) -> MaintainedTable:
     return MaintainedTable(MergeTable(spark, root, schema), as_figures, add_up)
 
 
-def update_link_history(flows: DataFrame, root: str) -> DataFrame:
+def update_link_history(
+    flows: DataFrame, root: str, as_of: datetime | str | None = None
+) -> DataFrame:
     """Bring the `link_history_table` at `root` up to date and return it."""
-    return link_history_table(flows.sparkSession, root).catch_up(flows)
+    return link_history_table(flows.sparkSession, root).catch_up(flows, as_of)

@@ -18,6 +18,15 @@ Transform = Callable[[DataFrame], DataFrame]
 # A key with more rows than this is crowded: its rows are never brought together in one task.
 CROWDED_ROWS = 20_000
 
+# Up to this many keys are fetched and written into a scan as a filter, instead of being joined.
+MAX_FILTER_VALUES = 200
+
+
+def few_values(column: DataFrame) -> list | None:
+    """The non-null values of a single column, or None if it has over `MAX_FILTER_VALUES` rows."""
+    rows = column.take(MAX_FILTER_VALUES + 1)
+    return None if len(rows) > MAX_FILTER_VALUES else [row[0] for row in rows if row[0] is not None]
+
 
 def join_skewed(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -57,15 +66,19 @@ def split_by_size(rows: DataFrame, key: str, ordinary: Transform, crowded: Trans
 
     `ordinary` gets the keys with at most `CROWDED_ROWS` rows. It may sort or collect a key in one
     task, which takes a single shuffle. `crowded` gets the others and must keep each one spread.
-    The keys are counted in a first pass that reads no other column.
+    The keys, which must not be null, are counted in a first pass that reads no other column.
     """
-    sizes = rows.groupBy(key).count()
-    large = checkpoint(sizes.where(F.col("count") > CROWDED_ROWS).select(key))
-    if not large.count:
+    large = rows.groupBy(key).count().where(F.col("count") > CROWDED_ROWS).select(key)
+    listed = few_values(large)
+    if listed == []:
         return ordinary(rows)
-    return ordinary(join_skewed(rows, large.rows, key, "left_anti")).unionByName(
-        crowded(join_skewed(rows, large.rows, key, "left_semi"))
-    )
+    if listed is None:
+        large = checkpoint(large).rows
+        others, own = (join_skewed(rows, large, key, how) for how in ("left_anti", "left_semi"))
+    else:
+        is_listed = F.col(key).isin(listed)
+        others, own = rows.where(~is_listed), rows.where(is_listed)
+    return ordinary(others).unionByName(crowded(own))
 
 
 @dataclass(frozen=True)

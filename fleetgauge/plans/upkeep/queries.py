@@ -38,18 +38,20 @@ def flow_archive_load(
     return archiving.load_flows(flows, output_folder(spark, out_dir), delivery)
 
 
-def cpu_hourly_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cpu_hourly_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str | None = None
+) -> DataFrame:
     """A stored table of hourly CPU figures, brought up to date one delivery at a time."""
-    samples = read_table(spark, data_dir, "samples")
-    return upserts.update_hourly_cpu(samples, f"{output_folder(spark, out_dir)}/cpu_hourly")
+    root = f"{output_folder(spark, out_dir)}/cpu_hourly"
+    return upserts.update_hourly_cpu(read_table(spark, data_dir, "samples"), root, as_of)
 
 
 def link_history_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str | None = None
 ) -> DataFrame:
     """A stored register of all MAC pairs that ever talked, updated one delivery at a time."""
-    flows = read_table(spark, data_dir, "flows")
-    return upserts.update_link_history(flows, f"{output_folder(spark, out_dir)}/link_history")
+    root = f"{output_folder(spark, out_dir)}/link_history"
+    return upserts.update_link_history(read_table(spark, data_dir, "flows"), root, as_of)
 
 
 def inventory_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

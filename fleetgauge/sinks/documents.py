@@ -79,16 +79,16 @@ def documents(
     )
 
 
-def write_document(graph_rows: DataFrame, path: str) -> None:
-    """Write one graph, given as `ConnectionGraph.as_rows`, to one file in place of an earlier one.
+def write_document(graph: ConnectionGraph, path: str) -> None:
+    """Write one graph to one file, in place of an earlier one.
 
     Executors render and sort the array elements into part files, each with a comma after it.
     Those are then copied end to end, so the document is never held in memory, whatever its size.
     """
-    spark = graph_rows.sparkSession
+    spark = graph.vms.sparkSession
     storage, scratch = Storage(spark), new_scratch_folder(spark)
     element = F.when(F.col("kind") == "vm", _json(_vm())).otherwise(_json(_link()))
-    elements = graph_rows.orderBy("kind", "id", "source", "target").select("kind", element)
+    elements = graph.as_rows().orderBy("kind", "id", "source", "target").select("kind", element)
     writer = elements.write.partitionBy("kind").mode("append")
     writer.text(scratch.path, compression="none", lineSep=",")
 

@@ -1,7 +1,7 @@
 """A Parquet table that takes numbered updates, each exactly once.
 
-    <root>/data/<version>/part=<n>/   the partitions that an update rewrote
-    <root>/commits/<version>.json     for every partition, the version that holds its rows
+    <root>/data/<version>/part=<n>/         the partitions that an update rewrote
+    <root>/commits/page=<n>/<version>.json  for every partition, the version that holds its rows
 
 An update writes beside the current data and takes effect when its commit file appears. A stop
 before that leaves the table as it was, and readers never see half an update. There must be one
@@ -24,6 +24,9 @@ from fleetgauge.workspace import checkpoint
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Commit files lie in folders of this many, so that finding the newest stays quick as a table ages.
+_COMMITS_PER_PAGE = 256
+
 
 class MergeTable:
     """`partition` gives each row a whole number, such as its hour. An update rewrites only the
@@ -97,17 +100,19 @@ class MergeTable:
         for written in self._storage.glob(f"{literal(folder)}/part=*"):
             holders[folder_number(written)] = version
 
-        pending = f"{self._root}/commits/_{version}.pending"
+        pending = f"{posixpath.dirname(self._commit_file(version))}/_{version}.pending"
         self._storage.write_text(pending, json.dumps(holders))
         self._storage.rename(pending, self._commit_file(version))
 
     def _commit_file(self, version: int) -> str:
-        return f"{self._root}/commits/{version}.json"
+        return f"{self._root}/commits/page={version // _COMMITS_PER_PAGE}/{version}.json"
 
     def _latest_version(self) -> int | None:
-        commits = self._storage.glob(f"{literal(self._root)}/commits/*.json")
-        names = (posixpath.basename(commit) for commit in commits)
-        return max((int(name.removesuffix(".json")) for name in names), default=None)
+        pages = self._storage.glob(f"{literal(self._root)}/commits/page=*")
+        for page in sorted(pages, key=folder_number, reverse=True):
+            if commits := self._storage.glob(f"{literal(page)}/*.json"):
+                return max(int(posixpath.basename(file).removesuffix(".json")) for file in commits)
+        return None
 
     def _holders(self, version: int | None) -> dict[int, int]:
         if version is None:

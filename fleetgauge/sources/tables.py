@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.sources.schemas import SCHEMAS, check_schema
@@ -48,7 +49,14 @@ def read_feed(
     spark: SparkSession, folder: str, name: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
     """Stream a log with its declared schema: the files that it has, then those that arrive."""
+    path = table_path(folder, name)
+    try:
+        check_schema(spark.read.parquet(path, recursiveFileLookup=True).schema, SCHEMAS[name], path)
+    except AnalysisException as error:
+        no_files_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if not no_files_yet:
+            raise
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(table_path(folder, name), recursiveFileLookup=True)
+    return reader.parquet(path, recursiveFileLookup=True)

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.functions.times import DAY, slot_number
+from fleetgauge.session import session_setting
 from fleetgauge.sinks.datasets import write_folders
 from fleetgauge.sources.schemas import LOGS
 from fleetgauge.sources.tables import read_table, table_path
@@ -17,6 +18,9 @@ from fleetgauge.streaming.catalog import JobBuilder, connect, input_tables
 # A backlog is worked off in batches of this size, so that a stop costs one of them at most.
 BACKLOG_BATCH_BYTES = 256 * 2**30
 
+_LOG_BYTES_PER_STATE_PARTITION = 16 * 2**20
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def replay_in_place(
     build: JobBuilder, spark: SparkSession, data_dir: str, out_dir: str
@@ -36,8 +40,9 @@ def replay_by_arrival(
     counts on, and keeps its state to about one step.
     """
     storage, inbox = Storage(spark), f"{out_dir}/replay_inbox"
+    logs = [name for name in input_tables(build) if name in LOGS]
     deliveries = defaultdict(list)
-    for name in set(input_tables(build)).intersection(LOGS):
+    for name in logs:
         waiting = f"{out_dir}/replay_waiting/{name}"
         if not storage.exists(table_path(inbox, name)):
             by_step = {"arrival": slot_number("recorded_at", step)}
@@ -48,10 +53,21 @@ def replay_by_arrival(
             deliveries[arrival].append((delivery, f"{table_path(inbox, name)}/{arrival}"))
 
     job = connect(build, spark, data_dir, out_dir, feed_dir=inbox)
-    if storage.glob(f"{literal(inbox)}/*/*"):
-        job.process_available()
-    for arrival in sorted(deliveries):
-        for waiting, arrived in deliveries[arrival]:
-            storage.rename(waiting, arrived)
-        job.process_available()
+    log_bytes = sum(storage.size(table_path(data_dir, name)) for name in logs)
+    with session_setting(spark, _PARTITIONS_SETTING, str(_state_partitions(spark, log_bytes))):
+        if storage.glob(f"{literal(inbox)}/*/*"):
+            job.process_available()
+        for arrival in sorted(deliveries):
+            for waiting, arrived in deliveries[arrival]:
+                storage.rename(waiting, arrived)
+            job.process_available()
     return job.read()
+
+
+def _state_partitions(spark: SparkSession, log_bytes: int) -> int:
+    """The session's number of partitions, or fewer for a small log.
+
+    Spark cannot merge the partitions of a stream's state, and each writes files in every batch.
+    """
+    enough = max(spark.sparkContext.defaultParallelism, log_bytes // _LOG_BYTES_PER_STATE_PARTITION)
+    return min(int(spark.conf.get(_PARTITIONS_SETTING)), enough)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.times import TimeWindow
 from fleetgauge.graph import ego
 from fleetgauge.jobs import connection_graphs
-from fleetgauge.operators import links
+from fleetgauge.operators import links, skew
 from fleetgauge.operators.inventory import mac_ids
 from fleetgauge.plans.staging import stage_archive
 from fleetgauge.session import session_setting
@@ -76,7 +76,7 @@ def test_a_graph_holds_the_vms_around_its_centre_and_all_links_among_them(cloud,
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("limit", [0, 2])
 def test_a_centre_too_large_to_narrow_the_scans_gets_the_same_graph(cloud, monkeypatch, limit):
-    monkeypatch.setattr(ego, "MAX_FILTER_VALUES", limit)
+    monkeypatch.setattr(skew, "MAX_FILTER_VALUES", limit)
     assert_rows(ego.connection_graph(*cloud, "vm1", WINDOW).links, links_among(MEMBERS[1]))
 
 
@@ -100,7 +100,7 @@ def test_a_file_rendered_by_many_tasks_is_whole_and_in_order(spark, cloud, tmp_p
     vms = ego.connection_graph(*cloud, "vm5", WINDOW).vms
     chain = spark.range(500).select("id", F.col("id") + 1, F.lit(1.0)).toDF(*ego.LINK_COLUMNS)
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        write_document(ego.ConnectionGraph(vms, chain).as_rows(), str(tmp_path / "graph.json"))
+        write_document(ego.ConnectionGraph(vms, chain), str(tmp_path / "graph.json"))
     document = json.loads((tmp_path / "graph.json").read_text(encoding="utf-8"))
     assert [link["source"] for link in document["links"]] == list(range(500))
 

@@ -37,16 +37,18 @@ def frame(table):
     return build
 
 
-def test_each_key_goes_whole_to_one_of_the_two_ways(frame, monkeypatch):
+@pytest.mark.parametrize("max_listed", [0, 1])
+def test_each_key_goes_whole_to_one_of_the_two_ways(frame, monkeypatch, max_listed):
+    monkeypatch.setattr(skew, "MAX_FILTER_VALUES", max_listed)
     monkeypatch.setattr(skew, "CROWDED_ROWS", 2)
-    rows = frame([(key, at(), 1.0) for key in ("a", "a", "a", "b", "b", None)])
+    rows = frame([(key, at(), 1.0) for key in ("a", "a", "a", "b", "b")])
     split = skew.split_by_size(
         rows,
         "key",
         ordinary=lambda part: part.select("key", F.lit(False).alias("crowded")),
         crowded=lambda part: part.select("key", F.lit(True).alias("crowded")),
     )
-    assert_rows(split, [("a", True)] * 3 + [("b", False)] * 2 + [(None, False)])
+    assert_rows(split, [("a", True)] * 3 + [("b", False)] * 2)
 
 
 def test_spark_splits_a_hot_key_even_between_two_groupings_by_it(spark, capsys):
@@ -94,6 +96,14 @@ def test_every_row_gets_the_newest_reading_that_is_not_too_old(frame):
     assert_rows(result.select("key", F.col("ts").alias("asked_at"), "latest.*"), expected)
 
 
+@pytest.mark.usefixtures("either_key_size")
+def test_nan_ranks_above_every_number(frame):
+    readings = frame([("a", at(), value) for value in (math.nan, -math.inf, math.inf, 1.0)])
+    quartiles = {f"p{percent}": percent for percent in (25, 50, 75, 100)}
+    result = percentiles.exact_percentiles(readings, "key", "value", quartiles)
+    assert_rows(result, [("a", 4, -math.inf, 1.0, math.inf, math.nan)])
+
+
 @pytest.mark.usefixtures("either_key_size")
 def test_percentiles_and_spreads_are_exact(frame):
     readings = [*random_readings(4), ("single", at(), 3.0), ("hot", at(), math.inf)]

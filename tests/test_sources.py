@@ -12,7 +12,7 @@ from fleetgauge.jobs.archiving import store_samples
 from fleetgauge.sources import archive
 from fleetgauge.sources.database import rid_ranges
 from fleetgauge.sources.schemas import SchemaError
-from fleetgauge.sources.tables import read_inventory, read_table
+from fleetgauge.sources.tables import read_feed, read_inventory, read_table
 from tests.builders import at, sample, write_tables
 from tests.compare import assert_rows
 
@@ -36,6 +36,14 @@ def test_a_lookup_with_another_schema_stops_the_job(spark, tmp_path, columns, co
         read_inventory(spark, str(tmp_path))
 
 
+def test_a_feed_is_checked_once_it_has_files(spark, tmp_path):
+    (tmp_path / "flows.parquet").mkdir()
+    assert read_feed(spark, str(tmp_path), "flows").isStreaming
+    pq.write_table(pa.table({"src_mac": ["a"]}), tmp_path / "flows.parquet/first.parquet")
+    with pytest.raises(SchemaError, match="column dst_mac is missing"):
+        read_feed(spark, str(tmp_path), "flows")
+
+
 def test_narrower_numbers_and_extra_columns_are_accepted(spark, tmp_path):
     stored = pa.table({"note": ["x"], "rid": ["a"], "id": pa.array([1], pa.int32())})
     pq.write_table(stored, tmp_path / "rid_to_id.parquet")

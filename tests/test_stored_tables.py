@@ -93,15 +93,24 @@ def test_a_late_flow_displaces_no_newer_one(table, tmp_path):
     assert_rows(history, [("a", "b", at(), at(5), 3, 2.0)])
 
 
+def test_a_day_that_is_not_over_waits_for_the_next_run(table, tmp_path):
+    so_far = [flow("a", "b", ts=at(-1)), flow("a", "b", ts=at(1))]
+    history = upserts.update_link_history(table("flows", so_far), str(tmp_path), as_of=at(2))
+    assert_rows(history.select("reading_count"), [(1,)])
+    whole_day = table("flows", [*so_far, flow("a", "b", ts=at(3))])
+    history = upserts.update_link_history(whole_day, str(tmp_path), as_of=NEXT_DAY)
+    assert_rows(history.select("reading_count"), [(3,)])
+
+
 def test_an_update_rewrites_only_the_partitions_it_touches(spark, table, tmp_path):
     stored = MergeTable(spark, str(tmp_path), "id long, rid string", partition=F.col("id") % 2)
-    stored.upsert(1, table("rid_to_id", [(1, "a"), (2, "b"), (3, "c")]), ["id"])
-    stored.upsert(3, table("rid_to_id", [(1, "new")]), ["id"])
-    stored.upsert(3, table("rid_to_id", [(1, "repeated")]), ["id"])
+    stored.upsert(900, table("rid_to_id", [(1, "a"), (2, "b"), (3, "c")]), ["id"])
+    stored.upsert(3000, table("rid_to_id", [(1, "new")]), ["id"])
+    stored.upsert(3000, table("rid_to_id", [(1, "repeated")]), ["id"])
     assert_rows(stored.read(), [(1, "new"), (2, "b"), (3, "c")])
-    assert stored.superseded_folders() == [f"file:{tmp_path}/data/1/part=1"]
+    assert stored.superseded_folders() == [f"file:{tmp_path}/data/900/part=1"]
     with pytest.raises(ValueError, match="newer update"):
-        stored.upsert(2, table("rid_to_id", [(1, "overtaken")]), ["id"])
+        stored.upsert(2000, table("rid_to_id", [(1, "overtaken")]), ["id"])
 
 
 def test_the_log_holds_a_row_once_across_batches_and_retries(spark, table, tmp_path):
