@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -18,10 +19,16 @@ def fold_ascii(text: Column) -> Column:
     return F.when(only_ascii, F.lower(text)).otherwise(letter_by_letter)
 
 
+def contains_in_any_case(text: Column, wanted: str) -> Column:
+    """Whether `wanted` occurs as plain text, ignoring the case of A to Z and of nothing else."""
+    return text.rlike(f"(?i){re.escape(wanted)}")
+
+
 def decode_percent_escapes(text: Column) -> Column:
     """Decode the escapes %20 to %7E, once. Other escapes and '+' stay as they are."""
     protected = F.regexp_replace(text, _PERCENT_WITHOUT_PRINTABLE_CODE, "%25")
-    return F.url_decode(F.replace(protected, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(protected, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)
 
 
 def request_method(payload: Column) -> Column:

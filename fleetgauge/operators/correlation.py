@@ -37,15 +37,11 @@ def cpu_traffic_correlation(
 ) -> DataFrame:
     """Per VM, the correlation of hourly CPU with incoming bandwidth, and the CPU per kbit/s."""
     hour = slot_number("ts", HOUR).alias("hour")
-    per_mac = (
-        pair_means(finite_flows(flows), hour)
-        .groupBy("dst_mac", "hour")
-        .agg(F.sum("bandwidth").alias("incoming"))
-    )
+    pairs = pair_means(finite_flows(flows), hour)
     incoming = (
-        join_skewed(per_mac, attached_macs(mac_to_rid, "dst_mac"), "dst_mac")
+        join_skewed(pairs, attached_macs(mac_to_rid, "dst_mac"), "dst_mac")
         .groupBy("rid", "hour")
-        .agg(F.sum("incoming").alias("incoming"))
+        .agg(F.sum("bandwidth").alias("incoming"))
     )
     x, y = F.col("incoming"), F.col("cpu_util")
     varies = (F.max(x) - F.min(x) >= MIN_SPAN) & (F.max(y) - F.min(y) >= MIN_SPAN)

@@ -161,7 +161,8 @@ def _near_overload(cpu: DataFrame, threshold: float, max_gap: timedelta) -> Data
     within_reach = slotted.where(F.col("cpu_util") >= threshold).select(
         "resource_id", F.explode(F.array("slot", F.col("slot") + 1)).alias("slot")
     )
-    return join_skewed(slotted, within_reach.distinct(), ["resource_id", "slot"], "left_semi")
+    slots = checkpoint(within_reach.distinct()).rows
+    return join_skewed(slotted, slots, slots.columns, "left_semi")
 
 
 def _overload_pieces(cpu: DataFrame, threshold: float, cell_width: timedelta) -> DataFrame:

@@ -14,6 +14,7 @@ from fleetgauge.operators.links import join_ends, neighbors, owner_links, pair_m
 from fleetgauge.operators.meters import cpu_samples
 from fleetgauge.operators.ordered import join_latest
 from fleetgauge.operators.skew import join_skewed
+from fleetgauge.workspace import checkpoint
 
 # The layers that VM links are lifted to, and the inventory column that names each one's nodes.
 LAYERS = {"host": "hostname", "project": "project", "region": "region_name"}
@@ -121,18 +122,17 @@ def project_bandwidth_p95(
     """The 95th percentile and the peak of each project's outgoing bandwidth over clock slots.
 
     Every slot in which the cloud saw any flow counts, as 0 where the project was quiet. The quiet
-    slots enter as a single weighted row, so nothing pairs every project with every slot.
+    slots only shift the places of the others, so nothing pairs every project with every slot.
     """
     timed = flows.where(F.col("ts").isNotNull())
     slot = slot_number("ts", slot_width).alias("slot")
     slot_count = timed.agg(F.count_distinct(slot)).scalar()
     senders = attached_macs(mac_to_rid, "src_mac").join(vm_info, "rid")
     senders = senders.where(F.col("project").isNotNull()).select("src_mac", "project").distinct()
-    sent = pair_means(timed, slot).groupBy("src_mac", "slot").agg(F.sum("bandwidth").alias("load"))
     loads = (
-        join_skewed(sent, senders, "src_mac")
+        join_skewed(pair_means(timed, slot), checkpoint(senders).rows, "src_mac")
         .groupBy("project", "slot")
-        .agg(F.sum("load").alias("load"))
+        .agg(F.sum("bandwidth").alias("load"))
     )
 
     project = Window.partitionBy("project")

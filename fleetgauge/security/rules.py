@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.text import fold_ascii
+from fleetgauge.functions.text import contains_in_any_case
 
 
 @dataclass(frozen=True)
@@ -62,9 +62,8 @@ def attributable_syns(packets: DataFrame) -> DataFrame:
 
 def forbidden_sids(text: Column) -> Column:
     """The sids of the `CONTENT_RULES` whose text occurs in `text`, as an array."""
-    folded = fold_ascii(text)
     hits = [
-        F.when(folded.contains(rule.text), F.lit([rule.sid])).otherwise(F.array())
+        F.when(contains_in_any_case(text, rule.text), F.lit([rule.sid])).otherwise(F.array())
         for rule in CONTENT_RULES
     ]
     return F.concat(*hits).cast("array<long>")

@@ -67,9 +67,10 @@ def read_meter(spark: SparkSession, paths: Paths, meter: str) -> DataFrame:
 
 
 def read_all_meters(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The archived samples of every meter, with all their columns."""
+    """The archived samples of every meter, with all their columns. Flow readings are left out."""
     fields = [field for field in SCHEMAS["samples"] if field.name != "ts"]
-    return _read_files(spark, meter_paths(paths, "*"), fields).select(SCHEMAS["samples"].names)
+    rows = _read_files(spark, meter_paths(paths, "*"), fields)
+    return rows.where(F.col("counter_name").isNotNull()).select(SCHEMAS["samples"].names)
 
 
 def read_flows(spark: SparkSession, paths: Paths, meter: str = FLOW_METER) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.times import TimeWindow
 from fleetgauge.graph import ego
 from fleetgauge.jobs import connection_graphs
+from fleetgauge.jobs.inventory import publish_unknown_endpoints
 from fleetgauge.operators import links, skew
 from fleetgauge.operators.inventory import mac_ids
 from fleetgauge.plans.staging import stage_archive
@@ -65,6 +66,14 @@ def test_a_link_sums_the_means_of_its_mac_pairs(table):
     assert_rows(edges.drop("link_type"), [(1, 2, 20.0), (2, 1, 4.0), (255, 2, 9.0)])
 
 
+def test_an_unknown_mac_whose_number_is_an_id_is_reported(spark, table, cloud, tmp_path, caplog):
+    inventory, impostor = cloud[2], "00:00:00:00:00:05"
+    flows = table("flows", [flow(impostor, "m1"), flow("00:00:00:00:00:06", "m1")])
+    publish_unknown_endpoints(flows, inventory.mac_to_rid, inventory.rid_to_id, str(tmp_path))
+    assert_rows(spark.read.parquet(f"{tmp_path}/id_collisions"), [(5, impostor, "vm5")])
+    assert "id_collisions" in caplog.text
+
+
 @pytest.mark.parametrize("centre", [1, 5, 88, 99, 7])
 def test_a_graph_holds_the_vms_around_its_centre_and_all_links_among_them(cloud, centre):
     members = MEMBERS.get(centre, [])

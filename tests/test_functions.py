@@ -46,6 +46,11 @@ def test_only_a_to_z_are_folded(spark):
     check(spark, text.fold_ascii, {"InJECT": "inject", "İNJÉCT": "İnjÉct", None: None})
 
 
+def test_only_a_to_z_match_in_either_case(spark):
+    expected = {"A.K!": True, "a.\N{KELVIN SIGN}": False, "a-k": False, None: None}
+    check(spark, lambda value: text.contains_in_any_case(value, "a.k"), expected)
+
+
 def test_percent_escapes_are_decoded_once(spark):
     def decode(escape: re.Match) -> str:
         code = int(escape[1], 16)

@@ -42,6 +42,7 @@ def test_compaction_keeps_first_arrivals_and_then_has_nothing_to_remove(spark, t
     first = sample(None, None, at())
     rows = [first, first, {**first, "recorded_at": NEXT_DAY}, sample(None, 2.0, at())]
     archiving.store_samples(table("samples", rows), f"{tmp_path}/hourly")
+    archiving.store_flows(table("flows", [flow(MAC, MAC)]), f"{tmp_path}/hourly")
     day = ("cpu_util", date(2025, 1, 1))
     once = archiving.compact_samples(spark, all_paths(f"{tmp_path}/hourly"), str(tmp_path))
     assert_rows(once, [(*day, 4, 2, 2.0, at())])
