@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from fleetgauge.operators import skew
@@ -41,6 +43,11 @@ def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert PLANS[name](spark, empty_dir).collect() == []
 
 
+def test_every_plan_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/plans.md").read_text(encoding="utf-8")
+    assert [name for name in PLANS if f"`{name}`" not in guide] == []
+
+
 def test_one_vm_and_its_hour_are_filtered_in_the_scan(spark, data_dir, capsys):
     steps = physical_plan(PLANS["cpu_avg_for_vm"](spark, data_dir), capsys)
     (pushed,) = (line for line in steps.splitlines() if line.startswith("PushedFilters"))
