@@ -7,14 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import (
-    HOUR,
-    MINUTE,
-    SECOND,
-    micros,
-    micros_between,
-    slot_number,
-)
+from fleetgauge.functions.times import HOUR, MINUTE, SECOND, micros, micros_between, slot_number
 from fleetgauge.operators.meters import cpu_samples, finite_cpu_samples
 from fleetgauge.operators.ordered import time_slices, with_trailing_sums
 from fleetgauge.operators.percentiles import exact_percentiles, median_and_spread
