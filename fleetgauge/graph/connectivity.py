@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetgauge.graph.topology import Topology, name_groups, peer_join, with_peer_values
 from fleetgauge.operators.links import from_both_ends, join_ends
 from fleetgauge.operators.skew import join_skewed
-from fleetgauge.workspace import checkpoint
+from fleetgauge.workspace import Checkpoint, checkpoint
 
 
 def connected_components(graph: Topology) -> DataFrame:
@@ -33,18 +33,22 @@ def connected_components(graph: Topology) -> DataFrame:
         )
         priority = F.xxhash64("label", F.lit(len(contractions)))
         lowest = F.min_by("label", priority).alias("label")
-        merged = checkpoint(candidates.groupBy("id").agg(lowest))
+        merged = checkpoint(links.in_few_tasks(candidates.groupBy("id").agg(lowest)))
         contractions.append(merged)
         between = join_ends(links.rows, merged.rows, "id").select(
             F.least("src_label", "dst_label").alias("src_id"),
             F.greatest("src_label", "dst_label").alias("dst_id"),
         )
-        links = links.advance(between.where(F.col("src_id") != F.col("dst_id")).distinct())
+        remaining = between.where(F.col("src_id") != F.col("dst_id")).distinct()
+        links = links.advance(links.in_few_tasks(remaining))
 
     unmerged = graph.vertices.select("id", F.col("id").alias("label"))
     steps = [unmerged, *(merged.rows for merged in contractions)]
     labels = reduce(lambda later, earlier: _relabel(earlier, later), reversed(steps))
-    return name_groups(checkpoint(labels).rows, "component")
+    saved = links.advance(labels)
+    for merged in contractions:
+        merged.discard()
+    return name_groups(saved.rows, "component")
 
 
 def _relabel(labels: DataFrame, later: DataFrame) -> DataFrame:
@@ -56,30 +60,40 @@ def _relabel(labels: DataFrame, later: DataFrame) -> DataFrame:
 def hop_distances(graph: Topology, starts: DataFrame) -> DataFrame:
     """Breadth-first search from the ids in `starts`: id, hops and via_id of all that it reaches.
 
-    via_id is the smallest neighbour one hop nearer to a start. Whenever half of the remaining
-    vertices have been reached, the links into them are dropped. The many small levels along a
-    chain then cost little, however large the graph.
+    via_id is the smallest neighbour one hop nearer to a start. The recent levels share one table.
+    Whenever they hold half of the remaining vertices, they are set aside and the links into them
+    are dropped. The many small levels along a chain then cost little, however large the graph.
     """
-    levels = [checkpoint(starts.select("id", F.lit(None).cast("long").alias("via_id")))]
-    vertex_count = F.approx_count_distinct("id")
-    unexplored, first_kept = checkpoint(graph.adjacency(), vertices=vertex_count), 0
-    while levels[-1].count:
-        if 2 * sum(level.count for level in levels[first_kept:]) > unexplored.figures["vertices"]:
-            visited = reduce(DataFrame.union, (level.rows for level in levels[first_kept:]))
-            remaining = join_skewed(unexplored.rows, visited, "id", "left_anti")
+    hops, vertex_count = F.col("hops"), F.approx_count_distinct("id")
+    first = starts.select("id", F.lit(0).alias("hops"), F.lit(None).cast("long").alias("via_id"))
+    recent = checkpoint(first, depth=F.max(hops))
+    unexplored, set_aside = checkpoint(graph.adjacency(), vertices=vertex_count), []
+    for depth in count():
+        if recent.figures["depth"] != depth:
+            break
+        is_large = 2 * recent.count > unexplored.figures["vertices"]
+        if is_large:
+            remaining = join_skewed(unexplored.rows, recent.rows, "id", "left_anti")
             unexplored = unexplored.advance(remaining, vertices=vertex_count)
-            first_kept = len(levels)
-        reached = with_peer_values(unexplored.rows, levels[-1].rows.select("id"))
-        reached = reached.groupBy("id").agg(F.min("peer").alias("via_id"))
-        # Without directions, a level's neighbours lie at most one level back.
-        for known in levels[first_kept:][-2:]:
-            reached = reached.join(known.rows.select("id"), "id", "left_anti")
-        levels.append(checkpoint(reached))
-    numbered = (
-        level.rows.select("id", F.lit(hops).alias("hops"), "via_id")
-        for hops, level in enumerate(levels)
-    )
-    return reduce(DataFrame.union, numbered)
+            set_aside.append(recent)
+        offers = with_peer_values(unexplored.rows, recent.rows.where(hops == depth).select("id"))
+        offers = offers.select("id", F.lit(depth + 1).alias("hops"), F.col("peer").alias("via_id"))
+        if is_large:
+            recent = checkpoint(_nearest(offers, depth), depth=F.max(hops))
+        else:
+            recent = recent.advance(_nearest(offers.union(recent.rows), depth), depth=F.max(hops))
+    distances = recent.advance(reduce(DataFrame.union, (s.rows for s in [*set_aside, recent])))
+    for saved in (unexplored, *set_aside):
+        saved.discard()
+    return distances.rows
+
+
+def _nearest(routes: DataFrame, depth: int) -> DataFrame:
+    """For each id its route of up to `depth` hops if it has one, else the best of the new ones."""
+    hops = F.min("hops")
+    known_via = F.min(F.when(F.col("hops") <= depth, F.col("via_id")))
+    via_id = F.when(hops <= depth, known_via).otherwise(F.min("via_id"))
+    return routes.groupBy("id").agg(hops.alias("hops"), via_id.alias("via_id"))
 
 
 def dependency_cycles(graph: Topology) -> DataFrame:
@@ -91,6 +105,7 @@ def dependency_cycles(graph: Topology) -> DataFrame:
     """
     links = checkpoint(graph.directed())
     settled = [graph.vertices.select("id", F.col("id").alias("label")).where(F.lit(False))]
+    passes = []
     for seed in count():
         if not links.count:
             break
@@ -99,7 +114,9 @@ def dependency_cycles(graph: Topology) -> DataFrame:
             F.coalesce(F.max(F.when(way, F.col("label"))), "id").alias(name)
             for name, way in ways.items()
         )
-        marks = checkpoint(_lowest_each_way(links.rows, seed).groupBy("id").agg(*learned))
+        lowest = _lowest_each_way(links.rows, seed)
+        marks = lowest.advance(lowest.rows.groupBy("id").agg(*learned))
+        passes.append(marks)
         on_cycle = marks.rows.where(F.col("reaches") == F.col("reached_by"))
         settled.append(on_cycle.select("id", "reaches"))
         undecided = join_ends(links.rows, marks.rows, "id").where(
@@ -108,10 +125,13 @@ def dependency_cycles(graph: Topology) -> DataFrame:
             & (F.col("src_reaches") != F.col("src_reached_by"))
         )
         links = links.advance(undecided.select("src_id", "dst_id"))
-    return name_groups(reduce(DataFrame.union, settled), "cycle").where(F.col("cycle_size") > 1)
+    labels = links.advance(reduce(DataFrame.union, settled))
+    for marks in passes:
+        marks.discard()
+    return name_groups(labels.rows, "cycle").where(F.col("cycle_size") > 1)
 
 
-def _lowest_each_way(links: DataFrame, seed: int) -> DataFrame:
+def _lowest_each_way(links: DataFrame, seed: int) -> Checkpoint:
     """id, outgoing and label: the vertex of lowest hash along, or against, the links from id.
 
     A vertex hears of its neighbours' new labels, and also takes the label of the vertex that its
@@ -138,4 +158,4 @@ def _lowest_each_way(links: DataFrame, seed: int) -> DataFrame:
             ).withColumn("label", F.coalesce(label, "held"))
             offers = jumped.unionByName(heard, allowMissingColumns=True)
             labels = labels.advance(offers.groupBy(*vertex_and_way).agg(*outcome), changes=changes)
-    return labels.rows
+    return labels

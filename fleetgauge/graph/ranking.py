@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import or_zero
-from fleetgauge.graph.topology import Topology, degrees, peer_join, with_peer_values
+from fleetgauge.graph.topology import PeerJoin, Topology, degrees, peer_join, with_peer_values
 from fleetgauge.operators.skew import join_skewed
 from fleetgauge.workspace import checkpoint
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
+# Below this share of changed vertices, following the changes is cheaper than a pass over all links.
+_FEW_CHANGES = 0.02
+_SMALL_GRAPH_PASSES = 3
+
 
 def pagerank(graph: Topology, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """id and score. A vertex without outgoing links shares its score among all; they sum to 1."""
@@ -43,22 +47,57 @@ def core_numbers(graph: Topology) -> DataFrame:
     Starting from the degrees, every vertex repeatedly takes the h-index of its neighbours' values.
     The values only fall, and stop at the core numbers (Lü, Zhou, Zhang and Stanley, 2016).
     Neighbours are counted per distinct value first, so a hub sorts a short histogram.
+
+    In a large graph, once few values still fall, only the neighbours of those are worked out again
+    and only the fallen values are written. A small one is quicker in whole passes, several at once.
     """
-    at_least = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("bound")))
-    supported, total = F.least("bound", at_least).alias("bound"), F.sum("bound")
+    changes = F.count_if("changed")
     with peer_join(graph.adjacency()) as links:
-        bounds = checkpoint(degrees(links.rows).toDF("id", "bound"), total=total)
-        previous_total = None
-        while bounds.figures["total"] != previous_total:
-            previous_total = bounds.figures["total"]
-            histogram = links.with_values(bounds.rows).groupBy("id", "bound").count()
-            lowered = histogram.select("id", supported).groupBy("id").max("bound")
-            bounds = bounds.advance(lowered.toDF("id", "bound"), total=total)
-    return graph.vertices.join(bounds.rows, "id", "left").select(
+        start = degrees(links.rows).toDF("id", "bound").withColumn("changed", F.lit(True))
+        full = checkpoint(start, changes=changes)
+        few, passes = (0, _SMALL_GRAPH_PASSES) if links.is_small else (_FEW_CHANGES * full.count, 1)
+        while full.figures["changes"] > few:
+            bounds = full.rows.drop("changed")
+            for _ in range(passes):
+                bounds = _h_indexes(links.with_values(bounds))
+            full = full.advance(_compared(bounds, full.rows), changes=changes)
+
+        newer = checkpoint(full.rows.where("changed"), changes=changes)
+        while newer.figures["changes"]:
+            newer = newer.advance(_follow_changes(links, full.rows, newer.rows), changes=changes)
+    return _with_current_bounds(graph.vertices.select("id"), full.rows, newer.rows).select(
         "id", or_zero("bound").cast("int").alias("core_number")
     )
 
 
+def _follow_changes(links: PeerJoin, full: DataFrame, newer: DataFrame) -> DataFrame:
+    """The values that differ from `full`, after the neighbours of the changed ones have reacted."""
+    affected = links.with_values(newer.where("changed").select("id")).select("id").distinct()
+    heard = _with_current_bounds(links.with_values(affected), full, newer)
+    bounds = _h_indexes(heard.select(F.col("peer").alias("id"), "bound"))
+    fallen = _compared(bounds, _with_current_bounds(affected, full, newer)).where("changed")
+    both = newer.withColumn("changed", F.lit(False)).union(fallen).groupBy("id")
+    return both.agg(F.min("bound").alias("bound"), F.max("changed").alias("changed"))
+
+
+def _with_current_bounds(rows: DataFrame, full: DataFrame, newer: DataFrame) -> DataFrame:
+    for name, table in (("older", full), ("newer", newer)):
+        rows = join_skewed(rows, table.select("id", F.col("bound").alias(name)), "id", "left")
+    return rows.withColumn("bound", F.coalesce("newer", "older")).drop("newer", "older")
+
+
+def _h_indexes(heard: DataFrame) -> DataFrame:
+    """id and bound: the h-index of the bounds that each vertex heard from its neighbours."""
+    at_least = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("bound")))
+    supported = heard.groupBy("id", "bound").count().withColumn("h", F.least("bound", at_least))
+    return supported.groupBy("id").agg(F.max("h").alias("bound"))
+
+
+def _compared(bounds: DataFrame, earlier: DataFrame) -> DataFrame:
+    with_earlier = bounds.join(earlier.selectExpr("id", "bound AS earlier"), "id")
+    return with_earlier.selectExpr("id", "bound", "bound < earlier AS changed")
+
+
 def communities(graph: Topology, iterations: int = 10) -> DataFrame:
     """id, community_id and community_size by label propagation.
 
@@ -68,12 +107,14 @@ def communities(graph: Topology, iterations: int = 10) -> DataFrame:
     labels = graph.vertices.select("id", F.col("id").alias("community_id"))
     most_votes_then_smallest = F.struct(-F.col("count"), "community_id")
     winner = F.min_by("community_id", most_votes_then_smallest).alias("community_id")
+    saved = None
     with peer_join(_with_self(graph)) as voters:
         for done in range(1, iterations + 1):
             votes = voters.with_values(labels).groupBy("id", "community_id").count()
             labels = votes.groupBy("id").agg(winner)
             if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-                labels = checkpoint(labels).rows
+                saved = saved.advance(labels) if saved else checkpoint(labels)
+                labels = saved.rows
     sizes = labels.groupBy("community_id").agg(F.count("*").alias("community_size"))
     return join_skewed(labels, sizes, "community_id").select("id", "community_id", "community_size")
 

@@ -54,10 +54,11 @@ def with_peer_values(adjacency: DataFrame, values: DataFrame) -> DataFrame:
 
 
 class PeerJoin(NamedTuple):
-    """A saved adjacency, and `with_peer_values` bound to it."""
+    """A saved adjacency, `with_peer_values` bound to it, and whether it fits a broadcast."""
 
     rows: DataFrame
     with_values: Transform
+    is_small: bool
 
 
 @contextmanager
@@ -70,15 +71,16 @@ def peer_join(adjacency: DataFrame) -> Iterator[PeerJoin]:
     """
     with checkpoint(adjacency) as saved:
         if saved.fits_broadcast():
-            yield PeerJoin(saved.rows, partial(with_peer_values, saved.rows))
+            yield PeerJoin(saved.rows, partial(with_peer_values, saved.rows), True)
             return
 
         needed = F.ceil(F.count("*") / skew.CROWDED_ROWS).alias("shares")
-        hubs = checkpoint(saved.rows.groupBy("peer").agg(needed).where(F.col("shares") > 1)).rows
+        hubs = checkpoint(saved.rows.groupBy("peer").agg(needed).where(F.col("shares") > 1))
         shares, place = F.coalesce("shares", F.lit(1)), ["peer", "share"]
 
         def with_share(rows: DataFrame, share: Column) -> DataFrame:
-            return join_skewed(rows, hubs, "peer", "left").withColumn("share", share).drop("shares")
+            counted = join_skewed(rows, hubs.rows, "peer", "left")
+            return counted.withColumn("share", share).drop("shares")
 
         dealt = with_share(saved.rows, F.pmod(F.xxhash64("id"), shares))
         links = dealt.repartition(*place).sortWithinPartitions(*place).persist()
@@ -89,9 +91,10 @@ def peer_join(adjacency: DataFrame) -> Iterator[PeerJoin]:
             return links.join(sent, place).drop("share")
 
         try:
-            yield PeerJoin(saved.rows, join)
+            yield PeerJoin(saved.rows, join, False)
         finally:
             links.unpersist()
+            hubs.discard()
 
 
 def name_groups(labels: DataFrame, name: str) -> DataFrame:

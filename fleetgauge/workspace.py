@@ -15,6 +15,7 @@ from fleetgauge.sinks.datasets import write_dataset
 from fleetgauge.storage import ScratchFolder, Storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ROWS_PER_LIGHT_TASK = 200_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,6 +60,14 @@ class Checkpoint:
         spark = self.rows.sparkSession
         return Storage(spark).size(self.folder.path) <= _broadcast_limit(spark)
 
+    def in_few_tasks(self, derived: DataFrame) -> DataFrame:
+        """Finish a light step on these rows in no more tasks and files than their number warrants.
+
+        A session that is set up for a large input would otherwise spread even a few rows thinly.
+        """
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return derived.coalesce(max(cores, self.count // _ROWS_PER_LIGHT_TASK))
+
     def advance(self, rows: DataFrame, **figures: Column) -> Checkpoint:
         """Save the next state of a loop, and only then discard this one."""
         successor = checkpoint(rows, **figures)
