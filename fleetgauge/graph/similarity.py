@@ -2,61 +2,104 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.graph.topology import Topology, degrees, with_peer_values
+from fleetgauge.graph.topology import Topology, with_peer_values
 from fleetgauge.operators.skew import join_skewed
-from fleetgauge.workspace import checkpoint
+from fleetgauge.workspace import Checkpoint, checkpoint
+
+# A neighbour that is among the rarest of more vertices than this does not pair them all up.
+POPULAR_PEER = 32
+
+# The chance to miss a pair that lies exactly on the threshold and shares only popular neighbours.
+MISS_CHANCE = 0.01
+
+_HASHES_PER_BAND = 4
+_MAX_BANDS = 48
 
 # Keeps a floating-point bound from ruling out a pair that lies exactly on the threshold.
 _SLACK = 1 - 1e-12
 
 
 def similar_vertices(graph: Topology, threshold: float = 0.6, min_degree: int = 3) -> DataFrame:
-    """All pairs id_a < id_b whose neighbour sets have a Jaccard similarity of `threshold` or more.
+    """The pairs id_a < id_b whose neighbour sets have a Jaccard similarity of `threshold` or more.
 
-    Two similar sets must share one of their rarest members (prefix filtering; Xiao, Wang, Lin and
-    Yu, 2008). Candidates are met only through those, so a hub that everyone talks to brings no
-    pairs together, and no pair is missed. Candidates are then counted out exactly.
+    Vertices with equal sets are represented by one of them, and all their pairs are returned. Two
+    other similar sets must share one of their rarest members (prefix filtering; Xiao, Wang, Lin and
+    Yu, 2008), so a hub that everyone talks to brings no pairs together. Where even the rarest are
+    popular, as among the clients of shared services, a pair must also agree in a band of MinHashes,
+    and is missed with a chance of at most `MISS_CHANCE`. All figures are counted out exactly.
     """
-    adjacency = checkpoint(graph.adjacency()).rows
-    rare = checkpoint(_rarest_peers(adjacency, threshold, min_degree)).rows
-
-    # The smaller set must overlap by a larger share, so fewer of its peers need to be tried.
-    overlap_share = 2 * threshold / (1 + threshold) * _SLACK
-    smaller = rare.where(F.col("at_least_as_common") >= F.col("degree") * overlap_share)
-    candidates = (
-        join_skewed(_side(smaller, "small"), _side(rare, "large"), "peer")
-        .where(F.array("small_degree", "small") < F.array("large_degree", "large"))
-        .where(F.col("small_degree") >= F.col("large_degree") * threshold * _SLACK)
-        .drop("peer")
-        .distinct()
+    with checkpoint(graph.adjacency()) as adjacency:
+        sets = checkpoint(neighbour_sets(adjacency.rows)).rows
+        with candidate_pairs(adjacency.rows, sets, threshold, min_degree) as candidates:
+            similar = checkpoint(_counted_out(candidates.rows, adjacency.rows, threshold)).rows
+
+    twins = sets.where((F.col("id") != F.col("first")) & (F.col("degree") >= min_degree))
+    equal = twins.select("first", "degree").distinct().select(
+        "first", "first", "degree", F.lit(1.0)
+    )
+    pairs = similar.union(equal)
+    for side in ("small", "large"):
+        pairs = join_skewed(pairs, sets.select("first", "id").toDF(side, f"{side}_id"), side)
+    once = (F.col("small") != F.col("large")) | (F.col("small_id") < F.col("large_id"))
+    return pairs.where(once).select(
+        F.least("small_id", "large_id").alias("id_a"),
+        F.greatest("small_id", "large_id").alias("id_b"),
+        "shared_peers",
+        "similarity",
     )
 
-    small_peers = join_skewed(candidates, adjacency.toDF("small", "peer"), "small")
-    shared = join_skewed(small_peers, adjacency.toDF("large", "peer"), ["large", "peer"])
-    either = F.col("small_degree") + F.col("large_degree") - F.col("count")
-    return (
-        shared.groupBy(*candidates.columns)
-        .count()
-        .select(
-            F.least("small", "large").alias("id_a"),
-            F.greatest("small", "large").alias("id_b"),
-            F.col("count").alias("shared_peers"),
-            (F.col("count") / either).alias("similarity"),
+
+def neighbour_sets(adjacency: DataFrame) -> DataFrame:
+    """id, degree and `first`, the smallest id whose neighbours have the same 128-bit digest."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "peer")).alias(f"digest_{seed}") for seed in (0, 1))
+    digests = adjacency.groupBy("id").agg(F.count("*").alias("degree"), *halves)
+    same_set = digests.columns[1:]
+    firsts = digests.groupBy(same_set).agg(F.min("id").alias("first"))
+    return join_skewed(digests, firsts, same_set).select("id", "degree", "first")
+
+
+def candidate_pairs(
+    adjacency: DataFrame, sets: DataFrame, threshold: float, min_degree: int
+) -> Checkpoint:
+    """small, large and their degrees for the pairs of different sets that are worth counting."""
+    firsts = sets.where((F.col("id") == F.col("first")) & (F.col("degree") >= min_degree))
+    links = join_skewed(adjacency, firsts.select("id"), "id", "left_semi")
+    peers = with_peer_values(links, sets.select("id", F.col("degree").alias("peer_degree")))
+    with checkpoint(_rarest_peers(peers, threshold)) as rare:
+        holders = rare.rows.groupBy("peer").agg((F.count("*") > POPULAR_PEER).alias("popular"))
+        marked = join_skewed(rare.rows, holders, "peer")
+        keys = checkpoint(marked, popular=F.count_if("popular"))
+    with keys:
+        meeting = keys.rows.where(~F.col("popular")).withColumn("band", F.lit(0))
+        if keys.figures["popular"]:
+            crowded = keys.rows.where("popular")
+            own_links = join_skewed(adjacency, crowded.select("id"), "id", "left_semi")
+            banded = join_skewed(crowded, _bands(own_links, threshold), "id")
+            meeting = meeting.unionByName(banded.withColumn("band", F.explode("band")))
+
+        # The smaller set must overlap by a larger share, so fewer of its peers need to be tried.
+        overlap_share = 2 * threshold / (1 + threshold) * _SLACK
+        smaller = meeting.where(F.col("at_least_as_common") >= F.col("degree") * overlap_share)
+        return checkpoint(
+            join_skewed(_side(smaller, "small"), _side(meeting, "large"), ["peer", "band"])
+            .where(F.array("small_degree", "small") < F.array("large_degree", "large"))
+            .where(F.col("small_degree") >= F.col("large_degree") * threshold * _SLACK)
+            .drop("peer", "band")
+            .distinct()
         )
-        .where(F.col("similarity") >= threshold)
-    )
 
 
-def _rarest_peers(adjacency: DataFrame, threshold: float, min_degree: int) -> DataFrame:
+def _rarest_peers(peers: DataFrame, threshold: float) -> DataFrame:
     """Each vertex's neighbours but for the commonest, which alone could not reach `threshold`.
 
     Neighbours of equal degree are kept or left together. A hub therefore sorts a histogram of
     degrees and not its neighbours.
     """
-    peers = with_peer_values(adjacency, degrees(adjacency).toDF("id", "peer_degree"))
     vertex = Window.partitionBy("id")
     histogram = peers.groupBy("id", "peer_degree").count()
     classes = histogram.select(
@@ -65,12 +108,32 @@ def _rarest_peers(adjacency: DataFrame, threshold: float, min_degree: int) -> Da
         F.sum("count").over(vertex).alias("degree"),
         F.sum("count").over(vertex.orderBy(F.desc("peer_degree"))).alias("at_least_as_common"),
     ).where(
-        (F.col("degree") >= min_degree)
-        & (F.col("at_least_as_common") >= F.col("degree") * threshold * _SLACK)
+        (F.col("at_least_as_common") >= F.col("degree") * threshold * _SLACK)
         & (F.col("peer_degree") > 1)
     )
     return join_skewed(peers, classes, ["id", "peer_degree"]).drop("peer_degree")
 
 
-def _side(rare: DataFrame, name: str) -> DataFrame:
-    return rare.select("peer", F.col("id").alias(name), F.col("degree").alias(f"{name}_degree"))
+def _bands(adjacency: DataFrame, threshold: float) -> DataFrame:
+    """id and the array `band` of its MinHash signatures, each as long as `_MAX_BANDS` allows."""
+    for width in range(_HASHES_PER_BAND, 0, -1):
+        count = math.ceil(math.log(MISS_CHANCE) / math.log1p(-(threshold**width) * _SLACK))
+        if count <= _MAX_BANDS:
+            break
+    lowest = [", ".join(f"min(hash({b}, {n}, peer))" for n in range(width)) for b in range(count)]
+    signatures = ", ".join(f"hash({minima})" for minima in lowest)
+    return adjacency.groupBy("id").agg(F.expr(f"array({signatures})").alias("band"))
+
+
+def _counted_out(candidates: DataFrame, adjacency: DataFrame, threshold: float) -> DataFrame:
+    small_peers = join_skewed(candidates, adjacency.toDF("small", "peer"), "small")
+    shared = join_skewed(small_peers, adjacency.toDF("large", "peer"), ["large", "peer"])
+    similarity = F.col("count") / (F.col("small_degree") + F.col("large_degree") - F.col("count"))
+    counted = shared.groupBy(*candidates.columns).count().where(similarity >= threshold)
+    return counted.select(
+        "small", "large", F.col("count").alias("shared_peers"), similarity.alias("similarity")
+    )
+
+
+def _side(keys: DataFrame, name: str) -> DataFrame:
+    return keys.select("peer", "band", "id", "degree").toDF("peer", "band", name, f"{name}_degree")

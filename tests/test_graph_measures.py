@@ -13,6 +13,7 @@ from fleetgauge import workspace
 from fleetgauge.graph import connectivity, ranking, similarity, triangles
 from fleetgauge.graph.topology import Topology, peer_join
 from fleetgauge.operators import skew
+from fleetgauge.storage import Storage
 from tests.compare import assert_rows
 
 VERTICES = range(-3, 50)
@@ -143,3 +144,53 @@ def test_no_similar_pair_is_missed(graph, threshold):
         if shared / either >= threshold:
             expected.append((first, second, shared, shared / either))
     assert_rows(similarity.similar_vertices(graph, threshold), expected)
+
+
+def test_clients_of_shared_services_are_not_all_paired_up(spark):
+    chance = random.Random(4)
+    uses = {client: frozenset(chance.sample(range(60), 8)) for client in range(100, 4100)}
+    uses |= {4100: uses[100], 4101: uses[100]}
+    clients = topology(spark, range(4102), [(c, service) for c in uses for service in uses[c]])
+    shared = ((a, b, len(uses[a] & uses[b])) for a, b in combinations(uses, 2))
+    expected = {(a, b, count, count / (16 - count)) for a, b, count in shared if count >= 6}
+
+    found = list(map(tuple, similarity.similar_vertices(clients).collect()))
+    assert {pair for pair in expected if pair[3] == 1} <= set(found) <= expected
+    assert len(found) == len(set(found)) >= 0.95 * len(expected)
+    adjacency = clients.adjacency()
+    sets = similarity.neighbour_sets(adjacency)
+    assert similarity.candidate_pairs(adjacency, sets, 0.6, 3).count < 150_000
+
+
+MESH_SIZE, CHAIN_END = 80, 92
+MESH_WITH_CHAIN = [*combinations(range(MESH_SIZE), 2), *pairwise(range(MESH_SIZE - 1, CHAIN_END))]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_peeling_a_chain_off_a_mesh_writes_only_the_chain(spark, monkeypatch):
+    written, advance = [], workspace.Checkpoint.advance
+
+    def measured(state, rows, **figures):
+        written.append(advance(state, rows, **figures))
+        return written[-1]
+
+    monkeypatch.setattr(workspace.Checkpoint, "advance", measured)
+    cores = ranking.core_numbers(topology(spark, range(CHAIN_END), MESH_WITH_CHAIN))
+    assert_rows(cores, [(v, MESH_SIZE - 1 if v < MESH_SIZE else 1) for v in range(CHAIN_END)])
+    # Both ends of the chain change at first, which is too many to follow in so small a graph.
+    assert [state.count for state in written[:2]] == [CHAIN_END] * 2
+    assert max(state.count for state in written[2:]) <= CHAIN_END - MESH_SIZE
+
+
+def test_a_deep_search_ends_in_one_table(spark):
+    def folders() -> set[str]:
+        return set(Storage(spark).glob(f"{workspace.shared_folder(spark)}/*"))
+
+    before = folders()
+    hops = connectivity.hop_distances(
+        topology(spark, range(CHAIN_END), MESH_WITH_CHAIN), spark.range(1)
+    )
+    in_mesh = [(vertex, 1, 0) for vertex in range(1, MESH_SIZE)]
+    on_chain = [(v, v - MESH_SIZE + 2, v - 1) for v in range(MESH_SIZE, CHAIN_END)]
+    assert_rows(hops, [(0, 0, None), *in_mesh, *on_chain])
+    assert len(folders() - before) == 1
