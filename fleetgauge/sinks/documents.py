@@ -92,7 +92,7 @@ def write_document(graph: ConnectionGraph, path: str) -> None:
     writer = elements.write.partitionBy("kind").mode("append")
     writer.text(scratch.path, compression="none", lineSep=",")
 
-    with storage.create(path) as document:
+    with storage.publish(path) as document:
         for opening, kind in ((b'{"vms":[', "vm"), (b'],"links":[', "link")):
             document.write(opening)
             parts = storage.glob(f"{literal(scratch.path)}/kind={kind}/part-*")

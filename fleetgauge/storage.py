@@ -25,8 +25,8 @@ class Storage:
     """The few Hadoop file system calls that readers and writers need."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._java = spark._jvm
-        self._path_class = getattr(self._java, "org.apache.hadoop.fs.Path")
+        self._gateway = spark.sparkContext._gateway
+        self._path_class = self._class("org.apache.hadoop.fs.Path")
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
 
     def locate(self, path: str):
@@ -38,6 +38,14 @@ class Storage:
         system, location = self.locate(path)
         return system.exists(location)
 
+    def is_file(self, path: str) -> bool:
+        system, location = self.locate(path)
+        return system.isFile(location)
+
+    def scheme(self, path: str) -> str:
+        """The kind of file system that a path lies on, such as `hdfs`."""
+        return self.locate(path)[0].getUri().getScheme()
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         system, location = self.locate(path)
@@ -46,7 +54,11 @@ class Storage:
     def glob(self, pattern: str) -> list[str]:
         """The paths that a wildcard pattern matches, sorted, without hidden and marker files."""
         system, location = self.locate(pattern)
-        paths = (status.getPath().toString() for status in system.globStatus(location) or ())
+        if not (statuses := system.globStatus(location)):
+            return []
+        matches = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        # Joined in the JVM, any number of paths comes back in one call.
+        paths = self._class("scala.Predef").genericWrapArray(matches).mkString("\0").split("\0")
         return sorted(path for path in paths if not posixpath.basename(path).startswith(("_", ".")))
 
     def make_folder(self, path: str) -> None:
@@ -64,9 +76,26 @@ class Storage:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, path: str, text: str) -> None:
-        with self.create(path) as stream:
+        with self.publish(path) as stream:
             stream.write(text.encode())
 
+    @contextmanager
+    def publish(self, path: str) -> Iterator:
+        """Like `create`, but an earlier file stays whole until the new one takes its place."""
+        folder, name = posixpath.split(path)
+        unfinished = posixpath.join(folder, f"_{name}.{uuid.uuid4().hex}")
+        with self.create(unfinished) as stream:
+            yield stream
+        system, location = self.locate(path)
+        if not system.rename(self._path_class(unfinished), location):
+            # HDFS renames onto an existing file only when it is asked to.
+            modes = self._class("org.apache.hadoop.fs.Options$Rename")
+            overwrite = self._gateway.new_array(modes, 1)
+            overwrite[0] = modes.OVERWRITE
+            contexts = self._class("org.apache.hadoop.fs.FileContext")
+            context = contexts.getFileContext(system.getUri(), self._settings)
+            context.rename(self._path_class(unfinished), location, overwrite)
+
     @contextmanager
     def create(self, path: str) -> Iterator:
         """Open a file for writing bytes, replacing an earlier one."""
@@ -78,7 +107,10 @@ class Storage:
         """Append the first `size` bytes of a file to an open stream through a small buffer."""
         system, location = self.locate(path)
         with closing(system.open(location)) as source:
-            self._java.org.apache.commons.io.IOUtils.copyLarge(source, stream, 0, size)
+            self._class("org.apache.commons.io.IOUtils").copyLarge(source, stream, 0, size)
+
+    def _class(self, name: str):
+        return getattr(self._gateway.jvm, name)
 
 
 class ScratchFolder:
