@@ -8,18 +8,21 @@ wildcards and `METER_NAME_HERE`, so that one list serves every meter a job reads
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from fleetgauge.functions.times import DAY, HOUR, TimeWindow, parse_utc
-from fleetgauge.sources.schemas import SCHEMAS, SchemaError, check_schema
+from fleetgauge.sources.footers import file_schemas
+from fleetgauge.sources.schemas import SCHEMAS, check_schema
 from fleetgauge.storage import Storage, literal
 
+log = logging.getLogger(__name__)
+
 METER_PLACEHOLDER = "METER_NAME_HERE"
 FLOW_METER = "flow_bandwidth"
 
@@ -69,7 +72,7 @@ def read_meter(spark: SparkSession, paths: Paths, meter: str) -> DataFrame:
 def read_all_meters(spark: SparkSession, paths: Paths) -> DataFrame:
     """The archived samples of every meter, with all their columns. Flow readings are left out."""
     fields = [field for field in SCHEMAS["samples"] if field.name != "ts"]
-    rows = _read_files(spark, meter_paths(paths, "*"), fields)
+    rows = _read_files(spark, meter_paths(paths, "*"), fields, among_flows=True)
     return rows.where(F.col("counter_name").isNotNull()).select(SCHEMAS["samples"].names)
 
 
@@ -80,23 +83,37 @@ def read_flows(spark: SparkSession, paths: Paths, meter: str = FLOW_METER) -> Da
     return _read_files(spark, meter_paths(paths, meter), fields)
 
 
-def _read_files(spark: SparkSession, patterns: list[str], fields: list[StructField]) -> DataFrame:
-    """Read `fields` and the time of measurement. Patterns that match nothing give no rows."""
+def _read_files(
+    spark: SparkSession, patterns: list[str], fields: list[StructField], among_flows: bool = False
+) -> DataFrame:
+    """Read `fields` and the time of measurement, after checking that every file has them.
+
+    If no pattern matches anything there are no rows, and a warning.
+    """
     locations = _distinct_locations(spark, patterns)
-    if not locations:
+    columns = [*_TIME_COLUMNS, "src_mac", *(field.name for field in fields)]
+    schemas = file_schemas(spark, locations, columns) if locations else {}
+    times = {}
+    for file, found in schemas.items():
+        if among_flows and "src_mac" in found.names:
+            continue
+        time = _time_field(found)
+        check_schema(found, StructType([*fields, times.setdefault(time.name, time)]), file)
+    if not times:
+        log.warning("No files match %s", ", ".join(patterns))
         return spark.createDataFrame([], StructType([*fields, StructField("ts", TimestampType())]))
 
-    origin = ", ".join(patterns)
-    found = _stored_schema(spark, locations, origin)
-    time_name = next((name for name in _TIME_COLUMNS if name in found.names), "ts")
-    time_is_text = time_name in found.names and found[time_name].dataType == StringType()
-    time_field = StructField(time_name, StringType() if time_is_text else TimestampType())
-    declared = StructType([*fields, time_field])
-    check_schema(found, declared, origin)
+    times = [times[name] for name in _TIME_COLUMNS if name in times]
+    reader = spark.read.schema(StructType([*fields, *times]))
+    rows = reader.parquet(*map(literal, locations), recursiveFileLookup=True)
+    instants = (parse_utc(F.col(t.name)) if t.dataType == StringType() else t.name for t in times)
+    return rows.select(*(field.name for field in fields), F.coalesce(*instants).alias("ts"))
 
-    rows = spark.read.schema(declared).parquet(*locations, recursiveFileLookup=True)
-    ts = parse_utc(F.col(time_name)) if time_is_text else F.col(time_name)
-    return rows.select(*(field.name for field in fields), ts.alias("ts"))
+
+def _time_field(found: StructType) -> StructField:
+    name = next((name for name in _TIME_COLUMNS if name in found.names), "ts")
+    is_text = name in found.names and found[name].dataType == StringType()
+    return StructField(name, StringType() if is_text else TimestampType())
 
 
 def _distinct_locations(spark: SparkSession, patterns: list[str]) -> list[str]:
@@ -107,13 +124,4 @@ def _distinct_locations(spark: SparkSession, patterns: list[str]) -> list[str]:
     def inside_another(path: str) -> bool:
         return any(path[: slash.start()] in matched for slash in re.finditer("/", path))
 
-    return [literal(path) for path in sorted(matched) if not inside_another(path)]
-
-
-def _stored_schema(spark: SparkSession, locations: list[str], origin: str) -> StructType:
-    try:
-        return spark.read.parquet(*locations, mergeSchema=True, recursiveFileLookup=True).schema
-    except Py4JJavaError as error:
-        if "CANNOT_MERGE" not in str(error):
-            raise
-        raise SchemaError(f"{origin}: the files do not share one schema") from error
+    return [path for path in sorted(matched) if not inside_another(path)]

@@ -6,10 +6,22 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
+from fleetgauge.sources.footers import file_schemas
 from fleetgauge.sources.schemas import SCHEMAS, check_schema
+from fleetgauge.storage import Storage
+
+# What a stream's Parquet reader fills in, instead of null, for a column that a footer lacks. These
+# are arbitrary values that no collector sends.
+_ABSENT_VALUES = {
+    "string": "'absent-5f0c1e7a-93d4-4b68-a2c1-7e9d30b8f461'",
+    "int": "-2038074743",
+    "bigint": "-8713209461587320417L",
+    "double": "-1.2938475610293847E307",
+    "timestamp": "TIMESTAMP '1601-03-07 04:19:53.718264Z'",
+}
 
 
 class Inventory(NamedTuple):
@@ -25,10 +37,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table with its declared schema, after checking that the files have it."""
+    """Read one table with its declared schema, after checking that each of its files has it."""
     path = table_path(folder, name)
-    check_schema(spark.read.parquet(path).schema, SCHEMAS[name], path)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    _check_files(spark, path, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path, recursiveFileLookup=True)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -48,15 +60,34 @@ def read_inventory(spark: SparkSession, folder: str) -> Inventory:
 def read_feed(
     spark: SparkSession, folder: str, name: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """Stream a log with its declared schema: the files that it has, then those that arrive."""
-    path = table_path(folder, name)
-    try:
-        check_schema(spark.read.parquet(path, recursiveFileLookup=True).schema, SCHEMAS[name], path)
-    except AnalysisException as error:
-        no_files_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
-        if not no_files_yet:
-            raise
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Stream a log with its declared schema: the files that it has, then those that arrive.
+
+    The files that it has are checked at once. A later one stops the stream, before its batch is
+    stored, if it lacks a column that the stream uses or holds one with another type.
+    """
+    path, declared = table_path(folder, name), SCHEMAS[name]
+    _check_files(spark, path, declared)
+    marked = [
+        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _absent(field)})
+        for field in declared
+    ]
+    reader = spark.readStream.schema(StructType(marked))
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(path, recursiveFileLookup=True)
+    return reader.parquet(path, recursiveFileLookup=True).selectExpr(
+        *(
+            f"if({field.name} = {_absent(field)}, raise_error(_metadata.file_path || "
+            f"': column {field.name} is missing'), {field.name}) AS {field.name}"
+            for field in declared
+        )
+    )
+
+
+def _absent(field: StructField) -> str:
+    return _ABSENT_VALUES[field.dataType.simpleString()]
+
+
+def _check_files(spark: SparkSession, path: str, declared: StructType) -> None:
+    if paths := Storage(spark).glob(path):
+        for file, found in file_schemas(spark, paths, declared.names).items():
+            check_schema(found, declared, file)

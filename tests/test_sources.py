@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import TimeWindow
 from fleetgauge.jobs.archiving import store_samples
-from fleetgauge.sources import archive
+from fleetgauge.jobs.cpu_report import average_cpu
+from fleetgauge.sources import archive, footers
 from fleetgauge.sources.database import rid_ranges
 from fleetgauge.sources.schemas import SchemaError
 from fleetgauge.sources.tables import read_feed, read_inventory, read_table
-from tests.builders import at, sample, write_tables
+from tests.builders import arrow_table, at, sample, write_tables
 from tests.compare import assert_rows
 
 
@@ -36,6 +37,26 @@ def test_a_lookup_with_another_schema_stops_the_job(spark, tmp_path, columns, co
         read_inventory(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("arrow_schemes", [footers.ARROW_SCHEMES, ()])
+@pytest.mark.parametrize("incomplete", ["a", "z"])
+def test_one_incomplete_file_among_sound_ones_is_named(
+    spark, tmp_path, monkeypatch, incomplete, arrow_schemes
+):
+    monkeypatch.setattr(footers, "ARROW_SCHEMES", arrow_schemes)
+    folder, rows = tmp_path / "samples.parquet", arrow_table("samples", [sample("a", 80.0, at())])
+    folder.mkdir()
+    pq.write_table(rows, folder / "m.parquet")
+    pq.write_table(rows.drop_columns("counter_volume"), folder / f"{incomplete}.parquet")
+    for read in (
+        lambda: read_table(spark, str(tmp_path), "samples"),
+        lambda: read_feed(spark, str(tmp_path), "samples"),
+        lambda: archive.read_meter(spark, str(folder), "cpu_util"),
+        lambda: archive.read_all_meters(spark, f"{folder}/*.parquet"),
+    ):
+        with pytest.raises(SchemaError, match=f"/{incomplete}.parquet: column counter_volume is"):
+            read()
+
+
 def test_a_feed_is_checked_once_it_has_files(spark, tmp_path):
     (tmp_path / "flows.parquet").mkdir()
     assert read_feed(spark, str(tmp_path), "flows").isStreaming
@@ -71,6 +92,17 @@ def test_older_files_hold_the_time_under_another_name_and_type(spark, tmp_path,
     assert_rows(samples.select("ts"), [(at(30),)])
 
 
+def test_files_with_either_time_column_are_read_together(spark, tmp_path):
+    store_hour(tmp_path, "2025/01/01/00", 80.0, ts=at())
+    store_hour(tmp_path, "2024/12/31/23", 20.0, timestamp="2024-12-31T23:45:00")
+    assert_rows(average_cpu(spark, f"{tmp_path}/METER_NAME_HERE", at(-30), at(30)), [("a", 50.0)])
+
+
+def test_paths_that_match_nothing_give_a_warning(spark, tmp_path, caplog):
+    assert archive.read_meter(spark, f"{tmp_path}/METER_NAME_HERE/*", "cpu_util").isEmpty()
+    assert f"No files match {tmp_path}/cpu_util/*" in caplog.text
+
+
 def test_one_archive_file_with_a_wrong_type_stops_the_job(spark, tmp_path):
     store_hour(tmp_path, "2025/01/01/00", ts=at())
     store_hour(tmp_path, "2025/01/01/01", volume="1.0", ts=at(60))
