@@ -1,9 +1,8 @@
 """Fill and compact the meter archive. Each job returns figures read back from what is stored.
 
-A load replaces the folders that its rows fall into, so running it again doubles nothing. It must
-therefore hold all rows of those folders, unless it is given a `delivery` name. Its rows then get a
-subfolder of that name, and late rows join those that earlier deliveries stored. The loads of one
-archive are either all named or all unnamed.
+A load replaces the folders that its rows fall into, so running it again doubles nothing. It is
+refused if that would remove a stored row. A load of only the new or late rows needs a `delivery`
+name: its rows then get a subfolder of that name, beside those that earlier loads stored.
 """
 
 from __future__ import annotations
@@ -14,21 +13,21 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.numbers import or_zero
 from fleetgauge.functions.times import hour_start, utc_date
 from fleetgauge.operators.quality import flow_status
-from fleetgauge.sinks.datasets import day_folders, hour_folders, write_folders
+from fleetgauge.sinks.datasets import day_folders, extend_folders, hour_folders, write_folders
 from fleetgauge.sources.archive import FLOW_METER, Paths, read_all_meters
-from fleetgauge.storage import literal
+from fleetgauge.storage import Storage, literal
 
 
 def store_samples(samples: DataFrame, root: str, delivery: str | None = None) -> None:
     """Put the samples that have a time, unchanged, into folders by meter and UTC hour."""
     folders = {"meter": F.col("counter_name"), **hour_folders(), **_delivery_folder(delivery)}
-    write_folders(samples.where(F.col("ts").isNotNull()), root, folders)
+    extend_folders(samples.where(F.col("ts").isNotNull()), root, folders)
 
 
 def store_flows(flows: DataFrame, root: str, delivery: str | None = None) -> None:
     """Like `store_samples`, for flow readings, which the archive keeps as a meter of their own."""
     folders = {"meter": F.lit(FLOW_METER), **hour_folders(), **_delivery_folder(delivery)}
-    write_folders(flows.where(F.col("ts").isNotNull()), root, folders)
+    extend_folders(flows.where(F.col("ts").isNotNull()), root, folders)
 
 
 def archive_samples(samples: DataFrame, out_dir: str, delivery: str | None = None) -> DataFrame:
@@ -39,7 +38,7 @@ def archive_samples(samples: DataFrame, out_dir: str, delivery: str | None = Non
     root = f"{out_dir}/archive"
     store_samples(samples, root, delivery)
     by_arrival = {**day_folders("recorded_at"), **_delivery_folder(delivery)}
-    write_folders(samples.where(F.col("ts").isNull()), f"{out_dir}/sample_quarantine", by_arrival)
+    extend_folders(samples.where(F.col("ts").isNull()), f"{out_dir}/sample_quarantine", by_arrival)
     return (
         _read_back(samples, root)
         .groupBy("counter_name", hour_start())
@@ -52,19 +51,28 @@ def archive_samples(samples: DataFrame, out_dir: str, delivery: str | None = Non
 
 
 def compact_samples(spark: SparkSession, paths: Paths, out_dir: str) -> DataFrame:
-    """Rewrite whole days of hourly files into `daily_archive`, keeping each reading once.
+    """Merge hourly files into `daily_archive`, keeping each reading once.
 
-    Rows that differ only in recorded_at are one reading, and its first arrival is kept. The hourly
-    files are only read, so a stop loses nothing and running again completes the work. Returns the
-    rows before and after per meter and day.
+    Rows that differ only in recorded_at are one reading, and its first arrival is kept. What a day
+    holds from earlier runs stays, so the paths may cover just a part of it. The hourly files are
+    only read, so a stop loses nothing and running again completes the work. Returns, per meter and
+    day, the rows of the hourly files and those that the day has now.
     """
-    hourly = read_all_meters(spark, paths)
+    hourly, root = read_all_meters(spark, paths), f"{out_dir}/daily_archive"
+    day = ["counter_name", utc_date().alias("sample_date")]
+    rows = hourly
+    if Storage(spark).glob(f"{literal(root)}/meter=*"):
+        dated = spark.read.schema(hourly.schema).parquet(literal(root))
+        touched = hourly.withColumns(day_folders()).select("counter_name", *day_folders()).distinct(
+            
+        )
+        rows = hourly.union(
+            dated.join(touched, touched.columns, "left_semi").select(hourly.columns)
+        )
     reading = [column for column in hourly.columns if column != "recorded_at"]
-    kept = hourly.groupBy(*reading).agg(F.min("recorded_at").alias("recorded_at"))
-    root = f"{out_dir}/daily_archive"
+    kept = rows.groupBy(*reading).agg(F.min("recorded_at").alias("recorded_at"))
     write_folders(kept, root, {"meter": F.col("counter_name"), **day_folders()})
 
-    day = ["counter_name", utc_date().alias("sample_date")]
     before = hourly.groupBy(*day).agg(F.count("*").alias("rows_before"))
     after = (
         _read_back(kept, root)
@@ -88,15 +96,14 @@ def load_flows(flows: DataFrame, out_dir: str, delivery: str | None = None) -> D
     usable = F.col("status") == "ok"
     folders = {
         "area": F.when(usable, "archive").otherwise("quarantine"),
-        "status": F.col("status"),
+        "verdict": F.col("status"),
         **day_folders(F.when(usable, F.col("ts")).otherwise(F.col("recorded_at"))),
         **_delivery_folder(delivery),
     }
     checked, root = flows.withColumn("status", flow_status()), f"{out_dir}/flows"
-    write_folders(checked, root, folders, rebalance=False)
+    extend_folders(checked, root, folders, rebalance=False)
     return (
-        flows.sparkSession.read.schema(checked.schema)
-        .parquet(literal(root))
+        _read_back(checked, root)
         .groupBy(hour_start("recorded_at").alias("arrival_hour"), "status")
         .agg(F.count("*").alias("row_count"), F.sum(or_zero("bandwidth")).alias("bandwidth_sum"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import utc_date, utc_hour_of_day
 from fleetgauge.session import session_setting
-from fleetgauge.storage import literal
+from fleetgauge.storage import Storage, literal
 
 
 def day_folders(ts: Column | str = "ts") -> dict[str, Column]:
@@ -22,9 +22,9 @@ def hour_folders(ts: str = "ts") -> dict[str, Column]:
     return {**day_folders(ts), "hour": utc_hour_of_day(ts)}
 
 
-def write_dataset(rows: DataFrame, path: str) -> DataFrame:
+def write_dataset(rows: DataFrame, path: str, *folder_columns: str) -> DataFrame:
     """Write a dataset in place of the earlier one, and return it as read back."""
-    _save(rows.sparkSession, rows.write.mode("overwrite"), path)
+    _save(rows.sparkSession, rows.write.mode("overwrite").partitionBy(*folder_columns), path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
@@ -45,6 +45,38 @@ def write_folders(
     _save(rows.sparkSession, writer.option("partitionOverwriteMode", "dynamic"), root)
 
 
+def extend_folders(
+    rows: DataFrame, root: str, folders: Mapping[str, Column], rebalance: bool = True
+) -> None:
+    """Like `write_folders`, but refuse to replace a folder that holds a row which `rows` lack.
+
+    The same rows again, or those and more, are written. Anything else raises `FileExistsError`
+    and changes nothing.
+    """
+    spark, levels = rows.sparkSession, list(folders)
+    if Storage(spark).glob(f"{literal(root)}/{levels[0]}=*"):
+        names = (F.nullif(value.cast("string"), F.lit("")) for value in folders.values())
+        touched = rows.select(F.array(*names).alias("_folder")).distinct()
+        stored = spark.read.schema(rows.schema).parquet(literal(root), recursiveFileLookup=True)
+        stored = stored.withColumn("_folder", F.array(*map(_folder_name, levels)))
+        replaced = stored.join(touched, "_folder", "left_semi").drop("_folder")
+        if lost := replaced.exceptAll(rows).count():
+            raise FileExistsError(
+                f"{root} holds {lost} rows that this load would remove; "
+                "give it a delivery name of its own to add it to them"
+            )
+    write_folders(rows, root, folders, rebalance)
+
+
+def _folder_name(level: str) -> Column:
+    """The value that a row's file has in its path for one folder level."""
+    name = F.regexp_extract("_metadata.file_path", f".*/{level}=([^/]*)/", 1)
+    # It was escaped once for the folder's name and once more for the URI.
+    for _ in range(2):
+        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.nullif(name, F.lit("__HIVE_DEFAULT_PARTITION__"))
+
+
 def read_folders(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
     """The rows in the given folders. Without any, Spark knows at once that there are no rows."""
     rows = spark.read.schema(schema).parquet(*map(literal, folders))
