@@ -8,48 +8,47 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, time
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import or_zero
-from fleetgauge.functions.times import DAY, HOUR, as_utc, hour_start, slot_number, utc_date
+from fleetgauge.functions.times import DAY, as_utc, hour_start, slot_number, utc_date
 from fleetgauge.operators.meters import cpu_samples
 from fleetgauge.sinks.merge_table import MergeTable
 
 
+class ChangedDelivery(RuntimeError):
+    """A date that is in the table already has gained or lost rows in the log since."""
+
+
 @dataclass(frozen=True)
 class MaintainedTable:
-    """`as_figures` turns raw rows into table rows; `add_up` merges table rows with equal keys."""
+    """`as_figures` turns raw rows into rows that the table can add up."""
 
     table: MergeTable
     as_figures: Callable[[DataFrame], DataFrame]
-    add_up: Callable[[DataFrame], DataFrame]
 
-    def apply(self, arrival_date: date, delivery: DataFrame) -> None:
+    def apply(self, arrival_date: date, delivery: DataFrame, row_count: int) -> None:
         """Merge one delivery. One that has been applied before changes nothing."""
         version = int(f"{arrival_date:%Y%m%d}")
-        if not self.table.has(version):
-            self.table.merge(
-                version,
-                self.add_up(self.as_figures(delivery)),
-                lambda stored, new: self.add_up(stored.unionByName(new)),
-            )
+        self.table.add(version, self.as_figures(delivery), row_count=row_count)
+        if (applied := self.table.notes(version)["row_count"]) != row_count:
+            raise ChangedDelivery(f"{arrival_date} had {applied} rows and now has {row_count}")
 
     def catch_up(self, log: DataFrame, as_of: datetime | str | None = None) -> DataFrame:
         """Apply a log's unfinished deliveries, oldest first, and return the table.
 
-        A delivery is applied only once, so it must be complete. For a log that is still growing,
-        `as_of` holds back the dates that are not over by then.
+        A delivery is applied only once, so it must be complete. The dates that are not over by
+        `as_of` (default: now) wait for a later run.
         """
-        dates = log.select(utc_date("recorded_at").alias("date")).distinct()
-        if as_of is not None:
-            dates = dates.where(F.col("date") < as_utc(as_of).date())
-        arrival = F.col("recorded_at")
-        for arrival_date in sorted(row.date for row in dates.collect()):
+        arrival, today = F.col("recorded_at"), as_utc(as_of or datetime.now(UTC)).date()
+        sizes = log.groupBy(utc_date(arrival).alias("date")).count().where(F.col("date") < today)
+        for arrival_date, row_count in sorted(sizes.collect()):
             midnight = as_utc(datetime.combine(arrival_date, time()))
-            self.apply(arrival_date, log.where((arrival >= midnight) & (arrival < midnight + DAY)))
+            delivery = log.where((arrival >= midnight) & (arrival < midnight + DAY))
+            self.apply(arrival_date, delivery, row_count)
         return self.table.read()
 
 
@@ -76,8 +75,8 @@ def hourly_cpu_table(spark: SparkSession, root: str) -> MaintainedTable:
             F.max("cpu_max").alias("cpu_max"),
         )
 
-    table = MergeTable(spark, root, schema, partition=slot_number("hour_start", HOUR))
-    return MaintainedTable(table, as_figures, add_up)
+    table = MergeTable(spark, root, schema, slot_number("hour_start", DAY), add_up)
+    return MaintainedTable(table, as_figures)
 
 
 def update_hourly_cpu(
@@ -115,7 +114,7 @@ def link_history_table(spark: SparkSession, root: str) -> MaintainedTable:
             newest["last_bandwidth"].alias("last_bandwidth"),
         )
 
-    return MaintainedTable(MergeTable(spark, root, schema), as_figures, add_up)
+    return MaintainedTable(MergeTable(spark, root, schema, add_up=add_up), as_figures)
 
 
 def update_link_history(

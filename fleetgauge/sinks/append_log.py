@@ -7,10 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import utc_date
 from fleetgauge.sinks.datasets import day_folders, read_folders, write_folders
 from fleetgauge.storage import Storage, folder_number, literal
 
+# A batch that touches more months than this is compared with all that its days hold.
+_MAX_STRETCHES = 16
+
 
 class AppendLog:
     """Rows lie in `<root>/<top_folders>/year=/month=/day=/batch=<n>`, dated by `time_column`.
@@ -46,13 +48,22 @@ class AppendLog:
         write_folders(new, self._root, folders, rebalance=False)
 
     def _possible_originals(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """What earlier batches stored for the stretch of each day that `rows` lie in."""
-        instant = F.unix_micros(self._time)
-        days = rows.groupBy(utc_date(self._time)).agg(F.min(instant), F.max(instant)).collect()
-        folders, in_reach = [], F.lit(False)
-        for date, *ends in days:
-            of_day = self._batch_folders(f"year={date.year}/month={date.month}/day={date.day}")
-            folders += [folder for folder in of_day if folder_number(folder) < batch_id]
+        """What earlier batches stored for the days and stretches of time that `rows` lie in."""
+        instant, levels = F.unix_micros(self._time), day_folders(self._time)
+        months = rows.groupBy(levels["year"], levels["month"]).agg(
+            F.collect_set(levels["day"]), F.min(instant), F.max(instant)
+        )
+        folders, stretches = [], []
+        for year, month, days, *ends in sorted(months.collect()):
+            listed = ",".join(map(str, days))
+            of_days = self._batch_folders(f"year={year}/month={month}/day={{{listed}}}")
+            if earlier := [folder for folder in of_days if folder_number(folder) < batch_id]:
+                folders += earlier
+                stretches.append(ends)
+        if len(stretches) > _MAX_STRETCHES:
+            stretches = [(stretches[0][0], stretches[-1][1])]
+        in_reach = F.lit(False)
+        for ends in stretches:
             in_reach |= F.col(self._time).between(*(F.timestamp_micros(F.lit(end)) for end in ends))
         return read_folders(self._spark, self._schema, folders).where(in_reach)
 

@@ -1,7 +1,7 @@
 """A Parquet table that takes numbered updates, each exactly once.
 
-    <root>/data/<version>/part=<n>/         the partitions that an update rewrote
-    <root>/commits/page=<n>/<version>.json  for every partition, the version that holds its rows
+    <root>/data/<version>/part=<n>/         what an update wrote for a partition
+    <root>/commits/page=<n>/<version>.json  for every partition, the versions that hold its rows
 
 An update writes beside the current data and takes effect when its commit file appears. A stop
 before that leaves the table as it was, and readers never see half an update. There must be one
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import posixpath
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,18 +22,31 @@ from fleetgauge.sinks.datasets import read_folders, write_folders
 from fleetgauge.storage import Storage, folder_number, literal
 from fleetgauge.workspace import checkpoint
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# For each partition, the versions that hold its rows, oldest first.
+Layers = Mapping[int, Sequence[int]]
+
+# A partition with so many layers has its newer ones folded together by the next `add`.
+MAX_LAYERS = 8
 
 # Commit files lie in folders of this many, so that finding the newest stays quick as a table ages.
 _COMMITS_PER_PAGE = 256
 
 
 class MergeTable:
-    """`partition` gives each row a whole number, such as its hour. An update rewrites only the
-    partitions that it touches."""
+    """`partition` gives each row a whole number, such as its hour; `upsert` and `replace` rewrite
+    only the partitions that they touch.
+
+    A table whose rows with equal keys can be merged by `add_up` also takes changes through `add`,
+    which writes little more than the change.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, partition: Column | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        partition: Column | None = None,
+        add_up: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self._spark = spark
         self._storage = Storage(spark)
@@ -41,72 +54,95 @@ class MergeTable:
         self._schema = schema
         self._partitioned = partition is not None
         self._partition = partition if self._partitioned else F.lit(0)
+        self._add_up = add_up
 
     def has(self, version: int) -> bool:
         """Whether the update `version` has taken effect."""
         return self._storage.exists(self._commit_file(version))
 
+    def notes(self, version: int) -> dict:
+        """What `add` was asked to record with the update `version`."""
+        return self._read_commit(version)["notes"]
+
     def partitions(self) -> list[int]:
-        return sorted(self._holders(self._latest_version()))
+        return sorted(self._layers(self._latest_version()))
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
-        folders = [
-            f"{self._root}/data/{version}/part={partition}"
-            for partition, version in self._holders(self._latest_version()).items()
-            if partitions is None or partition in partitions
-        ]
-        return read_folders(self._spark, self._schema, folders)
+        layers = self._layers(self._latest_version())
+        if partitions is not None:
+            layers = {number: held for number, held in layers.items() if number in partitions}
+        rows = self._read_layers(layers)
+        return self._add_up(rows) if any(len(held) > 1 for held in layers.values()) else rows
 
     def superseded_folders(self) -> list[str]:
         """The data folders that later updates have replaced."""
         latest = self._latest_version()
-        holders, superseded = self._holders(latest), []
+        layers, superseded = self._layers(latest), []
         for folder in self._storage.glob(f"{literal(self._root)}/data/*/part=*"):
             version = int(posixpath.basename(posixpath.dirname(folder)))
             in_progress = latest is None or version > latest
-            if not in_progress and holders.get(folder_number(folder)) != version:
+            if not in_progress and version not in layers.get(folder_number(folder), ()):
                 superseded.append(folder)
         return superseded
 
-    def merge(self, version: int, updates: DataFrame, combine: Combine) -> set[int]:
-        """Set the partitions that `updates` fall into to `combine(their rows, updates)`.
+    def add(self, version: int, rows: DataFrame, **notes: object) -> None:
+        """Store `rows` as a new layer, unless the update `version` has already taken effect.
 
-        Returns those partitions.
+        Readers add the layers up. A layer is rewritten only when the newer ones have grown to its
+        size, so a row is written a logarithmic number of times in the table's life.
         """
-        with checkpoint(updates, touched=F.collect_set(self._partition)) as saved:
-            touched = set(saved.figures["touched"])
-            self.replace(version, touched, combine(self.read(touched), saved.rows))
-        return touched
+        if self.has(version):
+            return
+        layers = self._layers_before(version)
+        folded = {number: self._outgrown(number, held) for number, held in layers.items()}
+        kept = {n: [v for v in held if v not in folded[n]] for n, held in layers.items()}
+        self._write(version, self._add_up(self._read_layers(folded).unionByName(rows)), kept, notes)
 
     def upsert(self, version: int, updates: DataFrame, keys: Sequence[str]) -> None:
         """Insert `updates`, in place of the stored rows with the same non-null `keys`."""
-
-        def newer_wins(stored: DataFrame, newer: DataFrame) -> DataFrame:
-            return stored.join(newer, list(keys), "left_anti").unionByName(newer)
-
-        self.merge(version, updates, newer_wins)
+        with checkpoint(updates, touched=F.collect_set(self._partition)) as saved:
+            touched = set(saved.figures["touched"])
+            unchanged = self.read(touched).join(saved.rows, list(keys), "left_anti")
+            self.replace(version, touched, unchanged.unionByName(saved.rows))
 
     def replace(self, version: int, partitions: Collection[int], rows: DataFrame) -> None:
         """Swap `partitions` for `rows`, unless the update `version` has already taken effect."""
-        if self.has(version):
-            return
-        latest = self._latest_version()
-        if latest is not None and version < latest:
-            raise ValueError(f"update {version} comes after the newer update {latest}")
-        folder = f"{self._root}/data/{version}"
+        if not self.has(version):
+            layers = self._layers_before(version)
+            self._write(version, rows, {n: layers[n] for n in layers if n not in partitions}, {})
+
+    def _outgrown(self, partition: int, held: Sequence[int]) -> Sequence[int]:
+        """Of too many layers, those from the first on that is no larger than the ones after it."""
+        if len(held) < MAX_LAYERS:
+            return []
+        sizes = [self._storage.size(self._folder(version, partition)) for version in held]
+        return next((held[n:] for n in range(len(held)) if sizes[n] <= sum(sizes[n + 1 :])), [])
+
+    def _write(self, version: int, rows: DataFrame, kept: Layers, notes: Mapping) -> None:
+        folder, layers = f"{self._root}/data/{version}", dict(kept)
         write_folders(rows, folder, {"part": self._partition}, rebalance=self._partitioned)
-        holders = {n: held for n, held in self._holders(latest).items() if n not in partitions}
-        for written in self._storage.glob(f"{literal(folder)}/part=*"):
-            holders[folder_number(written)] = version
+        for written in map(folder_number, self._storage.glob(f"{literal(folder)}/part=*")):
+            layers[written] = [*kept.get(written, ()), version]
 
         pending = f"{posixpath.dirname(self._commit_file(version))}/_{version}.pending"
-        self._storage.write_text(pending, json.dumps(holders))
+        with self._storage.create(pending) as commit:
+            commit.write(json.dumps({"layers": layers, "notes": notes}).encode())
         self._storage.rename(pending, self._commit_file(version))
 
+    def _read_layers(self, layers: Layers) -> DataFrame:
+        folders = [self._folder(version, n) for n, held in layers.items() for version in held]
+        return read_folders(self._spark, self._schema, folders)
+
+    def _folder(self, version: int, partition: int) -> str:
+        return f"{self._root}/data/{version}/part={partition}"
+
     def _commit_file(self, version: int) -> str:
         return f"{self._root}/commits/page={version // _COMMITS_PER_PAGE}/{version}.json"
 
+    def _read_commit(self, version: int) -> dict:
+        return json.loads(self._storage.read_text(self._commit_file(version)))
+
     def _latest_version(self) -> int | None:
         pages = self._storage.glob(f"{literal(self._root)}/commits/page=*")
         for page in sorted(pages, key=folder_number, reverse=True):
@@ -114,8 +150,13 @@ class MergeTable:
                 return max(int(posixpath.basename(file).removesuffix(".json")) for file in commits)
         return None
 
-    def _holders(self, version: int | None) -> dict[int, int]:
+    def _layers_before(self, version: int) -> Layers:
+        latest = self._latest_version()
+        if latest is not None and version < latest:
+            raise ValueError(f"update {version} comes after the newer update {latest}")
+        return self._layers(latest)
+
+    def _layers(self, version: int | None) -> Layers:
         if version is None:
             return {}
-        holders = json.loads(self._storage.read_text(self._commit_file(version)))
-        return {int(partition): holder for partition, holder in holders.items()}
+        return {int(n): held for n, held in self._read_commit(version)["layers"].items()}

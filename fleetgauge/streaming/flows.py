@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.numbers import or_zero
 from fleetgauge.functions.times import HOUR, MINUTE, micros, slot_number, slot_start
 from fleetgauge.operators.inventory import mac_ids
-from fleetgauge.operators.links import owner_links
+from fleetgauge.operators.links import join_ends
 from fleetgauge.operators.ordered import with_session_start
 from fleetgauge.sinks.merge_table import MergeTable
 from fleetgauge.streaming.runtime import LiveJob, each_batch, on_time, untimely_output
@@ -28,40 +28,36 @@ def vm_links(
 ) -> LiveJob:
     """Keep `vm_links` current: the bandwidth between ids in every clock window.
 
-    A link is a sum of means, so the job stores each MAC pair's count and total and derives the
-    links of the windows that a batch touches. A row corrects its window however late it is.
+    A link is a sum of means, so the table holds the count and total of each of its MAC pairs. A
+    batch adds just its own readings to them, and a row corrects its window however late it is.
     """
-    spark = flows.sparkSession
-    window_number = slot_number("window_start", window)
-    totals = MergeTable(
-        spark,
-        f"{out_dir}/pair_totals",
-        "window_start timestamp, src_mac string, dst_mac string, reading_count long, total double",
-        partition=window_number,
-    )
-    links = MergeTable(
-        spark,
-        f"{out_dir}/vm_links",
-        "window_start timestamp, src long, dst long, bandwidth double",
-        partition=window_number,
-    )
+    spark, link = flows.sparkSession, ["window_start", "src", "dst"]
     owners = checkpoint(mac_ids(mac_to_rid, rid_to_id)).rows
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start", *_PAIR).agg(
-            F.sum("reading_count").alias("reading_count"), F.sum("total").alias("total")
-        )
+        sums = [F.sum(name).alias(name) for name in ("reading_count", "total")]
+        return rows.groupBy(rows.drop("reading_count", "total").columns).agg(*sums)
+
+    table = MergeTable(
+        spark,
+        f"{out_dir}/vm_links",
+        "window_start timestamp, src long, dst long, src_mac string, dst_mac string, "
+        "reading_count long, total double",
+        partition=slot_number("window_start", window),
+        add_up=add_up,
+    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        readings = _as_totals(batch).withColumn("window_start", slot_start("ts", window))
-        touched = totals.merge(
-            batch_id, add_up(readings), lambda stored, new: add_up(stored.unionByName(new))
-        )
-        summed = owner_links(_with_mean(totals.read(touched)), owners, "window_start")
-        links.replace(batch_id, touched, summed.toDF("window_start", "src", "dst", "bandwidth"))
+        window_start = slot_start("ts", window).alias("window_start")
+        pairs = add_up(_as_totals(batch).select(window_start, *_PAIR, "reading_count", "total"))
+        linked = join_ends(pairs, owners, "mac")
+        table.add(batch_id, linked.withColumnsRenamed({"src_id": "src", "dst_id": "dst"}))
+
+    def read() -> DataFrame:
+        return _with_mean(table.read()).groupBy(link).agg(F.sum("bandwidth").alias("bandwidth"))
 
     writer = each_batch(flows.dropna(subset=[*_PAIR, "ts"]), out_dir, "vm_links", store)
-    return LiveJob(spark, [writer], links.read)
+    return LiveJob(spark, [writer], read)
 
 
 def link_sessions(flows: DataFrame, out_dir: str, max_gap: timedelta = 15 * MINUTE) -> LiveJob:

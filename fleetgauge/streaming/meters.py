@@ -85,21 +85,23 @@ def latest_readings(samples: DataFrame, out_dir: str) -> LiveJob:
 
     Of several readings at that time the greatest counts, and a late row displaces no newer one.
     """
-    table = MergeTable(
-        samples.sparkSession,
-        f"{out_dir}/latest_readings",
-        "resource_id string, counter_name string, ts timestamp, counter_volume double",
-    )
     series = ["resource_id", "counter_name"]
 
     def newest(readings: DataFrame) -> DataFrame:
         reading = F.struct("ts", or_zero("counter_volume").alias("counter_volume"))
         return readings.groupBy(*series).agg(F.max(reading).alias("last")).select(*series, "last.*")
 
+    table = MergeTable(
+        samples.sparkSession,
+        f"{out_dir}/latest_readings",
+        "resource_id string, counter_name string, ts timestamp, counter_volume double",
+        add_up=newest,
+    )
+
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch_id, newest(batch), lambda stored, new: newest(stored.unionByName(new)))
+        table.add(batch_id, batch)
 
-    readings = samples.dropna(subset=["resource_id", "ts"])
+    readings = samples.dropna(subset=["resource_id", "ts"]).select(*series, "ts", "counter_volume")
     writer = each_batch(readings, out_dir, "latest_readings", store)
     return LiveJob(samples.sparkSession, [writer], table.read)
 

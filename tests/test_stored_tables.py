@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.jobs import archiving, upserts
+from fleetgauge.sinks import merge_table
 from fleetgauge.sinks.append_log import AppendLog
 from fleetgauge.sinks.merge_table import MergeTable
 from fleetgauge.sources.archive import all_paths, read_flows
@@ -72,6 +74,44 @@ def test_a_named_delivery_adds_late_rows_to_a_folder_once(table, tmp_path):
     assert_rows(days, [(at(), "ok", 2, 3.0)])
 
 
+@pytest.mark.parametrize("name", [None, "mon+day 50%/é"])
+@pytest.mark.parametrize(
+    ("load", "log", "row"),
+    [
+        (archiving.archive_samples, "samples", lambda value: sample("a", value, at())),
+        (archiving.load_flows, "flows", lambda value: flow(MAC, MAC, value)),
+    ],
+)
+def test_a_load_that_would_remove_stored_rows_is_refused(table, tmp_path, name, load, log, row):
+    def stored_after(rows, delivery) -> int:
+        return load(table(log, rows), str(tmp_path), delivery).first().row_count
+
+    assert stored_after([row(1.0)] * 100, name) == 100
+    with pytest.raises(FileExistsError, match="100 rows"):
+        stored_after([row(2.0)], name)
+    assert stored_after([row(1.0)] * 100 + [row(2.0)], name) == 101
+    assert stored_after([row(3.0)], "late") == 102
+
+
+def test_compacting_a_part_of_a_day_keeps_the_rest(spark, table, tmp_path):
+    rows = [sample("a", 1.0, at(60 * hour)) for hour in range(10)]
+    archiving.store_samples(table("samples", rows), f"{tmp_path}/hourly")
+    whole = all_paths(f"{tmp_path}/hourly")
+    for paths, read in ((whole, 10), (f"{whole}/*/*/*/hour=3", 1)):
+        days = archiving.compact_samples(spark, paths, str(tmp_path))
+        assert_rows(days.select("rows_before", "rows_after"), [(read, 10)])
+
+
+def test_a_stop_while_a_file_is_replaced_leaves_the_earlier_one(spark, tmp_path):
+    storage, path = Storage(spark), f"{tmp_path}/report.txt"
+    for text in ("first", "second"):
+        storage.write_text(path, text)
+    with pytest.raises(InterruptedError), storage.publish(path) as stream:
+        stream.write(b"thi")
+        stop()
+    assert storage.read_text(path) == "second"
+
+
 def test_hourly_figures_resume_with_the_unfinished_delivery(spark, table, tmp_path, monkeypatch):
     first = [sample("a", 10.0, at(1)), sample("a", 5.0, at(61))]
     late = [sample("a", None, at(2), recorded_at=NEXT_DAY)]
@@ -103,6 +143,37 @@ def test_a_day_that_is_not_over_waits_for_the_next_run(table, tmp_path):
     assert_rows(history.select("reading_count"), [(3,)])
 
 
+def test_today_is_never_sealed_and_a_sealed_day_must_not_change(table, tmp_path):
+    rows = [flow("a", "b"), flow("a", "b", ts=datetime.now(UTC) + timedelta(minutes=10))]
+    history = upserts.update_link_history(table("flows", rows), str(tmp_path))
+    assert_rows(history.select("reading_count"), [(1,)])
+    with pytest.raises(upserts.ChangedDelivery, match="2025-01-01 had 1 rows and now has 2"):
+        upserts.update_link_history(table("flows", [*rows, flow("a", "b")]), str(tmp_path))
+
+
+def test_small_additions_write_few_rows_and_their_old_layers_expire(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge_table, "MAX_LAYERS", 3)
+    stored = MergeTable(spark, str(tmp_path), "id long", add_up=lambda rows: rows.distinct())
+    stored.add(0, spark.range(50_000))
+    for version in range(1, 9):
+        stored.add(version, spark.range(-version, 1 - version))
+        assert spark.read.parquet(f"{tmp_path}/data/{version}").count() <= version
+    expired = stored.superseded_folders()
+    assert len(expired) >= 5
+    assert not any(
+        f"{folder[5:]}/" in file for folder in expired for file in stored.read().inputFiles()
+    )
+    assert stored.read().count() == 50_008
+
+
+def test_the_log_takes_a_batch_of_thousands_of_days(spark, tmp_path):
+    log = AppendLog(spark, str(tmp_path), "ts timestamp", "ts")
+    days = spark.range(2000).select(F.timestamp_seconds(F.col("id") * 86_400).alias("ts"))
+    log.append(0, days.where(F.unix_seconds("ts") % (50 * 86_400) == 0))
+    log.append(1, days)
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 2000
+
+
 def test_an_update_rewrites_only_the_partitions_it_touches(spark, table, tmp_path):
     stored = MergeTable(spark, str(tmp_path), "id long, rid string", partition=F.col("id") % 2)
     stored.upsert(900, table("rid_to_id", [(1, "a"), (2, "b"), (3, "c")]), ["id"])
