@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.plans.defaults import output_folder
 from fleetgauge.streaming import flows, meters, packets
 from fleetgauge.streaming.replay import replay_by_arrival, replay_in_place
 
@@ -16,7 +15,6 @@ def stream_sample_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The meter feed validated, rid of redelivered readings and appended to an archive."""
-    out_dir = output_folder(spark, out_dir)
     return replay_in_place(meters.sample_ingest, spark, data_dir, out_dir)
 
 
@@ -24,7 +22,6 @@ def stream_cpu_hour_avg(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Every resource's one-hour CPU mean, refreshed every ten minutes."""
-    out_dir = output_folder(spark, out_dir)
     return replay_by_arrival(meters.cpu_hour_average, spark, data_dir, out_dir)
 
 
@@ -32,7 +29,6 @@ def stream_latest_readings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The newest reading of every resource and meter."""
-    out_dir = output_folder(spark, out_dir)
     return replay_in_place(meters.latest_readings, spark, data_dir, out_dir)
 
 
@@ -40,7 +36,6 @@ def stream_silent_vms(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """VMs that sent no CPU sample for more than half an hour, and when they resumed."""
-    out_dir = output_folder(spark, out_dir)
     return replay_by_arrival(meters.silent_vms, spark, data_dir, out_dir)
 
 
@@ -48,7 +43,6 @@ def stream_vm_edges(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The weighted VM links of each two-hour window, corrected for late readings."""
-    out_dir = output_folder(spark, out_dir)
     return replay_in_place(flows.vm_links, spark, data_dir, out_dir)
 
 
@@ -56,7 +50,6 @@ def stream_link_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Each MAC pair's conversations, ended by 15 minutes of quiet."""
-    out_dir = output_folder(spark, out_dir)
     return replay_by_arrival(flows.link_sessions, spark, data_dir, out_dir)
 
 
@@ -64,7 +57,6 @@ def stream_rate_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Live alerts for sources that open more than ten connections in two seconds."""
-    out_dir = output_folder(spark, out_dir)
     return replay_by_arrival(packets.flood_alerts, spark, data_dir, out_dir)
 
 
@@ -72,7 +64,6 @@ def stream_content_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Live alerts for forbidden web content, addressed to the attacked VM and its project."""
-    out_dir = output_folder(spark, out_dir)
     return replay_in_place(packets.content_alerts, spark, data_dir, out_dir)
 
 
@@ -80,5 +71,4 @@ def stream_syn_cpu_impact(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """A VM's CPU in the ten-minute windows in which many connections were opened to it."""
-    out_dir = output_folder(spark, out_dir)
     return replay_by_arrival(packets.syn_cpu_impact, spark, data_dir, out_dir)

@@ -2,68 +2,111 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from datetime import timedelta
+from collections.abc import Sequence
+from functools import reduce
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import DAY, slot_number
 from fleetgauge.session import session_setting
-from fleetgauge.sinks.datasets import write_folders
+from fleetgauge.sinks.datasets import write_dataset
 from fleetgauge.sources.schemas import LOGS
-from fleetgauge.sources.tables import read_table, table_path
+from fleetgauge.sources.tables import read_tables, table_path
 from fleetgauge.storage import Storage, folder_number, literal
 from fleetgauge.streaming.catalog import JobBuilder, connect, input_tables
+from fleetgauge.workspace import new_run_folder, new_scratch_folder
 
 # A backlog is worked off in batches of this size, so that a stop costs one of them at most.
 BACKLOG_BATCH_BYTES = 256 * 2**30
 
+# A job with state gets batches of so many stored bytes for each core.
+DELIVERY_BYTES_PER_CORE = 32 * 2**20
+
 _LOG_BYTES_PER_STATE_PARTITION = 16 * 2**20
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def replay_in_place(
-    build: JobBuilder, spark: SparkSession, data_dir: str, out_dir: str
+    build: JobBuilder, spark: SparkSession, data_dir: str, out_dir: str | None
 ) -> DataFrame:
     """Stream the logs' files as they lie through a job that takes rows in any order."""
+    out_dir = out_dir or new_run_folder(spark)
     job = connect(build, spark, data_dir, out_dir, max_batch_bytes=BACKLOG_BATCH_BYTES)
     job.process_available()
     return job.read()
 
 
 def replay_by_arrival(
-    build: JobBuilder, spark: SparkSession, data_dir: str, out_dir: str, step: timedelta = DAY
+    build: JobBuilder, spark: SparkSession, data_dir: str, out_dir: str | None
 ) -> DataFrame:
-    """Deliver the logs, unchanged, one `step` of recorded_at per batch, and return the job's table.
+    """Deliver the logs, unchanged, in order of recorded_at, and return the job's table.
 
     A stored log may lie in any order. This gives a job the order of arrival that its watermark
-    counts on, and keeps its state to about one step.
+    counts on, in batches of a fixed size, so its state is what two batches and the watermark hold.
+    That takes a copy of the logs. It lies in `out_dir`, for a restart to resume from; without one
+    it is scratch, and goes at the end.
     """
-    storage, inbox = Storage(spark), f"{out_dir}/replay_inbox"
+    if out_dir is not None:
+        return _deliver(build, spark, data_dir, out_dir, out_dir)
+    copies = new_scratch_folder(spark)
+    try:
+        return _deliver(build, spark, data_dir, new_run_folder(spark), copies.path)
+    finally:
+        copies.remove()
+
+
+def _deliver(
+    build: JobBuilder, spark: SparkSession, data_dir: str, out_dir: str, copy_dir: str
+) -> DataFrame:
+    storage = Storage(spark)
+    waiting, inbox = f"{copy_dir}/replay_waiting", f"{copy_dir}/replay_inbox"
     logs = [name for name in input_tables(build) if name in LOGS]
+    log_bytes = sum(storage.size(table_path(data_dir, name)) for name in logs)
+    if not storage.exists(inbox):
+        batch_bytes = DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        tables = read_tables(spark, data_dir, *logs)
+        for name, rows in zip(logs, _number_deliveries(tables, math.ceil(log_bytes / batch_bytes))):
+            write_dataset(rows, f"{waiting}/{name}", "delivery")
+
     deliveries = defaultdict(list)
     for name in logs:
-        waiting = f"{out_dir}/replay_waiting/{name}"
-        if not storage.exists(table_path(inbox, name)):
-            by_step = {"arrival": slot_number("recorded_at", step)}
-            write_folders(read_table(spark, data_dir, name), waiting, by_step, rebalance=False)
-            storage.make_folder(table_path(inbox, name))
-        for delivery in storage.glob(f"{literal(waiting)}/arrival=*"):
-            arrival = folder_number(delivery)
-            deliveries[arrival].append((delivery, f"{table_path(inbox, name)}/{arrival}"))
+        storage.make_folder(table_path(inbox, name))
+        for delivery in storage.glob(f"{literal(waiting)}/{name}/delivery=*"):
+            number = folder_number(delivery)
+            deliveries[number].append((delivery, f"{table_path(inbox, name)}/{number}"))
 
     job = connect(build, spark, data_dir, out_dir, feed_dir=inbox)
-    log_bytes = sum(storage.size(table_path(data_dir, name)) for name in logs)
     with session_setting(spark, _PARTITIONS_SETTING, str(_state_partitions(spark, log_bytes))):
-        if storage.glob(f"{literal(inbox)}/*/*"):
-            job.process_available()
-        for arrival in sorted(deliveries):
-            for waiting, arrived in deliveries[arrival]:
-                storage.rename(waiting, arrived)
+        # A stop may have come between the logs of one delivery, which must arrive together.
+        arrived = {int(path.rpartition("/")[2]) for path in storage.glob(f"{literal(inbox)}/*/*")}
+        for number in sorted({*deliveries, *sorted(arrived)[-1:]}):
+            for source, target in deliveries[number]:
+                storage.rename(source, target)
             job.process_available()
     return job.read()
 
 
+def _number_deliveries(logs: Sequence[DataFrame], count: int) -> list[DataFrame]:
+    """Add the column `delivery`, which cuts the logs at the same times into `count` equal parts."""
+    arrival = F.coalesce(F.unix_micros("recorded_at"), F.lit(0)).cast("double").alias("arrival")
+    cuts = set()
+    if count > 1:
+        arrivals = reduce(DataFrame.union, (log.select(arrival) for log in logs))
+        shares = [number / count for number in range(1, count)]
+        cuts = set(arrivals.approxQuantile("arrival", shares, 0.05 / count))
+    if not cuts:
+        return [log.withColumn("delivery", F.lit(0)) for log in logs]
+    splits = [-math.inf, *sorted(cuts), math.inf]
+    buckets = Bucketizer(splits=splits, inputCol="arrival", outputCol="delivery")
+    number = F.col("delivery").cast("int")
+    return [
+        buckets.transform(log.select("*", arrival)).select(*log.columns, number) for log in logs
+    ]
+
+
 def _state_partitions(spark: SparkSession, log_bytes: int) -> int:
     """The session's number of partitions, or fewer for a small log.
 

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
 import pyarrow as pa
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetgauge.functions.times import HOUR, SECOND, micros, micros_between
 from fleetgauge.session import session_setting
+from fleetgauge.sources.schemas import SchemaError
 
 # A row is on time if it arrives at most this long after, or before, its time of measurement.
 TOLERANCE = HOUR
@@ -22,7 +25,18 @@ TOLERANCE = HOUR
 # it. With this delay the watermark only frees state and never drops such a row.
 _WATERMARK_DELAY = f"{2 * TOLERANCE // SECOND + 1} seconds"
 
-_NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_STREAM_SETTINGS = {
+    # State lies on the executors' disks instead of their heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No output waits for the watermark, so a batch without new rows has nothing to emit.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+# How a feed reports a file that lacks a column, and how Spark reports one of another type.
+_SCHEMA_FAULT = re.compile(r"\w+:/\S+(: column \w+ is missing|\. Data type mismatches.*)")
 
 
 @dataclass(frozen=True)
@@ -51,10 +65,15 @@ class LiveJob:
     def _started(self, **trigger: object) -> Iterator[list[StreamingQuery]]:
         queries = []
         try:
-            # No output waits for the watermark, so a batch without new rows has nothing to emit.
-            with session_setting(self.spark, _NO_DATA_BATCHES, "false"):
+            with ExitStack() as settings:
+                for key, value in _STREAM_SETTINGS.items():
+                    settings.enter_context(session_setting(self.spark, key, value))
                 queries.extend(writer.trigger(**trigger).start() for writer in self.writers)
             yield queries
+        except StreamingQueryException as error:
+            if fault := _SCHEMA_FAULT.search(str(error)):
+                raise SchemaError(fault.group()) from error
+            raise
         finally:
             for query in queries:
                 query.stop()

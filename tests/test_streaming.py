@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import os
 from itertools import pairwise
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.times import HOUR, SECOND
 from fleetgauge.plans.catalog import equivalent_sql
 from fleetgauge.plans.live import queries as plans
 from fleetgauge.sinks.append_log import AppendLog
 from fleetgauge.sinks.merge_table import MergeTable
-from fleetgauge.sources.schemas import LOGS
+from fleetgauge.sources.schemas import LOGS, SchemaError
+from fleetgauge.streaming import replay
 from fleetgauge.streaming.catalog import LIVE_JOBS, connect
 from tests import odd_cloud
-from tests.builders import at, deliver, flow, sample
+from tests.builders import arrow_table, at, deliver, flow, packet, sample, write_tables
 from tests.compare import assert_matches_sql, assert_rows
 
 PLAN_OF_JOB = {
@@ -49,6 +54,7 @@ def stop_after_the_next_write(patch: pytest.MonkeyPatch) -> None:
         return stopping
 
     patch.setattr(MergeTable, "replace", then_stop(MergeTable.replace))
+    patch.setattr(MergeTable, "add", then_stop(MergeTable.add))
     patch.setattr(AppendLog, "append", then_stop(AppendLog.append))
 
 
@@ -93,7 +99,46 @@ def test_a_restart_loses_and_doubles_nothing(spark, odd_dir, tmp_path, monkeypat
     assert not spark.streams.active
 
 
+def deliver_in_parts(monkeypatch, spark, log_path: str, parts: int) -> None:
+    part_bytes = os.path.getsize(log_path) / parts + 1
+    per_core = part_bytes / spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(replay, "DELIVERY_BYTES_PER_CORE", per_core)
+
+
+def test_state_follows_the_batch_and_the_watermark(spark, tmp_path, monkeypatch):
+    states, stop = [], StreamingQuery.stop
+
+    def stop_and_measure(query):
+        states.extend(state for batch in query.recentProgress for state in batch.stateOperators)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", stop_and_measure)
+    one_day = [packet(minute, at(minute)) for minute in reversed(range(24 * 60))]
+    data_dir = write_tables(tmp_path, packets=one_day)
+    deliver_in_parts(monkeypatch, spark, f"{data_dir}/packets.parquet", 8)
+    assert plans.stream_rate_alerts(spark, data_dir).isEmpty()
+    remembered = [state for state in states if state.operatorName == "dedupe"]
+    assert sum(state.numRowsUpdated for state in remembered) == len(one_day)
+    # Two batches of three hours each, and the two hours of the watermark.
+    assert max(state.numRowsTotal for state in remembered) < 8.5 * 60
+    assert all("rocksdbGetCount" in state.customMetrics for state in states)
+
+
+@pytest.mark.parametrize("volume", [None, pa.array(["80"])])
+def test_a_later_file_with_another_schema_stops_the_job(spark, tmp_path, volume):
+    deliver(tmp_path, "samples", [sample("a", None, at())])
+    job = connect(LIVE_JOBS["latest_readings"], spark, str(tmp_path), f"{tmp_path}/out")
+    job.process_available()
+    rows = arrow_table("samples", [sample("b", 1.0, at())]).drop_columns("counter_volume")
+    rows = rows if volume is None else rows.append_column("counter_volume", volume)
+    pq.write_table(rows, tmp_path / "samples.parquet/later.parquet")
+    with pytest.raises(SchemaError, match="later.parquet.*counter_volume"):
+        job.process_available()
+    assert_rows(job.read(), [("a", "cpu_util", at(), 0.0)])
+
+
 def test_a_stopped_backfill_resumes(spark, odd_dir, tmp_path, monkeypatch):
+    deliver_in_parts(monkeypatch, spark, f"{odd_dir}/flows.parquet", 3)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         stop_after_the_next_write(patch)
         plans.stream_link_sessions(spark, odd_dir, str(tmp_path))
