@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from fleetgauge.workspace import checkpoint
 
 _HOST = ("region_name", "hostname")
 _HOST_SLICES = 4096
+_DRAWS = 8
 _GAIN_SLICE_RESOLUTION = 256
 
 
@@ -24,31 +25,36 @@ def plan_moves(
     flows: DataFrame,
     mac_to_rid: DataFrame,
     vm_info: DataFrame,
-    waves: int = 3,
     slack: float = 0.25,
 ) -> DataFrame:
-    """One row per proposed move, in `waves` that are to be carried out one after the other.
+    """One row per proposed move, in waves that are to be carried out one after the other.
 
-    In a wave, every VM that has not moved yet picks the region it exchanges most bandwidth with
-    and applies to a random host there. Hosts admit applicants by gain, as long as their busy
-    virtual CPUs stay within `slack` above the mean host's. Of two admitted VMs that talk to each
-    other only the one with more to gain moves. So each move's saved_bandwidth is exact, the
-    savings add up, and no host ends above the limit unless it began there and took in nothing.
+    In a wave, every VM that has not moved yet picks the region it exchanges most bandwidth with,
+    among those that have room for it, and applies to a host there. Hosts admit applicants by gain,
+    as long as their busy virtual CPUs stay within `slack` above the mean host's. Of two admitted
+    VMs that talk to each other only the one with more to gain moves. So each move's saved_bandwidth
+    is exact, the savings add up, and no host ends above the limit unless it began there and took in
+    nothing.
+
+    The applicant with most to gain always moves, so the waves go on until no VM that has not moved
+    could gain on any host with room.
     """
-    placed = checkpoint(_placed_vms(samples, vm_info), load=F.sum("busy_vcpus"))
-    ties = checkpoint(_ties(flows, mac_to_rid)).rows
-    hosts = checkpoint(_numbered_hosts(placed.rows))
-    limit = (1 + slack) * (placed.figures["load"] or 0.0) / max(hosts.count, 1)
-
-    vms, plan = placed.rows, []
-    for wave in range(1, waves + 1):
-        applicants = checkpoint(_apply_to_hosts(_best_regions(ties, vms), hosts.rows, wave)).rows
-        admitted = checkpoint(_admit(applicants, vms, limit)).rows
-        moves = checkpoint(_without_rivals(admitted, ties)).rows
-        plan.append(moves.withColumn("wave", F.lit(wave)))
-        if wave < waves:
-            vms = checkpoint(_after_moves(vms, moves)).rows
-    return reduce(DataFrame.union, plan).select(
+    vms = checkpoint(_placed_vms(samples, vm_info), load=F.sum("busy_vcpus"))
+    ties, hosts = checkpoint(_ties(flows, mac_to_rid)), checkpoint(_numbered_hosts(vms.rows))
+    with ties, hosts:
+        limit = (1 + slack) * (vms.figures["load"] or 0.0) / max(hosts.count, 1)
+        for wave in count(1):
+            loads = vms.rows.groupBy(*_HOST).agg((limit - F.sum("busy_vcpus")).alias("room"))
+            with checkpoint(hosts.rows.join(loads, list(_HOST))) as rooms:
+                wishes = _best_regions(ties.rows, vms.rows, rooms.rows)
+                applicants = checkpoint(_apply_to_hosts(wishes, rooms.rows, wave))
+            if not applicants.count:
+                break
+            with applicants.advance(_admit(applicants.rows)) as admitted:
+                moves = _without_rivals(admitted.rows, ties.rows).withColumn("wave", F.lit(wave))
+                vms = vms.advance(_after_moves(vms.rows, moves))
+        applicants.discard()
+    return vms.rows.where(F.col("wave").isNotNull()).select(
         "wave",
         "rid",
         "from_region",
@@ -61,7 +67,11 @@ def plan_moves(
 
 
 def _placed_vms(samples: DataFrame, vm_info: DataFrame) -> DataFrame:
-    """The VMs of a known region. One whose host or load is unknown stays where it is."""
+    """The VMs of a known region, with empty columns for their moves.
+
+    One whose host or load is unknown stays where it is.
+    """
+    no_move = {"wave": "int", "from_region": "string", "from_host": "string", "gain": "double"}
     busy = F.col("vcpus") * F.col("cpu_util") / 100
     return (
         vm_attributes(vm_info, *_HOST, "vcpus")
@@ -72,6 +82,7 @@ def _placed_vms(samples: DataFrame, vm_info: DataFrame) -> DataFrame:
             *_HOST,
             F.greatest(busy, F.lit(0.0)).alias("busy_vcpus"),
             (busy.isNotNull() & F.col("hostname").isNotNull()).alias("movable"),
+            *(F.lit(None).cast(kind).alias(name) for name, kind in no_move.items()),
         )
     )
 
@@ -95,10 +106,13 @@ def _numbered_hosts(vms: DataFrame) -> DataFrame:
     return numbered.drop("order")
 
 
-def _best_regions(ties: DataFrame, vms: DataFrame) -> DataFrame:
-    """The movable VMs that would gain in another region, with that region_name and the gain."""
+def _best_regions(ties: DataFrame, vms: DataFrame, rooms: DataFrame) -> DataFrame:
+    """The movable VMs that would gain in another region with room, that region and the gain."""
     peers = vms.select(F.col("rid").alias("peer"), "region_name")
     pulls = join_skewed(ties, peers, "peer").groupBy("rid", "region_name")
+    regions = rooms.groupBy("region_name").agg(
+        F.count("*").alias("host_count"), F.max(F.struct("room", "number")).alias("roomiest")
+    )
     movable = vms.where("movable").select(
         "rid",
         F.col("region_name").alias("from_region"),
@@ -106,22 +120,30 @@ def _best_regions(ties: DataFrame, vms: DataFrame) -> DataFrame:
         "busy_vcpus",
     )
     at_home = F.col("region_name") == F.col("from_region")
-    best = F.max(F.when(~at_home, F.struct("pull", "region_name")))
+    is_open = ~at_home & (F.col("busy_vcpus") <= F.col("roomiest.room"))
+    best = F.max(F.when(is_open, F.struct("pull", *regions.columns)))
     gain = best["pull"] - or_zero(F.max(F.when(at_home, F.col("pull"))))
     return (
-        pulls.agg(F.sum("bandwidth").alias("pull"))
+        join_skewed(pulls.agg(F.sum("bandwidth").alias("pull")), regions, "region_name", "left")
         .join(movable, "rid")
         .groupBy(*movable.columns)
-        .agg(best["region_name"].alias("region_name"), gain.alias("gain"))
+        .agg(*(best[name].alias(name) for name in regions.columns), gain.alias("gain"))
         .where(F.col("gain") > 0)
     )
 
 
-def _apply_to_hosts(candidates: DataFrame, hosts: DataFrame, wave: int) -> DataFrame:
-    sizes = hosts.groupBy("region_name").agg(F.count("*").alias("host_count"))
-    drawn = F.pmod(F.xxhash64("rid", F.lit(wave)), F.col("host_count")) + 1
-    applications = join_skewed(candidates, sizes, "region_name").withColumn("number", drawn)
-    return join_skewed(applications, hosts, ["region_name", "number"])
+def _apply_to_hosts(wishes: DataFrame, rooms: DataFrame, wave: int) -> DataFrame:
+    """Each VM's host: the first of some random ones that has room for it, else the roomiest."""
+    draws = (F.xxhash64("rid", F.lit(wave), F.lit(draw)) for draw in range(_DRAWS))
+    numbers = F.array(*(F.pmod(draw, F.col("host_count")) + 1 for draw in draws), "roomiest.number")
+    applicant = wishes.drop("host_count", "roomiest").columns
+    tries = wishes.select(*applicant, F.posexplode(numbers).alias("draw", "number"))
+    return (
+        join_skewed(tries, rooms, ["region_name", "number"])
+        .where(F.col("busy_vcpus") <= F.col("room"))
+        .groupBy(applicant)
+        .agg(*(F.min_by(name, "draw").alias(name) for name in ("hostname", "room")))
+    )
 
 
 def _priority(prefix: str = "") -> Column:
@@ -129,13 +151,8 @@ def _priority(prefix: str = "") -> Column:
     return F.struct((-F.col(f"{prefix}gain")).alias("loss"), F.col(f"{prefix}rid").alias("rid"))
 
 
-def _admit(applicants: DataFrame, vms: DataFrame, limit: float) -> DataFrame:
-    rooms = vms.groupBy(*_HOST).agg((limit - F.sum("busy_vcpus")).alias("room"))
-    queue = (
-        join_skewed(applicants, rooms, _HOST)
-        .where(F.col("busy_vcpus") <= F.col("room"))
-        .withColumn("priority", _priority())
-    )
+def _admit(applicants: DataFrame) -> DataFrame:
+    queue = applicants.withColumn("priority", _priority())
     slices = F.rint(-signed_log("gain") * _GAIN_SLICE_RESOLUTION)
     queued = with_running(queue, _HOST, "priority", slices, needed=running_sum("busy_vcpus"))
     return queued.where(F.col("needed") <= F.col("room")).select(*applicants.columns)

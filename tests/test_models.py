@@ -143,7 +143,7 @@ def test_planted_anomalies_score_highest_and_are_explained(table):
     )
 
 
-def test_every_move_saves_what_it_claims_and_overloads_no_host(table):
+def test_moves_save_what_they_claim_overload_no_host_and_leave_no_gain(table):
     chance, rids = random.Random(6), [f"vm{number}" for number in range(90)]
     places = {rid: (f"region{n % 3}", f"host{n % 9}") for n, rid in enumerate(rids)}
     cpu = {rid: chance.uniform(5, 95) for rid in rids}
@@ -172,3 +172,11 @@ def test_every_move_saves_what_it_claims_and_overloads_no_host(table):
         assert sum(cpu[rid] for rid in rids if places[rid] == target) <= limit
     assert max(Counter(move.rid for move in moves).values()) == 1
     assert crossing() < 0.7 * at_first
+
+    loads = {host: sum(cpu[rid] for rid in rids if places[rid] == host) for host in hosts}
+    for rid in set(rids) - {move.rid for move in moves}:
+        home, at_home = places[rid], crossing()
+        for host in hosts - {home}:
+            places[rid] = host
+            assert crossing() >= at_home or loads[host] + cpu[rid] > limit
+        places[rid] = home
