@@ -12,17 +12,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.addresses import mac_to_int
 from fleetgauge.functions.times import TimeWindow
 from fleetgauge.graph.topology import Topology
 from fleetgauge.graph.triangles import triangles
 from fleetgauge.operators.inventory import OWNER_COLUMNS, mac_ids, vm_attributes
-from fleetgauge.operators.links import (
-    from_both_ends,
-    join_ends,
-    owner_links,
-    pair_means,
-    resolve_endpoints,
-)
+from fleetgauge.operators.links import from_both_ends, join_ends, owner_links, pair_means
 from fleetgauge.operators.meters import cpu_avg_by_vm
 from fleetgauge.operators.skew import few_values, join_skewed
 from fleetgauge.sources.tables import Inventory
@@ -68,8 +63,15 @@ def all_vertices(
 ) -> DataFrame:
     """`described_vms`, plus a row with nothing but the id for every other end of a link."""
     owners = mac_ids(inventory.mac_to_rid, inventory.rid_to_id)
-    resolved = resolve_endpoints(pair_means(flows.where(window.covers())), owners)
-    ends = from_both_ends(resolved, "id").select("id").distinct()
+    pairs = flows.where(window.covers()).select("src_mac", "dst_mac").dropna().distinct()
+    # A pair counts if both ends have an id. Only a malformed end needs an owner for that, so all
+    # other pairs shrink to their distinct MACs before they meet the lookup.
+    doubtful = F.when(mac_to_int(F.col("peer")).isNull(), F.col("peer")).alias("peer")
+    macs = from_both_ends(pairs, "mac").select("mac", doubtful).distinct()
+    with_peer = join_skewed(macs, owners.toDF("peer", "peer_id"), "peer", "left")
+    linked = with_peer.where(F.isnull("peer") | F.isnotnull("peer_id"))
+    own_id = F.coalesce("id", mac_to_int(F.col("mac"))).alias("id")
+    ends = join_skewed(linked, owners, "mac", "left").select(own_id).dropna().distinct()
     return described_vms(samples, inventory, window).join(ends, "id", "full")
 
 
@@ -86,23 +88,44 @@ def connection_graph(
     For a VM with few neighbours, all inputs are filtered down to those while they are scanned, and
     next to nothing is shuffled. A hub's graph is cut out of the links of the whole cloud.
     """
-    if nearby := _nearby(flows.where(window.covers()), inventory.mac_to_rid, vmid):
+    samples, flows, inventory = _narrowed(samples, flows.where(window.covers()), inventory, vmid)
+    vms = checkpoint(_members(samples, flows, inventory, vmid, window)).rows
+    owners = mac_ids(inventory.mac_to_rid, vms.select("id", F.col("vmid").alias("rid")))
+    links = owner_links(pair_means(flows), owners).withColumnsRenamed(_PUBLISHED_NAMES)
+    return ConnectionGraph(vms, checkpoint(links.select(*LINK_COLUMNS)).rows)
+
+
+def connected_vms(
+    samples: DataFrame, flows: DataFrame, inventory: Inventory, vmid: str, window: TimeWindow
+) -> DataFrame:
+    """The `vms` of a `connection_graph`, without the work for its links."""
+    return _members(
+        *_narrowed(samples, flows.where(window.covers()), inventory, vmid), vmid, window
+    )
+
+
+def _narrowed(
+    samples: DataFrame, flows: DataFrame, inventory: Inventory, vmid: str
+) -> tuple[DataFrame, DataFrame, Inventory]:
+    if nearby := _nearby(flows, inventory.mac_to_rid, vmid):
         rids, macs = nearby
         samples = samples.where(F.col("resource_id").isin(rids))
         flows = flows.where(F.col("src_mac").isin(macs) & F.col("dst_mac").isin(macs))
         inventory = Inventory(*(lookup.where(F.col("rid").isin(rids)) for lookup in inventory))
+    return samples, flows, inventory
 
-    links = _saved_links(flows, inventory, window)
-    centre = inventory.rid_to_id.where(F.col("rid") == vmid).orderBy("id").take(1)
-    is_centre = F.col("id").isin([row.id for row in centre])
-    peers = from_both_ends(links, "id").where(is_centre).select("peer")
-    around = inventory.rid_to_id.where(is_centre).select("id").union(peers)
-    vms = checkpoint(described_vms(samples, inventory, window).join(around, "id", "left_semi")).rows
-    among_vms = join_ends(links, vms.select("id"), "id", "left_semi")
-    return ConnectionGraph(
-        vms.withColumnsRenamed(_PUBLISHED_NAMES).select(*VM_COLUMNS),
-        among_vms.withColumnsRenamed(_PUBLISHED_NAMES).select(*LINK_COLUMNS),
-    )
+
+def _members(
+    samples: DataFrame, flows: DataFrame, inventory: Inventory, vmid: str, window: TimeWindow
+) -> DataFrame:
+    centre = inventory.rid_to_id.where(F.col("rid") == vmid).orderBy("id").limit(1)
+    own_macs = mac_ids(inventory.mac_to_rid, centre).select(F.col("mac").alias("peer"))
+    ends = from_both_ends(flows.select("src_mac", "dst_mac"), "mac")
+    peer_macs = join_skewed(ends.drop("outgoing").distinct(), own_macs, "peer", "left_semi")
+    peers = mac_ids(inventory.mac_to_rid.join(peer_macs, "mac", "left_semi"), inventory.rid_to_id)
+    around = centre.select("id").union(peers.select("id"))
+    vms = described_vms(samples, inventory, window).join(around, "id", "left_semi")
+    return vms.withColumnsRenamed(_PUBLISHED_NAMES).select(*VM_COLUMNS)
 
 
 def all_connection_graphs(

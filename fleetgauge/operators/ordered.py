@@ -16,6 +16,7 @@ from fleetgauge.operators.skew import (
     split_by_size,
     with_running,
 )
+from fleetgauge.workspace import checkpoint
 
 # A crowded series is scanned in slices of this length. One holds at most ten million instants and
 # a year has three million of them, so a task can sort either.
@@ -60,13 +61,18 @@ def with_trailing_sums(
 
 
 def join_latest(
-    rows: DataFrame, readings: DataFrame, key: str, value: str, max_age: timedelta
+    rows: DataFrame,
+    readings: DataFrame,
+    key: str,
+    value: str,
+    max_age: timedelta,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the newest reading of its key at or before its `ts`, as the struct `latest`.
 
     `latest` holds the reading's `ts` and `value`, the greatest if there are several at that time.
     It is null if no reading is at most `max_age` old. Keys and times must not be null, and
-    readings without a value are ignored.
+    readings without a value are ignored. `sizes` is as for `split_by_size`.
     """
     known = readings.select(key, "ts", value, F.lit(False).alias("_asks"))
     events = rows.withColumn("_asks", F.lit(True)).unionByName(known, allowMissingColumns=True)
@@ -76,12 +82,13 @@ def join_latest(
         return with_running(part, [key], "ts", latest=newest).where("_asks")
 
     def crowded(part: DataFrame) -> DataFrame:
+        part = checkpoint(part).rows
         instants = part.groupBy(key, "ts").agg(F.max(value).alias(value))
         answers = with_running(instants, [key], "ts", time_slices(), latest=newest)
         return join_skewed(part.where("_asks"), answers.drop(value), [key, "ts"])
 
     fresh = micros_between("latest.ts", "ts") <= micros(max_age)
-    answered = split_by_size(events, key, ordinary, crowded)
+    answered = split_by_size(events, key, ordinary, crowded, sizes)
     return answered.select(*rows.columns, F.when(fresh, F.col("latest")).alias("latest"))
 
 

@@ -22,6 +22,7 @@ def cpu_trailing_average(samples: DataFrame, length: timedelta = HOUR) -> DataFr
     """At every moment a resource reported, its mean CPU over the preceding `length`."""
     if length % SECOND:
         raise ValueError(f"the length must be whole seconds, not {length}")
+    seconds = F.lit(length // SECOND)
     figures = {name: F.col(name) for name in ("sample_count", "total")}
 
     def instants(cpu: DataFrame) -> DataFrame:
@@ -30,17 +31,10 @@ def cpu_trailing_average(samples: DataFrame, length: timedelta = HOUR) -> DataFr
         )
 
     def ordinary(cpu: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("resource_id").orderBy("instant")
-        trailing = in_order.rangeBetween(-micros(length), Window.currentRow)
-        return (
-            instants(cpu.repartition("resource_id"))
-            .withColumn("instant", F.unix_micros("ts"))
-            .withColumns({name: F.sum(name).over(trailing) for name in figures})
-            .drop("instant")
-        )
+        together = instants(cpu.repartition("resource_id"))
+        return with_trailing_sums(together, ["resource_id"], seconds, **figures)
 
     def crowded(cpu: DataFrame) -> DataFrame:
-        seconds = F.lit(length // SECOND)
         return with_trailing_sums(instants(cpu), ["resource_id"], seconds, sliced=True, **figures)
 
     sums = split_by_size(cpu_samples(samples), "resource_id", ordinary, crowded)
@@ -49,14 +43,17 @@ def cpu_trailing_average(samples: DataFrame, length: timedelta = HOUR) -> DataFr
 
 
 def counter_rates(samples: DataFrame) -> DataFrame:
-    """The growth per second of cumulative counters from each reading to the next.
+    """The `counter_steps` of the meters that call themselves cumulative."""
+    return counter_steps(samples.where(F.col("counter_type") == "cumulative"))
+
+
+def counter_steps(counters: DataFrame) -> DataFrame:
+    """The growth, in all and per second, of counters from each reading to the next.
 
     A counter that falls was reset by a reboot, and has then grown by its new value.
     """
     series = ["resource_id", "counter_name"]
-    cumulative = samples.dropna(subset=["resource_id", "ts"]).where(
-        (F.col("counter_type") == "cumulative") & F.col("counter_volume").isNotNull()
-    )
+    cumulative = counters.dropna(subset=["resource_id", "ts"]).where(F.isnotnull("counter_volume"))
     previous = running_max(F.struct("ts", "reading"), include_current=False)
 
     def with_previous(part: DataFrame, slices: Column | None = None) -> DataFrame:

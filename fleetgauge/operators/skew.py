@@ -61,14 +61,22 @@ def join_salted(
     return salted.join(copies, [key, "_salt"]).drop("_salt")
 
 
-def split_by_size(rows: DataFrame, key: str, ordinary: Transform, crowded: Transform) -> DataFrame:
+def split_by_size(
+    rows: DataFrame,
+    key: str,
+    ordinary: Transform,
+    crowded: Transform,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """Compute one result in two ways, chosen for each key by its number of rows.
 
     `ordinary` gets the keys with at most `CROWDED_ROWS` rows. It may sort or collect a key in one
     task, which takes a single shuffle. `crowded` gets the others and must keep each one spread.
-    The keys, which must not be null, are counted in a first pass that reads no other column.
+    The keys, which must not be null, are counted in a first pass that reads no other column,
+    unless the caller has a cheaper way to their `sizes` (key and count).
     """
-    large = rows.groupBy(key).count().where(F.col("count") > CROWDED_ROWS).select(key)
+    sizes = rows.groupBy(key).count() if sizes is None else sizes
+    large = sizes.where(F.col("count") > CROWDED_ROWS).select(key)
     listed = few_values(large)
     if listed == []:
         return ordinary(rows)

@@ -156,11 +156,14 @@ def with_receiver_cpu(
     flows: DataFrame, mac_to_rid: DataFrame, samples: DataFrame, max_age: timedelta = HOUR
 ) -> DataFrame:
     """Each flow reading to a VM, with that VM's newest CPU reading of the last `max_age`."""
-    received = join_skewed(
-        flows.where(F.col("ts").isNotNull()), attached_macs(mac_to_rid, "dst_mac"), "dst_mac"
-    )
+    receivers = attached_macs(mac_to_rid, "dst_mac")
+    received = join_skewed(flows.where(F.col("ts").isNotNull()), receivers, "dst_mac")
     cpu = cpu_samples(samples).withColumnRenamed("resource_id", "rid")
-    return join_latest(received, cpu, "rid", "cpu_util", max_age).select(
+    per_mac = flows.groupBy("dst_mac").count().join(receivers, "dst_mac").select("rid", "count")
+    sizes = per_mac.union(cpu.select("rid", F.lit(1))).groupBy("rid").agg(
+        F.sum("count").alias("count")
+    )
+    return join_latest(received, cpu, "rid", "cpu_util", max_age, sizes).select(
         "src_mac",
         "dst_mac",
         "ts",

@@ -59,3 +59,16 @@ def test_one_vm_and_its_hour_are_filtered_in_the_scan(spark, data_dir, capsys):
 @pytest.mark.parametrize("name", ["rate_alerts", "allow_rule_usage", "half_open_connections"])
 def test_header_checks_leave_payloads_unread(spark, data_dir, name, capsys):
     assert "payload" not in physical_plan(PLANS[name](spark, data_dir), capsys)
+
+
+def test_the_large_logs_are_scanned_once_even_with_crowded_keys(
+    spark, odd_dir, monkeypatch, capsys
+):
+    monkeypatch.setattr(skew, "CROWDED_ROWS", 100)
+    steps = physical_plan(PLANS["flow_receiver_cpu"](spark, odd_dir), capsys)
+    assert steps.count("flows.parquet") == steps.count("samples.parquet") == 1
+
+
+def test_a_trailing_average_adds_no_window_up_twice(spark, data_dir, capsys):
+    steps = physical_plan(PLANS["cpu_trailing_hour"](spark, data_dir), capsys)
+    assert steps.count("RangeFrame") == steps.count("RangeFrame, unboundedpreceding") > 0
