@@ -7,15 +7,22 @@ one row by then.
 from __future__ import annotations
 
 import math
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import bit_length, or_zero
+from fleetgauge.functions.numbers import bit_length, is_finite, or_zero
 from fleetgauge.functions.times import hour_start, utc_date
 from fleetgauge.operators.inventory import attached_macs, vm_attributes
-from fleetgauge.operators.meters import cpu_means, cpu_samples, finite_cpu_samples
+from fleetgauge.operators.meters import (
+    CUMULATIVE_METERS,
+    cpu_means,
+    cpu_samples,
+    finite_cpu_samples,
+)
 from fleetgauge.operators.percentiles import exact_percentiles
+from fleetgauge.operators.series import counter_steps
 from fleetgauge.operators.skew import join_skewed
 
 # Means are compared at this many decimals, since their last bits depend on the order of adding.
@@ -59,6 +66,46 @@ def host_load_hourly(samples: DataFrame, vm_info: DataFrame) -> DataFrame:
     )
 
 
+def usage_statement(samples: DataFrame, vm_info: DataFrame) -> DataFrame:
+    """Per project and UTC date: VM hours, allotted and busy virtual CPU hours, and counted bytes.
+
+    A VM hour is a clock hour with a CPU sample. Bytes are booked on the date of the reading that
+    shows them. Unlisted resources are billed to the null project, without virtual CPUs. NaN and
+    infinite readings are ignored.
+    """
+    meter, increase, day = F.col("counter_name"), F.col("increase"), utc_date().alias("usage_date")
+    counters = samples.dropna(subset=["resource_id", "ts"]).where(
+        meter.isin(*CUMULATIVE_METERS) & is_finite(or_zero("counter_volume"))
+    )
+    hours = cpu_means(finite_cpu_samples(samples), hour_start())
+    items = (
+        hours.select("rid", utc_date("hour_start").alias("usage_date"), "cpu_util"),
+        counter_steps(counters).select(F.col("resource_id").alias("rid"), day, meter, increase),
+        # A date with nothing but first or empty readings still gets a statement.
+        counters.select(F.col("resource_id").alias("rid"), day),
+    )
+    daily = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), items)
+        .groupBy("rid", "usage_date")
+        .agg(
+            F.count("cpu_util").alias("hours"),
+            F.sum("cpu_util").alias("percent_hours"),
+            *(F.sum(F.when(meter == name, increase)).alias(name) for name in CUMULATIVE_METERS),
+        )
+    )
+    figures = {
+        "vm_hours": F.col("hours"),
+        "vcpu_hours": F.col("hours") * F.col("vcpus"),
+        "busy_vcpu_hours": F.col("percent_hours") * F.col("vcpus") / 100,
+        **{name: F.col(name) for name in CUMULATIVE_METERS},
+    }
+    return (
+        daily.join(vm_attributes(vm_info, "project", "vcpus"), "rid", "left")
+        .groupBy("project", "usage_date")
+        .agg(*(or_zero(F.sum(figure)).alias(name) for name, figure in figures.items()))
+    )
+
+
 def busiest_vms(samples: DataFrame, vm_info: DataFrame, places: int = 5) -> DataFrame:
     """The VMs with the highest mean CPU in each project and day, ties to the smaller rid.
 

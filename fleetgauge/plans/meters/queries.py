@@ -106,6 +106,11 @@ def host_load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.host_load_hourly(*read_tables(spark, data_dir, "samples", "vm_info"))
 
 
+def project_usage_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's VM hours, virtual CPU hours and bytes sent and written, per day."""
+    return usage.usage_statement(*read_tables(spark, data_dir, "samples", "vm_info"))
+
+
 def busiest_vms_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five VMs with the highest mean CPU in each project and day."""
     return usage.busiest_vms(*read_tables(spark, data_dir, "samples", "vm_info"))
