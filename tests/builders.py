@@ -34,6 +34,10 @@ def sample(resource_id, volume, ts, meter="cpu_util", **others) -> dict:
     }
 
 
+def vm(rid, project=None, **others) -> dict:
+    return {"rid": rid, "project": project, **others}
+
+
 def flow(src_mac, dst_mac, bandwidth=1.0, ts=MIDNIGHT, **others) -> dict:
     times = {"ts": ts, "recorded_at": ts or MIDNIGHT}
     return {"src_mac": src_mac, "dst_mac": dst_mac, "bandwidth": bandwidth, **times, **others}

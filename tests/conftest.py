@@ -7,6 +7,7 @@ import os
 import pytest
 
 from fleetgauge.operators import skew
+from fleetgauge.plans.catalog import all_plans
 from fleetgauge.session import build_session, session_setting
 from tests import odd_cloud
 from tests.builders import arrow_table, write_tables
@@ -27,14 +28,20 @@ def spark():
     session.stop()
 
 
+def tables_at_scale(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return tables_at_scale("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return tables_at_scale("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +60,12 @@ def table(spark):
     return lambda name, rows: spark.createDataFrame(arrow_table(name, rows))
 
 
+@pytest.fixture
+def run_plan(spark, tmp_path):
+    """Run a plan by name on the given rows; the other tables are empty."""
+    return lambda name, **tables: all_plans()[name](spark, write_tables(tmp_path, **tables))
+
+
 @pytest.fixture
 def without_broadcasts(spark):
     """Plan joins as for lookups that have outgrown a broadcast."""
