@@ -6,16 +6,17 @@ Pairs that do are thinned out by their lengths, by the positions of that word an
 filter (Sandes, Teodoro and Melo, 2017), and the rest are verified on the words themselves.
 
 A line goes as soon as one earlier match is known, so a large family of near copies need not be
-compared pair by pair. Each set first tries the earliest set under each of its crowded prefix
-words. Only those that stay unmatched go through the full join, against all earlier sets.
+compared pair by pair. All sets first try the founders: the earliest sets of those that agree in
+their lowest word hashes. Only what stays unmatched goes through the full join, against all earlier
+sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial, reduce
-from operator import add
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,22 +24,26 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.documents import KEY, apply_findings, keyed_texts, spread
 from fleetgauge.llm.tasks import save
 from fleetgauge.operators.skew import join_skewed
+from fleetgauge.session import session_setting
 from fleetgauge.workspace import Checkpoint
 
 # Words are counted in at most this many counters, picked by hash. Sharing one blurs the order of
 # rare words, which can cost time but never a match.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 18
 
-# The number of prefix words whose earliest set is tried first, and the sets that make one crowded.
-CROWDED_WORDS = 1 << 16
-CROWDED_SETS = 64
+# So many sets make a family. The founders' prefix words are broadcast, up to a fixed number.
+FAMILY_SETS = 32
+MAX_FOUNDER_WORDS = 1 << 18
 
 # The join runs in turns of about this many prefix words, at most `_MAX_TURNS`, to need less disk.
 _WORDS_PER_TURN = 4_000_000
 _MAX_TURNS = 4
 
-_BITMAPS = ("bitmap_0", "bitmap_1")
-_SET = ["digest", "size", *_BITMAPS]
+# A set of so many words fills one bitmap too densely, and gets a second for half of them.
+_LARGE_SET = 64
+
+_SET = ["digest", "size", "bitmap"]
+_FILTERED_BY = ["set_id", "rank", "size", "bitmap", "half_bitmap"]
 _PLACE = [*KEY, "line"]
 
 
@@ -48,27 +53,29 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Lines end at line feeds, and words at ASCII white space. Two lines match if the Jaccard
     similarity of their word sets is at least `threshold`; same_words says that an earlier line has
     the very same set. Earlier means a smaller doc_id, or a smaller number in the same document, and
-    a line counts as earlier even if it is removed itself. Equal sets are known by 192 bits of hash.
+    a line counts as earlier even if it is removed itself. Equal sets are known by 128 bits of hash.
 
     Lines without words never match, so null and empty texts give no rows. Long texts and lines are
-    read whole. Null ids come last, texts that share an id are ordered by their hashes, and rows that
-    agree in id and text are one document. Columns other than doc_id and text are ignored.
+    read whole. Null ids come last, texts that share an id are ordered by their hashes, and rows
+    that agree in id and text are one document. Columns other than doc_id and text are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     similarity = Fraction(threshold).limit_denominator(10_000)
     texts = spread(keyed_texts(docs), *KEY)
-    lines = save(_describe_lines(texts, similarity))
-    with save(_distinct_sets(lines.rows), prefix_words=F.sum(F.size("prefix"))) as sets:
-        verify = partial(_verified, texts, sets.rows, similarity)
-        settled = verify(_pairs_with_earliest(sets.rows, similarity))
-        pairs = reduce(DataFrame.union, _remaining_pairs(sets, settled, similarity))
-        similar = settled.union(verify(pairs))
-        repeated = sets.rows.where(F.col("copies") > 1)
-        firsts = repeated.select(*_SET, F.struct(*_PLACE).alias("first"))
-        again = join_skewed(lines.rows, firsts, _SET).where(F.struct(*_PLACE) != F.col("first"))
-        found = again.select(*_PLACE, F.lit(True).alias("same_words")).distinct()
-        return lines.advance(found.union(similar.select(*_PLACE, F.lit(False)))).rows
+    # Java lower-cases three times as fast as ICU.
+    with session_setting(docs.sparkSession, "spark.sql.icu.caseMappings.enabled", "false"):
+        with save(_word_sets(texts)) as lines:
+            sets = save(_distinct_sets(lines, similarity), words=F.sum(F.size("prefix")))
+            firsts = sets.rows.where("copies > 1").select(*_SET, F.struct(*_PLACE).alias("first"))
+            again = join_skewed(lines.rows, firsts, _SET).where(F.struct(*_PLACE) != F.col("first"))
+            same = save(lines.in_few_tasks(again.select(_PLACE).distinct())).rows
+        with sets:
+            verify = partial(_verified, texts, sets, similarity)
+            settled = verify(_pairs_with_founders(sets, similarity))
+            others = verify(reduce(DataFrame.union, _remaining_pairs(sets, settled, similarity)))
+    similar = settled.union(others).select(*_PLACE, F.lit(False))
+    return same.withColumn("same_words", F.lit(True)).union(similar)
 
 
 def remove_repeated_lines(
@@ -81,21 +88,20 @@ def remove_repeated_lines(
     those removed for an equal and for a similar set of words.
     """
     removed = repeated_lines(docs, threshold).groupBy(KEY)
-    removed = removed.agg(F.collect_list("line").alias("lines"), F.count_if("same_words").alias("same"))
+    removed = removed.agg(
+        F.collect_list("line").alias("lines"), F.count_if("same_words").alias("same")
+    )
 
     def shortened(found: Column) -> dict[str, Column]:
-        lines = F.split("text", "\n")
-        # Binding the split text to a variable keeps it from being split again for every line.
-        kept = F.transform(
-            F.array(lines),
-            lambda own: F.transform(
-                F.array_except(F.sequence(F.lit(0), F.size(own) - 1), found["lines"]),
-                lambda number: own[number],
-            ),
-        )[0]
+        kept = _with_lines(
+            lambda lines: F.transform(
+                F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), found["lines"]),
+                lambda number: lines[number],
+            )
+        )
         text = F.when(found.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
         counts = {
-            "n_lines": F.when(F.col("text") != "", F.size(lines)).otherwise(0),
+            "n_lines": F.when(F.col("text") != "", F.size(F.split("text", "\n"))).otherwise(0),
             "n_same": F.coalesce(found["same"], F.lit(0)),
             "n_similar": F.coalesce(F.array_size(found["lines"]) - found["same"], F.lit(0)),
         }
@@ -104,8 +110,15 @@ def remove_repeated_lines(
     return apply_findings(docs, save(removed).rows, shortened)
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(F.lower(text), r"[\t-\r]", " "), " "), "")
+def _with_lines(use: Callable[[Column], Column]) -> Column:
+    """Split the text once, however often a lambda in `use` looks at its lines."""
+    return F.transform(F.array(F.split("text", "\n")), use)[0]
+
+
+def _words(line: Column) -> Column:
+    has_other_space = reduce(or_, (line.contains(space) for space in "\t\r\v\f"))
+    blanked = F.when(has_other_space, F.regexp_replace(line, r"[\t-\r]", " ")).otherwise(line)
+    return F.array_remove(F.split(F.lower(blanked), " "), "")
 
 
 def _ceil_times(count: Column, factor: Fraction) -> Column:
@@ -113,129 +126,139 @@ def _ceil_times(count: Column, factor: Fraction) -> Column:
     return F.call_function("div", scaled, F.lit(factor.denominator)).cast("int")
 
 
-def _word_counts(texts: DataFrame) -> tuple[Column, int]:
-    """An array with the counter of every word hash, as a scalar subquery, and its length."""
-    words = texts.select(F.explode(_words(F.col("text"))).alias("word"))
-    counter = F.xxhash64("word").bitwiseAND(COUNTERS - 1).alias("id")
-    with save(words.groupBy(counter).count()) as counted:
-        length = min(COUNTERS, 2 << counted.count.bit_length())
-        unused = texts.sparkSession.range(length).withColumn("count", F.lit(0))
-        counters = counted.rows.union(unused).withColumn("id", F.col("id") % length).groupBy("id")
-        # Sixteen steps for each doubling order the words well enough, and fit into ten bits.
-        steps = F.floor(16 * F.log2(F.sum("count") + 1))
-        counters = counters.agg((F.shiftleft("id", 10) + steps).alias("entry"))
-        entries = F.sort_array(F.collect_list("entry"))
-        table = counters.agg(F.transform(entries, lambda e: (e % 1024).cast("short")).alias("steps"))
-        return save(table).rows.scalar(), length
-
-
-def _describe_lines(texts: DataFrame, similarity: Fraction) -> DataFrame:
-    """The place of each line with words, what identifies its set, and the set's rarest words."""
-    counts, length = _word_counts(texts)
-    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.withColumn("counts", counts)
+def _place_order() -> Column:
+    return F.struct(F.isnull("doc_id").alias("no_id"), *_PLACE)
 
-    def rank(word_hash: Column) -> Column:
-        frequency = F.get("counts", word_hash.bitwiseAND(length - 1).cast("int")).cast("long")
-        return F.shiftleft(frequency, 53).bitwiseOR(F.shiftrightunsigned(word_hash, 11))
 
+def _word_sets(texts: DataFrame) -> DataFrame:
+    """The place of each line with words, their short hashes, and what summarises the set."""
+    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "text"))
     hashes = F.array_distinct(F.transform(_words(F.col("text")), lambda word: F.xxhash64(word)))
-    # Exploding keeps the optimiser from copying this costly expression into the filter below.
-    ranked = F.explode(F.array(F.sort_array(F.transform(hashes, rank))))
-    lines = lines.select(*_PLACE, ranked.alias("words")).where(F.size("words") > 0)
-
-    def bitmap(part: int) -> Column:
-        def flip(bits: Column, word: Column) -> Column:
-            in_part = F.shiftright(word, 6).bitwiseXOR(part).bitwiseAND(1)
-            place = word.bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", in_part, place))
-
-        return F.aggregate("words", F.lit(0).cast("long"), flip)
-
-    size = F.size("words")
-    prefix = F.slice("words", 1, size - _ceil_times(size, similarity) + 1)
+    lines = (
+        lines.where(F.col("text").rlike(r"[^ \t-\r]"))
+        .select(*_PLACE, F.sort_array(hashes).alias("hashes"))
+        .withColumn("words", F.expr("transform(hashes, hash -> int(shiftright(hash, 32)))"))
+    )
+    # Each word flips the bit that its hash names; in the half bitmap, only a negative hash does.
+    flips = "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft({}, word))".format
+    half_bitmap = F.when(F.size("hashes") >= _LARGE_SET, F.expr(flips("if(word < 0, 1L, 0L)")))
     return lines.select(
         *_PLACE,
-        F.xxhash64("words").alias("digest"),
-        size.alias("size"),
-        *(bitmap(part).alias(name) for part, name in enumerate(_BITMAPS)),
-        F.transform(prefix, lambda word: F.hash(word)).alias("prefix"),
+        "words",
+        F.xxhash64("hashes").alias("digest"),
+        F.size("hashes").alias("size"),
+        F.expr(flips("1L")).alias("bitmap"),
+        half_bitmap.alias("half_bitmap"),
+        F.hash(F.slice("hashes", 1, 4)).alias("family"),
     )
 
 
-def _distinct_sets(lines: DataFrame) -> DataFrame:
-    """Each set once, at its first place, with its copies and a set_id that rises with the place."""
-    order = [F.isnull("doc_id").alias("no_id"), *_PLACE]
-    first = F.min(F.struct(*order, "prefix")).alias("first")
-    sets = lines.groupBy(_SET).agg(first, F.count("*").alias("copies"))
-    ordered = sets.select(*_SET, "copies", "first.*").orderBy("no_id", *_PLACE).drop("no_id")
-    return ordered.withColumn("set_id", F.monotonically_increasing_id())
+def _word_counts(lines: Checkpoint) -> tuple[Column, int]:
+    """An array with the counter of every word hash, as a scalar subquery, and its length."""
+    length = min(COUNTERS, 16 << lines.count.bit_length())
+    words = lines.rows.select(F.explode("words").alias("word"))
+    # Every counter starts at one, so that the array has no holes.
+    hits = words.select(F.col("word").bitwiseAND(length - 1).cast("long").alias("id"))
+    counters = hits.union(words.sparkSession.range(length)).groupBy("id")
+    # A count is kept on a logarithmic scale in the upper half of a long, above the word's hash.
+    steps = F.shiftleft(F.floor(16 * F.log2(F.count("*"))), 33).alias("steps")
+    entries = F.sort_array(F.collect_list(F.struct("id", "steps")))
+    return save(counters.agg(steps).agg(entries["steps"].alias("steps"))).rows.scalar(), length
+
+
+def _distinct_sets(lines: Checkpoint, similarity: Fraction) -> DataFrame:
+    """Each set once, at its first place, with a set_id, its copies and its rarest words."""
+    counts, length = _word_counts(lines)
+    by_rarity = F.expr(f"sort_array(transform(words, word -> counts[word & {length - 1}] + word))")
+    rarest = F.slice(by_rarity, 1, F.col("size") - _ceil_times(F.col("size"), similarity) + 1)
+    prefix = F.transform(rarest, lambda word: F.hash(word)).alias("prefix")
+    details = F.struct(_place_order().alias("place"), "half_bitmap", "family", prefix)
+    return (
+        lines.rows.withColumn("counts", counts)
+        .select(*_SET, details.alias("details"))
+        .groupBy(_SET)
+        .agg(F.min("details").alias("first"), F.count("*").alias("copies"))
+        .select(
+            *_SET, "copies", "first.place.*", "first.half_bitmap", "first.family", "first.prefix"
+        )
+        .withColumn("rank", F.coalesce("doc_id", F.lit(2**63 - 1)))
+        .withColumn("set_id", F.monotonically_increasing_id())
+    )
 
 
 def _prefix_words(sets: DataFrame) -> DataFrame:
-    return sets.select("set_id", "size", *_BITMAPS, F.posexplode("prefix").alias("position", "word"))
+    return sets.select(*_FILTERED_BY, F.posexplode("prefix").alias("position", "word"))
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, similarity: Fraction) -> DataFrame:
-    """set_id and earlier_id of the pairs that share a prefix word and pass all filters."""
-    own, other = (lambda name: F.col(f"own.{name}")), (lambda name: F.col(f"other.{name}"))
-    own_size, other_size = own("size").cast("long"), other("size").cast("long")
-    top, bottom, sizes = similarity.numerator, similarity.denominator, own_size + other_size
-    differing = reduce(add, (F.bit_count(own(name).bitwiseXOR(other(name))) for name in _BITMAPS))
-    most_shared = F.least(own_size - own("position"), other_size - other("position"))
-    pairs = later.alias("own").join(
-        earlier.alias("other"),
-        [
-            own("word") == other("word"),
-            differing * (top + bottom) <= sizes * (bottom - top),
-            other("set_id") < own("set_id"),
-            F.least(own_size, other_size) * bottom >= F.greatest(own_size, other_size) * top,
-            most_shared * (top + bottom) >= sizes * top,
-        ],
-    )
-    return pairs.select(own("set_id"), other("set_id").alias("earlier_id"))
-
+    """set_id and earlier_id of the pairs that share a prefix word and pass all filters.
 
-def _pairs_with_earliest(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    words = _prefix_words(sets)
-    crowded = words.groupBy("word").agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id"))
-    crowded = crowded.where(F.col("sets") >= CROWDED_SETS).orderBy(F.desc("sets"), "word")
-    earliest = sets.join(F.broadcast(crowded.limit(CROWDED_WORDS)), "set_id")
-    earliest = earliest.withColumn("position", F.array_position("prefix", F.col("word")) - 1)
-    return _candidates(words, F.broadcast(save(earliest.select(words.columns)).rows), similarity)
+    The bitmaps and the word's positions each show that so many words are in only one of the sets.
+    """
+    top, bottom = similarity.numerator, similarity.denominator
+    few_enough = f"({{}}) * {top + bottom}L <= (a.size + b.size) * {bottom - top}L".format
+    in_half = "a.half_bitmap ^ b.half_bitmap"
+    conditions = [
+        "a.word = b.word",
+        few_enough("bit_count(a.bitmap ^ b.bitmap)"),
+        "b.rank <= a.rank AND b.set_id != a.set_id",
+        f"least(a.size, b.size) * {bottom}L >= greatest(a.size, b.size) * {top}L",
+        few_enough("a.size + b.size - 2 * least(a.size - a.position, b.size - b.position)"),
+        few_enough(f"nvl(bit_count({in_half}) + bit_count({in_half} ^ a.bitmap ^ b.bitmap), 0)"),
+    ]
+    pairs = later.alias("a").join(earlier.alias("b"), list(map(F.expr, conditions)))
+    return pairs.selectExpr("a.set_id", "b.set_id AS earlier_id").distinct()
+
+
+def _pairs_with_founders(sets: Checkpoint, similarity: Fraction) -> DataFrame:
+    def of_largest_families(rows: DataFrame) -> DataFrame:
+        return F.broadcast(save(rows.orderBy(F.desc("members")).limit(MAX_FOUNDER_WORDS)).rows)
+
+    families = sets.rows.groupBy("family").agg(
+        F.count("*").alias("members"), F.min_by("set_id", "rank").alias("set_id")
+    )
+    founders = of_largest_families(families.where(F.col("members") >= FAMILY_SETS))
+    words = _prefix_words(sets.rows)
+    founder_words = of_largest_families(words.join(founders, "set_id"))
+    return save(sets.in_few_tasks(_candidates(words, founder_words, similarity))).rows
 
 
 def _remaining_pairs(
     sets: Checkpoint, settled: DataFrame, similarity: Fraction
 ) -> Iterator[DataFrame]:
-    turns = min(_MAX_TURNS, (sets.figures["prefix_words"] or 0) // _WORDS_PER_TURN + 1)
-    unmatched = sets.rows.select("set_id", "size", *_BITMAPS, "prefix")
+    turns = min(_MAX_TURNS, (sets.figures["words"] or 0) // _WORDS_PER_TURN + 1)
+    unmatched = sets.rows.select(*_FILTERED_BY, "prefix")
     with save(unmatched.join(settled.select("set_id"), "set_id", "left_anti")) as probes:
         for turn in range(turns):
             later, earlier = (
                 _prefix_words(side.rows).where(F.pmod("word", F.lit(turns)) == turn)
                 for side in (probes, sets)
             )
-            yield save(_candidates(later, earlier, similarity).distinct()).rows
+            yield save(sets.in_few_tasks(_candidates(later, earlier, similarity))).rows
 
 
 def _verified(
-    texts: DataFrame, sets: DataFrame, similarity: Fraction, candidates: DataFrame
+    texts: DataFrame, sets: Checkpoint, similarity: Fraction, pairs: DataFrame
 ) -> DataFrame:
-    """set_id and place of the sets whose words truly match those of one of their candidates."""
-    places = sets.select("set_id", *_PLACE)
-    with save(candidates.distinct()) as pairs:
-        involved = pairs.rows.select(F.explode(F.array("set_id", "earlier_id")).alias("set_id"))
-        wanted = places.join(involved.distinct(), "set_id").groupBy(KEY)
-        wanted = save(wanted.agg(F.collect_list(F.struct("set_id", "line")).alias("sets")))
-        chosen = apply_findings(texts, wanted.rows, lambda found: {"sets": found["sets"]}, "inner")
-        chosen = chosen.withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
-        with_text = F.transform("sets", lambda s: s.withField("text", F.col("lines")[s["line"]]))
+    """set_id and place of the sets whose words truly match those of an earlier one in `pairs`."""
+    involved = pairs.select(F.explode(F.array("set_id", "earlier_id")).alias("set_id")).distinct()
+    wanted = sets.rows.join(involved, "set_id").groupBy(KEY)
+    wanted = wanted.agg(F.collect_list(F.struct("set_id", "line")).alias("sets"))
+    with save(sets.in_few_tasks(wanted)) as places:
+        chosen = apply_findings(texts, places.rows, lambda found: {"sets": found["sets"]}, "inner")
+        with_text = _with_lines(
+            lambda lines: F.transform("sets", lambda s: s.withField("text", lines[s["line"]]))
+        )
         fetched = chosen.select(*KEY, F.inline(with_text)).distinct()
         words = F.array_distinct(_words(F.col("text"))).alias("words")
-        with wanted.advance(fetched.select("set_id", *_PLACE, words)) as lines:
-            earlier = lines.rows.selectExpr("set_id AS earlier_id", "words AS earlier_words")
-            both = join_skewed(join_skewed(pairs.rows, earlier, "earlier_id"), lines.rows, "set_id")
-            needed = _ceil_times(F.size("words") + F.size("earlier_words"), 1 / (1 + 1 / similarity))
-            matched = both.where(F.size(F.array_intersect("words", "earlier_words")) >= needed)
-            return save(matched.select("set_id", *_PLACE).distinct()).rows
+        lines = save(sets.in_few_tasks(fetched.select("set_id", *_PLACE, words)))
+    with lines:
+        earlier = lines.rows.select("set_id", _place_order(), "words")
+        earlier = earlier.toDF("earlier_id", "earlier_place", "earlier_words")
+        both = join_skewed(join_skewed(pairs, earlier, "earlier_id"), lines.rows, "set_id")
+        needed = _ceil_times(
+            F.size("words") + F.size("earlier_words"), similarity / (1 + similarity)
+        )
+        shared = F.size(F.array_intersect("words", "earlier_words"))
+        matched = both.where((F.col("earlier_place") < _place_order()) & (shared >= needed))
+        return save(lines.in_few_tasks(matched.select("set_id", *_PLACE).distinct())).rows

@@ -29,9 +29,9 @@ def compare_all_lines(rows, threshold: Fraction) -> Counter:
     return Counter((row[0], *results[row]) for row in rows)
 
 
-@pytest.mark.parametrize(("threshold", "crowded_sets"), [("4/5", 64), ("4/5", 2), ("1/2", 8)])
-def test_removal_matches_a_comparison_of_all_lines(documents, monkeypatch, threshold, crowded_sets):
-    monkeypatch.setattr(line_dedup, "CROWDED_SETS", crowded_sets)
+@pytest.mark.parametrize(("threshold", "family_sets"), [("4/5", 64), ("4/5", 2), ("1/2", 8)])
+def test_removal_matches_a_comparison_of_all_lines(documents, monkeypatch, threshold, family_sets):
+    monkeypatch.setattr(line_dedup, "FAMILY_SETS", family_sets)
     monkeypatch.setattr(line_dedup, "_WORDS_PER_TURN", 3000)
     rng = random.Random(4)
     originals = [prose(rng, rng.choice([1, 3, 4, 5, 9, 10, 25, 400])) for _ in range(60)]
@@ -45,7 +45,9 @@ def test_removal_matches_a_comparison_of_all_lines(documents, monkeypatch, thres
 
 
 def test_the_threshold_is_inclusive_and_removed_lines_still_count(documents, without_broadcasts):
-    rows = [(1, "a b c d"), (2, "a b c d e\n\nD  C\tB A\nx y z"), (3, "a b c d e f\nx y z w\nx y z")]
+    rows = [
+        (1, "a b c d"), (2, "a b c d e\n\nD  C\tB A\nx y z"), (3, "a b c d e f\nx y z w\nx y z")
+    ]
     result = remove_repeated_lines(documents(rows, "line", "finding", "text_hash"))
     assert result.columns == ["doc_id", "text", "line", "finding", "text_hash"]
     assert bag(result, "doc_id", "text", "finding") == Counter(
