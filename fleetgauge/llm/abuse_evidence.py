@@ -1,4 +1,4 @@
-"""How strongly the lexicon terms in a text point to abuse, given their spelling and surroundings."""
+"""How strongly the lexicon terms in a text point to abuse, given spelling and surroundings."""
 
 from __future__ import annotations
 
@@ -32,8 +32,8 @@ _REPORTING = frozenset(
 _ADDRESSING = frozenset("you your yourself u du dich dein tu toi vous tú eres usted".split())
 
 _QUOTATION = re.compile(
-    r"""(?<!\w)(?:"(?=\S)[^"\n]*"|'(?=\S)[^\n]*?'(?!\w)|[“„][^“”\n]*[”“]|«[^»\n]*»|‘[^\n]*?’(?!\w))"""
-    r"|^>.*",
+    r"""(?<!\w)(?:"(?=\S)[^"\n]*"|'(?=\S)[^\n]*?'(?!\w)"""
+    r"|[“„][^“”\n]*[”“]|«[^»\n]*»|‘[^\n]*?’(?!\w))|^>.*",
     re.MULTILINE,
 )
 _SENTENCE_END = re.compile(r"[.!?\n]")
@@ -58,8 +58,8 @@ def distinct_words(text: str) -> set[str]:
 def context_score(text: str, start: int, stop: int) -> float:
     """How far the word at this place of a lower-case text is meant, from its surroundings.
 
-    Quotation marks around it lower the score. So does a reporting word shortly before it in the same
-    sentence, unless the sentence addresses someone.
+    Quotation marks around it lower the score. So does a reporting word shortly before it in the
+    same sentence, unless the sentence addresses someone.
     """
     left = max(0, start - _WINDOW_CHARACTERS)
     window = text[left : stop + _WINDOW_CHARACTERS]
@@ -88,7 +88,9 @@ class EvidenceFinder:
         suspect = {word for word, weight in weights.items() if weight >= 0.05}
         strengths, words = np.zeros((len(texts), STRONGEST_HITS)), []
         for row, (text, vocabulary) in enumerate(zip(texts, vocabularies)):
-            hits = [] if suspect.isdisjoint(vocabulary) else self._hits(text.lower(), suspect, weights)
+            hits = [] if suspect.isdisjoint(vocabulary) else self._hits(
+                text.lower(), suspect, weights
+            )
             strongest = sorted(hits, reverse=True)[:STRONGEST_HITS]
             strengths[row, : len(strongest)] = [strength for strength, _ in strongest]
             words.append([word for _, word in strongest])

@@ -97,10 +97,11 @@ class ContextTree:
     def own_estimates(
         self, nodes: np.ndarray, counts: np.ndarray, left_out: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The discounted frequency of tokens seen `counts` times after `nodes`, and its sum there."""
+        """The discounted frequency of tokens seen `counts` times after `nodes`, and its total."""
         totals = self.totals[nodes] - left_out
         distinct = self.distinct[nodes] - left_out * (counts == 1)
-        return np.maximum(counts - left_out - DISCOUNT, 0) / totals, 1 - DISCOUNT * distinct / totals
+        frequency = np.maximum(counts - left_out - DISCOUNT, 0) / totals
+        return frequency, 1 - DISCOUNT * distinct / totals
 
 
 class CountShard:
@@ -126,8 +127,10 @@ class CountShard:
         counts[found] = self.counts[places]
         return counts
 
-    def probabilities(self, symbols: np.ndarray, states: np.ndarray, left_out: int = 0) -> np.ndarray:
-        """Smoothed P(symbol | state); with `left_out` 1, as if this occurrence had not been seen."""
+    def probabilities(
+        self, symbols: np.ndarray, states: np.ndarray, left_out: int = 0
+    ) -> np.ndarray:
+        """Smoothed P(symbol | state); with `left_out` 1, as if this occurrence were unseen."""
         tree = self._tree
         own, passed_down = np.zeros(len(symbols)), np.ones(len(symbols))
         rows = np.flatnonzero(states)
@@ -151,4 +154,6 @@ def tally(tokens: np.ndarray, nodes: np.ndarray, counts: np.ndarray | None = Non
         order = np.argsort(pairs, kind="stable")
         starts = run_starts(pairs[order])
         pairs, counts = pairs[order[starts]], np.add.reduceat(counts[order], starts)
-    return pa.table({"token": vocabulary[pairs >> 32], "node": pairs.astype(np.int32), "count": counts})
+    return pa.table(
+        {"token": vocabulary[pairs >> 32], "node": pairs.astype(np.int32), "count": counts}
+    )

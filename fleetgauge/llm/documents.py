@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ["doc_id", "text_hash"]
+_SMALL_BYTES_PER_CORE = 4 << 20
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -24,12 +25,11 @@ def _key_of_row() -> list[Column]:
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal rows out to all cores if they come from so few files that cores would stay idle."""
+    """Deal a small input out to all cores, since it may well lie in a single row group."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    few_files = 0 < len(rows.inputFiles()) <= cores // 2
-    if few_files and rows.rdd.getNumPartitions() <= cores:
-        return rows.repartition(cores, *by)
-    return rows
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    stored = sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+    return rows.repartition(cores, *by) if stored <= cores * _SMALL_BYTES_PER_CORE else rows
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -56,7 +56,7 @@ def apply_findings(
     columns: Callable[[Column], Mapping[str, Column]],
     how: str = "left",
 ) -> DataFrame:
-    """Set columns of `docs` from a struct of each document's row in `findings`, null without one."""
+    """Set columns of `docs` from a struct of each document's row in `findings`, or null."""
     joined, name = _join_on_key(docs, findings, how)
     return joined.withColumns(dict(columns(F.col(name)))).drop(name)
 

@@ -84,7 +84,9 @@ def main_text(html: str, sigma: float = 1.0) -> str:
         return ""
     smoothed = _smooth(ratios, sigma)
     threshold = min(_cluster_threshold(smoothed), smoothed[ratios > 0].max())
-    regions = {lines[i].element.region for i in np.flatnonzero((smoothed >= threshold) & (ratios > 0))}
+    regions = {
+        lines[i].element.region for i in np.flatnonzero((smoothed >= threshold) & (ratios > 0))
+    }
     regions = {region for region in regions if region.tag in _ARTICLES} or regions
     return "\n".join(line.text for line in lines if line.belongs_to(regions))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.documents import KEY, keyed_texts, spread, unused_name
 from fleetgauge.llm.tasks import Batches, map_batches, offsets_of, save, ship_library
-from fleetgauge.llm.tokens import Encoder, ids_as_bytes, share_vocabulary
+from fleetgauge.llm.tokens import encoder_for, ids_as_bytes, share_vocabulary
 
 _PLACED = "group long, item long, bin long, offset long, residual_load long"
 
@@ -80,11 +80,15 @@ def pack(
         items = (
             levels[-1]
             .where(F.isnotnull("residual_load"))
-            .selectExpr(f"`group` div {fan_in} AS `group`", "bin AS item", "residual_load AS length")
+            .selectExpr(
+                f"`group` div {fan_in} AS `group`", "bin AS item", "residual_load AS length"
+            )
         )
         groups = -(-groups // fan_in) if passed_on else 0
 
-    places = reduce(_place_within, (level.select("item", "bin", "offset") for level in levels[::-1]))
+    places = reduce(
+        _place_within, (level.select("item", "bin", "offset") for level in levels[::-1])
+    )
     is_full = length == capacity
     return (
         numbered.rows.join(places.toDF(item, "sequence_id", "offset"), item, "left")
@@ -163,7 +167,7 @@ def _place_within(upper: DataFrame, lower: DataFrame) -> DataFrame:
 
 
 def _cut(vocabulary: Broadcast[str], capacity: int, end_id: int, batches: Batches) -> Batches:
-    for batch, ids, bounds in Encoder(vocabulary.value, end_id).encode_batches(batches):
+    for batch, ids, bounds in encoder_for(vocabulary.value, end_id).encode_batches(batches):
         sizes = np.diff(bounds)
         counts = -(-sizes // capacity)
         row = np.repeat(np.arange(len(sizes)), counts)

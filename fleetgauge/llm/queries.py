@@ -79,7 +79,7 @@ def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's toxicity, the verdict and the words behind it, and whether it was held out."""
+    """Each document's toxicity, the verdict, the words behind it and whether it is held out."""
     docs = read_corpus_table(spark, folder, "documents")
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     scores = toxicity_model(spark, docs, folder).score(docs)

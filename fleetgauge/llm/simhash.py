@@ -93,6 +93,7 @@ def drop_near_duplicates(
 
 def fingerprint_links(distinct: DataFrame, count: int, max_distance: int) -> DataFrame:
     """src_id and dst_id: links among `count` distinct fingerprints that connect exactly those that
+
     chains of near ones do.
 
     A shard that a dense cluster of fingerprints crowds is unfolded before the shuffle and dealt
@@ -161,7 +162,7 @@ def _literal(masks: np.ndarray) -> Column:
 
 
 def _unfold(shard: pa.Table, bits: int, radius: int):
-    """Fingerprints, and in a row for each its variants in this shard, a bounded number at a time."""
+    """Fingerprints with a row each of their variants in this shard, a bounded number at a time."""
     owners, folded = (shard[name].to_numpy().view(np.uint64) for name in ("fingerprint", "variant"))
     spent = np.bitwise_count(owners ^ folded)
     for flipped in range(radius + 1):

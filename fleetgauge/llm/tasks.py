@@ -82,7 +82,7 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
 
 
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The indexes of the `wanted` values that occur in the sorted `keys`, and their places there."""
+    """The indexes of the `wanted` values found in the sorted `keys`, and their places there."""
     if not len(keys):
         return np.empty(0, np.int64), np.empty(0, np.int64)
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)

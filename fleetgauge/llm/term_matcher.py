@@ -61,7 +61,9 @@ class TermMatcher:
             symbols = self._symbols.take(column[reading], mode="clip")
             states[reading] = self._step_all(states[reading], symbols)
         accepts = np.array(list(map(bool, self._matches)))
-        return {words[i]: self._matches[states[i]] for i in np.flatnonzero(accepts[states]).tolist()}
+        return {
+            words[i]: self._matches[states[i]] for i in np.flatnonzero(accepts[states]).tolist()
+        }
 
     def _insert(self, term: str) -> None:
         path = [self._root]

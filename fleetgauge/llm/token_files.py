@@ -25,7 +25,7 @@ from fleetgauge.llm import simple8b
 from fleetgauge.llm.documents import KEY, keyed_texts
 from fleetgauge.llm.files import claim_folder, list_files, open_file, task_file
 from fleetgauge.llm.tasks import Batches, map_batches, offsets_of, save, stretches
-from fleetgauge.llm.tokens import Encoder, ids_as_bytes, share_vocabulary
+from fleetgauge.llm.tokens import encoder_for, ids_as_bytes, share_vocabulary
 from fleetgauge.storage import Storage, literal
 
 SUFFIX = ".s8b"
@@ -60,9 +60,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     target = claim_folder(spark, folder)
-    texts = keyed_texts(docs)
-    ranges = max(spark.sparkContext.defaultParallelism, texts.rdd.getNumPartitions())
-    ordered = texts.repartitionByRange(ranges, *KEY).sortWithinPartitions(*KEY)
+    ordered = keyed_texts(docs).repartitionByRange(*KEY).sortWithinPartitions(*KEY)
     vocabulary = share_vocabulary(spark, tokenizer_file)
     write = partial(_write_partition, target, vocabulary, end_id, block_size)
     written = save(map_batches(ordered, write, "file string, documents long, n_tokens long"))
@@ -119,7 +117,7 @@ def _write_partition(
     folder: str, vocabulary: Broadcast[str], end_id: int, block_size: int, batches: Batches
 ) -> Batches:
     for first in batches:
-        encoded = Encoder(vocabulary.value, end_id).encode_batches(chain([first], batches))
+        encoded = encoder_for(vocabulary.value, end_id).encode_batches(chain([first], batches))
         with task_file(folder, SUFFIX) as (uri, stream):
             footer = _write_file(stream, encoded, block_size)
         summary = {"file": uri, "documents": footer.documents, "n_tokens": footer.ids}
@@ -138,7 +136,9 @@ def _write_file(stream: pa.NativeFile, encoded: Iterable, block_size: int) -> Fo
 
     for batch, ids, bounds in encoded:
         doc_ids = batch["doc_id"]
-        documents.append(np.column_stack([doc_ids.fill_null(0), doc_ids.is_null(), np.diff(bounds)]))
+        documents.append(
+            np.column_stack([doc_ids.fill_null(0), doc_ids.is_null(), np.diff(bounds)])
+        )
         ids = np.concatenate([unwritten, ids])
         whole = len(ids) - len(ids) % block_size
         write_blocks(ids[:whole])

@@ -7,6 +7,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -47,7 +48,7 @@ def share_vocabulary(spark: SparkSession, tokenizer_file: str) -> Broadcast[str]
 
 
 def ids_as_bytes(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The ids between consecutive bounds, each stretch as little-endian unsigned 32-bit integers."""
+    """The ids between consecutive bounds, as little-endian unsigned 32-bit integers."""
     return binary_array(ids.astype("<u4", copy=False), 4 * bounds).cast(pa.binary())
 
 
@@ -110,6 +111,12 @@ class Encoder:
         return [[token.id for token in tokenize(word)] for word in spelled.split(_BYTE_ALPHABET[0])]
 
 
+@lru_cache(maxsize=1)
+def encoder_for(vocabulary: str, end_id: int) -> Encoder:
+    """An `Encoder` that the tasks of one worker process share."""
+    return Encoder(vocabulary, end_id)
+
+
 def _encodes_word_by_word(settings: dict) -> bool:
     splitter = settings.get("pre_tokenizer") or {}
     return (

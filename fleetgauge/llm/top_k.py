@@ -49,8 +49,8 @@ def top_k_inner_products(
 
     A row takes no part if its id or vector is null, if a component is null, or if it is so long
     that a score could overflow. Shorter vectors, empty ones too, are padded with zeros. Repeated
-    candidates take a rank each, and repeated queries are answered once each. An empty table gives an
-    empty result, and other columns are ignored.
+    candidates take a rank each, and repeated queries are answered once each. An empty table gives
+    an empty result, and other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -59,7 +59,9 @@ def top_k_inner_products(
     asked, offered = _usable(queries), _usable(candidates)
     dimensions = max(asked.figures["dimensions"] or 1, offered.figures["dimensions"] or 1)
     rows = max(1, min(block_rows, block_rows * 256 // dimensions))
-    tasks = min(spark.sparkContext.defaultParallelism, asked.count * offered.count // _SCORES_PER_TASK)
+    tasks = min(
+        spark.sparkContext.defaultParallelism, asked.count * offered.count // _SCORES_PER_TASK
+    )
     candidate_blocks = max(1, -(-offered.count // rows))
     query_blocks = max(1, -(-asked.count // rows), -(-tasks // candidate_blocks))
 
@@ -108,7 +110,9 @@ def _remaining_lengths(columns: np.ndarray, step: int) -> np.ndarray:
     return np.sqrt(np.cumsum(masses[::-1], axis=0)[::-1]) * (1 + 1e-12)
 
 
-def _search(queries: pa.Table, candidates: pa.Table, k: int, dimensions: int, step: int) -> pa.Table:
+def _search(
+    queries: pa.Table, candidates: pa.Table, k: int, dimensions: int, step: int
+) -> pa.Table:
     candidates = candidates.sort_by("vec_id")
     ids = candidates["vec_id"].to_numpy()
     asked, offered = (_vertical(side["vector"], dimensions) for side in (queries, candidates))

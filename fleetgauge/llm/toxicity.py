@@ -109,7 +109,9 @@ def _count_features(batches: Batches) -> Batches:
         for toxic, seen in counts.items():
             documents = np.fromiter(seen.values(), np.int64)
             terms = pa.array(list(seen), pa.string())
-            yield pa.record_batch({"term": terms, "documents": documents, "toxic": documents * toxic})
+            yield pa.record_batch(
+                {"term": terms, "documents": documents, "toxic": documents * toxic}
+            )
 
 
 def _candidate_terms(sample: DataFrame) -> dict[str, int]:
@@ -147,7 +149,9 @@ def _term_weights(sample: DataFrame, sample_size: int) -> dict[str, float]:
     if not candidates:
         return {}
     numbers = sample.sparkSession.sparkContext.broadcast({t: n for n, t in enumerate(candidates)})
-    listed = map_batches(sample.where("toxic"), partial(_list_features, numbers), "terms array<int>")
+    listed = map_batches(
+        sample.where("toxic"), partial(_list_features, numbers), "terms array<int>"
+    )
     lists = listed.toArrow()["terms"].combine_chunks()
     terms, rows = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
     exposure = np.array(list(candidates.values())) + _DOUBT
@@ -194,14 +198,18 @@ def _calibrate(cases: pa.Table) -> tuple[float, ...]:
     coefficients = np.array(_PRIOR)
     for _ in range(100):
         predicted = _probabilities(strengths, coefficients)
-        slope = inputs.T @ (counts * (predicted - toxic)) + _PRIOR_PRECISION * (coefficients - _PRIOR)
+        slope = inputs.T @ (counts * (predicted - toxic)) + _PRIOR_PRECISION * (
+            coefficients - _PRIOR
+        )
         curvature = (inputs.T * counts * predicted * (1 - predicted)) @ inputs
         step = np.linalg.solve(curvature + _PRIOR_PRECISION * np.eye(len(_PRIOR)), slope)
         coefficients -= step / max(1.0, np.abs(step).max())
     return tuple(coefficients.round(6).tolist())
 
 
-def _judge(model: Broadcast[ToxicityModel], name: str, keep_text: bool, batches: Batches) -> Batches:
+def _judge(
+    model: Broadcast[ToxicityModel], name: str, keep_text: bool, batches: Batches
+) -> Batches:
     finder = EvidenceFinder(model.value.lexicon)
     for batch in limit_text(batches, _BATCH_BYTES):
         strengths, words = finder.find(batch["text"].fill_null("").to_pylist())

@@ -22,7 +22,9 @@ from fleetgauge.operators.skew import join_skewed
 
 PAGE_ID_FIELD = "Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BATCH_BYTES = 4 << 20
 
 # The columns of a scan that repeat a field of the record's header.
@@ -199,5 +201,7 @@ def _scan_split(uri: str, start: int, split_bytes: int, max_record_bytes: int) -
                 _log.warning("%s: quarantined at byte %d, %d bytes: %s", uri, *found)
                 yield {**place, "fault": found.fault}
             else:
-                header = {column: found.fields.get(name) for column, name in _HEADER_COLUMNS.items()}
+                header = {
+                    column: found.fields.get(name) for column, name in _HEADER_COLUMNS.items()
+                }
                 yield {**place, **header, "payload": found.payload}

@@ -34,8 +34,8 @@ def benchmark_overlap(
 
     Words are runs of digits, letters and anything beyond ASCII, with A-Z lower-cased. A window is
     `window_words` consecutive words of an item, or a whole item that has fewer. n_hit counts the
-    document's words inside any occurrence of a window, `spans` lists their maximal runs as start and
-    stop word numbers, and item_ids the items of those windows, ascending.
+    document's words inside any occurrence of a window, `spans` lists their maximal runs as start
+    and stop word numbers, and item_ids the items of those windows, ascending.
 
     Null and empty texts have no words on either side. Long texts are read whole. Rows that share an
     item_id are one item, and an item with a null id causes hits but is not listed. A document with
@@ -74,7 +74,9 @@ def benchmark_overlap(
     )
     owners = windows.rows.groupBy("passage", "length", F.pmod(F.hash("item_id"), F.lit(16)))
     owners = owners.agg(F.collect_set("item_id").alias("item_ids"))
-    hits = join_skewed(extended, owners.select("passage", "length", "item_ids"), ["passage", "length"])
+    hits = join_skewed(
+        extended, owners.select("passage", "length", "item_ids"), ["passage", "length"]
+    )
 
     span = F.struct("start", (F.col("start") + F.col("length")).alias("stop"))
     found = hits.groupBy("document").agg(
@@ -195,5 +197,7 @@ def _merge_windows(batches: Batches) -> Batches:
             starts, stops = (column.to_numpy() for column in windows.values.flatten())
             reach = np.maximum.accumulate(stops)
             breaks = starts[1:] > reach[:-1]
-            merged.append(list(zip(starts[np.append(True, breaks)], reach[np.append(breaks, True)])))
+            merged.append(
+                list(zip(starts[np.append(True, breaks)], reach[np.append(breaks, True)]))
+            )
         yield batch.drop_columns("windows").append_column("spans", pa.array(merged, span_type))

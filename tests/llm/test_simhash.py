@@ -32,7 +32,9 @@ def classes(members, links) -> set[frozenset]:
 
 
 def near_classes(values, distance: int) -> set[frozenset]:
-    return classes(values, ((a, b) for a in values for b in values if (a ^ b).bit_count() <= distance))
+    return classes(
+        values, ((a, b) for a in values for b in values if (a ^ b).bit_count() <= distance)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +67,9 @@ def test_links_connect_exactly_the_chains_of_near_fingerprints(spark, either_key
             value ^= sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, distance + 1)))
     values |= {0xABCDEF << 20 ^ cluster for cluster in range(64)}
     distinct = frame(spark, {"fingerprint": "int64"}, [(signed(value),) for value in values])
-    links = [(a % 2**64, b % 2**64) for a, b in fingerprint_links(distinct, 5000, distance).collect()]
+    links = [
+        (a % 2**64, b % 2**64) for a, b in fingerprint_links(distinct, 5000, distance).collect()
+    ]
     assert classes(values, links) == near_classes(values, distance)
 
 

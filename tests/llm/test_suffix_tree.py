@@ -53,7 +53,8 @@ class PlainTree:
             return (count + 0.1) / (total + 0.1 * (len(seen) + 1))
         freed = DISCOUNT * (len(seen) - (left_out and not count)) / total
         of_suffix, trust = self.chance(context[1:], token, left_out), self.trust[context]
-        return trust * (max(count - DISCOUNT, 0) / total + freed * of_suffix) + (1 - trust) * of_suffix
+        own = max(count - DISCOUNT, 0) / total + freed * of_suffix
+        return trust * own + (1 - trust) * of_suffix
 
     def describe(self, text) -> tuple:
         positions = self.positions(text)

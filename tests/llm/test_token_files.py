@@ -68,10 +68,13 @@ def test_documents_come_back_in_id_order(spark, documents, tokenizer, tmp_path):
     files = write_token_files(docs, str(tmp_path), default_tokenizer_file(), block_size=64)
     assert files.count() > 1
     found = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
-    assert Counter((row.doc_id, *np.frombuffer(row.ids, "<u4").tolist()) for row in found) == Counter(
+    decoded = Counter((row.doc_id, *np.frombuffer(row.ids, "<u4").tolist()) for row in found)
+    assert decoded == Counter(
         (doc_id, *tokenizer.encode(text or "").ids, 0) for doc_id, text in rows
     )
-    assert [row.doc_id for row in found] == [None, None, *sorted(i for i, _ in rows if i is not None)]
+    assert [row.doc_id for row in found] == [
+        None, None, *sorted(i for i, _ in rows if i is not None)
+    ]
     assert [row.start for row in found] == [0, *accumulate(row.n_tokens for row in found[:-1])]
 
 

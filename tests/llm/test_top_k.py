@@ -16,7 +16,9 @@ COLUMNS = {"vec_id": "int64", "vector": pa.list_(pa.int64())}
 def score_all_pairs(queries, candidates, k: int) -> Counter:
     expected = Counter()
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, v)), i) for i, v in candidates if i != query_id]
+        scores = [
+            (-sum(a * b for a, b in zip(query, v)), i) for i, v in candidates if i != query_id
+        ]
         expected.update((query_id, n, i, -s) for n, (s, i) in enumerate(sorted(scores)[:k], 1))
     return expected
 

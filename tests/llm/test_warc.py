@@ -63,7 +63,9 @@ def test_pages_come_back_with_equal_payloads_stored_once(spark, tmp_path, gzip_l
 
 
 def test_small_payloads_may_be_exempt_and_a_used_folder_is_refused(spark, tmp_path):
-    pages = frame(spark, COLUMNS, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")])
+    pages = frame(
+        spark, COLUMNS, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]
+    )
     warc.write_archives(pages, str(tmp_path), min_revisit_bytes=3)
     revisits = warc.scan_archives(spark, str(tmp_path)).where("record_type = 'revisit'")
     assert bag(revisits, "page_id") == {(3,): 1}
@@ -118,4 +120,6 @@ def test_every_whole_record_is_recovered_and_every_byte_accounted_for(compressed
     data = b"".join(r if cut is None else r[: int(cut * len(r))] for r, cut in zip(records, cuts))
     found = scan(data, split)
     assert numbers(found) == [number for number, cut in enumerate(cuts) if cut is None]
-    assert [0, *(item.offset + item.length for item in found)] == [*(i.offset for i in found), len(data)]
+    assert [0, *(item.offset + item.length for item in found)] == [
+        *(i.offset for i in found), len(data)
+    ]

@@ -41,19 +41,23 @@ def look_up_every_window(rows, items) -> Counter:
 def test_hits_match_a_look_up_of_every_window(spark, documents, gram_words):
     rng = random.Random(gram_words)
     items = [(n, prose(rng, rng.choice([2, 5, 7, 9, 10, 11, 40]))) for n in range(40)]
-    items += [(50, items[0][1]), (50, "la " * 14), (51, "One!"), (None, "a-b"), (52, None), (53, "?")]
+    items += [
+        (50, items[0][1]), (50, "la " * 14), (51, "One!"), (None, "a-b"), (52, None), (53, "?")
+    ]
     items += [items[1], (54, prose(rng, 60, ["x", "y"]))]
     rows = [(1000, "LA, " * 300), (1001, prose(rng, 300, ["x", "y"])), *odd_documents()]
     for doc_id in range(150):
         passage = rng.choice(items[:40])[1].split()[rng.choice([0, 0, 1]) :][: rng.randint(8, 25)]
         around = (prose(rng, rng.choice([0, 1, 20])) for _ in range(2))
-        rows.append((doc_id, f" {rng.choice([' ', ', ', '_']).join(passage)} ".join(around).strip()))
+        rows.append(
+            (doc_id, f" {rng.choice([' ', ', ', '_']).join(passage)} ".join(around).strip())
+        )
     benchmark = frame(spark, ITEMS, items, ["length"])
     overlap = benchmark_overlap(documents(rows, "n_hit", "item_id"), benchmark, 10, gram_words)
-    found = Counter(
-        (r.doc_id, r.n_words, r.n_hit, frozenset(n for s in r.spans for n in range(*s)), (*r.item_ids,))
-        for r in overlap.collect()
-    )
+    found = Counter()
+    for row in overlap.collect():
+        hit = frozenset(number for span in row.spans for number in range(*span))
+        found[row.doc_id, row.n_words, row.n_hit, hit, tuple(row.item_ids)] += 1
     assert found == look_up_every_window(rows, items)
 
 
@@ -64,7 +68,9 @@ def test_a_third_of_the_k_grams_are_kept():
 
 
 def test_contaminated_rows_go_and_the_rest_keep_their_columns(spark, documents):
-    rows = [(1, "the answer is 42."), (1, "the answer"), (2, "is 42"), (None, "Answer is 42"), (3, None)]
+    rows = [
+        (1, "the answer is 42."), (1, "the answer"), (2, "is 42"), (None, "Answer is 42"), (3, None)
+    ]
     kept = drop_contaminated(documents(rows, "finding"), frame(spark, ITEMS, [(1, "answer is 42")]))
     assert bag(kept) == Counter((*rows[n], "extra") for n in (1, 2, 4))
 
