@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -30,7 +31,7 @@ def all_plans() -> dict[str, Plan]:
 
 def equivalent_sql(plan: Plan) -> str | None:
     """DuckDB SQL for a plan's result with default parameters, over views named like the tables."""
-    statement = files(plan.__module__.rpartition(".")[0]) / f"{plan.__name__}.sql"
+    statement = Path(inspect.getfile(plan)).with_name(f"{plan.__name__}.sql")
     if not statement.is_file():
         return None
     shared_terms = (files(__package__) / "shared_terms.sql").read_text(encoding="utf-8")
