@@ -48,8 +48,8 @@ _FURNITURE_WORDS = _names(
     "widget related share social cookie cookies consent notice alert popup modal newsletter "
     "subscribe comment comments reply replies"
 )
-# In a class such as "has-sidebar", the furniture is something that the element only contains.
-_OWNER_WORDS = _names("has with no without")
+# A class such as "has-sidebar" or "tag-cookies" says what an element holds, not what it is.
+_OWNER_WORDS = _names("has with no without tag category")
 
 # Python refuses to read integers of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")

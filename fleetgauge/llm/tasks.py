@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -31,7 +32,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as modules:
         for module in sorted(package.rglob("*.py")):
             modules.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    path = f"{new_scratch_folder(spark).path}/{package.name}-modules.zip"
+    path = f"{new_scratch_folder(spark).path}/{package.name}-{uuid.uuid4().hex}.zip"
     with Storage(spark).create(path) as stream:
         stream.write(archive.getvalue())
     spark.sparkContext.addPyFile(path)
