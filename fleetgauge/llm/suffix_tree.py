@@ -10,7 +10,8 @@ A candidate is retained if its next-token distribution diverges enough from that
 divergence is estimated with each occurrence left out in turn, since sparse counts would otherwise
 make every context look informative. The same figure chooses how far it is smoothed to the suffix.
 
-Counts and look-ups travel as compressed Arrow tables, one for each batch of texts and shard.
+Counts, look-ups and their answers travel in parcels: compressed Arrow tables, one for each shard
+that a batch of them is bound for.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ TRUST_LEVELS = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.85, 1.0)
 FAN_IN = 256
 
 _TOKENS_PER_SHARD = 3_000_000
-_ENTRIES_PER_MERGE = 2_000_000
+_ROWS_PER_CHUNK = 1_000_000
 _BUSIEST_SHARDS = 100_000
 _BATCH_BYTES = 8 << 20
 _PARCELS = "shard int, part int, is_request boolean, parcel binary"
@@ -69,8 +70,8 @@ class SuffixTreeModel:
         """doc_id, n_tokens, n_known, base_score and score for every row of `docs`.
 
         `score` is the log10 probability of the whole text, each token predicted from the longest
-        retained suffix before it. base_score is that of the root alone, and n_known counts the tokens
-        seen in training.
+        retained suffix before it. base_score is that of the root alone, and n_known counts the
+        tokens seen in training.
 
         A null or empty text is the end token alone. Null and repeated ids pass through, and each
         row is scored by its own text. An empty table gives an empty result, and other columns are
@@ -85,13 +86,14 @@ class SuffixTreeModel:
         shards = self.counts.select("shard", part, F.lit(False), "parcel")
         ask = partial(_request, tree, self.shards, copies)
         requests = map_batches(spread(keyed_texts(docs), *KEY), ask, _PARCELS)
-        answers = map_batches(
-            _by_shard(requests.union(shards), self.shards),
-            partial(_answer, tree),
+        asked = _by_shard(requests.union(shards), self.shards)
+        answers = map_batches(asked, partial(_answer, tree, self.shards), _PARCELS)
+        sums = map_batches(
+            _by_shard(answers, self.shards),
+            _add_answers,
             "doc_id long, text_hash long, ends long, n_tokens long, n_known long, "
             "base_score double, score double",
         )
-        sums = answers.groupBy(KEY).agg(*(F.sum(name).alias(name) for name in answers.columns[2:]))
         # Repeated rows have been added together, and are told apart by their number of end tokens.
         return sums.withColumn("repeat", F.explode(F.sequence(F.lit(1), "ends"))).selectExpr(
             "doc_id",
@@ -172,7 +174,8 @@ def _count_tokens(
     def count(batches: Batches) -> Batches:
         for batch in limit_text(batches, _BATCH_BYTES):
             tokens, _ = tokens_of(batch["text"])
-            pieces = _split_by_shard(tally(tokens, tree.value.longest_contexts(tokens)), shards)
+            counts = tally(tokens, tree.value.longest_contexts(tokens))
+            pieces = _split_by_shard(counts, "token", shards)
             source = TaskContext.get().partitionId()
             yield _parcels((shard, source, False, _pack(piece)) for shard, piece in pieces)
 
@@ -190,13 +193,9 @@ def _merge(tree: Broadcast[ContextTree], credit_suffixes: bool, batches: Batches
         return tally(*(column.to_numpy() for column in pa.concat_tables(tables).columns))
 
     for (shard, part), parcels in _groups(batches):
-        tables, fresh = [], 0
-        for _, table in parcels:
-            tables.append(table)
-            fresh += table.num_rows
-            if fresh > _ENTRIES_PER_MERGE:
-                tables, fresh = [merged(tables)], 0
-        tables = [merged(tables)]
+        tables = []
+        for chunk in _in_chunks(table for _, table in parcels):
+            tables = [merged([*tables, chunk])]
         while credit_suffixes and (rows := np.flatnonzero(tables[-1]["node"].to_numpy())).size:
             tokens, nodes, counts = (column.to_numpy()[rows] for column in tables[-1].columns)
             tables.append(tally(tokens, tree.value.parents[nodes], counts))
@@ -205,7 +204,9 @@ def _merge(tree: Broadcast[ContextTree], credit_suffixes: bool, batches: Batches
 
 def _sum_by_context(counts: DataFrame, tree: ContextTree, measure, figures: int) -> np.ndarray:
     """Add up over all shards the rows of figures, a column per context, that `measure` gives."""
-    shared, names = counts.sparkSession.sparkContext.broadcast(tree), [f"f{n}" for n in range(figures)]
+    shared, names = counts.sparkSession.sparkContext.broadcast(tree), [
+        f"f{n}" for n in range(figures)
+    ]
 
     def measure_shards(batches: Batches) -> Batches:
         for batch in batches:
@@ -228,7 +229,7 @@ def _totals(tree: ContextTree, table: pa.Table) -> list[np.ndarray]:
 
 
 def _divergences(tested: np.ndarray, tree: ContextTree, table: pa.Table) -> list[np.ndarray]:
-    """For each level of trust, the log-likelihood that the tested contexts gain on their suffixes."""
+    """For each level of trust, the log-likelihood that tested contexts gain on their suffixes."""
     shard = CountShard(table, tree)
     rows = np.flatnonzero(tested[shard.nodes])
     nodes, counts = shard.nodes[rows], shard.counts[rows]
@@ -256,9 +257,9 @@ def _request(
         tokens, counts = tokens_of(batch["text"])
         states = tree.value.states[tree.value.longest_contexts(tokens)]
         rows = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
-        asked = pa.table({"token": tokens, "state": states, "row": rows}).take(np.argsort(tokens))
+        asked = pa.table({"token": tokens, "state": states, "row": rows})
         salt, parcels = batch["text_hash"][0].as_py(), []
-        for shard, piece in _split_by_shard(asked, shards):
+        for shard, piece in _split_by_shard(asked, "token", shards):
             owners = piece["row"].combine_chunks().dictionary_encode()
             keys = batch.select(KEY).take(owners.dictionary).to_struct_array()
             documents = pa.DictionaryArray.from_arrays(owners.indices, keys)
@@ -267,7 +268,24 @@ def _request(
         yield _parcels(parcels)
 
 
-def _answer(tree: Broadcast[ContextTree], batches: Batches) -> Batches:
+def _answer(tree: Broadcast[ContextTree], shards: int, batches: Batches) -> Batches:
+    """What each shard adds to the scores of each document, dealt out by the documents' hashes."""
+    for sums in _in_chunks(_score_requests(tree, batches)):
+        pieces = _split_by_shard(sums, "text_hash", shards)
+        yield _parcels((shard, 0, False, _pack(piece)) for shard, piece in pieces)
+
+
+def _add_answers(batches: Batches) -> Batches:
+    for _, parcels in _groups(batches):
+        totals = []
+        for chunk in _in_chunks(table for _, table in parcels):
+            documents = pa.concat_tables([*totals, chunk]).group_by(KEY, use_threads=False)
+            sums = documents.aggregate([(name, "sum") for name in chunk.column_names[len(KEY) :]])
+            totals = [sums.rename_columns(chunk.column_names)]
+        yield from totals[0].to_batches()
+
+
+def _score_requests(tree: Broadcast[ContextTree], batches: Batches) -> Iterator[pa.Table]:
     for _, parcels in _groups(batches):
         shard = CountShard(tally(np.empty(0, np.uint64), np.empty(0, np.int32)), tree.value)
         for is_request, table in parcels:
@@ -285,7 +303,7 @@ def _answer(tree: Broadcast[ContextTree], batches: Batches) -> Batches:
                 "base_score": add_up(np.log10(tree.value.root_probabilities(seen))),
                 "score": add_up(np.log10(shard.probabilities(symbols, table["state"].to_numpy()))),
             }
-            yield pa.record_batch({**dict(zip(KEY, documents.dictionary.flatten())), **sums})
+            yield pa.table({**dict(zip(KEY, documents.dictionary.flatten())), **sums})
 
 
 def _by_shard(parcels: DataFrame, shards: int) -> DataFrame:
@@ -304,21 +322,41 @@ def _groups(batches: Batches) -> Iterator[tuple[tuple[int, int], Iterator[tuple[
         yield key, ((is_request, _unpack(parcel)) for _, _, is_request, parcel in group)
 
 
-def _split_by_shard(table: pa.Table, shards: int) -> Iterator[tuple[int, pa.Table]]:
-    """Cut a table that is sorted by token into its shards."""
-    numbers = (table["token"].to_numpy() >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+def _in_chunks(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
+    held, rows = [], 0
+    for table in tables:
+        held.append(table)
+        rows += table.num_rows
+        if rows >= _ROWS_PER_CHUNK:
+            yield pa.concat_tables(held)
+            held, rows = [], 0
+    if held:
+        yield pa.concat_tables(held)
+
+
+def _split_by_shard(table: pa.Table, by: str, shards: int) -> Iterator[tuple[int, pa.Table]]:
+    """Sort a table by a column of hashes and cut it into the shards' ranges of them."""
+    hashes = table[by].to_numpy().view(np.uint64)
+    if (hashes[1:] < hashes[:-1]).any():
+        order = np.argsort(hashes)
+        table, hashes = table.take(order), hashes[order]
+    numbers = (hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
     starts = run_starts(numbers).tolist()
     for start, stop in zip(starts, [*starts[1:], len(numbers)]):
         yield int(numbers[start]), table[start:stop]
 
 
 def _parcels(rows: Iterable[tuple[int, int, bool, bytes]]) -> pa.RecordBatch:
-    row_type = pa.struct({"shard": "int32", "part": "int32", "is_request": "bool", "parcel": "binary"})
+    row_type = pa.struct(
+        {"shard": "int32", "part": "int32", "is_request": "bool", "parcel": "binary"}
+    )
     return pa.RecordBatch.from_struct_array(pa.array(list(rows), row_type))
 
 
 def _pack(table: pa.Table) -> bytes:
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(
+        compression="zstd", use_threads=False
+    )
     with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
         writer.write_table(table)
     return sink.getvalue().to_pybytes()
