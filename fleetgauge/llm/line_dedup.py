@@ -3,17 +3,17 @@
 A line is the set of its lower-cased words. The exact similarity join follows PPJoin (Xiao, Wang,
 Lin and Yu, 2008): with words ordered by rarity, two similar sets must share one of their first few.
 Pairs that do are thinned out by their lengths, by the positions of that word and by the bitmap
-filter (Sandes, Teodoro and Melo, 2017), and the rest are verified on the words themselves.
+filter (Sandes, Teodoro and Melo, 2017), and the rest are verified on their whole sets.
 
 A line goes as soon as one earlier match is known, so a large family of near copies need not be
 compared pair by pair. All sets first try the founders: the earliest sets of those that agree in
-their lowest word hashes. Only what stays unmatched goes through the full join, against all earlier
-sets.
+their lowest word hashes. The full join then skips the pairs in which both sets are settled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from fractions import Fraction
 from functools import partial, reduce
 from operator import or_
@@ -23,27 +23,36 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.documents import KEY, apply_findings, keyed_texts, spread
 from fleetgauge.llm.tasks import save
+from fleetgauge.operators.links import join_ends
 from fleetgauge.operators.skew import join_skewed
 from fleetgauge.session import session_setting
 from fleetgauge.workspace import Checkpoint
 
-# Words are counted in at most this many counters, picked by hash. Sharing one blurs the order of
-# rare words, which can cost time but never a match.
-COUNTERS = 1 << 18
+# Words are counted in at most 2 ** COUNTER_BITS counters, picked by hash. Sharing one blurs the
+# order of rare words, which can cost time but never a match.
+COUNTER_BITS = 19
 
 # So many sets make a family. The founders' prefix words are broadcast, up to a fixed number.
 FAMILY_SETS = 32
 MAX_FOUNDER_WORDS = 1 << 18
 
 # The join runs in turns of about this many prefix words, at most `_MAX_TURNS`, to need less disk.
-_WORDS_PER_TURN = 4_000_000
+_WORDS_PER_TURN = 12_000_000
 _MAX_TURNS = 4
 
 # A set of so many words fills one bitmap too densely, and gets a second for half of them.
-_LARGE_SET = 64
+_LARGE_SET = 80
+
+_SETTINGS = {
+    # Java lower-cases three times as fast as ICU.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # A cast then keeps the low half of a hash, far more cheaply than a lambda could.
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(COUNTER_BITS),
+}
 
 _SET = ["digest", "size", "bitmap"]
-_FILTERED_BY = ["set_id", "rank", "size", "bitmap", "half_bitmap"]
+_FILTERED_BY = ["set_id", "size", "bitmap", "half_bitmap"]
 _PLACE = [*KEY, "line"]
 
 
@@ -53,7 +62,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Lines end at line feeds, and words at ASCII white space. Two lines match if the Jaccard
     similarity of their word sets is at least `threshold`; same_words says that an earlier line has
     the very same set. Earlier means a smaller doc_id, or a smaller number in the same document, and
-    a line counts as earlier even if it is removed itself. Equal sets are known by 128 bits of hash.
+    a line counts as earlier even if it is removed itself. Words are told apart by 64 bits of hash,
+    and sets by 128.
 
     Lines without words never match, so null and empty texts give no rows. Long texts and lines are
     read whole. Null ids come last, texts that share an id are ordered by their hashes, and rows
@@ -63,18 +73,21 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         raise ValueError("the threshold must be above 0 and at most 1")
     similarity = Fraction(threshold).limit_denominator(10_000)
     texts = spread(keyed_texts(docs), *KEY)
-    # Java lower-cases three times as fast as ICU.
-    with session_setting(docs.sparkSession, "spark.sql.icu.caseMappings.enabled", "false"):
+    with ExitStack() as stack:
+        for key, value in _SETTINGS.items():
+            stack.enter_context(session_setting(docs.sparkSession, key, value))
         with save(_word_sets(texts)) as lines:
             sets = save(_distinct_sets(lines, similarity), words=F.sum(F.size("prefix")))
+            stack.enter_context(sets)
             firsts = sets.rows.where("copies > 1").select(*_SET, F.struct(*_PLACE).alias("first"))
             again = join_skewed(lines.rows, firsts, _SET).where(F.struct(*_PLACE) != F.col("first"))
             same = save(lines.in_few_tasks(again.select(_PLACE).distinct())).rows
-        with sets:
-            verify = partial(_verified, texts, sets, similarity)
-            settled = verify(_pairs_with_founders(sets, similarity))
-            others = verify(reduce(DataFrame.union, _remaining_pairs(sets, settled, similarity)))
-    similar = settled.union(others).select(*_PLACE, F.lit(False))
+        verify = partial(_later_of_matches, texts, sets, similarity)
+        founders = _founder_words(sets.rows)
+        with_founders = _candidates(_prefix_words(sets.rows), founders, similarity)
+        settled = verify(save(sets.in_few_tasks(with_founders)).rows)
+        others = verify(reduce(DataFrame.union, _all_pairs(sets, settled, founders, similarity)))
+    similar = settled.union(others).distinct().select(*_PLACE, F.lit(False))
     return same.withColumn("same_words", F.lit(True)).union(similar)
 
 
@@ -87,9 +100,9 @@ def remove_repeated_lines(
     they are. `with_counts` sets n_lines, n_same and n_similar: the lines that the text had, and
     those removed for an equal and for a similar set of words.
     """
-    removed = repeated_lines(docs, threshold).groupBy(KEY)
-    removed = removed.agg(
-        F.collect_list("line").alias("lines"), F.count_if("same_words").alias("same")
+    repeats = repeated_lines(docs, threshold).groupBy(KEY)
+    removed = repeats.agg(
+        F.array_agg("line").alias("lines"), F.count_if("same_words").alias("same")
     )
 
     def shortened(found: Column) -> dict[str, Column]:
@@ -115,10 +128,11 @@ def _with_lines(use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(F.split("text", "\n")), use)[0]
 
 
-def _words(line: Column) -> Column:
+def _word_hashes(line: Column) -> Column:
     has_other_space = reduce(or_, (line.contains(space) for space in "\t\r\v\f"))
     blanked = F.when(has_other_space, F.regexp_replace(line, r"[\t-\r]", " ")).otherwise(line)
-    return F.array_remove(F.split(F.lower(blanked), " "), "")
+    hashes = F.transform(F.split(F.lower(blanked), " "), lambda word: F.xxhash64(word))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
 def _ceil_times(count: Column, factor: Fraction) -> Column:
@@ -127,17 +141,16 @@ def _ceil_times(count: Column, factor: Fraction) -> Column:
 
 
 def _place_order() -> Column:
-    return F.struct(F.isnull("doc_id").alias("no_id"), *_PLACE)
+    return F.struct(F.isnull("doc_id").alias("no_id"), *_PLACE).alias("place")
 
 
 def _word_sets(texts: DataFrame) -> DataFrame:
     """The place of each line with words, their short hashes, and what summarises the set."""
     lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    hashes = F.array_distinct(F.transform(_words(F.col("text")), lambda word: F.xxhash64(word)))
     lines = (
         lines.where(F.col("text").rlike(r"[^ \t-\r]"))
-        .select(*_PLACE, F.sort_array(hashes).alias("hashes"))
-        .withColumn("words", F.expr("transform(hashes, hash -> int(shiftright(hash, 32)))"))
+        .select(*_PLACE, F.sort_array(_word_hashes(F.col("text"))).alias("hashes"))
+        .withColumn("words", F.col("hashes").cast("array<int>"))
     )
     # Each word flips the bit that its hash names; in the half bitmap, only a negative hash does.
     flips = "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft({}, word))".format
@@ -155,13 +168,13 @@ def _word_sets(texts: DataFrame) -> DataFrame:
 
 def _word_counts(lines: Checkpoint) -> tuple[Column, int]:
     """An array with the counter of every word hash, as a scalar subquery, and its length."""
-    length = min(COUNTERS, 16 << lines.count.bit_length())
+    length = 1 << min(COUNTER_BITS, lines.count.bit_length() + 3)
     words = lines.rows.select(F.explode("words").alias("word"))
+    counted = words.groupBy(F.col("word").bitwiseAND(length - 1).alias("id")).count()
     # Every counter starts at one, so that the array has no holes.
-    hits = words.select(F.col("word").bitwiseAND(length - 1).cast("long").alias("id"))
-    counters = hits.union(words.sparkSession.range(length)).groupBy("id")
+    counters = counted.union(words.sparkSession.range(length).select("id", F.lit(1))).groupBy("id")
     # A count is kept on a logarithmic scale in the upper half of a long, above the word's hash.
-    steps = F.shiftleft(F.floor(16 * F.log2(F.count("*"))), 33).alias("steps")
+    steps = F.shiftleft(F.floor(16 * F.log2(F.sum("count"))), 33).alias("steps")
     entries = F.sort_array(F.collect_list(F.struct("id", "steps")))
     return save(counters.agg(steps).agg(entries["steps"].alias("steps"))).rows.scalar(), length
 
@@ -169,29 +182,37 @@ def _word_counts(lines: Checkpoint) -> tuple[Column, int]:
 def _distinct_sets(lines: Checkpoint, similarity: Fraction) -> DataFrame:
     """Each set once, at its first place, with a set_id, its copies and its rarest words."""
     counts, length = _word_counts(lines)
-    by_rarity = F.expr(f"sort_array(transform(words, word -> counts[word & {length - 1}] + word))")
-    rarest = F.slice(by_rarity, 1, F.col("size") - _ceil_times(F.col("size"), similarity) + 1)
-    prefix = F.transform(rarest, lambda word: F.hash(word)).alias("prefix")
-    details = F.struct(_place_order().alias("place"), "half_bitmap", "family", prefix)
+    # Spark sorts an array without boxing it only if it knows that none of it is null.
+    by_rarity = f"sort_array(transform(words, w -> coalesce(counts[w & {length - 1}] + w, 0L)))"
+    prefix_size = F.col("size") - _ceil_times(F.col("size"), similarity) + 1
+    prefix = F.slice(F.expr(by_rarity), 1, prefix_size).cast("array<int>").alias("prefix")
     return (
         lines.rows.withColumn("counts", counts)
-        .select(*_SET, details.alias("details"))
+        .select(*_SET, F.struct(_place_order(), "half_bitmap", "family", prefix).alias("details"))
         .groupBy(_SET)
         .agg(F.min("details").alias("first"), F.count("*").alias("copies"))
-        .select(
-            *_SET, "copies", "first.place.*", "first.half_bitmap", "first.family", "first.prefix"
-        )
-        .withColumn("rank", F.coalesce("doc_id", F.lit(2**63 - 1)))
+        .select(*_SET, "copies", "first.place.*", "first.*")
+        .drop("place", "no_id")
         .withColumn("set_id", F.monotonically_increasing_id())
     )
 
 
-def _prefix_words(sets: DataFrame) -> DataFrame:
-    return sets.select(*_FILTERED_BY, F.posexplode("prefix").alias("position", "word"))
+def _prefix_words(sets: DataFrame, *others: str) -> DataFrame:
+    return sets.select(*_FILTERED_BY, *others, F.posexplode("prefix").alias("position", "word"))
+
+
+def _founder_words(sets: DataFrame) -> DataFrame:
+    def of_largest_families(rows: DataFrame) -> DataFrame:
+        return F.broadcast(save(rows.orderBy(F.desc("members")).limit(MAX_FOUNDER_WORDS)).rows)
+
+    earliest = F.min_by("set_id", F.coalesce("doc_id", F.lit(2**63 - 1))).alias("set_id")
+    families = sets.groupBy("family").agg(F.count("*").alias("members"), earliest)
+    founders = of_largest_families(families.where(F.col("members") >= FAMILY_SETS))
+    return of_largest_families(_prefix_words(sets.join(founders, "set_id"), "members"))
 
 
-def _candidates(later: DataFrame, earlier: DataFrame, similarity: Fraction) -> DataFrame:
-    """set_id and earlier_id of the pairs that share a prefix word and pass all filters.
+def _candidates(a: DataFrame, b: DataFrame, similarity: Fraction, *others: str) -> DataFrame:
+    """The pairs of sets that share a prefix word, pass all filters and meet the `others` too.
 
     The bitmaps and the word's positions each show that so many words are in only one of the sets.
     """
@@ -201,47 +222,46 @@ def _candidates(later: DataFrame, earlier: DataFrame, similarity: Fraction) -> D
     conditions = [
         "a.word = b.word",
         few_enough("bit_count(a.bitmap ^ b.bitmap)"),
-        "b.rank <= a.rank AND b.set_id != a.set_id",
         f"least(a.size, b.size) * {bottom}L >= greatest(a.size, b.size) * {top}L",
         few_enough("a.size + b.size - 2 * least(a.size - a.position, b.size - b.position)"),
         few_enough(f"nvl(bit_count({in_half}) + bit_count({in_half} ^ a.bitmap ^ b.bitmap), 0)"),
+        "a.set_id != b.set_id",
+        *others,
     ]
-    pairs = later.alias("a").join(earlier.alias("b"), list(map(F.expr, conditions)))
-    return pairs.selectExpr("a.set_id", "b.set_id AS earlier_id").distinct()
+    pairs = a.alias("a").join(b.alias("b"), list(map(F.expr, conditions)))
+    return pairs.selectExpr("a.set_id AS src_set_id", "b.set_id AS dst_set_id").distinct()
 
 
-def _pairs_with_founders(sets: Checkpoint, similarity: Fraction) -> DataFrame:
-    def of_largest_families(rows: DataFrame) -> DataFrame:
-        return F.broadcast(save(rows.orderBy(F.desc("members")).limit(MAX_FOUNDER_WORDS)).rows)
-
-    families = sets.rows.groupBy("family").agg(
-        F.count("*").alias("members"), F.min_by("set_id", "rank").alias("set_id")
-    )
-    founders = of_largest_families(families.where(F.col("members") >= FAMILY_SETS))
-    words = _prefix_words(sets.rows)
-    founder_words = of_largest_families(words.join(founders, "set_id"))
-    return save(sets.in_few_tasks(_candidates(words, founder_words, similarity))).rows
+def _all_pairs(
+    sets: Checkpoint, settled: DataFrame, founders: DataFrame, similarity: Fraction
+) -> Iterator[DataFrame]:
+    """The candidates with at least one set that is not `settled`, in turns.
 
+    Under a founder's word the settled sets are indexed apart, where only the others look for them.
+    """
+    marked = sets.rows.join(settled.selectExpr("set_id", "true AS settled"), "set_id", "left")
+    crowded = F.broadcast(founders.selectExpr("word", "true AS crowded").distinct())
+    words = _prefix_words(marked, "settled").join(crowded, "word", "left").fillna(False)
+    lanes = F.expr("if(crowded AND NOT settled, array(0L, 1L), array(0L))")
+    probes = words.withColumn("lane", F.explode(lanes))
+    # The smaller set of a pair overlaps by a larger share, so fewer of its words are indexed.
+    overlap = _ceil_times(F.col("size"), 2 * similarity / (1 + similarity))
+    index = words.where(F.col("position") <= F.col("size") - overlap)
+    index = index.withColumn("lane", F.expr("bigint(crowded AND settled)"))
+    wanted = "(b.size, b.set_id) < (a.size, a.set_id)", "NOT (a.settled AND b.settled)"
 
-def _remaining_pairs(
-    sets: Checkpoint, settled: DataFrame, similarity: Fraction
-) -> Iterator[DataFrame]:
     turns = min(_MAX_TURNS, (sets.figures["words"] or 0) // _WORDS_PER_TURN + 1)
-    unmatched = sets.rows.select(*_FILTERED_BY, "prefix")
-    with save(unmatched.join(settled.select("set_id"), "set_id", "left_anti")) as probes:
-        for turn in range(turns):
-            later, earlier = (
-                _prefix_words(side.rows).where(F.pmod("word", F.lit(turns)) == turn)
-                for side in (probes, sets)
-            )
-            yield save(sets.in_few_tasks(_candidates(later, earlier, similarity))).rows
+    for turn in range(turns):
+        sides = (side.where(F.pmod("word", F.lit(turns)) == turn) for side in (probes, index))
+        sides = (side.withColumn("word", F.expr("2L * word + lane")) for side in sides)
+        yield save(sets.in_few_tasks(_candidates(*sides, similarity, *wanted))).rows
 
 
-def _verified(
+def _later_of_matches(
     texts: DataFrame, sets: Checkpoint, similarity: Fraction, pairs: DataFrame
 ) -> DataFrame:
-    """set_id and place of the sets whose words truly match those of an earlier one in `pairs`."""
-    involved = pairs.select(F.explode(F.array("set_id", "earlier_id")).alias("set_id")).distinct()
+    """set_id and place of the later set of each pair that is truly similar."""
+    involved = pairs.select(F.explode(F.array(*pairs.columns)).alias("set_id")).distinct()
     wanted = sets.rows.join(involved, "set_id").groupBy(KEY)
     wanted = wanted.agg(F.collect_list(F.struct("set_id", "line")).alias("sets"))
     with save(sets.in_few_tasks(wanted)) as places:
@@ -250,15 +270,14 @@ def _verified(
             lambda lines: F.transform("sets", lambda s: s.withField("text", lines[s["line"]]))
         )
         fetched = chosen.select(*KEY, F.inline(with_text)).distinct()
-        words = F.array_distinct(_words(F.col("text"))).alias("words")
-        lines = save(sets.in_few_tasks(fetched.select("set_id", *_PLACE, words)))
+        hashes = _word_hashes(F.col("text")).alias("hashes")
+        lines = save(sets.in_few_tasks(fetched.select("set_id", _place_order(), hashes)))
     with lines:
-        earlier = lines.rows.select("set_id", _place_order(), "words")
-        earlier = earlier.toDF("earlier_id", "earlier_place", "earlier_words")
-        both = join_skewed(join_skewed(pairs, earlier, "earlier_id"), lines.rows, "set_id")
-        needed = _ceil_times(
-            F.size("words") + F.size("earlier_words"), similarity / (1 + similarity)
+        shared = F.size(F.array_intersect("src_hashes", "dst_hashes"))
+        sizes = F.size("src_hashes") + F.size("dst_hashes")
+        is_similar = shared >= _ceil_times(sizes, similarity / (1 + similarity))
+        later = join_ends(pairs, lines.rows, "set_id").where(is_similar).selectExpr(
+            "if(src_place > dst_place, src_set_id, dst_set_id) AS set_id",
+            "greatest(src_place, dst_place) AS place",
         )
-        shared = F.size(F.array_intersect("words", "earlier_words"))
-        matched = both.where((F.col("earlier_place") < _place_order()) & (shared >= needed))
-        return save(lines.in_few_tasks(matched.select("set_id", *_PLACE).distinct())).rows
+        return save(lines.in_few_tasks(later.select("set_id", "place.*").distinct())).rows
