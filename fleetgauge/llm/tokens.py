@@ -79,14 +79,16 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the texts' offsets in them. Null is empty."""
         data, text_bounds = text_bytes(texts)
-        is_cut = _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut = _safe_cuts(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         fragments = binary_array(data, cuts).dictionary_encode()
-        encoded = self._encode_each(fragments.dictionary).take(fragments.indices)
-        bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
-        ids = np.insert(encoded.values.to_numpy(), bounds[1:], self._end_id)
-        return ids, bounds + np.arange(len(bounds))
+        encoded = self._encode_each(fragments.dictionary)
+        end = pa.array([[self._end_id]], encoded.type)
+        first_fragments = np.searchsorted(cuts, text_bounds)
+        order = np.insert(fragments.indices.to_numpy(), first_fragments[1:], len(encoded))
+        ids, offsets = _gather(pa.concat_arrays([encoded, end]), order)
+        return ids, offsets[first_fragments + np.arange(len(first_fragments))]
 
     def _encode_each(self, fragments: pa.Array) -> pa.LargeListArray:
         texts = fragments.cast(pa.large_string())
@@ -117,6 +119,16 @@ def encoder_for(vocabulary: str, end_id: int) -> Encoder:
     return Encoder(vocabulary, end_id)
 
 
+def _gather(lists: pa.LargeListArray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists end to end in the given order, and their offsets. Small steps save memory."""
+    offsets = offsets_of(pc.list_value_length(lists).to_numpy()[order])
+    values, step = np.empty(offsets[-1], np.uint32), 1 << 16
+    for start in range(0, len(order), step):
+        taken = lists.take(order[start : start + step]).values.to_numpy()
+        values[offsets[start] : offsets[start] + len(taken)] = taken
+    return values, offsets
+
+
 def _encodes_word_by_word(settings: dict) -> bool:
     splitter = settings.get("pre_tokenizer") or {}
     return (
@@ -126,19 +138,30 @@ def _encodes_word_by_word(settings: dict) -> bool:
         and not settings.get("normalizer")
         and not settings["model"].get("dropout")
         and all(
-            re.fullmatch(r"<[^\s.,]+>", token["content"]) and not token["rstrip"]
+            re.fullmatch(r"<[^\s.,!]+>", token["content"]) and not token["rstrip"]
             for token in settings.get("added_tokens", ())
         )
     )
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Marks blanks and line feeds after a visible character, and stops and commas after a-z."""
-    before, at = data[:-1], data[1:]
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Marks places in UTF-8 text at which a byte-level tokenizer always starts a new token.
+
+    Those are before a blank or line feed that follows a visible character, between such a line feed
+    and a Latin letter, and between a Latin letter and sentence punctuation.
+    """
+    is_ascii_letter = (data | 0x20) - ord("a") < 26
+    # Latin-1 letters are the two bytes from C3 on, but for the times and division signs.
+    begins_accented = (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    is_punctuation = (data == ord(".")) | (data == ord(",")) | (data == ord("!"))
+    is_line_feed = data == ord("\n")
+
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ((at == ord(" ")) | (at == ord("\n"))) & (before > ord(" "))
-    is_cut[1:-1] |= ((at == ord(".")) | (at == ord(","))) & (before - ord("a") < 26)
-    # In UTF-8, white space beyond ASCII is two bytes from C2 on, or three from E1, E2 or E3 on.
+    is_cut[1:-1] = ((data == ord(" ")) | is_line_feed)[1:] & (data[:-1] > ord(" "))
+    # White space beyond ASCII is two bytes from C2 on, or three from E1, E2 or E3 on.
     is_cut[2:-1] &= data[:-2] != 0xC2
-    is_cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    is_cut[3:-1] &= data[:-3] - 0xE1 > 2
+    is_cut[1:-1] |= is_cut[:-2] & is_line_feed[:-1] & (is_ascii_letter | (data == 0xC3))[1:]
+    is_cut[1:-1] |= is_ascii_letter[:-1] & is_punctuation[1:]
+    is_cut[2:-1] |= begins_accented[:-1] & is_punctuation[2:]
     return is_cut

@@ -18,7 +18,7 @@ from fleetgauge.llm.tokens import Encoder, default_tokenizer_file
 from tests.llm.corpora import odd_documents, prose
 
 RUNS = st.integers(0, 64).flatmap(lambda bits: st.lists(st.integers(0, 2**bits - 1), max_size=130))
-FRAGMENTS = [*"aZéß×àяω漢😀.,'1 \n\t\x00\x1c\x85\xa0 　́", "'s", "  ", " the", "<|endoftext|>"]
+FRAGMENTS = [*"aZéß×àяω漢😀.,!÷'1 \n\t\x00\x1c\x85\xa0 　́", "'s", "  ", " the", "<|endoftext|>"]
 
 
 @settings(max_examples=200, deadline=None, database=None)
