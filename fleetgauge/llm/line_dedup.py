@@ -13,20 +13,20 @@ their lowest word hashes. The full join then skips the pairs in which both sets
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from fractions import Fraction
 from functools import partial, reduce
 from operator import or_
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.documents import KEY, apply_findings, keyed_texts, spread
 from fleetgauge.llm.tasks import save
 from fleetgauge.operators.links import join_ends
-from fleetgauge.operators.skew import join_skewed
+from fleetgauge.operators.skew import Transform, join_skewed
 from fleetgauge.session import session_setting
-from fleetgauge.workspace import Checkpoint
 
 # Words are counted in at most 2 ** COUNTER_BITS counters, picked by hash. Sharing one blurs the
 # order of rare words, which can cost time but never a match.
@@ -39,6 +39,7 @@ MAX_FOUNDER_WORDS = 1 << 18
 # The join runs in turns of about this many prefix words, at most `_MAX_TURNS`, to need less disk.
 _WORDS_PER_TURN = 12_000_000
 _MAX_TURNS = 4
+_WORDS_PER_FILE = 2_000_000
 
 # A set of so many words fills one bitmap too densely, and gets a second for half of them.
 _LARGE_SET = 80
@@ -48,11 +49,11 @@ _SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # A cast then keeps the low half of a hash, far more cheaply than a lambda could.
     "spark.sql.ansi.enabled": "false",
-    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(COUNTER_BITS),
 }
+_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
-_SET = ["digest", "size", "bitmap"]
-_FILTERED_BY = ["set_id", "size", "bitmap", "half_bitmap"]
+_SET = ["set_id", "size", "bitmap"]
+_FILTERED_BY = [*_SET, "half_bitmap"]
 _PLACE = [*KEY, "line"]
 
 
@@ -76,17 +77,19 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     with ExitStack() as stack:
         for key, value in _SETTINGS.items():
             stack.enter_context(session_setting(docs.sparkSession, key, value))
-        with save(_word_sets(texts)) as lines:
-            sets = save(_distinct_sets(lines, similarity), words=F.sum(F.size("prefix")))
-            stack.enter_context(sets)
-            firsts = sets.rows.where("copies > 1").select(*_SET, F.struct(*_PLACE).alias("first"))
-            again = join_skewed(lines.rows, firsts, _SET).where(F.struct(*_PLACE) != F.col("first"))
-            same = save(lines.in_few_tasks(again.select(_PLACE).distinct())).rows
-        verify = partial(_later_of_matches, texts, sets, similarity)
-        founders = _founder_words(sets.rows)
-        with_founders = _candidates(_prefix_words(sets.rows), founders, similarity)
-        settled = verify(save(sets.in_few_tasks(with_founders)).rows)
-        others = verify(reduce(DataFrame.union, _all_pairs(sets, settled, founders, similarity)))
+        with _cached(_word_sets(texts)) as lines:
+            sets = stack.enter_context(_cached(_distinct_sets(lines, similarity)))
+            prefix_words = sets.agg(F.sum(_prefix_size(similarity))).first()[0] or 0
+            firsts = sets.where("copies > 1").select(*_SET, F.struct(*_PLACE).alias("first"))
+            again = join_skewed(lines, firsts, _SET).where(F.struct(*_PLACE) != F.col("first"))
+            keep = partial(_save_findings, prefix_words)
+            same = keep(again.select(_PLACE).distinct())
+        verify = partial(_later_of_matches, texts, sets, similarity, keep)
+        founders = _founder_words(sets)
+        settled = verify(keep(_candidates(_prefix_words(sets), founders, similarity)))
+        turns = min(_MAX_TURNS, prefix_words // _WORDS_PER_TURN + 1)
+        pairs = map(keep, _all_pairs(sets, settled, founders, similarity, turns))
+        others = verify(reduce(DataFrame.union, pairs))
     similar = settled.union(others).distinct().select(*_PLACE, F.lit(False))
     return same.withColumn("same_words", F.lit(True)).union(similar)
 
@@ -123,6 +126,21 @@ def remove_repeated_lines(
     return apply_findings(docs, save(removed).rows, shortened)
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows with arrays, which Parquet writes slowly. A lost part is computed again."""
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist(blocking=True)
+
+
+def _save_findings(prefix_words: int, rows: DataFrame) -> DataFrame:
+    """Save a result that is far smaller than the corpus, in a number of files that suits it."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return save(rows.coalesce(max(cores, prefix_words // _WORDS_PER_FILE))).rows
+
+
 def _with_lines(use: Callable[[Column], Column]) -> Column:
     """Split the text once, however often a lambda in `use` looks at its lines."""
     return F.transform(F.array(F.split("text", "\n")), use)[0]
@@ -140,6 +158,11 @@ def _ceil_times(count: Column, factor: Fraction) -> Column:
     return F.call_function("div", scaled, F.lit(factor.denominator)).cast("int")
 
 
+def _prefix_size(overlap: Fraction) -> Column:
+    """So many first words of a set hold one that is shared, if `overlap` of all its words are."""
+    return F.col("size") - _ceil_times(F.col("size"), overlap) + 1
+
+
 def _place_order() -> Column:
     return F.struct(F.isnull("doc_id").alias("no_id"), *_PLACE).alias("place")
 
@@ -148,7 +171,7 @@ def _word_sets(texts: DataFrame) -> DataFrame:
     """The place of each line with words, their short hashes, and what summarises the set."""
     lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "text"))
     lines = (
-        lines.where(F.col("text").rlike(r"[^ \t-\r]"))
+        lines.where(F.ltrim("text", F.lit(" \t\r\v\f")) != "")
         .select(*_PLACE, F.sort_array(_word_hashes(F.col("text"))).alias("hashes"))
         .withColumn("words", F.col("hashes").cast("array<int>"))
     )
@@ -158,7 +181,7 @@ def _word_sets(texts: DataFrame) -> DataFrame:
     return lines.select(
         *_PLACE,
         "words",
-        F.xxhash64("hashes").alias("digest"),
+        F.xxhash64("hashes").alias("set_id"),
         F.size("hashes").alias("size"),
         F.expr(flips("1L")).alias("bitmap"),
         half_bitmap.alias("half_bitmap"),
@@ -166,34 +189,34 @@ def _word_sets(texts: DataFrame) -> DataFrame:
     )
 
 
-def _word_counts(lines: Checkpoint) -> tuple[Column, int]:
+def _word_counts(lines: DataFrame) -> tuple[Column, int]:
     """An array with the counter of every word hash, as a scalar subquery, and its length."""
-    length = 1 << min(COUNTER_BITS, lines.count.bit_length() + 3)
-    words = lines.rows.select(F.explode("words").alias("word"))
+    length = 1 << min(COUNTER_BITS, lines.count().bit_length() + 3)
+    words = lines.select(F.explode("words").alias("word"))
     counted = words.groupBy(F.col("word").bitwiseAND(length - 1).alias("id")).count()
     # Every counter starts at one, so that the array has no holes.
     counters = counted.union(words.sparkSession.range(length).select("id", F.lit(1))).groupBy("id")
     # A count is kept on a logarithmic scale in the upper half of a long, above the word's hash.
     steps = F.shiftleft(F.floor(16 * F.log2(F.sum("count"))), 33).alias("steps")
     entries = F.sort_array(F.collect_list(F.struct("id", "steps")))
-    return save(counters.agg(steps).agg(entries["steps"].alias("steps"))).rows.scalar(), length
+    with session_setting(lines.sparkSession, _FAST_MAP_BITS, str(COUNTER_BITS)):
+        return save(counters.agg(steps).agg(entries["steps"].alias("steps"))).rows.scalar(), length
 
 
-def _distinct_sets(lines: Checkpoint, similarity: Fraction) -> DataFrame:
-    """Each set once, at its first place, with a set_id, its copies and its rarest words."""
+def _distinct_sets(lines: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each set once, at its first place, with its copies and its rarest words."""
     counts, length = _word_counts(lines)
     # Spark sorts an array without boxing it only if it knows that none of it is null.
     by_rarity = f"sort_array(transform(words, w -> coalesce(counts[w & {length - 1}] + w, 0L)))"
-    prefix_size = F.col("size") - _ceil_times(F.col("size"), similarity) + 1
-    prefix = F.slice(F.expr(by_rarity), 1, prefix_size).cast("array<int>").alias("prefix")
+    rarest = F.slice(F.expr(by_rarity), 1, _prefix_size(similarity))
+    prefix = rarest.cast("array<int>").alias("prefix")
     return (
-        lines.rows.withColumn("counts", counts)
+        lines.withColumn("counts", counts)
         .select(*_SET, F.struct(_place_order(), "half_bitmap", "family", prefix).alias("details"))
         .groupBy(_SET)
         .agg(F.min("details").alias("first"), F.count("*").alias("copies"))
         .select(*_SET, "copies", "first.place.*", "first.*")
         .drop("place", "no_id")
-        .withColumn("set_id", F.monotonically_increasing_id())
     )
 
 
@@ -233,51 +256,49 @@ def _candidates(a: DataFrame, b: DataFrame, similarity: Fraction, *others: str)
 
 
 def _all_pairs(
-    sets: Checkpoint, settled: DataFrame, founders: DataFrame, similarity: Fraction
+    sets: DataFrame, settled: DataFrame, founders: DataFrame, similarity: Fraction, turns: int
 ) -> Iterator[DataFrame]:
     """The candidates with at least one set that is not `settled`, in turns.
 
     Under a founder's word the settled sets are indexed apart, where only the others look for them.
     """
-    marked = sets.rows.join(settled.selectExpr("set_id", "true AS settled"), "set_id", "left")
+    known_by = ["set_id", "text_hash"]
+    marked = sets.join(settled.selectExpr(*known_by, "true AS settled"), known_by, "left")
     crowded = F.broadcast(founders.selectExpr("word", "true AS crowded").distinct())
     words = _prefix_words(marked, "settled").join(crowded, "word", "left").fillna(False)
     lanes = F.expr("if(crowded AND NOT settled, array(0L, 1L), array(0L))")
     probes = words.withColumn("lane", F.explode(lanes))
     # The smaller set of a pair overlaps by a larger share, so fewer of its words are indexed.
-    overlap = _ceil_times(F.col("size"), 2 * similarity / (1 + similarity))
-    index = words.where(F.col("position") <= F.col("size") - overlap)
+    index = words.where(F.col("position") < _prefix_size(2 * similarity / (1 + similarity)))
     index = index.withColumn("lane", F.expr("bigint(crowded AND settled)"))
     wanted = "(b.size, b.set_id) < (a.size, a.set_id)", "NOT (a.settled AND b.settled)"
-
-    turns = min(_MAX_TURNS, (sets.figures["words"] or 0) // _WORDS_PER_TURN + 1)
     for turn in range(turns):
         sides = (side.where(F.pmod("word", F.lit(turns)) == turn) for side in (probes, index))
         sides = (side.withColumn("word", F.expr("2L * word + lane")) for side in sides)
-        yield save(sets.in_few_tasks(_candidates(*sides, similarity, *wanted))).rows
+        yield _candidates(*sides, similarity, *wanted)
 
 
 def _later_of_matches(
-    texts: DataFrame, sets: Checkpoint, similarity: Fraction, pairs: DataFrame
+    texts: DataFrame, sets: DataFrame, similarity: Fraction, keep: Transform, pairs: DataFrame
 ) -> DataFrame:
     """set_id and place of the later set of each pair that is truly similar."""
     involved = pairs.select(F.explode(F.array(*pairs.columns)).alias("set_id")).distinct()
-    wanted = sets.rows.join(involved, "set_id").groupBy(KEY)
-    wanted = wanted.agg(F.collect_list(F.struct("set_id", "line")).alias("sets"))
-    with save(sets.in_few_tasks(wanted)) as places:
-        chosen = apply_findings(texts, places.rows, lambda found: {"sets": found["sets"]}, "inner")
-        with_text = _with_lines(
-            lambda lines: F.transform("sets", lambda s: s.withField("text", lines[s["line"]]))
-        )
-        fetched = chosen.select(*KEY, F.inline(with_text)).distinct()
-        hashes = _word_hashes(F.col("text")).alias("hashes")
-        lines = save(sets.in_few_tasks(fetched.select("set_id", _place_order(), hashes)))
-    with lines:
-        shared = F.size(F.array_intersect("src_hashes", "dst_hashes"))
-        sizes = F.size("src_hashes") + F.size("dst_hashes")
-        is_similar = shared >= _ceil_times(sizes, similarity / (1 + similarity))
-        later = join_ends(pairs, lines.rows, "set_id").where(is_similar).selectExpr(
-            "if(src_place > dst_place, src_set_id, dst_set_id) AS set_id",
-            "greatest(src_place, dst_place) AS place",
-        )
-        return save(lines.in_few_tasks(later.select("set_id", "place.*").distinct())).rows
+    by_document = sets.join(involved, "set_id").groupBy(KEY)
+    wanted = keep(by_document.agg(F.collect_list(F.struct("set_id", "line")).alias("sets")))
+    chosen = apply_findings(texts, wanted, lambda found: {"sets": found["sets"]}, "inner")
+    with_text = _with_lines(
+        lambda lines: F.transform("sets", lambda s: s.withField("text", lines[s["line"]]))
+    )
+    fetched = chosen.select(*KEY, F.inline(with_text)).distinct()
+    lines = keep(
+        fetched.select("set_id", _place_order(), _word_hashes(F.col("text")).alias("words"))
+    )
+
+    shared = F.size(F.array_intersect("src_words", "dst_words"))
+    needed = _ceil_times(F.size("src_words") + F.size("dst_words"), similarity / (1 + similarity))
+    matches = join_ends(pairs, lines, "set_id").where(shared >= needed)
+    later = matches.selectExpr(
+        "if(src_place > dst_place, src_set_id, dst_set_id) AS set_id",
+        "greatest(src_place, dst_place) AS place",
+    )
+    return keep(later.select("set_id", "place.*").distinct())
