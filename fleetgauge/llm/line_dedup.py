@@ -17,6 +17,7 @@ from contextlib import ExitStack, contextmanager
 from fractions import Fraction
 from functools import partial, reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -25,15 +26,19 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.documents import KEY, apply_findings, keyed_texts, spread
 from fleetgauge.llm.tasks import save
 from fleetgauge.operators.links import join_ends
-from fleetgauge.operators.skew import Transform, join_skewed
+from fleetgauge.operators.skew import join_skewed
 from fleetgauge.session import session_setting
+from fleetgauge.workspace import Checkpoint
 
 # Words are counted in at most 2 ** COUNTER_BITS counters, picked by hash. Sharing one blurs the
 # order of rare words, which can cost time but never a match.
 COUNTER_BITS = 19
 
-# So many sets make a family. The founders' prefix words are broadcast, up to a fixed number.
+# So many sets that agree in so many lowest hashes make a family.
 FAMILY_SETS = 32
+FAMILY_HASHES = 4
+
+# The founders' prefix words are broadcast, up to this number.
 MAX_FOUNDER_WORDS = 1 << 18
 
 # The join runs in turns of about this many prefix words, at most `_MAX_TURNS`, to need less disk.
@@ -42,7 +47,7 @@ _MAX_TURNS = 4
 _WORDS_PER_FILE = 2_000_000
 
 # A set of so many words fills one bitmap too densely, and gets a second for half of them.
-_LARGE_SET = 80
+LARGE_SET = 80
 
 _SETTINGS = {
     # Java lower-cases three times as fast as ICU.
@@ -57,7 +62,22 @@ _FILTERED_BY = [*_SET, "half_bitmap"]
 _PLACE = [*KEY, "line"]
 
 
-def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+class WordSteps(NamedTuple):
+    """The two steps that touch every word. `arrow_word_sets` has a faster pair than the built-in.
+
+    `word_sets` gives each line with words its place, the `words` in any form, a set_id that equal
+    sets share, size, family, a bitmap in which each word flips the bit that its hash names, and for
+    large sets a half_bitmap of the words with a negative hash. `with_prefixes` counts the words of
+    all lines and puts each line's rarest, as the integer array `prefix`, in their place.
+    """
+
+    word_sets: Callable[[DataFrame], DataFrame]
+    with_prefixes: Callable[[DataFrame, Column, int], DataFrame]
+
+
+def repeated_lines(
+    docs: DataFrame, threshold: float = 0.8, steps: WordSteps | None = None
+) -> DataFrame:
     """doc_id, text_hash, line (from 0) and same_words for each line that has an earlier match.
 
     Lines end at line feeds, and words at ASCII white space. Two lines match if the Jaccard
@@ -73,29 +93,34 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     similarity = Fraction(threshold).limit_denominator(10_000)
-    texts = spread(keyed_texts(docs), *KEY)
+    texts, steps = spread(keyed_texts(docs), *KEY), steps or WordSteps(_word_sets, _with_prefixes)
     with ExitStack() as stack:
         for key, value in _SETTINGS.items():
             stack.enter_context(session_setting(docs.sparkSession, key, value))
-        with _cached(_word_sets(texts)) as lines:
-            sets = stack.enter_context(_cached(_distinct_sets(lines, similarity)))
+        with _cached(steps.word_sets(texts)) as lines:
+            counters = 1 << min(COUNTER_BITS, lines.count().bit_length() + 3)
+            ranked = steps.with_prefixes(lines, _prefix_size(similarity), counters)
+            sets = stack.enter_context(_cached(_distinct_sets(ranked)))
             prefix_words = sets.agg(F.sum(_prefix_size(similarity))).first()[0] or 0
             firsts = sets.where("copies > 1").select(*_SET, F.struct(*_PLACE).alias("first"))
             again = join_skewed(lines, firsts, _SET).where(F.struct(*_PLACE) != F.col("first"))
             keep = partial(_save_findings, prefix_words)
-            same = keep(again.select(_PLACE).distinct())
+            same = keep(again.select(_PLACE).distinct()).rows
         verify = partial(_later_of_matches, texts, sets, similarity, keep)
         founders = _founder_words(sets)
-        settled = verify(keep(_candidates(_prefix_words(sets), founders, similarity)))
+        settled = verify(keep(_candidates(_prefix_words(sets), founders, similarity)).rows)
         turns = min(_MAX_TURNS, prefix_words // _WORDS_PER_TURN + 1)
         pairs = map(keep, _all_pairs(sets, settled, founders, similarity, turns))
-        others = verify(reduce(DataFrame.union, pairs))
+        others = verify(reduce(DataFrame.union, (turn.rows for turn in pairs)))
     similar = settled.union(others).distinct().select(*_PLACE, F.lit(False))
     return same.withColumn("same_words", F.lit(True)).union(similar)
 
 
 def remove_repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, with_counts: bool = False
+    docs: DataFrame,
+    threshold: float = 0.8,
+    with_counts: bool = False,
+    steps: WordSteps | None = None,
 ) -> DataFrame:
     """Every row of `docs`, with its `repeated_lines` taken out of the text.
 
@@ -103,7 +128,7 @@ def remove_repeated_lines(
     they are. `with_counts` sets n_lines, n_same and n_similar: the lines that the text had, and
     those removed for an equal and for a similar set of words.
     """
-    repeats = repeated_lines(docs, threshold).groupBy(KEY)
+    repeats = repeated_lines(docs, threshold, steps).groupBy(KEY)
     removed = repeats.agg(
         F.array_agg("line").alias("lines"), F.count_if("same_words").alias("same")
     )
@@ -135,10 +160,10 @@ def _cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist(blocking=True)
 
 
-def _save_findings(prefix_words: int, rows: DataFrame) -> DataFrame:
+def _save_findings(prefix_words: int, rows: DataFrame) -> Checkpoint:
     """Save a result that is far smaller than the corpus, in a number of files that suits it."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return save(rows.coalesce(max(cores, prefix_words // _WORDS_PER_FILE))).rows
+    return save(rows.coalesce(max(cores, prefix_words // _WORDS_PER_FILE)))
 
 
 def _with_lines(use: Callable[[Column], Column]) -> Column:
@@ -168,16 +193,14 @@ def _place_order() -> Column:
 
 
 def _word_sets(texts: DataFrame) -> DataFrame:
-    """The place of each line with words, their short hashes, and what summarises the set."""
     lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "text"))
     lines = (
         lines.where(F.ltrim("text", F.lit(" \t\r\v\f")) != "")
         .select(*_PLACE, F.sort_array(_word_hashes(F.col("text"))).alias("hashes"))
         .withColumn("words", F.col("hashes").cast("array<int>"))
     )
-    # Each word flips the bit that its hash names; in the half bitmap, only a negative hash does.
     flips = "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft({}, word))".format
-    half_bitmap = F.when(F.size("hashes") >= _LARGE_SET, F.expr(flips("if(word < 0, 1L, 0L)")))
+    half_bitmap = F.when(F.size("hashes") >= LARGE_SET, F.expr(flips("if(word < 0, 1L, 0L)")))
     return lines.select(
         *_PLACE,
         "words",
@@ -185,34 +208,46 @@ def _word_sets(texts: DataFrame) -> DataFrame:
         F.size("hashes").alias("size"),
         F.expr(flips("1L")).alias("bitmap"),
         half_bitmap.alias("half_bitmap"),
-        F.hash(F.slice("hashes", 1, 4)).alias("family"),
+        F.hash(F.slice("hashes", 1, FAMILY_HASHES)).alias("family"),
     )
 
 
-def _word_counts(lines: DataFrame) -> tuple[Column, int]:
-    """An array with the counter of every word hash, as a scalar subquery, and its length."""
-    length = 1 << min(COUNTER_BITS, lines.count().bit_length() + 3)
+def _with_prefixes(lines: DataFrame, prefix_size: Column, counters: int) -> DataFrame:
     words = lines.select(F.explode("words").alias("word"))
-    counted = words.groupBy(F.col("word").bitwiseAND(length - 1).alias("id")).count()
-    # Every counter starts at one, so that the array has no holes.
-    counters = counted.union(words.sparkSession.range(length).select("id", F.lit(1))).groupBy("id")
     # A count is kept on a logarithmic scale in the upper half of a long, above the word's hash.
-    steps = F.shiftleft(F.floor(16 * F.log2(F.sum("count"))), 33).alias("steps")
-    entries = F.sort_array(F.collect_list(F.struct("id", "steps")))
+    steps = F.shiftleft(F.floor(16 * F.log2(F.count("*"))), 33)
+    counted = words.groupBy(F.col("word").bitwiseAND(counters - 1)).agg(steps)
     with session_setting(lines.sparkSession, _FAST_MAP_BITS, str(COUNTER_BITS)):
-        return save(counters.agg(steps).agg(entries["steps"].alias("steps"))).rows.scalar(), length
+        lines = lines.withColumn("counts", _lookup_table(counted, counters))
+    # Spark sorts an array without boxing it only if it knows that none of it is null.
+    by_rarity = f"sort_array(transform(words, w -> coalesce(counts[w & {counters - 1}] + w, 0L)))"
+    prefix = F.slice(F.expr(by_rarity), 1, prefix_size).cast("array<int>")
+    return lines.select(*lines.drop("words", "counts").columns, prefix.alias("prefix"))
 
 
-def _distinct_sets(lines: DataFrame, similarity: Fraction) -> DataFrame:
-    """Each set once, at its first place, with its copies and its rarest words."""
-    counts, length = _word_counts(lines)
-    # Spark sorts an array without boxing it only if it knows that none of it is null.
-    by_rarity = f"sort_array(transform(words, w -> coalesce(counts[w & {length - 1}] + w, 0L)))"
-    rarest = F.slice(F.expr(by_rarity), 1, _prefix_size(similarity))
-    prefix = rarest.cast("array<int>").alias("prefix")
+def _lookup_table(entries: DataFrame, length: int) -> Column:
+    """Rows of an index and a long as one array of bounded `length`, with zeros in its holes."""
+    zeros = entries.sparkSession.range(length).withColumn("value", F.lit(0))
+    dense = zeros.union(entries).groupBy("id").agg(F.sum("value").alias("value"))
+    values = F.sort_array(F.collect_list(F.struct("id", "value")))["value"]
+    return save(dense.agg(values.alias("values"))).rows.scalar()
+
+
+def _may_be_among(wanted: Checkpoint) -> Column:
+    """A one-hash Bloom filter on text_hash, to spare most other texts the shuffle of a join."""
+    if wanted.fits_broadcast():
+        return F.lit(True)
+    length = 1 << min(COUNTER_BITS, wanted.count.bit_length())
+    index = F.expr(f"int(shiftright(text_hash, 6) & {length - 1})")
+    bit = F.expr("shiftleft(1L, int(text_hash & 63))")
+    table = _lookup_table(wanted.rows.groupBy(index).agg(F.bit_or(bit)), length)
+    return F.get(table, index).bitwiseAND(bit) != 0
+
+
+def _distinct_sets(lines: DataFrame) -> DataFrame:
+    """Each set once, at its first place, with the number of its copies."""
     return (
-        lines.withColumn("counts", counts)
-        .select(*_SET, F.struct(_place_order(), "half_bitmap", "family", prefix).alias("details"))
+        lines.withColumn("details", F.struct(_place_order(), "half_bitmap", "family", "prefix"))
         .groupBy(_SET)
         .agg(F.min("details").alias("first"), F.count("*").alias("copies"))
         .select(*_SET, "copies", "first.place.*", "first.*")
@@ -279,13 +314,18 @@ def _all_pairs(
 
 
 def _later_of_matches(
-    texts: DataFrame, sets: DataFrame, similarity: Fraction, keep: Transform, pairs: DataFrame
+    texts: DataFrame,
+    sets: DataFrame,
+    similarity: Fraction,
+    keep: Callable[[DataFrame], Checkpoint],
+    pairs: DataFrame,
 ) -> DataFrame:
     """set_id and place of the later set of each pair that is truly similar."""
     involved = pairs.select(F.explode(F.array(*pairs.columns)).alias("set_id")).distinct()
     by_document = sets.join(involved, "set_id").groupBy(KEY)
     wanted = keep(by_document.agg(F.collect_list(F.struct("set_id", "line")).alias("sets")))
-    chosen = apply_findings(texts, wanted, lambda found: {"sets": found["sets"]}, "inner")
+    likely = texts.where(_may_be_among(wanted))
+    chosen = apply_findings(likely, wanted.rows, lambda found: {"sets": found["sets"]}, "inner")
     with_text = _with_lines(
         lambda lines: F.transform("sets", lambda s: s.withField("text", lines[s["line"]]))
     )
@@ -296,9 +336,9 @@ def _later_of_matches(
 
     shared = F.size(F.array_intersect("src_words", "dst_words"))
     needed = _ceil_times(F.size("src_words") + F.size("dst_words"), similarity / (1 + similarity))
-    matches = join_ends(pairs, lines, "set_id").where(shared >= needed)
+    matches = join_ends(pairs, lines.rows, "set_id").where(shared >= needed)
     later = matches.selectExpr(
         "if(src_place > dst_place, src_set_id, dst_set_id) AS set_id",
         "greatest(src_place, dst_place) AS place",
     )
-    return keep(later.select("set_id", "place.*").distinct())
+    return keep(later.select("set_id", "place.*").distinct()).rows

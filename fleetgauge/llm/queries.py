@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import warc
+from fleetgauge.llm.arrow_word_sets import WITH_ARROW
 from fleetgauge.llm.line_dedup import remove_repeated_lines
 from fleetgauge.llm.main_text import extract_main_text
 from fleetgauge.llm.packing import cut_pieces, pack
@@ -75,7 +76,7 @@ def stored_token_ids(spark: SparkSession, folder: str, out_dir: str | None = Non
 def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each text without the lines that repeat earlier ones, and how many those were."""
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
-    return remove_repeated_lines(docs, LINE_SIMILARITY, with_counts=True)
+    return remove_repeated_lines(docs, LINE_SIMILARITY, with_counts=True, steps=WITH_ARROW)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

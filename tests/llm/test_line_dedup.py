@@ -8,6 +8,7 @@ from fractions import Fraction
 import pytest
 
 from fleetgauge.llm import line_dedup, tasks
+from fleetgauge.llm.arrow_word_sets import WITH_ARROW
 from fleetgauge.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpora import VOCABULARY, bag, edited, odd_documents, prose
 
@@ -29,8 +30,15 @@ def compare_all_lines(rows, threshold: Fraction) -> Counter:
     return Counter((row[0], *results[row]) for row in rows)
 
 
+@pytest.fixture(params=[None, WITH_ARROW], ids=["built_in", "arrow"])
+def steps(request):
+    return request.param
+
+
 @pytest.mark.parametrize(("threshold", "family_sets"), [("4/5", 64), ("4/5", 2), ("1/2", 8)])
-def test_removal_matches_a_comparison_of_all_lines(documents, monkeypatch, threshold, family_sets):
+def test_removal_matches_a_comparison_of_all_lines(
+    documents, monkeypatch, steps, threshold, family_sets
+):
     monkeypatch.setattr(line_dedup, "FAMILY_SETS", family_sets)
     monkeypatch.setattr(line_dedup, "_WORDS_PER_TURN", 3000)
     rng = random.Random(4)
@@ -40,7 +48,7 @@ def test_removal_matches_a_comparison_of_all_lines(documents, monkeypatch, thres
     rng.shuffle(lines)
     rows = [(1000 - i, "\n".join(lines[i : i + 7])) for i in range(0, len(lines), 7)]
     rows += odd_documents()
-    result = remove_repeated_lines(documents(rows), float(Fraction(threshold)), with_counts=True)
+    result = remove_repeated_lines(documents(rows), float(Fraction(threshold)), True, steps)
     assert bag(result) == compare_all_lines(rows, Fraction(threshold))
 
 
@@ -71,5 +79,6 @@ def test_a_family_of_near_copies_takes_linear_work_and_no_python(documents, monk
     assert not any(re.search("Python|Pandas|Arrow", plan.toString()) for _, plan in saved)
 
 
-def test_an_empty_table_stays_empty(documents):
-    assert remove_repeated_lines(documents([])).count() == 0
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, " \n")]])
+def test_a_table_without_words_stays_as_it_is(documents, steps, rows):
+    assert bag(remove_repeated_lines(documents(rows), steps=steps)) == Counter(rows)
