@@ -25,6 +25,8 @@ from fleetgauge.llm.words import BETWEEN_WHITE_SPACE, Words, binary_array, text_
 _BATCH_BYTES = 1 << 19
 _HASH_BITS_IN_KEY = np.uint64(44)
 
+_STRIPE_COUNTERS = 4096
+
 
 def _word_sets(texts: DataFrame) -> DataFrame:
     return map_batches(
@@ -36,13 +38,15 @@ def _word_sets(texts: DataFrame) -> DataFrame:
 
 
 def _with_prefixes(lines: DataFrame, prefix_size: Column, counters: int) -> DataFrame:
-    counted = map_batches(lines.select("words"), partial(_count, counters), "id long, count long")
-    totals = counted.groupBy("id").sum("count").toArrow()
-    steps = np.zeros(counters, np.uint16)
-    steps[totals[0].to_numpy()] = 16 * np.log2(totals[1].to_numpy())
+    context, schema = lines.sparkSession.sparkContext, "stripe long, counts binary"
+    # Each core counts into one array, and the arrays are added up stripe by stripe.
+    words = lines.select("words").coalesce(context.defaultParallelism)
+    stripes = map_batches(words, partial(_count, counters), schema).groupBy("stripe")
+    totals = b"".join(row.counts for row in sorted(stripes.applyInArrow(_add_up, schema).collect()))
+    steps = (16 * np.log2(np.frombuffer(totals, np.int64) + 1)).astype(np.uint16)
     return map_batches(
         lines.withColumn("prefix_size", prefix_size),
-        partial(_add_prefixes, lines.sparkSession.sparkContext.broadcast(steps)),
+        partial(_add_prefixes, context.broadcast(steps)),
         f"{lines.drop('words').schema.toDDL()}, prefix array<int>",
     )
 
@@ -89,7 +93,13 @@ def _count(counters: int, batches: Batches) -> Batches:
     counts = np.zeros(counters, np.int64)
     for batch in batches:
         np.add.at(counts, text_bytes(batch["words"])[0].view(np.uint32) & (counters - 1), 1)
-    yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
+    stripes = [stripe.tobytes() for stripe in np.split(counts, -(-counters // _STRIPE_COUNTERS))]
+    yield pa.record_batch({"stripe": range(len(stripes)), "counts": stripes})
+
+
+def _add_up(stripes: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(counts.as_buffer(), np.int64) for counts in stripes["counts"])
+    return pa.table({"stripe": stripes["stripe"][:1], "counts": [total.tobytes()]})
 
 
 def _add_prefixes(steps: Broadcast[np.ndarray], batches: Batches) -> Batches:

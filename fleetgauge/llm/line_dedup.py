@@ -307,9 +307,10 @@ def _all_pairs(
     index = words.where(F.col("position") < _prefix_size(2 * similarity / (1 + similarity)))
     index = index.withColumn("lane", F.expr("bigint(crowded AND settled)"))
     wanted = "(b.size, b.set_id) < (a.size, a.set_id)", "NOT (a.settled AND b.settled)"
+    in_lane = F.expr(f"2 * (word & {2**32 - 1}) + lane")
     for turn in range(turns):
         sides = (side.where(F.pmod("word", F.lit(turns)) == turn) for side in (probes, index))
-        sides = (side.withColumn("word", F.expr("2L * word + lane")) for side in sides)
+        sides = (side.withColumn("word", in_lane) for side in sides)
         yield _candidates(*sides, similarity, *wanted)
 
 
