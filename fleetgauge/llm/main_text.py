@@ -32,9 +32,9 @@ def _names(names: str) -> frozenset[str]:
 # HTML elements by their part in a page.
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _UNSEEN = _names("script style title template noscript iframe object svg button select textarea")
-_FURNITURE = _names("nav menu header footer aside form dialog")
+_FURNITURE = _names("nav menu header footer aside dialog")
 _ARTICLES = _names("article main")
-_CONTAINERS = _ARTICLES | _FURNITURE | _names("html body div section center td")
+_CONTAINERS = _ARTICLES | _FURNITURE | _names("html body div section center td form")
 _BLOCKS = _CONTAINERS | _names(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption address details "
     "summary fieldset table caption tr th br hr"
@@ -100,6 +100,7 @@ class _Element:
     is_furniture: bool = False
     is_link: bool = False
     is_heading: bool = False
+    is_form: bool = False
     region: _Element | None = None
 
 
@@ -112,7 +113,7 @@ class _Line:
 
     @property
     def is_furniture(self) -> bool:
-        return self.element.is_furniture
+        return self.element.is_furniture or self.element.is_form
 
     def belongs_to(self, regions: set[_Element]) -> bool:
         is_link_list = not self.prose and not self.element.is_heading
@@ -153,6 +154,8 @@ class _LineReader(HTMLParser):
             is_furniture,
             parent.is_link or (tag == "a" and any(name == "href" for name, _ in attrs)),
             parent.is_heading or tag in ("h1", "h2", "h3"),
+            # Some site generators wrap the whole page, article and all, in one form.
+            tag == "form" or (parent.is_form and tag not in _ARTICLES),
             parent.region,
         )
         if tag in _ARTICLES or (tag in _CONTAINERS and parent.region.tag not in _ARTICLES):

@@ -38,6 +38,13 @@ def test_furniture_goes_however_long_it_is(furniture, container):
     assert main_text(page) == f"Title\n{LONG}\nYes."
 
 
+def test_an_article_survives_a_form_around_the_whole_page():
+    comments = f'<div class="comments"><article><p>{LONG * 2}</p></article></div>'
+    article = f"<article><h1>Title</h1><p>{LONG}</p></article>"
+    page = f"<body><form><nav>{LINKS}</nav><p>Sign in.</p>{article}{comments}</form></body>"
+    assert main_text(page) == f"Title\n{LONG}"
+
+
 def test_ratios_alone_find_the_content_among_unnamed_containers():
     side = "<div>" + "<p><span><i>Weather</i></span> <b>fine</b></p>" * 4 + "</div>"
     content = f"<div><h2>Title</h2><p>{LONG}</p><p>Short.</p><p>{LONG}</p><p>End.</p></div>"
