@@ -92,9 +92,7 @@ def drop_near_duplicates(
 
 
 def fingerprint_links(distinct: DataFrame, count: int, max_distance: int) -> DataFrame:
-    """src_id and dst_id: links among `count` distinct fingerprints that connect exactly those that
-
-    chains of near ones do.
+    """src_id and dst_id: enough links among `count` distinct fingerprints to join all near ones.
 
     A shard that a dense cluster of fingerprints crowds is unfolded before the shuffle and dealt
     out by whole variants, none of which can draw more rows than a ball has members.
