@@ -54,6 +54,8 @@ _SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # A cast then keeps the low half of a hash, far more cheaply than a lambda could.
     "spark.sql.ansi.enabled": "false",
+    # The cached tables hold mostly hashes, on which Spark would try every encoding in vain.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 _FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
@@ -172,8 +174,9 @@ def _with_lines(use: Callable[[Column], Column]) -> Column:
 
 
 def _word_hashes(line: Column) -> Column:
-    has_other_space = reduce(or_, (line.contains(space) for space in "\t\r\v\f"))
-    blanked = F.when(has_other_space, F.regexp_replace(line, r"[\t-\r]", " ")).otherwise(line)
+    # Spark searches bytes faster than text, and splits at a blank faster than at a pattern.
+    found = (F.contains(line.cast("binary"), F.lit(bytes([space]))) for space in b"\t\r\v\f")
+    blanked = F.when(reduce(or_, found), F.regexp_replace(line, r"[\t-\r]", " ")).otherwise(line)
     hashes = F.transform(F.split(F.lower(blanked), " "), lambda word: F.xxhash64(word))
     return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
@@ -331,15 +334,16 @@ def _later_of_matches(
         lambda lines: F.transform("sets", lambda s: s.withField("text", lines[s["line"]]))
     )
     fetched = chosen.select(*KEY, F.inline(with_text)).distinct()
-    lines = keep(
-        fetched.select("set_id", _place_order(), _word_hashes(F.col("text")).alias("words"))
-    )
+    words = _word_hashes(F.col("text")).alias("words")
 
     shared = F.size(F.array_intersect("src_words", "dst_words"))
     needed = _ceil_times(F.size("src_words") + F.size("dst_words"), similarity / (1 + similarity))
-    matches = join_ends(pairs, lines.rows, "set_id").where(shared >= needed)
-    later = matches.selectExpr(
-        "if(src_place > dst_place, src_set_id, dst_set_id) AS set_id",
-        "greatest(src_place, dst_place) AS place",
-    )
-    return keep(later.select("set_id", "place.*").distinct()).rows
+    with _cached(fetched.select("set_id", _place_order(), words)) as lines:
+        # Filling the cache first keeps the two joins from each computing it.
+        lines.count()
+        matches = join_ends(pairs, lines, "set_id").where(shared >= needed)
+        later = matches.selectExpr(
+            "if(src_place > dst_place, src_set_id, dst_set_id) AS set_id",
+            "greatest(src_place, dst_place) AS place",
+        )
+        return keep(later.select("set_id", "place.*").distinct()).rows
