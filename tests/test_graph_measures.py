@@ -182,15 +182,12 @@ def test_peeling_a_chain_off_a_mesh_writes_only_the_chain(spark, monkeypatch):
     assert max(state.count for state in written[2:]) <= CHAIN_END - MESH_SIZE
 
 
-def test_a_deep_search_ends_in_one_table(spark):
-    def folders() -> set[str]:
-        return set(Storage(spark).glob(f"{workspace.shared_folder(spark)}/*"))
-
-    before = folders()
+def test_a_deep_search_ends_in_one_table(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(workspace, "shared_folder", lambda spark: str(tmp_path))
     hops = connectivity.hop_distances(
         topology(spark, range(CHAIN_END), MESH_WITH_CHAIN), spark.range(1)
     )
     in_mesh = [(vertex, 1, 0) for vertex in range(1, MESH_SIZE)]
     on_chain = [(v, v - MESH_SIZE + 2, v - 1) for v in range(MESH_SIZE, CHAIN_END)]
     assert_rows(hops, [(0, 0, None), *in_mesh, *on_chain])
-    assert len(folders() - before) == 1
+    assert len(Storage(spark).glob(f"{tmp_path}/*")) == 1
