@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -22,6 +22,8 @@ END = np.uint64(1)
 ROOT_PSEUDO_COUNT = 0.1
 DISCOUNT = 0.75
 
+TRUST_LEVELS = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.85, 1.0)
+
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed words of all texts, each text followed by `END`, and the number for each text."""
@@ -67,19 +69,20 @@ class ContextTree:
     trust: np.ndarray | None = None
 
     @cached_property
-    def _index(self) -> pd.Index:
+    def index(self) -> pd.Index:
         return pd.Index(self.keys)
 
-    def longest_contexts(self, tokens: np.ndarray) -> np.ndarray:
-        """For each token, the longest suffix of the text before it that is in the tree."""
-        nodes = np.zeros(len(tokens), np.int32)
-        positions, keys = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
+    def longest_contexts(self, tokens: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
+        """For each token, or those `at` some places, the tree's longest context before it."""
+        at = np.arange(len(tokens)) if at is None else at
+        nodes = np.zeros(len(at), np.int32)
+        rows, keys = np.arange(len(at)), np.zeros(len(at), np.uint64)
         for depth in range(1, self.depths[-1] + 1):
-            keys = extend_hash(keys, tokens[positions - depth])
-            places = self._index.get_indexer(keys)
+            keys = extend_hash(keys, tokens.take(at - depth, mode="wrap"))
+            places = self.index.get_indexer(keys)
             found = np.flatnonzero(places >= 0)
-            positions, keys = positions[found], keys[found]
-            nodes[positions] = places[found]
+            rows, at, keys = rows[found], at[found], keys[found]
+            nodes[rows] = places[found]
         return nodes
 
     @cached_property
@@ -103,6 +106,22 @@ class ContextTree:
         frequency = np.maximum(counts - left_out - DISCOUNT, 0) / totals
         return frequency, 1 - DISCOUNT * distinct / totals
 
+    def gains(self, nodes: np.ndarray, counts: np.ndarray, of_suffix: np.ndarray) -> np.ndarray:
+        """For each level of trust, the log-likelihood that contexts gain on their suffixes."""
+        frequency, mass = self.own_estimates(nodes, counts, 1)
+        change = frequency / of_suffix - mass
+        gains = (counts * np.log1p(trust * change) for trust in TRUST_LEVELS)
+        return np.array([np.bincount(nodes, gain, len(self.keys)) for gain in gains])
+
+    def retaining(
+        self, tested: np.ndarray, gains: np.ndarray, min_divergence: float
+    ) -> ContextTree:
+        """The tree in which the `tested` contexts that gain enough have their best trust."""
+        gains = gains.round(6)
+        is_retained = tested & (gains.max(axis=0) >= min_divergence)
+        best = np.take(TRUST_LEVELS, gains.argmax(axis=0))
+        return replace(self, trust=np.where(is_retained, best, self.trust))
+
 
 class CountShard:
     """How often the tokens of one hash range follow each context, sorted by token and context."""
@@ -122,7 +141,7 @@ class CountShard:
         return symbols
 
     def count(self, symbols: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
-        counts = np.zeros(len(symbols), np.int64)
+        counts = np.zeros(len(symbols), self.counts.dtype)
         found, places = find_sorted(self._keys, symbols * len(self._tree.keys) + nodes)
         counts[found] = self.counts[places]
         return counts
@@ -131,6 +150,14 @@ class CountShard:
         self, symbols: np.ndarray, states: np.ndarray, left_out: int = 0
     ) -> np.ndarray:
         """Smoothed P(symbol | state); with `left_out` 1, as if this occurrence were unseen."""
+        own, passed_down = self.mixture(symbols, states, left_out)
+        of_root = self._tree.root_probabilities(self.count(symbols, ROOT), left_out)
+        return own + passed_down * of_root
+
+    def mixture(
+        self, symbols: np.ndarray, states: np.ndarray, left_out: int = 0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """What the contexts add to P(symbol | state), and the weight they leave to the root."""
         tree = self._tree
         own, passed_down = np.zeros(len(symbols)), np.ones(len(symbols))
         rows = np.flatnonzero(states)
@@ -141,7 +168,12 @@ class CountShard:
             passed_down[rows] *= 1 - tree.trust[nodes] * mass
             nodes = tree.states[tree.parents[nodes]]
             rows, nodes = rows[nodes != ROOT], nodes[nodes != ROOT]
-        return own + passed_down * tree.root_probabilities(self.count(symbols, ROOT), left_out)
+        return own, passed_down
+
+
+def shard_numbers(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Into which of `shards` equal ranges each hash falls."""
+    return (hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
 
 
 def tally(tokens: np.ndarray, nodes: np.ndarray, counts: np.ndarray | None = None) -> pa.Table:

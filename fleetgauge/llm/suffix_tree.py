@@ -1,10 +1,15 @@
 """Language-model scores from a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
-A context is a candidate if it precedes at least a share `min_share` of all training tokens. That
-bounds the tree at about 2 / `min_share` contexts per depth, whatever the corpus, so every task can
-hold it. The counts of what follows each context grow with the corpus and stay in Spark, sharded by
-the following token. All suffixes of a context then have their counts for a token in one shard, and
-no token, however common, has more entries than the tree has contexts.
+Every context that occurs `min_count` times is a candidate. Those that precede a share `min_share`
+of all training tokens form a tree of at most about 2 / `min_share` contexts per depth, which every
+task holds. The counts of what follows them grow with the corpus and stay in Spark, sharded by the
+following token. All suffixes of a context then have their counts for a token in one shard, and no
+token, however common, has more entries than the tree has contexts.
+
+All other candidates form the tree's branches. They grow in number with the corpus, and are counted,
+tested and looked up in a table sharded by context hash. `min_share` thus decides where a context is
+kept, and has no bearing on the scores. The words sent to the branches outweigh the texts, so a
+large corpus sends them in a few waves, each of which frees its shuffle files before the next.
 
 A candidate is retained if its next-token distribution diverges enough from that of its suffix. The
 divergence is estimated with each occurrence left out in turn, since sparse counts would otherwise
@@ -16,9 +21,9 @@ that a batch of them is bound for.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -29,25 +34,28 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.branches import Branches, Histories, Wave
 from fleetgauge.llm.contexts import (
     END,
     ROOT,
+    TRUST_LEVELS,
     ContextTree,
     CountShard,
     frequent_contexts,
+    shard_numbers,
     tally,
     tokens_of,
 )
 from fleetgauge.llm.documents import KEY, keyed_texts, spread
 from fleetgauge.llm.tasks import Batches, limit_text, map_batches, run_starts, save
 
-MAX_CONTEXTS = 10_000_000
-TRUST_LEVELS = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.85, 1.0)
+MAX_BROADCAST_CONTEXTS = 10_000_000
 
 # The counts of so many input partitions are merged at a time.
 FAN_IN = 256
 
 _TOKENS_PER_SHARD = 3_000_000
+_MOST_WAVES = 3
 _ROWS_PER_CHUNK = 1_000_000
 _BUSIEST_SHARDS = 100_000
 _BATCH_BYTES = 8 << 20
@@ -56,11 +64,17 @@ _PARCELS = "shard int, part int, is_request boolean, parcel binary"
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted tree. `counts` has a row for each of `shards` ranges of token hashes."""
+    """A fitted model, with its frequent contexts in `tree`.
+
+    `counts` has a row for each of `shards` ranges of token hashes. `branches` has the other
+    retained contexts: for each wave, a table with a row for each range of context hashes.
+    """
 
     tree: ContextTree
     counts: DataFrame
+    branches: Mapping[Wave, DataFrame]
     shards: int
+    max_depth: int
 
     @property
     def train_tokens(self) -> int:
@@ -78,22 +92,18 @@ class SuffixTreeModel:
         ignored.
         """
         tree = docs.sparkSession.sparkContext.broadcast(self.tree)
-        # A shard with very common tokens is copied, and each copy answers a part of the requests.
-        wanted = F.floor(F.col("tokens") * self.shards / max(1, self.train_tokens)).alias("copies")
-        busiest = self.counts.select("shard", wanted).where("copies > 1").orderBy(F.desc("copies"))
-        copies = dict(busiest.take(_BUSIEST_SHARDS))
-        part = F.explode(F.sequence(F.lit(0), F.greatest(wanted, F.lit(1)).cast("int") - 1))
-        shards = self.counts.select("shard", part, F.lit(False), "parcel")
-        ask = partial(_request, tree, self.shards, copies)
-        requests = map_batches(spread(keyed_texts(docs), *KEY), ask, _PARCELS)
-        asked = _by_shard(requests.union(shards), self.shards)
-        answers = map_batches(asked, partial(_answer, tree, self.shards), _PARCELS)
-        sums = map_batches(
-            _by_shard(answers, self.shards),
-            _add_answers,
-            "doc_id long, text_hash long, ends long, n_tokens long, n_known long, "
-            "base_score double, score double",
+        texts = spread(keyed_texts(docs), *KEY)
+        counts, copies = _copy_busy_shards(self.counts, self.shards, self.train_tokens)
+        requests = map_batches(texts, partial(_request, tree, self.shards, copies), _PARCELS)
+        of_tree = _sum_by_document(
+            requests.union(counts),
+            self.shards,
+            partial(_score_requests, tree),
+            "ends long, n_tokens long, n_known long, base_score double, score double",
         )
+        of_branches = (self._wave_scores(w, texts, tree, counts, copies) for w in self.branches)
+        both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), of_branches, of_tree)
+        sums = both.groupBy(KEY).agg(*(F.sum(n).alias(n) for n in both.columns[len(KEY) :]))
         # Repeated rows have been added together, and are told apart by their number of end tokens.
         return sums.withColumn("repeat", F.explode(F.sequence(F.lit(1), "ends"))).selectExpr(
             "doc_id",
@@ -101,6 +111,26 @@ class SuffixTreeModel:
             *(f"{name} / ends AS {name}" for name in ("base_score", "score")),
         )
 
+    def _wave_scores(
+        self,
+        wave: Wave,
+        texts: DataFrame,
+        tree: Broadcast[ContextTree],
+        counts: DataFrame,
+        copies: Mapping[int, int],
+    ) -> DataFrame:
+        """What a wave's branches add to the score that the tree alone gives each document.
+
+        Each step is saved, so that its shuffle files are gone before the next writes its own.
+        """
+        send = partial(_send_histories, tree, self.max_depth, wave)
+        stored = self.branches[wave].select("shard", F.lit(0), F.lit(False), "parcel")
+        asked = _by_shard(map_batches(texts, send, _PARCELS).union(stored), wave.shards)
+        forward = partial(_forward_matches, tree, self.shards, copies)
+        with save(map_batches(asked, forward, _PARCELS)) as matches:
+            parcels, answer = matches.rows.union(counts), partial(_score_matches, tree)
+            return save(_sum_by_document(parcels, self.shards, answer, "score double")).rows
+
 
 def fit_suffix_tree(
     docs: DataFrame,
@@ -113,12 +143,15 @@ def fit_suffix_tree(
 
     Tokens are the words between ASCII white space, with A-Z lower-cased and known by a 64-bit hash,
     and one end token per text. A context of up to `max_depth` tokens is retained if it occurs at
-    least `min_count` times and before `min_share` of all tokens, and if its occurrences times its
-    Kullback-Leibler divergence from its suffix reach `min_divergence` nats. Without any row, the
-    model gives every token the probability 1 of the one unknown symbol.
+    least `min_count` times, and if its occurrences times its Kullback-Leibler divergence from its
+    suffix reach `min_divergence` nats. Contexts before `min_share` of all tokens are broadcast and
+    the others sharded, with the same scores either way. Without any row, the model gives every
+    token the probability 1 of the one unknown symbol.
     """
-    if min_count < 2 or 2 * max_depth > min_share * MAX_CONTEXTS:
-        raise ValueError(f"contexts must occur twice, and be at most {MAX_CONTEXTS} in all")
+    if min_count < 2:
+        raise ValueError("contexts must occur twice")
+    if 2 * max_depth > min_share * MAX_BROADCAST_CONTEXTS:
+        raise ValueError(f"min_share must give at most {MAX_BROADCAST_CONTEXTS} frequent contexts")
     context = docs.sparkSession.sparkContext
     texts = spread(keyed_texts(docs), *KEY).select("text")
     tree, tokens, sources = _candidate_tree(texts, max_depth, min_share, min_count)
@@ -126,17 +159,23 @@ def fit_suffix_tree(
     with save(_count_tokens(texts, context.broadcast(tree), shards, sources)) as counted:
         totals, distinct = _sum_by_context(counted.rows, tree, _totals, 2).round().astype(np.int64)
         tree = replace(tree, totals=totals, distinct=distinct, trust=np.zeros(len(totals)))
-        is_frequent = totals >= max(min_count, min_share * tokens)
-        for depth in np.unique(tree.depths[is_frequent])[1:]:
-            tested = is_frequent & (tree.depths == depth)
+        is_candidate = totals >= min_count
+        for depth in np.unique(tree.depths[is_candidate])[1:]:
+            tested = is_candidate & (tree.depths == depth)
             test = partial(_divergences, tested)
-            gains = _sum_by_context(counted.rows, tree, test, len(TRUST_LEVELS)).round(6)
-            is_retained = tested & (gains.max(axis=0) >= min_divergence)
-            best = np.take(TRUST_LEVELS, gains.argmax(axis=0))
-            tree = replace(tree, trust=np.where(is_retained, best, tree.trust))
-        prune = partial(_prune, context.broadcast(tree))
+            gains = _sum_by_context(counted.rows, tree, test, len(TRUST_LEVELS))
+            tree = tree.retaining(tested, gains, min_divergence)
+        shared = context.broadcast(tree)
+        prune = partial(_prune, shared)
         pruned = save(map_batches(counted.rows, prune, "shard int, tokens long, parcel binary"))
-    return SuffixTreeModel(tree, pruned.rows, shards)
+    waves, branches = min(_MOST_WAVES, -(-shards // context.defaultParallelism)), {}
+    for number in range(waves):
+        wave = Wave(number, waves, max(context.defaultParallelism, -(-shards // waves)))
+        histories = map_batches(texts, partial(_send_histories, shared, max_depth, wave), _PARCELS)
+        branches[wave] = _fit_branches(
+            wave, histories, shared, pruned.rows, shards, min_count, min_divergence
+        )
+    return SuffixTreeModel(tree, pruned.rows, branches, shards, max_depth)
 
 
 def _candidate_tree(
@@ -228,16 +267,13 @@ def _totals(tree: ContextTree, table: pa.Table) -> list[np.ndarray]:
     return [np.bincount(nodes, weights, len(tree.keys)) for weights in (table["count"], None)]
 
 
-def _divergences(tested: np.ndarray, tree: ContextTree, table: pa.Table) -> list[np.ndarray]:
+def _divergences(tested: np.ndarray, tree: ContextTree, table: pa.Table) -> np.ndarray:
     """For each level of trust, the log-likelihood that tested contexts gain on their suffixes."""
     shard = CountShard(table, tree)
     rows = np.flatnonzero(tested[shard.nodes])
     nodes, counts = shard.nodes[rows], shard.counts[rows]
     of_suffix = shard.probabilities(shard.symbols[rows], tree.states[tree.parents[nodes]], 1)
-    frequency, mass = tree.own_estimates(nodes, counts, 1)
-    change = frequency / of_suffix - mass
-    gains = (counts * np.log1p(trust * change) for trust in TRUST_LEVELS)
-    return [np.bincount(nodes, gain, len(tree.keys)) for gain in gains]
+    return tree.gains(nodes, counts, of_suffix)
 
 
 def _prune(tree: Broadcast[ContextTree], batches: Batches) -> Batches:
@@ -250,6 +286,131 @@ def _prune(tree: Broadcast[ContextTree], batches: Batches) -> Batches:
             yield pa.record_batch({"shard": [shard], "tokens": [tokens], "parcel": [kept]})
 
 
+def _fit_branches(
+    wave: Wave,
+    histories: DataFrame,
+    tree: Broadcast[ContextTree],
+    counts: DataFrame,
+    shards: int,
+    min_count: int,
+    min_divergence: float,
+) -> DataFrame:
+    """Count the contexts outside the tree, ask it about their tokens, and retain the divergent."""
+    counts, copies = _copy_busy_shards(counts, shards, int(tree.value.totals[ROOT]))
+
+    def count(batches: Batches) -> Batches:
+        for (shard, _), parcels in _groups(batches):
+            seen = Histories.joined([Histories.from_arrays(_arrays(table)) for _, table in parcels])
+            branches = Branches.counted(seen, tree.value, min_count)
+            if branches.counts.num_rows:
+                yield _parcels([(shard, 0, True, _pack_arrays(branches.arrays()))])
+
+    def ask(batches: Batches) -> Batches:
+        for (shard, _), parcels in _groups(batches):
+            for _, table in parcels:
+                asked = Branches.from_arrays(_arrays(table)).questions()
+                asked = asked.append_column("asker", pa.repeat(np.int32(shard), asked.num_rows))
+                yield _requests_by_token(asked, shards, copies, shard)
+
+    def answer(batches: Batches) -> Batches:
+        for shard, table in _with_counts(tree, batches):
+            symbols = shard.symbols_of(table["token"].to_numpy())
+            chances = shard.probabilities(symbols, table["state"].to_numpy(), 1)
+            parcel = _pack(table.set_column(2, "probability", pa.array(chances)))
+            yield _parcels([(table["asker"][0].as_py(), 0, False, parcel)])
+
+    def retain(batches: Batches) -> Batches:
+        for (shard, _), parcels in _groups(batches):
+            *answers, asker = (table for _, table in parcels)
+            answers.sort(key=lambda table: table["token"][0].as_py())
+            branches = Branches.from_arrays(_arrays(asker))
+            kept = branches.retained(pa.concat_tables(answers), tree.value, min_divergence)
+            row = np.int32(shard), len(kept.contexts.keys) - 1, _pack_arrays(kept.arrays())
+            yield pa.record_batch([[value] for value in row], ["shard", "contexts", "parcel"])
+
+    with save(map_batches(_by_shard(histories, wave.shards), count, _PARCELS)) as counted:
+        requests = map_batches(counted.rows, ask, _PARCELS)
+        answers = map_batches(_by_shard(requests.union(counts), shards), answer, _PARCELS)
+        answered = _by_shard(answers.union(counted.rows), wave.shards)
+        return save(map_batches(answered, retain, "shard int, contexts long, parcel binary")).rows
+
+
+def _send_histories(
+    tree: Broadcast[ContextTree], max_depth: int, wave: Wave, batches: Batches
+) -> Batches:
+    """The histories that leave the tree, by their branches' shards; with documents, if keyed."""
+    for batch in limit_text(batches, _BATCH_BYTES):
+        tokens, counts = tokens_of(batch["text"])
+        rows, parcels = np.repeat(np.arange(len(counts), dtype=np.int32), counts), []
+        for shard, at, histories in Histories.by_shard(tokens, tree.value, max_depth, wave):
+            arrays = histories.arrays()
+            if "text_hash" in batch.column_names:
+                arrays["document"] = _documents(batch, pa.array(rows[at]))
+            parcels.append((shard, 0, True, _pack_arrays(arrays)))
+        yield _parcels(parcels)
+
+
+def _match_branches(tree: Broadcast[ContextTree], batches: Batches) -> Iterator[pa.Table]:
+    """The tokens after a branch's retained context, with its part in their probability."""
+    for _, parcels in _groups(batches):
+        is_request, stored = next(parcels)
+        if is_request:
+            continue
+        branches = Branches.from_arrays(_arrays(stored))
+        shard = CountShard(branches.counts, branches.contexts)
+        for arrays in (_arrays(table) for _, table in parcels):
+            histories = Histories.from_arrays(arrays)
+            nodes = branches.longest_contexts(histories, tree.value)
+            rows = np.flatnonzero(nodes)
+            tokens, nodes = histories.words(0, rows), nodes[rows]
+            keys = arrays["document"].take(rows).dictionary_decode().flatten()
+            own, passed_down = shard.mixture(shard.symbols_of(tokens), nodes)
+            columns = [tokens, branches.anchors[nodes].astype(np.int32), own, passed_down, *keys]
+            yield pa.table(columns, ["token", "state", "own", "passed_down", *KEY])
+
+
+def _forward_matches(
+    tree: Broadcast[ContextTree], shards: int, copies: Mapping[int, int], batches: Batches
+) -> Batches:
+    chunks = _in_chunks(_match_branches(tree, batches))
+    for salt, matches in enumerate(chunks, TaskContext.get().partitionId()):
+        yield _requests_by_token(matches, shards, copies, salt)
+
+
+def _score_matches(tree: Broadcast[ContextTree], batches: Batches) -> Iterator[pa.Table]:
+    for shard, table in _with_counts(tree, batches):
+        tokens, states, own, passed_down = (column.to_numpy() for column in table.columns[:4])
+        of_tree = shard.probabilities(shard.symbols_of(tokens), states)
+        gained = np.log10(own / of_tree + passed_down)
+        yield table.select(KEY).append_column("score", pa.array(gained))
+
+
+def _copy_busy_shards(
+    counts: DataFrame, shards: int, tokens: int
+) -> tuple[DataFrame, dict[int, int]]:
+    """The counts as parcels, and the number of copies of each shard that has several.
+
+    A shard with very common tokens is copied, and each copy answers a part of the requests.
+    """
+    wanted = F.floor(F.col("tokens") * shards / max(1, tokens)).alias("copies")
+    busiest = counts.select("shard", wanted).where("copies > 1").orderBy(F.desc("copies"))
+    part = F.explode(F.sequence(F.lit(0), F.greatest(wanted, F.lit(1)).cast("int") - 1))
+    return counts.select("shard", part, F.lit(False), "parcel"), dict(busiest.take(_BUSIEST_SHARDS))
+
+
+def _requests_by_token(
+    asked: pa.Table, shards: int, copies: Mapping[int, int], salt: int
+) -> pa.RecordBatch:
+    pieces = _split_by_shard(asked, "token", shards)
+    return _parcels((n, salt % copies.get(n, 1), True, _pack(piece)) for n, piece in pieces)
+
+
+def _documents(batch: pa.RecordBatch, rows: pa.Array) -> pa.DictionaryArray:
+    owners = rows.dictionary_encode()
+    keys = batch.select(KEY).take(owners.dictionary).to_struct_array()
+    return pa.DictionaryArray.from_arrays(owners.indices, keys)
+
+
 def _request(
     tree: Broadcast[ContextTree], shards: int, copies: Mapping[int, int], batches: Batches
 ) -> Batches:
@@ -260,17 +421,22 @@ def _request(
         asked = pa.table({"token": tokens, "state": states, "row": rows})
         salt, parcels = batch["text_hash"][0].as_py(), []
         for shard, piece in _split_by_shard(asked, "token", shards):
-            owners = piece["row"].combine_chunks().dictionary_encode()
-            keys = batch.select(KEY).take(owners.dictionary).to_struct_array()
-            documents = pa.DictionaryArray.from_arrays(owners.indices, keys)
+            documents = _documents(batch, piece["row"].combine_chunks())
             parcel = _pack(piece.set_column(2, "document", documents))
             parcels.append((shard, salt % copies.get(shard, 1), True, parcel))
         yield _parcels(parcels)
 
 
-def _answer(tree: Broadcast[ContextTree], shards: int, batches: Batches) -> Batches:
+def _sum_by_document(parcels: DataFrame, shards: int, score: Callable, figures: str) -> DataFrame:
+    """Add up for each document the `figures` that `score` makes of counts and requests."""
+    answers = map_batches(_by_shard(parcels, shards), partial(_answer, score, shards), _PARCELS)
+    schema = f"doc_id long, text_hash long, {figures}"
+    return map_batches(_by_shard(answers, shards), _add_answers, schema)
+
+
+def _answer(score: Callable, shards: int, batches: Batches) -> Batches:
     """What each shard adds to the scores of each document, dealt out by the documents' hashes."""
-    for sums in _in_chunks(_score_requests(tree, batches)):
+    for sums in _in_chunks(score(batches)):
         pieces = _split_by_shard(sums, "text_hash", shards)
         yield _parcels((shard, 0, False, _pack(piece)) for shard, piece in pieces)
 
@@ -286,24 +452,32 @@ def _add_answers(batches: Batches) -> Batches:
 
 
 def _score_requests(tree: Broadcast[ContextTree], batches: Batches) -> Iterator[pa.Table]:
+    for shard, table in _with_counts(tree, batches):
+        tokens, documents = table["token"].to_numpy(), table["document"].chunk(0)
+        symbols = shard.symbols_of(tokens)
+        seen = shard.count(symbols, ROOT)
+        add_up = partial(np.bincount, documents.indices.to_numpy())
+        sums = {
+            "ends": add_up(tokens == END).astype(np.int64),
+            "n_tokens": add_up(),
+            "n_known": add_up(seen > 0).astype(np.int64),
+            "base_score": add_up(np.log10(tree.value.root_probabilities(seen))),
+            "score": add_up(np.log10(shard.probabilities(symbols, table["state"].to_numpy()))),
+        }
+        yield pa.table({**dict(zip(KEY, documents.dictionary.flatten())), **sums})
+
+
+def _with_counts(
+    tree: Broadcast[ContextTree], batches: Batches
+) -> Iterator[tuple[CountShard, pa.Table]]:
+    """Each request, with the counts of the shard that it was sent to."""
     for _, parcels in _groups(batches):
         shard = CountShard(tally(np.empty(0, np.uint64), np.empty(0, np.int32)), tree.value)
         for is_request, table in parcels:
-            if not is_request:
+            if is_request:
+                yield shard, table
+            else:
                 shard = CountShard(table, tree.value)
-                continue
-            tokens, documents = table["token"].to_numpy(), table["document"].chunk(0)
-            symbols = shard.symbols_of(tokens)
-            seen = shard.count(symbols, ROOT)
-            add_up = partial(np.bincount, documents.indices.to_numpy())
-            sums = {
-                "ends": add_up(tokens == END).astype(np.int64),
-                "n_tokens": add_up(),
-                "n_known": add_up(seen > 0).astype(np.int64),
-                "base_score": add_up(np.log10(tree.value.root_probabilities(seen))),
-                "score": add_up(np.log10(shard.probabilities(symbols, table["state"].to_numpy()))),
-            }
-            yield pa.table({**dict(zip(KEY, documents.dictionary.flatten())), **sums})
 
 
 def _by_shard(parcels: DataFrame, shards: int) -> DataFrame:
@@ -340,7 +514,7 @@ def _split_by_shard(table: pa.Table, by: str, shards: int) -> Iterator[tuple[int
     if (hashes[1:] < hashes[:-1]).any():
         order = np.argsort(hashes)
         table, hashes = table.take(order), hashes[order]
-    numbers = (hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    numbers = shard_numbers(hashes, shards)
     starts = run_starts(numbers).tolist()
     for start, stop in zip(starts, [*starts[1:], len(numbers)]):
         yield int(numbers[start]), table[start:stop]
@@ -365,3 +539,13 @@ def _pack(table: pa.Table) -> bytes:
 def _unpack(parcel: pa.BinaryScalar) -> pa.Table:
     options = pa.ipc.IpcReadOptions(use_threads=False)
     return pa.ipc.open_stream(parcel.as_buffer(), options=options).read_all()
+
+
+def _pack_arrays(arrays: Mapping[str, np.ndarray | pa.Array]) -> bytes:
+    """A parcel of arrays that differ in length, as one row of lists."""
+    lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays.values()]
+    return _pack(pa.table(lists, list(arrays)))
+
+
+def _arrays(table: pa.Table) -> dict[str, pa.Array]:
+    return {name: table[name].chunk(0).values for name in table.column_names}

@@ -21,7 +21,7 @@ def tokens(text: str | None) -> list[bytes]:
 class PlainTree:
     """The same model from dictionaries of all contexts."""
 
-    def __init__(self, texts, depth: int, min_share: float) -> None:
+    def __init__(self, texts, depth: int) -> None:
         self.depth, self.after, self.trust = depth, defaultdict(Counter), {}
         for text in texts:
             for history, token in self.positions(text):
@@ -29,7 +29,7 @@ class PlainTree:
                     self.after[history[start:]][token] += 1
         self.totals = {context: seen.total() for context, seen in self.after.items()}
         for context in sorted(self.after, key=len)[1:]:
-            if self.totals[context] >= max(5, min_share * self.totals[()]):
+            if self.totals[context] >= 5:
                 gain, trust = max((self.gain(context, trust), trust) for trust in TRUST_LEVELS)
                 self.trust[context] = trust if gain >= 3 else 0
 
@@ -72,28 +72,58 @@ def phrased(rng: random.Random) -> str:
     return " ".join(f"{prose(rng, 2, VOCABULARY[:40])} {rng.choice(phrases)}" for _ in range(6))
 
 
-@pytest.mark.parametrize(("min_share", "fan_in"), [(1e-5, 256), (0.01, 3)])
+@pytest.mark.parametrize(("min_share", "fan_in"), [(1e-5, 256), (0.01, 3), (1.0, 256)])
 def test_scores_match_a_plain_tree(documents, monkeypatch, min_share, fan_in):
     monkeypatch.setattr(suffix_tree, "FAN_IN", fan_in)
     rng = random.Random(8)
     training = [(n, phrased(rng)) for n in range(150)] + odd_documents(200)
     scored = [(n, f"{phrased(rng)} unseen-word-of-many-bytes") for n in range(20)] + odd_documents()
-    plain = PlainTree([text for _, text in training], 4, min_share)
+    plain = PlainTree([text for _, text in training], 4)
     assert plain.trust[b"cats", b"in", b"the"] > 0.5
     assert 0 in plain.trust.values()
 
     model = fit_suffix_tree(documents(training, "count"), min_share=min_share)
     assert model.train_tokens == plain.totals[()]
-    assert (model.tree.trust > 0).sum() == sum(map(bool, plain.trust.values()))
+    in_branches = sum(row.contexts for rows in model.branches.values() for row in rows.collect())
+    assert (model.tree.trust > 0).sum() + in_branches == sum(map(bool, plain.trust.values()))
     found = sorted(map(tuple, model.score(documents(scored, "score")).collect()), key=str)
     expected = sorted(((doc_id, *plain.describe(text)) for doc_id, text in scored), key=str)
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3:] for row in found] == [pytest.approx(row[3:], rel=1e-9) for row in expected]
 
 
+def test_a_rare_phrase_is_a_context_however_large_the_corpus(documents):
+    # Made up for the test: two phrases, each under a hundred-thousandth of 700,000 tokens.
+    phrases = ["cats in the house", "fish in the water"]
+    training = ["tick tock " * 3500] * 100 + phrases * 5
+    scored = [*phrases, "cats in the water"]
+    plain = PlainTree(training, 4)
+
+    model = fit_suffix_tree(documents(list(enumerate(training))))
+    found = [row.score for row in sorted(model.score(documents(list(enumerate(scored)))).collect())]
+    assert found[0] > found[2] + 1
+    assert found == pytest.approx([plain.describe(text)[3] for text in scored], rel=1e-9)
+    lone_end = model.score(documents([(1, "")])).first()
+    assert lone_end.score == pytest.approx(plain.describe("")[3], rel=1e-9)
+
+
+def test_branches_in_several_waves_give_the_same_scores(spark, documents, monkeypatch):
+    rng = random.Random(10)
+    texts = [phrased(rng) for _ in range(150)]
+    plain = PlainTree(texts, 4)
+    per_shard = plain.totals[()] // (2 * spark.sparkContext.defaultParallelism + 1)
+    monkeypatch.setattr(suffix_tree, "_TOKENS_PER_SHARD", per_shard)
+
+    docs = documents(list(enumerate(texts)))
+    model = fit_suffix_tree(docs, min_share=0.05)
+    assert len(model.branches) == 3
+    found = [row.score for row in sorted(model.score(docs).collect())]
+    assert found == pytest.approx([plain.describe(text)[3] for text in texts], rel=1e-9)
+
+
 def test_the_next_token_distributions_add_up_to_one():
     rng = random.Random(9)
-    plain = PlainTree([phrased(rng) for _ in range(50)], 3, 0)
+    plain = PlainTree([phrased(rng) for _ in range(50)], 3)
     for context in plain.trust:
         chances = (plain.chance(context, token) for token in [*plain.after[()], b"unknown"])
         assert sum(chances) == pytest.approx(1)
