@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import or_zero, signed_log
+from fleetgauge.graph.topology import PeerJoin, peer_join
 from fleetgauge.operators.inventory import attached_macs, vm_attributes
 from fleetgauge.operators.links import finite_flows, from_both_ends, join_ends, pair_means
 from fleetgauge.operators.meters import cpu_means, finite_cpu_samples
 from fleetgauge.operators.skew import join_skewed, running_sum, with_running
-from fleetgauge.workspace import checkpoint
+from fleetgauge.workspace import checkpoint, small_broadcasts
 
 _HOST = ("region_name", "hostname")
 _HOST_SLICES = 4096
@@ -40,18 +41,21 @@ def plan_moves(
     could gain on any host with room.
     """
     vms = checkpoint(_placed_vms(samples, vm_info), load=F.sum("busy_vcpus"))
-    ties, hosts = checkpoint(_ties(flows, mac_to_rid)), checkpoint(_numbered_hosts(vms.rows))
-    with ties, hosts:
+    with (
+        peer_join(_ties(flows, mac_to_rid, vms.rows)) as ties,
+        checkpoint(_numbered_hosts(vms.rows)) as hosts,
+        small_broadcasts(flows.sparkSession),
+    ):
         limit = (1 + slack) * (vms.figures["load"] or 0.0) / max(hosts.count, 1)
         for wave in count(1):
             loads = vms.rows.groupBy(*_HOST).agg((limit - F.sum("busy_vcpus")).alias("room"))
             with checkpoint(hosts.rows.join(loads, list(_HOST))) as rooms:
-                wishes = _best_regions(ties.rows, vms.rows, rooms.rows)
+                wishes = _best_regions(ties, vms.rows, rooms.rows)
                 applicants = checkpoint(_apply_to_hosts(wishes, rooms.rows, wave))
             if not applicants.count:
                 break
             with applicants.advance(_admit(applicants.rows)) as admitted:
-                moves = _without_rivals(admitted.rows, ties.rows).withColumn("wave", F.lit(wave))
+                moves = _without_rivals(admitted.rows, ties).withColumn("wave", F.lit(wave))
                 vms = vms.advance(_after_moves(vms.rows, moves))
         applicants.discard()
     return vms.rows.where(F.col("wave").isNotNull()).select(
@@ -69,7 +73,8 @@ def plan_moves(
 def _placed_vms(samples: DataFrame, vm_info: DataFrame) -> DataFrame:
     """The VMs of a known region, with empty columns for their moves.
 
-    One whose host or load is unknown stays where it is.
+    One whose host or load is unknown stays where it is. `id` stands in for the much longer rid in
+    the ties; it holds only once the rows are saved.
     """
     no_move = {"wave": "int", "from_region": "string", "from_host": "string", "gain": "double"}
     busy = F.col("vcpus") * F.col("cpu_util") / 100
@@ -77,7 +82,9 @@ def _placed_vms(samples: DataFrame, vm_info: DataFrame) -> DataFrame:
         vm_attributes(vm_info, *_HOST, "vcpus")
         .where(F.col("region_name").isNotNull())
         .join(cpu_means(finite_cpu_samples(samples)), "rid", "left")
+        .withColumn("row", F.monotonically_increasing_id())
         .select(
+            F.min("row").over(Window.partitionBy("rid")).alias("id"),
             "rid",
             *_HOST,
             F.greatest(busy, F.lit(0.0)).alias("busy_vcpus"),
@@ -87,12 +94,13 @@ def _placed_vms(samples: DataFrame, vm_info: DataFrame) -> DataFrame:
     )
 
 
-def _ties(flows: DataFrame, mac_to_rid: DataFrame) -> DataFrame:
-    """rid, peer and the bandwidth between the two VMs, both directions added."""
-    links = join_ends(pair_means(finite_flows(flows)), attached_macs(mac_to_rid), "mac")
+def _ties(flows: DataFrame, mac_to_rid: DataFrame, vms: DataFrame) -> DataFrame:
+    """id, peer and the bandwidth between the two VMs, both directions added."""
+    owners = join_skewed(attached_macs(mac_to_rid), vms.select("rid", "id"), "rid").drop("rid")
+    links = join_ends(pair_means(finite_flows(flows)), owners, "mac")
     return (
-        from_both_ends(links.where(F.col("src_rid") != F.col("dst_rid")), "rid")
-        .groupBy("rid", "peer")
+        from_both_ends(links.where(F.col("src_id") != F.col("dst_id")), "id")
+        .groupBy("id", "peer")
         .agg(F.sum("bandwidth").alias("bandwidth"))
     )
 
@@ -106,14 +114,14 @@ def _numbered_hosts(vms: DataFrame) -> DataFrame:
     return numbered.drop("order")
 
 
-def _best_regions(ties: DataFrame, vms: DataFrame, rooms: DataFrame) -> DataFrame:
+def _best_regions(ties: PeerJoin, vms: DataFrame, rooms: DataFrame) -> DataFrame:
     """The movable VMs that would gain in another region with room, that region and the gain."""
-    peers = vms.select(F.col("rid").alias("peer"), "region_name")
-    pulls = join_skewed(ties, peers, "peer").groupBy("rid", "region_name")
+    pulls = ties.with_values(vms.select("id", "region_name")).groupBy("id", "region_name")
     regions = rooms.groupBy("region_name").agg(
         F.count("*").alias("host_count"), F.max(F.struct("room", "number")).alias("roomiest")
     )
     movable = vms.where("movable").select(
+        "id",
         "rid",
         F.col("region_name").alias("from_region"),
         F.col("hostname").alias("from_host"),
@@ -125,7 +133,7 @@ def _best_regions(ties: DataFrame, vms: DataFrame, rooms: DataFrame) -> DataFram
     gain = best["pull"] - or_zero(F.max(F.when(at_home, F.col("pull"))))
     return (
         join_skewed(pulls.agg(F.sum("bandwidth").alias("pull")), regions, "region_name", "left")
-        .join(movable, "rid")
+        .join(movable, "id")
         .groupBy(*movable.columns)
         .agg(*(best[name].alias(name) for name in regions.columns), gain.alias("gain"))
         .where(F.col("gain") > 0)
@@ -158,14 +166,13 @@ def _admit(applicants: DataFrame) -> DataFrame:
     return queued.where(F.col("needed") <= F.col("room")).select(*applicants.columns)
 
 
-def _without_rivals(admitted: DataFrame, ties: DataFrame) -> DataFrame:
-    pairs = ties.select(F.col("rid").alias("src_rid"), F.col("peer").alias("dst_rid"))
-    rivals = join_ends(pairs, admitted.select("rid", "gain"), "rid")
-    outranked = rivals.where(_priority("dst_") < _priority("src_"))
-    waiting = outranked.select(F.col("src_rid").alias("rid")).distinct()
-    return admitted.join(waiting, "rid", "left_anti")
+def _without_rivals(admitted: DataFrame, ties: PeerJoin) -> DataFrame:
+    claims = admitted.select("id", "rid", "gain")
+    heard = ties.with_values(claims.toDF("id", "rival_rid", "rival_gain"))
+    outranked = join_skewed(heard, claims, "id").where(_priority("rival_") < _priority())
+    return admitted.join(outranked.select("id").distinct(), "id", "left_anti")
 
 
 def _after_moves(vms: DataFrame, moves: DataFrame) -> DataFrame:
     arrived = moves.withColumn("movable", F.lit(False)).select(*vms.columns)
-    return vms.join(moves.select("rid"), "rid", "left_anti").union(arrived)
+    return vms.join(moves.select("id"), "id", "left_anti").union(arrived)

@@ -5,18 +5,26 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.session import session_setting
 from fleetgauge.sinks.datasets import write_dataset
 from fleetgauge.storage import ScratchFolder, Storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _ROWS_PER_LIGHT_TASK = 200_000
 
+# Inside a loop, only a table of at most so many bytes is broadcast.
+LOOP_BROADCAST_BYTES = 64 * 2**10
+_BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+_ADAPTIVE_BROADCAST_SETTING = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors reach, as named by `spark.checkpoint.dir`.
@@ -101,7 +109,21 @@ def checkpoint(rows: DataFrame, **figures: Column) -> Checkpoint:
     return Checkpoint(saved, measured.pop("_count"), measured, folder)
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+@contextmanager
+def small_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Join all but tiny tables by a shuffle, for the length of a `with` block around a loop.
+
+    A broadcast table is first collected in the application's own process. A loop would pay that
+    for every join of every iteration, and for many times the stored size that Spark goes by.
+    """
+    with ExitStack() as settings:
+        for key in (_BROADCAST_SETTING, _ADAPTIVE_BROADCAST_SETTING):
+            limit = min(_broadcast_limit(spark, key), LOOP_BROADCAST_BYTES)
+            settings.enter_context(session_setting(spark, key, str(limit)))
+        yield
+
+
+def _broadcast_limit(spark: SparkSession, key: str = _BROADCAST_SETTING) -> int:
+    setting = (spark.conf.get(key, None) or spark.conf.get(_BROADCAST_SETTING)).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t").index(unit)

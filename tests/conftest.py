@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from fleetgauge import workspace
 from fleetgauge.operators import skew
 from fleetgauge.plans.catalog import all_plans
 from fleetgauge.session import build_session, session_setting
@@ -78,3 +79,18 @@ def either_key_size(request, monkeypatch):
     """Run a test twice: once as it is, and once with every key counting as crowded."""
     if request.param == "crowded":
         monkeypatch.setattr(skew, "CROWDED_ROWS", 0)
+
+
+@pytest.fixture
+def loop_plans(monkeypatch, capsys):
+    """The plans of the states that loops save, with no table counting as tiny."""
+    plans, advance = [], workspace.Checkpoint.advance
+
+    def explained(state, rows, **figures):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return advance(state, rows, **figures)
+
+    monkeypatch.setattr(workspace.Checkpoint, "advance", explained)
+    monkeypatch.setattr(workspace, "LOOP_BROADCAST_BYTES", 0)
+    return plans

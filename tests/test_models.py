@@ -180,3 +180,18 @@ def test_moves_save_what_they_claim_overload_no_host_and_leave_no_gain(table):
             places[rid] = host
             assert crossing() >= at_home or loads[host] + cpu[rid] > limit
         places[rid] = home
+
+
+def test_waves_of_moves_are_joined_on_the_executors(spark, run_plan, loop_plans):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    moves = run_plan(
+        "vm_placement_plan",
+        samples=[sample(rid, 0.0, at()) for rid in "ab"],
+        flows=[flow("a", "b", 5.0), flow("a", "unlisted", 9.0)],
+        mac_to_rid=[(rid, rid) for rid in ("a", "b", "unlisted")],
+        vm_info=[{"rid": rid, "region_name": rid, "hostname": rid, "vcpus": 1} for rid in "ab"],
+    )
+    assert_rows(moves.select("rid", "to_region", "saved_bandwidth"), [("a", "b", 5.0)])
+    assert loop_plans
+    assert not any("Broadcast" in plan for plan in loop_plans)
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
