@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetgauge.graph.topology import Topology, name_groups, peer_join, with_peer_values
 from fleetgauge.operators.links import from_both_ends, join_ends
 from fleetgauge.operators.skew import join_skewed
-from fleetgauge.workspace import Checkpoint, checkpoint
+from fleetgauge.workspace import Checkpoint, checkpoint, small_broadcasts
 
 
 def connected_components(graph: Topology) -> DataFrame:
@@ -124,7 +124,8 @@ def dependency_cycles(graph: Topology) -> DataFrame:
             & (F.col("src_reached_by") == F.col("dst_reached_by"))
             & (F.col("src_reaches") != F.col("src_reached_by"))
         )
-        links = links.advance(undecided.select("src_id", "dst_id"))
+        with small_broadcasts(undecided.sparkSession):
+            links = links.advance(undecided.select("src_id", "dst_id"))
     labels = links.advance(reduce(DataFrame.union, settled))
     for marks in passes:
         marks.discard()
@@ -142,7 +143,7 @@ def _lowest_each_way(links: DataFrame, seed: int) -> Checkpoint:
     outcome = [lowest.alias("label"), (~lowest.eqNullSafe(F.max("held"))).alias("changed")]
     changes = F.count_if("changed")
 
-    with peer_join(from_both_ends(links, "id")) as steps:
+    with peer_join(from_both_ends(links, "id")) as steps, small_broadcasts(links.sparkSession):
         nearest = steps.rows.withColumn("label", F.explode(F.array("id", "peer")))
         nearest = nearest.withColumn("held", F.lit(None).cast("long"))
         labels = checkpoint(nearest.groupBy(*vertex_and_way).agg(*outcome), changes=changes)

@@ -191,3 +191,10 @@ def test_a_deep_search_ends_in_one_table(spark, monkeypatch, tmp_path):
     on_chain = [(v, v - MESH_SIZE + 2, v - 1) for v in range(MESH_SIZE, CHAIN_END)]
     assert_rows(hops, [(0, 0, None), *in_mesh, *on_chain])
     assert len(Storage(spark).glob(f"{tmp_path}/*")) == 1
+
+
+def test_cycles_are_joined_on_the_executors(spark, loop_plans):
+    cycles = connectivity.dependency_cycles(topology(spark, range(3), [(0, 1), (1, 0), (1, 2)]))
+    assert_rows(cycles, [(0, 0, 2), (1, 0, 2)])
+    assert loop_plans
+    assert not any("Broadcast" in plan for plan in loop_plans)
