@@ -14,6 +14,7 @@ from fleetgauge.operators.skew import (
     running_max,
     running_sum,
     split_by_size,
+    task_count,
     with_running,
 )
 from fleetgauge.workspace import checkpoint
@@ -22,13 +23,26 @@ from fleetgauge.workspace import checkpoint
 # a year has three million of them, so a task can sort either.
 SLICE_LENGTH = 10 * SECOND
 
+# Trailing sums enter each row twice and sort it both ways, which takes about a kilobyte per row.
+TRAILING_ROWS_PER_TASK = 250_000
+
 
 def time_slices(ts: Column | str = "ts") -> Column:
     return slot_number(ts, SLICE_LENGTH)
 
 
+def trailing_tasks(rows: DataFrame) -> int:
+    """Count `rows`, and return the number of tasks in which their trailing sums fit."""
+    return task_count(rows.sparkSession, rows.count(), TRAILING_ROWS_PER_TASK)
+
+
 def with_trailing_sums(
-    rows: DataFrame, keys: Sequence[str], seconds: Column, sliced: bool = False, **values: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    seconds: Column,
+    sliced: bool = False,
+    tasks: int | None = None,
+    **values: Column,
 ) -> DataFrame:
     """Add to each row the sums of `values` over its key's last `seconds`, both ends included.
 
@@ -38,7 +52,8 @@ def with_trailing_sums(
     value affects only the windows that hold it.
 
     A block is scanned in one task unless it is `sliced`. Rows with equal times always share a
-    task, so callers condense a crowded key to one row per instant first.
+    task, so callers condense a crowded key to one row per instant first. `tasks` is as for
+    `with_running`.
     """
     length = seconds.cast("long") * micros(SECOND)
     instant, own = F.unix_micros("ts"), F.col("_blocks_ago") == 0
@@ -53,7 +68,7 @@ def with_trailing_sums(
         parts[f"_tail_{name}"] = running_sum(F.when(~own, value), reverse=True)
     slices = time_slices(F.timestamp_micros("_offset")) if sliced else None
     return (
-        with_running(entries, [*keys, "_block"], "_offset", slices, **parts)
+        with_running(entries, [*keys, "_block"], "_offset", slices, tasks, **parts)
         .where(own)
         .withColumns({name: F.col(f"_head_{name}") + F.col(f"_tail_{name}") for name in values})
         .drop("_offset", "_blocks_ago", "_block", *parts)

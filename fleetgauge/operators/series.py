@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import HOUR, MINUTE, SECOND, micros, micros_between, slot_number
 from fleetgauge.operators.meters import cpu_samples, finite_cpu_samples
-from fleetgauge.operators.ordered import time_slices, with_trailing_sums
+from fleetgauge.operators.ordered import time_slices, trailing_tasks, with_trailing_sums
 from fleetgauge.operators.percentiles import exact_percentiles, median_and_spread
 from fleetgauge.operators.skew import join_skewed, running_max, split_by_size, with_running
 from fleetgauge.workspace import checkpoint
@@ -24,6 +24,8 @@ def cpu_trailing_average(samples: DataFrame, length: timedelta = HOUR) -> DataFr
         raise ValueError(f"the length must be whole seconds, not {length}")
     seconds = F.lit(length // SECOND)
     figures = {name: F.col(name) for name in ("sample_count", "total")}
+    readings = cpu_samples(samples)
+    tasks = trailing_tasks(readings)
 
     def instants(cpu: DataFrame) -> DataFrame:
         return cpu.groupBy("resource_id", "ts").agg(
@@ -31,13 +33,15 @@ def cpu_trailing_average(samples: DataFrame, length: timedelta = HOUR) -> DataFr
         )
 
     def ordinary(cpu: DataFrame) -> DataFrame:
-        together = instants(cpu.repartition("resource_id"))
+        together = instants(cpu.repartition(tasks, "resource_id"))
         return with_trailing_sums(together, ["resource_id"], seconds, **figures)
 
     def crowded(cpu: DataFrame) -> DataFrame:
-        return with_trailing_sums(instants(cpu), ["resource_id"], seconds, sliced=True, **figures)
+        return with_trailing_sums(
+            instants(cpu), ["resource_id"], seconds, sliced=True, tasks=tasks, **figures
+        )
 
-    sums = split_by_size(cpu_samples(samples), "resource_id", ordinary, crowded)
+    sums = split_by_size(readings, "resource_id", ordinary, crowded)
     cpu_util = F.col("total") / F.col("sample_count")
     return sums.select("resource_id", "ts", "sample_count", cpu_util.alias("cpu_util"))
 

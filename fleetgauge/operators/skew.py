@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import or_zero
@@ -21,6 +22,18 @@ CROWDED_ROWS = 20_000
 # Up to this many keys are fetched and written into a scan as a filter, instead of being joined.
 MAX_FILTER_VALUES = 200
 
+_ROWS_WORTH_A_TASK = 20_000
+
+
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks for at most `rows_per_task` each, and one per core unless the rows are few.
+
+    Adaptive execution sizes tasks by compressed bytes and never exceeds the session's number of
+    partitions, so by itself it lets the memory of a sort grow with the input.
+    """
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _ROWS_WORTH_A_TASK))
+    return max(1, busy, math.ceil(rows / rows_per_task))
+
 
 def few_values(column: DataFrame) -> list | None:
     """The non-null values of a single column, or None if it has over `MAX_FILTER_VALUES` rows."""
@@ -125,13 +138,15 @@ def with_running(
     keys: Sequence[str],
     order: str,
     slices: Column | None = None,
+    tasks: int | None = None,
     **columns: Running,
 ) -> DataFrame:
     """Add running aggregates per non-null key, in the order of the column `order`.
 
     `slices` cuts each key into stretches and must never fall as `order` rises. Every slice is then
     sorted and scanned by itself, and one total per slice carries the slices before it into its
-    results. Without `slices`, a key is scanned in one task.
+    results. The slices are dealt out to `tasks` tasks, or to as many as Spark chooses. Without
+    `slices`, a key is scanned in one task.
     """
     if slices is None:
         results = {name: spec.after(F.lit(None), keys, order) for name, spec in columns.items()}
@@ -149,4 +164,6 @@ def with_running(
     ]
     carried = totals.select(*group, F.struct(*before_slice).alias("_carried"))
     results = {n: spec.after(F.col("_carried")[n], group, order) for n, spec in columns.items()}
+    if tasks is not None:
+        sliced = sliced.repartition(tasks, *group)
     return sliced.join(carried, group, "left").withColumns(results).drop("_carried", "_slice")

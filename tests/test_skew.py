@@ -129,3 +129,16 @@ def test_percentiles_and_spreads_are_exact(frame):
             for key, own in values.items()
         ],
     )
+
+
+def rows_per_task(rows) -> list[int]:
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.usefixtures("either_key_size")
+def test_trailing_averages_take_more_tasks_for_more_rows(run_plan, monkeypatch):
+    monkeypatch.setattr(ordered, "TRAILING_ROWS_PER_TASK", 50)
+    samples = [sample(f"vm{number % 500}", 1.0, at(0, number)) for number in range(1000)]
+    counts = rows_per_task(run_plan("cpu_trailing_hour", samples=samples))
+    assert sum(counts) == 1000
+    assert max(counts) <= 100
