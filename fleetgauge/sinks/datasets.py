@@ -22,31 +22,42 @@ def hour_folders(ts: str = "ts") -> dict[str, Column]:
     return {**day_folders(ts), "hour": utc_hour_of_day(ts)}
 
 
-def write_dataset(rows: DataFrame, path: str, *folder_columns: str) -> DataFrame:
+def write_dataset(rows: DataFrame, path: str, *folder_columns: str, **options: str) -> DataFrame:
     """Write a dataset in place of the earlier one, and return it as read back."""
-    _save(rows.sparkSession, rows.write.mode("overwrite").partitionBy(*folder_columns), path)
+    writer = rows.write.mode("overwrite").partitionBy(*folder_columns).options(**options)
+    _save(rows.sparkSession, writer, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
 def write_folders(
-    rows: DataFrame, root: str, folders: Mapping[str, Column], rebalance: bool = True
+    rows: DataFrame,
+    root: str,
+    folders: Mapping[str, Column],
+    rebalance: bool = True,
+    order: Sequence[str] = (),
 ) -> None:
     """Write rows to `root/<level>=<value>/...`, replacing just the folders that they fall into.
 
     Files are staged and moved into place at the end, so a rerun after a stop leaves every row as
     often as the input has it. Rebalancing brings a small folder's rows together in one file and
     spreads a large folder's over many tasks. It costs a shuffle, which is not worth it where each
-    task's rows fall into a few folders anyway.
+    task's rows fall into a few folders anyway. Each file is sorted by the columns `order`.
     """
     placed = rows.withColumns(dict(folders))
     if rebalance:
         placed = placed.hint("rebalance", *folders)
+    if order:
+        placed = placed.sortWithinPartitions(*folders, *order)
     writer = placed.write.partitionBy(*folders).mode("overwrite")
     _save(rows.sparkSession, writer.option("partitionOverwriteMode", "dynamic"), root)
 
 
 def extend_folders(
-    rows: DataFrame, root: str, folders: Mapping[str, Column], rebalance: bool = True
+    rows: DataFrame,
+    root: str,
+    folders: Mapping[str, Column],
+    rebalance: bool = True,
+    order: Sequence[str] = (),
 ) -> None:
     """Like `write_folders`, but refuse to replace a folder that holds a row which `rows` lack.
 
@@ -65,7 +76,7 @@ def extend_folders(
                 f"{root} holds {lost} rows that this load would remove; "
                 "give it a delivery name of its own to add it to them"
             )
-    write_folders(rows, root, folders, rebalance)
+    write_folders(rows, root, folders, rebalance, order)
 
 
 def _folder_name(level: str) -> Column:

@@ -103,14 +103,19 @@ class MergeTable:
         """Insert `updates`, in place of the stored rows with the same non-null `keys`."""
         with checkpoint(updates, touched=F.collect_set(self._partition)) as saved:
             touched = set(saved.figures["touched"])
-            unchanged = self.read(touched).join(saved.rows, list(keys), "left_anti")
-            self.replace(version, touched, unchanged.unionByName(saved.rows))
+            # An update to a new partition replaces nothing, so it need not cross the join.
+            replacing = saved.rows.where(self._partition.isin(touched & {*self.partitions()}))
+            unchanged = self.read(touched).join(replacing, list(keys), "left_anti")
+            self.replace(version, touched, unchanged.unionByName(saved.rows), keys)
 
-    def replace(self, version: int, partitions: Collection[int], rows: DataFrame) -> None:
+    def replace(
+        self, version: int, partitions: Collection[int], rows: DataFrame, order: Sequence[str] = ()
+    ) -> None:
         """Swap `partitions` for `rows`, unless the update `version` has already taken effect."""
         if not self.has(version):
             layers = self._layers_before(version)
-            self._write(version, rows, {n: layers[n] for n in layers if n not in partitions}, {})
+            kept = {n: layers[n] for n in layers if n not in partitions}
+            self._write(version, rows, kept, {}, order)
 
     def _outgrown(self, partition: int, held: Sequence[int]) -> Sequence[int]:
         """Of too many layers, those from the first on that is no larger than the ones after it."""
@@ -119,9 +124,11 @@ class MergeTable:
         sizes = [self._storage.size(self._folder(version, partition)) for version in held]
         return next((held[n:] for n in range(len(held)) if sizes[n] <= sum(sizes[n + 1 :])), [])
 
-    def _write(self, version: int, rows: DataFrame, kept: Layers, notes: Mapping) -> None:
+    def _write(
+        self, version: int, rows: DataFrame, kept: Layers, notes: Mapping, order: Sequence[str] = ()
+    ) -> None:
         folder, layers = f"{self._root}/data/{version}", dict(kept)
-        write_folders(rows, folder, {"part": self._partition}, rebalance=self._partitioned)
+        write_folders(rows, folder, {"part": self._partition}, self._partitioned, order)
         for written in map(folder_number, self._storage.glob(f"{literal(folder)}/part=*")):
             layers[written] = [*kept.get(written, ()), version]
 

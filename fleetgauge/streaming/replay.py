@@ -27,6 +27,11 @@ DELIVERY_BYTES_PER_CORE = 32 * 2**20
 
 _LOG_BYTES_PER_STATE_PARTITION = 16 * 2**20
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 64
+
+# Parquet's default dictionary is full at 26,000 UUIDs; after that every row spells its id out.
+_COPY_OPTIONS = {"parquet.dictionary.page.size": str(32 * 2**20), "compression": "zstd"}
 
 
 def replay_in_place(
@@ -69,7 +74,7 @@ def _deliver(
         batch_bytes = DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         tables = read_tables(spark, data_dir, *logs)
         for name, rows in zip(logs, _number_deliveries(tables, math.ceil(log_bytes / batch_bytes))):
-            write_dataset(rows, f"{waiting}/{name}", "delivery")
+            _write_deliveries(rows, f"{waiting}/{name}")
 
     deliveries = defaultdict(list)
     for name in logs:
@@ -89,6 +94,16 @@ def _deliver(
     return job.read()
 
 
+def _write_deliveries(rows: DataFrame, path: str) -> None:
+    """Copy a log into one folder per delivery, at about the size that it is stored in.
+
+    A task keeps a file open for each delivery. Otherwise Spark would sort the task's rows by
+    delivery, and spill them at many times their stored size.
+    """
+    with session_setting(rows.sparkSession, _OPEN_FILES_SETTING, str(_MAX_OPEN_FILES)):
+        write_dataset(rows, path, "delivery", **_COPY_OPTIONS)
+
+
 def _number_deliveries(logs: Sequence[DataFrame], count: int) -> list[DataFrame]:
     """Add the column `delivery`, which cuts the logs at the same times into `count` equal parts."""
     arrival = F.coalesce(F.unix_micros("recorded_at"), F.lit(0)).cast("double").alias("arrival")

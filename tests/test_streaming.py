@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.times import HOUR, SECOND
@@ -17,6 +18,7 @@ from fleetgauge.plans.live import queries as plans
 from fleetgauge.sinks.append_log import AppendLog
 from fleetgauge.sinks.merge_table import MergeTable
 from fleetgauge.sources.schemas import LOGS, SchemaError
+from fleetgauge.storage import Storage
 from fleetgauge.streaming import replay
 from fleetgauge.streaming.catalog import LIVE_JOBS, connect
 from tests import odd_cloud
@@ -175,3 +177,29 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
         deliver(tmp_path, "samples", [sample("a", 2.0, at(1)), sample("a", 9.0, at(-1))])
         query.processAllAvailable()
     assert_rows(job.read(), [("a", "cpu_util", at(1), 2.0)])
+
+
+FLEET_ROWS = 360_000
+
+
+@pytest.fixture(scope="module")
+def fleet_dir(spark, table, tmp_path_factory):
+    """One VM under SYNs, and eight late readings from each of 45,000 others with made-up ids."""
+    folder = write_tables(
+        tmp_path_factory.mktemp("fleet"),
+        packets=[packet(number) for number in range(11)],
+        mac_to_rid=[("m1", "a")],
+    )
+    one = table("samples", [sample("a", 50.0, at())])
+    resource_id = F.expr("md5(string(id div 120000 * 15000 + id % 15000))")
+    arrival = F.expr("ts + make_dt_interval(1, id div 120000)")
+    late = spark.range(FLEET_ROWS, numPartitions=1).crossJoin(F.broadcast(one))
+    late = late.withColumns({"resource_id": resource_id, "recorded_at": arrival}).drop("id")
+    one.union(late).coalesce(1).write.parquet(f"{folder}/samples.parquet", mode="overwrite")
+    return folder
+
+
+def test_a_backfill_copies_a_large_fleet_compactly(spark, fleet_dir, tmp_path):
+    windows = plans.stream_cpu_hour_avg(spark, fleet_dir, str(tmp_path))
+    assert_rows(windows, [("a", at(-10 * step), 1, 50.0) for step in range(6)])
+    assert Storage(spark).size(f"{tmp_path}/replay_inbox") < 8 * FLEET_ROWS
