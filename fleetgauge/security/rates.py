@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import MINUTE, slot_number
-from fleetgauge.operators.ordered import with_session_start, with_trailing_sums
+from fleetgauge.operators.ordered import trailing_tasks, with_session_start, with_trailing_sums
 from fleetgauge.operators.skew import join_skewed, split_by_size
 from fleetgauge.security.rules import FLOOD_RULE, SCOPE_COLUMNS, RuleTable, attributable_syns
 from fleetgauge.workspace import checkpoint
@@ -27,17 +27,20 @@ def rate_alerts(packets: DataFrame, inspect_rules: DataFrame) -> DataFrame:
     rate_rules = inspect_rules.where(limit.isNotNull() & (seconds > 0))
     rules = RuleTable(rate_rules.select(*_RULE_COLUMNS, *SCOPE_COLUMNS))
     timed = packets.where(F.col("src_ip").isNotNull() & F.col("ts").isNotNull())
+    headers = timed.select("packet_id", "src_ip", "ts", *SCOPE_COLUMNS)
+    # A task holds each packet once to drop its copies, and once more for each of its rules.
+    tasks = trailing_tasks(headers.select("ts").union(rules.join_applicable(headers).select("ts")))
 
     def ordinary(part: DataFrame) -> DataFrame:
-        watched = rules.join_applicable(part.repartition("src_ip").distinct())
+        watched = rules.join_applicable(part.repartition(tasks, "src_ip").distinct())
         counted = with_trailing_sums(watched, ["src_ip", "sid"], seconds, window_count=F.lit(1))
         return counted.where(F.col("window_count") > limit)
 
     def crowded(part: DataFrame) -> DataFrame:
         watched = rules.join_applicable(part.distinct())
-        return _over_limit(watched, ["src_ip", *_RULE_COLUMNS], seconds, limit, sliced=True)
+        keys = ["src_ip", *_RULE_COLUMNS]
+        return _over_limit(watched, keys, seconds, limit, sliced=True, tasks=tasks)
 
-    headers = timed.select("packet_id", "src_ip", "ts", *SCOPE_COLUMNS)
     alerts = split_by_size(headers, "src_ip", ordinary, crowded)
     return alerts.select("sid", "packet_id", "src_ip", "ts", "window_count", "rule_action")
 
@@ -52,11 +55,18 @@ def flood_alerts(packets: DataFrame, *columns: str) -> DataFrame:
 
 
 def _over_limit(
-    packets: DataFrame, keys: Sequence[str], seconds: Column, limit: Column, sliced: bool = False
+    packets: DataFrame,
+    keys: Sequence[str],
+    seconds: Column,
+    limit: Column,
+    sliced: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Count per instant and join back, so that even a burst at one instant stays spread out."""
     instants = packets.groupBy(*keys, "ts").count()
-    counted = with_trailing_sums(instants, keys, seconds, sliced, window_count=F.col("count"))
+    counted = with_trailing_sums(
+        instants, keys, seconds, sliced, tasks, window_count=F.col("count")
+    )
     excessive = counted.where(F.col("window_count") > limit).drop("count")
     return join_skewed(packets, excessive, [*keys, "ts"])
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import MINUTE, SECOND
 from fleetgauge.operators import ordered, percentiles, skew
-from tests.builders import TICK, at, sample
+from tests.builders import TICK, at, packet, sample
 from tests.compare import assert_rows
 
 
@@ -142,3 +142,13 @@ def test_trailing_averages_take_more_tasks_for_more_rows(run_plan, monkeypatch):
     counts = rows_per_task(run_plan("cpu_trailing_hour", samples=samples))
     assert sum(counts) == 1000
     assert max(counts) <= 100
+
+
+def test_rate_alerts_take_more_tasks_for_more_packets_and_rules(run_plan, monkeypatch):
+    monkeypatch.setattr(ordered, "TRAILING_ROWS_PER_TASK", 200)
+    packets = [packet(n, src_ip=f"10.0.{n // 250}.{n % 250}") for n in range(1000)]
+    every_packet = {"rule_action": "alert", "rate_count": 0, "rate_seconds": 5}
+    rules = [{"sid": sid, **every_packet} for sid in range(4)]
+    counts = rows_per_task(run_plan("rate_alerts", packets=packets, inspect_rules=rules))
+    assert sum(counts) == 4000
+    assert max(counts) <= 300
