@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.numbers import or_zero
 from fleetgauge.functions.times import hour_start, utc_date
 from fleetgauge.operators.quality import flow_status
+from fleetgauge.operators.repeats import merge_repeats
 from fleetgauge.sinks.datasets import day_folders, extend_folders, hour_folders, write_folders
 from fleetgauge.sources.archive import FLOW_METER, Paths, read_all_meters
 from fleetgauge.storage import Storage, literal
 
+# In this order a file holds each resource's id once, however large the fleet is.
+_SAMPLE_ORDER = ("resource_id", "ts")
+
 
 def store_samples(samples: DataFrame, root: str, delivery: str | None = None) -> None:
     """Put the samples that have a time, unchanged, into folders by meter and UTC hour."""
     folders = {"meter": F.col("counter_name"), **hour_folders(), **_delivery_folder(delivery)}
-    extend_folders(samples.where(F.col("ts").isNotNull()), root, folders)
+    extend_folders(samples.where(F.col("ts").isNotNull()), root, folders, order=_SAMPLE_ORDER)
 
 
 def store_flows(flows: DataFrame, root: str, delivery: str | None = None) -> None:
@@ -69,9 +73,10 @@ def compact_samples(spark: SparkSession, paths: Paths, out_dir: str) -> DataFram
         rows = hourly.union(
             dated.join(touched, touched.columns, "left_semi").select(hourly.columns)
         )
-    reading = [column for column in hourly.columns if column != "recorded_at"]
-    kept = rows.groupBy(*reading).agg(F.min("recorded_at").alias("recorded_at"))
-    write_folders(kept, root, {"meter": F.col("counter_name"), **day_folders()})
+    folders = {"meter": F.col("counter_name"), **day_folders()}
+    placed = rows.withColumns(folders)
+    kept = merge_repeats(placed, [*folders, *_SAMPLE_ORDER], "recorded_at", F.min).drop(*folders)
+    write_folders(kept, root, folders, rebalance=False, order=_SAMPLE_ORDER)
 
     before = hourly.groupBy(*day).agg(F.count("*").alias("rows_before"))
     after = (

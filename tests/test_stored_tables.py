@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.jobs import archiving, upserts
+from fleetgauge.operators import repeats
 from fleetgauge.sinks import merge_table
 from fleetgauge.sinks.append_log import AppendLog
 from fleetgauge.sinks.merge_table import MergeTable
@@ -192,3 +193,25 @@ def test_the_log_holds_a_row_once_across_batches_and_retries(spark, table, tmp_p
         rows = table("samples", [sample("a", volume, at()) for volume in volumes])
         log.append(batch_id, rows.select("counter_volume", "ts"))
     assert_rows(log.read(), [(None, at()), (1.0, at()), (2.0, at())])
+
+
+READINGS = [(f"vm{number}", at(minute)) for minute in range(0, 120, 20) for number in range(50)]
+
+
+def readings_by_file(folder) -> list[list[tuple]]:
+    """Each file's resources and times as they are stored, the files ordered by their first."""
+    files = (pq.ParquetFile(path).read().to_pylist() for path in folder.rglob("*.parquet"))
+    return sorted([(row["resource_id"], row["ts"]) for row in rows] for rows in files)
+
+
+@pytest.mark.usefixtures("either_key_size")
+def test_compaction_gives_each_file_a_sorted_range(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(repeats, "ROWS_PER_FILE", 200)
+    rows = [sample(rid, 1.0, ts, recorded_at=at(m)) for m in (300, 200) for rid, ts in READINGS]
+    archiving.store_samples(table("samples", rows), f"{tmp_path}/hourly")
+    days = archiving.compact_samples(spark, all_paths(f"{tmp_path}/hourly"), str(tmp_path))
+    assert_rows(days, [("cpu_util", at().date(), 600, 300, 300.0, at(200))])
+    assert all(file == sorted(file) for file in readings_by_file(tmp_path / "hourly"))
+    files = readings_by_file(tmp_path / "daily_archive")
+    assert len(files) == 3
+    assert [reading for file in files for reading in file] == sorted(READINGS)
