@@ -15,7 +15,7 @@ from fleetgauge.operators import skew
 from fleetgauge.operators.inventory import mac_ids
 from fleetgauge.operators.links import from_both_ends, join_ends
 from fleetgauge.operators.skew import Transform, join_skewed
-from fleetgauge.workspace import checkpoint
+from fleetgauge.workspace import checkpoint, small_broadcasts
 
 
 @dataclass(frozen=True)
@@ -68,9 +68,13 @@ def peer_join(adjacency: DataFrame) -> Iterator[PeerJoin]:
     An adjacency too large to broadcast is partitioned and sorted once, so that each iteration
     shuffles only the values to it. A hub's links are dealt out into shares of bounded size, and its
     value is sent to each share. Whatever the loop keeps must be saved before the block ends.
+
+    `small_broadcasts` holds inside the block, so links and values stay on the executors.
     """
-    with checkpoint(adjacency) as saved:
-        if saved.fits_broadcast():
+    saved = checkpoint(adjacency)
+    is_small = saved.fits_broadcast()
+    with saved, small_broadcasts(adjacency.sparkSession):
+        if is_small:
             yield PeerJoin(saved.rows, partial(with_peer_values, saved.rows), True)
             return
 

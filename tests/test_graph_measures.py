@@ -198,3 +198,10 @@ def test_cycles_are_joined_on_the_executors(spark, loop_plans):
     assert_rows(cycles, [(0, 0, 2), (1, 0, 2)])
     assert loop_plans
     assert not any("Broadcast" in plan for plan in loop_plans)
+
+
+def test_core_numbers_are_joined_on_the_executors(spark, loop_plans):
+    cores = ranking.core_numbers(topology(spark, range(4), list(pairwise([0, 1, 2, 0, 3]))))
+    assert_rows(cores, [(0, 2), (1, 2), (2, 2), (3, 1)])
+    assert loop_plans
+    assert not any("Broadcast" in plan for plan in loop_plans)
