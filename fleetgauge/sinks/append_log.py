@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.operators.repeats import merge_repeats
 from fleetgauge.sinks.datasets import day_folders, read_folders, write_folders
 from fleetgauge.storage import Storage, folder_number, literal
 
@@ -40,12 +41,18 @@ class AppendLog:
         return read_folders(self._spark, self._schema, self._batch_folders("year=*/month=*/day=*"))
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Add the rows that no earlier batch holds. Repeating a batch rewrites its own folders."""
-        stored = self._possible_originals(batch_id, rows)
-        same_row = [rows[name].eqNullSafe(stored[name]) for name in rows.columns]
-        new = rows.distinct().join(stored, same_row, "left_anti")
-        folders = {**self._top_folders, **day_folders(self._time), "batch": F.lit(batch_id)}
-        write_folders(new, self._root, folders, rebalance=False)
+        """Add the rows that no earlier batch holds. Repeating a batch rewrites its own folders.
+
+        One shuffle brings a row together with its repeats and its stored original. It also puts
+        the rows in the order of their columns, which keeps the files small.
+        """
+        stored = self._possible_originals(batch_id, rows).withColumn("_stored", F.lit(True))
+        dated = {**self._top_folders, **day_folders(self._time)}
+        both = rows.withColumn("_stored", F.lit(False)).unionByName(stored).withColumns(dated)
+        merged = merge_repeats(both, list(dated), "_stored", F.max)
+        new = merged.where(~F.col("_stored")).select(*rows.columns)
+        folders = {**dated, "batch": F.lit(batch_id)}
+        write_folders(new, self._root, folders, rebalance=False, order=rows.columns)
 
     def _possible_originals(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """What earlier batches stored for the days and stretches of time that `rows` lie in."""

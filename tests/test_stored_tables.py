@@ -215,3 +215,15 @@ def test_compaction_gives_each_file_a_sorted_range(spark, table, tmp_path, monke
     files = readings_by_file(tmp_path / "daily_archive")
     assert len(files) == 3
     assert [reading for file in files for reading in file] == sorted(READINGS)
+
+
+@pytest.mark.usefixtures("either_key_size")
+def test_a_log_gives_each_file_a_sorted_range(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(repeats, "ROWS_PER_FILE", 200)
+    schema = "resource_id string, ts timestamp"
+    log = AppendLog(spark, str(tmp_path), schema, "ts")
+    for batch in range(2):
+        log.append(batch, spark.createDataFrame(READINGS * 2, schema).coalesce(2))
+    files = readings_by_file(tmp_path)
+    assert len(files) == 3
+    assert [reading for file in files for reading in file] == sorted(READINGS)
