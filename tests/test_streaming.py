@@ -203,3 +203,13 @@ def test_a_backfill_copies_a_large_fleet_compactly(spark, fleet_dir, tmp_path):
     windows = plans.stream_cpu_hour_avg(spark, fleet_dir, str(tmp_path))
     assert_rows(windows, [("a", at(-10 * step), 1, 50.0) for step in range(6)])
     assert Storage(spark).size(f"{tmp_path}/replay_inbox") < 8 * FLEET_ROWS
+
+
+def test_two_logs_are_copied_compactly_in_several_parts(spark, fleet_dir, tmp_path, monkeypatch):
+    storage, inbox = Storage(spark), f"{tmp_path}/replay_inbox"
+    per_core = storage.size(fleet_dir) / 3 / spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(replay, "DELIVERY_BYTES_PER_CORE", per_core)
+    impact = plans.stream_syn_cpu_impact(spark, fleet_dir, str(tmp_path))
+    assert_rows(impact, [("a", at(), 11, 50.0)])
+    assert len(storage.glob(f"{inbox}/samples.parquet/*")) > 1
+    assert storage.size(inbox) < 8 * FLEET_ROWS
