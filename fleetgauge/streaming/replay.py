@@ -17,6 +17,7 @@ from fleetgauge.sources.schemas import LOGS
 from fleetgauge.sources.tables import read_tables, table_path
 from fleetgauge.storage import Storage, folder_number, literal
 from fleetgauge.streaming.catalog import JobBuilder, connect, input_tables
+from fleetgauge.streaming.runtime import LARGE_DICTIONARY
 from fleetgauge.workspace import new_run_folder, new_scratch_folder
 
 # A backlog is worked off in batches of this size, so that a stop costs one of them at most.
@@ -29,9 +30,7 @@ _LOG_BYTES_PER_STATE_PARTITION = 16 * 2**20
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _MAX_OPEN_FILES = 64
-
-# Parquet's default dictionary is full at 26,000 UUIDs; after that every row spells its id out.
-_COPY_OPTIONS = {"parquet.dictionary.page.size": str(32 * 2**20), "compression": "zstd"}
+_COPY_OPTIONS = {**LARGE_DICTIONARY, "compression": "zstd"}
 
 
 def replay_in_place(

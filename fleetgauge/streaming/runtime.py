@@ -25,7 +25,11 @@ TOLERANCE = HOUR
 # it. With this delay the watermark only frees state and never drops such a row.
 _WATERMARK_DELAY = f"{2 * TOLERANCE // SECOND + 1} seconds"
 
+# Parquet's default dictionary is full at 26,000 UUIDs; after that every row spells its id out.
+LARGE_DICTIONARY = {"parquet.dictionary.page.size": str(32 * 2**20)}
+
 _STREAM_SETTINGS = {
+    **LARGE_DICTIONARY,
     # State lies on the executors' disks instead of their heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

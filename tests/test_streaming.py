@@ -213,3 +213,9 @@ def test_two_logs_are_copied_compactly_in_several_parts(spark, fleet_dir, tmp_pa
     assert_rows(impact, [("a", at(), 11, 50.0)])
     assert len(storage.glob(f"{inbox}/samples.parquet/*")) > 1
     assert storage.size(inbox) < 8 * FLEET_ROWS
+
+
+def test_a_live_job_stores_a_large_fleet_compactly(spark, fleet_dir, tmp_path):
+    assert plans.stream_silent_vms(spark, fleet_dir, str(tmp_path)).isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/untimely_samples").count() == FLEET_ROWS
+    assert Storage(spark).size(f"{tmp_path}/untimely_samples") < 8 * FLEET_ROWS
