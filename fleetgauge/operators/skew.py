@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import or_zero
-from fleetgauge.workspace import Checkpoint, checkpoint
+from fleetgauge.session import session_setting
+from fleetgauge.workspace import Checkpoint, checkpoint, shared_folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -23,6 +24,7 @@ CROWDED_ROWS = 20_000
 MAX_FILTER_VALUES = 200
 
 _ROWS_WORTH_A_TASK = 20_000
+_LOOKUP_ROWS_PER_TASK = 500_000
 
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
@@ -59,19 +61,24 @@ def join_skewed(
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def join_salted(
-    rows: DataFrame, lookup: Checkpoint, key: str, spread_by: str, salts: int = 32
-) -> DataFrame:
-    """Inner join on a key that may be hot, for streams, where adaptive execution is off.
+def join_stream(rows: DataFrame, lookup: Checkpoint, key: str) -> DataFrame:
+    """Inner join of a stream with a lookup that no batch has to shuffle.
 
-    A lookup too large to broadcast is repeated `salts` times, and each row picks a copy by the
-    hash of its `spread_by` column.
+    A lookup too large to broadcast is dealt out by key and sorted once, and each batch's rows go to
+    its partitions. Adaptive execution cannot split those, so the rows of a key that may be hot must
+    have been added up within their tasks.
     """
     if lookup.fits_broadcast():
         return rows.join(F.broadcast(lookup.rows), key)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    copies = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [key, "_salt"]).drop("_salt")
+    spark = lookup.rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    tasks = task_count(spark, lookup.count, _LOOKUP_ROWS_PER_TASK)
+    # Spark's own checkpoints remember their layout, unless the plan behind them is adaptive.
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        dealt = lookup.rows.repartition(max(2, tasks, spark.sparkContext.defaultParallelism), key)
+        laid_out = dealt.sortWithinPartitions(key).checkpoint()
+    return rows.join(laid_out.hint("merge"), key)
 
 
 def split_by_size(

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import DAY, slot_number
+from fleetgauge.functions.times import DAY, HOUR, MINUTE, micros, slot_number
 from fleetgauge.operators.inventory import attached_macs, vm_attributes
 from fleetgauge.operators.meters import cpu_samples
-from fleetgauge.operators.skew import join_salted, join_skewed
+from fleetgauge.operators.skew import join_skewed, join_stream
 from fleetgauge.security.content import forbidden_content
 from fleetgauge.security.rules import FLOOD_RULE, attributable_syns, is_syn
 from fleetgauge.sinks.append_log import AppendLog
 from fleetgauge.sinks.merge_table import MergeTable
 from fleetgauge.streaming.runtime import (
     LiveJob,
+    count_in_tasks,
     distinct_with_watermark,
     each_batch,
     on_time,
@@ -23,6 +24,8 @@ from fleetgauge.streaming.runtime import (
 )
 from fleetgauge.workspace import checkpoint
 
+_IMPACT_WINDOW = 10 * MINUTE
+
 
 def flood_alerts(packets: DataFrame, out_dir: str) -> LiveJob:
     """Keep `flood_alerts` current: sources over the flood rule's limit, in windows a second apart.
@@ -93,7 +96,8 @@ def syn_cpu_impact(
     """Keep `syn_cpu_impact` current: a VM's CPU in the ten-minute windows with many SYNs to it.
 
     Both feeds flow into one aggregation per VM and window. Unlike a join of two streams, that
-    buffers no rows and needs no wait to learn that a window has no CPU sample.
+    buffers no rows and needs no wait to learn that a window has no CPU sample. A window holds
+    hardly more than one sample, so those of an hour share a row in the shuffle and in the state.
     """
     table = MergeTable(
         packets.sparkSession,
@@ -103,14 +107,18 @@ def syn_cpu_impact(
     )
     syns = packets.where(on_time() & is_syn()).select("packet_id", "dst_mac", "ts")
     interfaces = checkpoint(attached_macs(mac_to_rid, "dst_mac"))
-    received = join_salted(distinct_with_watermark(syns), interfaces, "dst_mac", "packet_id")
-    cpu = with_watermark(cpu_samples(samples.where(on_time())))
+    counted = count_in_tasks(distinct_with_watermark(syns), "dst_mac", _IMPACT_WINDOW)
+    received = join_stream(counted, interfaces, "dst_mac")
+    cpu = with_watermark(cpu_samples(samples.where(on_time()))).withColumn("count", F.lit(0))
+    start = F.timestamp_micros(F.unix_micros("window.start") + F.col("offset"))
     impact = (
         received.unionByName(cpu.withColumnRenamed("resource_id", "rid"), allowMissingColumns=True)
-        .groupBy("rid", F.window("ts", "10 minutes"))
-        .agg(F.count("packet_id").alias("syn_count"), F.avg("cpu_util").alias("cpu_util"))
+        .withColumn("slot", F.pmod(slot_number("ts", _IMPACT_WINDOW), HOUR // _IMPACT_WINDOW))
+        .groupBy("rid", F.window("ts", "1 hour"))
+        .agg(F.array(*map(_impact_in_slot, range(HOUR // _IMPACT_WINDOW))).alias("slots"))
+        .select("rid", "window", F.inline("slots"))
         .where(F.col("syn_count") > syns_above)
-        .select("rid", F.col("window.start").alias("window_start"), "syn_count", "cpu_util")
+        .select("rid", start.alias("window_start"), "syn_count", "cpu_util")
     )
 
     def store(changed: DataFrame, batch_id: int) -> None:
@@ -122,3 +130,13 @@ def syn_cpu_impact(
         untimely_output(samples, out_dir, "samples"),
     ]
     return LiveJob(packets.sparkSession, writers, table.read)
+
+
+def _impact_in_slot(slot: int) -> Column:
+    """The figures of one window of an hour, with its offset in microseconds."""
+    is_inside = F.col("slot") == slot
+    return F.struct(
+        F.lit(micros(slot * _IMPACT_WINDOW)).cast("long").alias("offset"),
+        F.sum(F.when(is_inside, F.col("count"))).alias("syn_count"),
+        F.avg(F.when(is_inside, F.col("cpu_util"))).alias("cpu_util"),
+    )

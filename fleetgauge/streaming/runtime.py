@@ -13,8 +13,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from fleetgauge.functions.times import HOUR, SECOND, micros, micros_between
+from fleetgauge.functions.times import HOUR, SECOND, micros, micros_between, slot_number
 from fleetgauge.session import session_setting
 from fleetgauge.sources.schemas import SchemaError
 
@@ -106,6 +107,24 @@ def distinct_with_watermark(rows_on_time: DataFrame) -> DataFrame:
     return with_watermark(rows_on_time.mapInArrow(thin_out, rows_on_time.schema)).dropDuplicates()
 
 
+def count_in_tasks(rows: DataFrame, key: str, width: timedelta) -> DataFrame:
+    """`key`, the latest ts and a partial `count` of the rows in each clock slot of `width`.
+
+    This takes no shuffle and no state, and leaves a few rows in each task of even the hottest key.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = pa.table(batch).group_by([key, "slot"])
+            counted = slots.aggregate([("ts", "max"), ([], "count_all")])
+            counted = counted.select([key, "ts_max", "count_all"])
+            yield from counted.rename_columns([key, "ts", "count"]).to_batches()
+
+    # The field of ts carries the watermark.
+    schema = StructType([rows.schema[key], rows.schema["ts"]]).add("count", "long")
+    return rows.select(key, "ts", slot_number("ts", width).alias("slot")).mapInArrow(count, schema)
+
+
 def each_batch(
     rows: DataFrame, out_dir: str, name: str, store: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:

@@ -219,3 +219,41 @@ def test_a_live_job_stores_a_large_fleet_compactly(spark, fleet_dir, tmp_path):
     assert plans.stream_silent_vms(spark, fleet_dir, str(tmp_path)).isEmpty()
     assert spark.read.parquet(f"{tmp_path}/untimely_samples").count() == FLEET_ROWS
     assert Storage(spark).size(f"{tmp_path}/untimely_samples") < 8 * FLEET_ROWS
+
+
+def test_a_batch_shuffles_no_interfaces_and_keeps_a_row_per_vm_and_hour(
+    spark, tmp_path, tmp_path_factory, without_broadcasts, capsys
+):
+    lookups = write_tables(tmp_path_factory.mktemp("vms"), mac_to_rid=[("m1", "a"), ("m1", "b")])
+    deliver(tmp_path, "samples", [sample("a", float(step), at(10 * step)) for step in range(6)])
+    deliver(tmp_path, "packets", [packet(number, at(20)) for number in range(6)])
+    job = connect(LIVE_JOBS["syn_cpu_impact"], spark, lookups, f"{tmp_path}/out", str(tmp_path))
+    with job.running(every=SECOND) as (query, *_):
+        query.processAllAvailable()
+        deliver(tmp_path, "packets", [packet(n, at(20 if n < 11 else 59)) for n in range(23)])
+        query.processAllAvailable()
+        query.explain()
+        states = {state.operatorName: state for state in query.lastProgress.stateOperators}
+    assert_rows(
+        job.read(),
+        [
+            ("a", at(20), 11, 2.0),
+            ("a", at(50), 12, 5.0),
+            ("b", at(20), 11, None),
+            ("b", at(50), 12, None),
+        ],
+    )
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(dst_mac") == 1
+    assert states["stateStoreSave"].numRowsTotal == 2
+
+
+def test_hours_behind_the_watermark_leave_the_state(spark, tmp_path, tmp_path_factory):
+    lookups = write_tables(tmp_path_factory.mktemp("vms"), mac_to_rid=[("m1", "a")])
+    for number in range(2):
+        deliver(tmp_path, "samples", [sample("a", 1.0, at(time)) for time in (600 * number, 600)])
+        deliver(tmp_path, "packets", [packet(number, at(600))])
+        job = connect(LIVE_JOBS["syn_cpu_impact"], spark, lookups, f"{tmp_path}/out", str(tmp_path))
+        with job.running(every=SECOND) as (query, *_):
+            query.processAllAvailable()
+            states = {state.operatorName: state for state in query.lastProgress.stateOperators}
+        assert states["stateStoreSave"].numRowsTotal == 2 - number
