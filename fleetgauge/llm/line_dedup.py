@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from fractions import Fraction
 from functools import partial, reduce
+from itertools import product
 from operator import or_
 from typing import NamedTuple
 
@@ -34,6 +35,9 @@ from fleetgauge.workspace import Checkpoint
 # order of rare words, which can cost time but never a match.
 COUNTER_BITS = 19
 
+# Every counting task sends nearly all counters, so each takes up to this many partitions of lines.
+_PARTITIONS_PER_COUNT = 8
+
 # So many sets that agree in so many lowest hashes make a family.
 FAMILY_SETS = 32
 FAMILY_HASHES = 4
@@ -54,14 +58,22 @@ _SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # A cast then keeps the low half of a hash, far more cheaply than a lambda could.
     "spark.sql.ansi.enabled": "false",
-    # The cached tables hold mostly hashes, on which Spark would try every encoding in vain.
+    # The tables in between hold mostly hashes, on which Spark would try every encoding in vain.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "parquet.enable.dictionary": "false",
+    # A join need not sort its sides if all partitions of one turn out small enough to be hashed.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 _FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
 _SET = ["set_id", "size", "bitmap"]
 _FILTERED_BY = [*_SET, "half_bitmap"]
 _PLACE = [*KEY, "line"]
+_UNPACKED = {
+    "size": "shiftright({}, 32)",
+    "position": "shiftright({} & 4294967295, 1)",
+    "settled": "(({} & 1) = 1)",
+}
 
 
 class WordSteps(NamedTuple):
@@ -102,8 +114,9 @@ def repeated_lines(
         with _cached(steps.word_sets(texts)) as lines:
             counters = 1 << min(COUNTER_BITS, lines.count().bit_length() + 3)
             ranked = steps.with_prefixes(lines, _prefix_size(similarity), counters)
-            sets = stack.enter_context(_cached(_distinct_sets(ranked)))
-            prefix_words = sets.agg(F.sum(_prefix_size(similarity))).first()[0] or 0
+            # The sets are read a dozen times, mostly without their prefixes.
+            saved = stack.enter_context(save(_distinct_sets(ranked), words=F.sum(F.size("prefix"))))
+            sets, prefix_words = saved.rows, saved.figures["words"] or 0
             firsts = sets.where("copies > 1").select(*_SET, F.struct(*_PLACE).alias("first"))
             again = join_skewed(lines, firsts, _SET).where(F.struct(*_PLACE) != F.col("first"))
             keep = partial(_save_findings, prefix_words)
@@ -143,8 +156,9 @@ def remove_repeated_lines(
             )
         )
         text = F.when(found.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+        feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
         counts = {
-            "n_lines": F.when(F.col("text") != "", F.size(F.split("text", "\n"))).otherwise(0),
+            "n_lines": F.when(F.col("text") != "", feeds + 1).otherwise(0),
             "n_same": F.coalesce(found["same"], F.lit(0)),
             "n_similar": F.coalesce(F.array_size(found["lines"]) - found["same"], F.lit(0)),
         }
@@ -191,6 +205,11 @@ def _prefix_size(overlap: Fraction) -> Column:
     return F.col("size") - _ceil_times(F.col("size"), overlap) + 1
 
 
+def _band(size: Column) -> Column:
+    """The exponent of the largest power of two within a set's size."""
+    return F.length(F.bin(size)) - 1
+
+
 def _place_order() -> Column:
     return F.struct(F.isnull("doc_id").alias("no_id"), *_PLACE).alias("place")
 
@@ -216,22 +235,25 @@ def _word_sets(texts: DataFrame) -> DataFrame:
 
 
 def _with_prefixes(lines: DataFrame, prefix_size: Column, counters: int) -> DataFrame:
-    words = lines.select(F.explode("words").alias("word"))
-    # A count is kept on a logarithmic scale in the upper half of a long, above the word's hash.
-    steps = F.shiftleft(F.floor(16 * F.log2(F.count("*"))), 33)
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, lines.rdd.getNumPartitions() // _PARTITIONS_PER_COUNT)
+    words = lines.select("words").coalesce(tasks).select(F.explode("words").alias("word"))
+    # A count is kept on a logarithmic scale in one byte, so that all of them fit a core's cache.
+    steps = F.least(F.floor(8 * F.log2(F.count("*"))), F.lit(255)) - 128
     counted = words.groupBy(F.col("word").bitwiseAND(counters - 1)).agg(steps)
     with session_setting(lines.sparkSession, _FAST_MAP_BITS, str(COUNTER_BITS)):
-        lines = lines.withColumn("counts", _lookup_table(counted, counters))
+        lines = lines.withColumn("counts", _lookup_table(counted, counters, "byte"))
     # Spark sorts an array without boxing it only if it knows that none of it is null.
-    by_rarity = f"sort_array(transform(words, w -> coalesce(counts[w & {counters - 1}] + w, 0L)))"
+    rank = f"shiftleft(bigint(counts[w & {counters - 1}]), 33) + w"
+    by_rarity = f"sort_array(transform(words, w -> coalesce({rank}, 0L)))"
     prefix = F.slice(F.expr(by_rarity), 1, prefix_size).cast("array<int>")
     return lines.select(*lines.drop("words", "counts").columns, prefix.alias("prefix"))
 
 
-def _lookup_table(entries: DataFrame, length: int) -> Column:
-    """Rows of an index and a long as one array of bounded `length`, with zeros in its holes."""
+def _lookup_table(entries: DataFrame, length: int, kind: str = "long") -> Column:
+    """Rows of an index and a number as one array of bounded `length`, with zeros in its holes."""
     zeros = entries.sparkSession.range(length).withColumn("value", F.lit(0))
-    dense = zeros.union(entries).groupBy("id").agg(F.sum("value").alias("value"))
+    dense = zeros.union(entries).groupBy("id").agg(F.sum("value").cast(kind).alias("value"))
     values = F.sort_array(F.collect_list(F.struct("id", "value")))["value"]
     return save(dense.agg(values.alias("values"))).rows.scalar()
 
@@ -289,28 +311,52 @@ def _candidates(a: DataFrame, b: DataFrame, similarity: Fraction, *others: str)
         "a.set_id != b.set_id",
         *others,
     ]
-    pairs = a.alias("a").join(b.alias("b"), list(map(F.expr, conditions)))
+    pairs = _packed(a).alias("a").join(_packed(b).alias("b"), list(map(_on_packed, conditions)))
     return pairs.selectExpr("a.set_id AS src_set_id", "b.set_id AS dst_set_id").distinct()
 
 
+def _packed(words: DataFrame) -> DataFrame:
+    """Put size, position and settled into one long, since a shuffle gives each column 8 bytes."""
+    settled = "int(settled)" if "settled" in words.columns else "0"
+    packed = F.expr(f"shiftleft(bigint(size), 32) + 2L * position + {settled}").alias("packed")
+    return words.select("word", "set_id", "bitmap", "half_bitmap", packed)
+
+
+def _on_packed(condition: str) -> Column:
+    """A condition on the sides a and b, as it reads once they are `_packed`."""
+    for side, (name, unpacked) in product("ab", _UNPACKED.items()):
+        condition = condition.replace(f"{side}.{name}", unpacked.format(f"{side}.packed"))
+    return F.expr(condition)
+
+
 def _all_pairs(
     sets: DataFrame, settled: DataFrame, founders: DataFrame, similarity: Fraction, turns: int
 ) -> Iterator[DataFrame]:
     """The candidates with at least one set that is not `settled`, in turns.
 
     Under a founder's word the settled sets are indexed apart, where only the others look for them.
+    Sets are also indexed by their `_band`, and a word looks only where a partner can lie.
     """
     known_by = ["set_id", "text_hash"]
     marked = sets.join(settled.selectExpr(*known_by, "true AS settled"), known_by, "left")
     crowded = F.broadcast(founders.selectExpr("word", "true AS crowded").distinct())
-    words = _prefix_words(marked, "settled").join(crowded, "word", "left").fillna(False)
+
+    def words_in(band: Column) -> DataFrame:
+        words = _prefix_words(marked.withColumn("band", band), "settled", "band")
+        return words.join(crowded, "word", "left").fillna(False)
+
+    size, share = F.col("size"), similarity / (1 + similarity)
+    probes = words_in(F.explode(F.sequence(_band(_ceil_times(size, similarity)), _band(size))))
+    needed = (size + F.expr("shiftleft(1L, band)")) * share.numerator
+    probes = probes.where((size - F.col("position")).cast("long") * share.denominator >= needed)
     lanes = F.expr("if(crowded AND NOT settled, array(0L, 1L), array(0L))")
-    probes = words.withColumn("lane", F.explode(lanes))
+    probes = probes.withColumn("lane", F.explode(lanes))
     # The smaller set of a pair overlaps by a larger share, so fewer of its words are indexed.
-    index = words.where(F.col("position") < _prefix_size(2 * similarity / (1 + similarity)))
-    index = index.withColumn("lane", F.expr("bigint(crowded AND settled)"))
+    index = words_in(_band(size)).where(F.col("position") < _prefix_size(2 * share))
+    # A word has many partners, which a merge reads in a row and a hash join one by one.
+    index = index.withColumn("lane", F.expr("bigint(crowded AND settled)")).hint("merge")
     wanted = "(b.size, b.set_id) < (a.size, a.set_id)", "NOT (a.settled AND b.settled)"
-    in_lane = F.expr(f"2 * (word & {2**32 - 1}) + lane")
+    in_lane = F.expr(f"64 * (word & {2**32 - 1}) + 2 * band + lane")
     for turn in range(turns):
         sides = (side.where(F.pmod("word", F.lit(turns)) == turn) for side in (probes, index))
         sides = (side.withColumn("word", in_lane) for side in sides)

@@ -82,3 +82,28 @@ def test_a_family_of_near_copies_takes_linear_work_and_no_python(documents, monk
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, " \n")]])
 def test_a_table_without_words_stays_as_it_is(documents, steps, rows):
     assert bag(remove_repeated_lines(documents(rows), steps=steps)) == Counter(rows)
+
+
+def test_sets_match_across_bands_without_a_return_to_the_texts(
+    documents, monkeypatch, without_broadcasts
+):
+    plans = []
+
+    def watched_save(rows, **figures):
+        if rows.columns == ["src_set_id", "dst_set_id"]:
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return tasks.save(rows, **figures)
+
+    monkeypatch.setattr(line_dedup, "save", watched_save)
+    # Each size meets its smallest similar subset, and apart from that, one that is a word short.
+    lines = [
+        " ".join(f"{size}-{short}-{word}" for word in range(length))
+        for size in range(1, 170)
+        for short in (0, 1)
+        for length in (size, -(-4 * size // 5) - short)
+    ]
+    rows = list(enumerate(lines))
+    result = remove_repeated_lines(documents(rows), with_counts=True)
+    assert bag(result) == compare_all_lines(rows, Fraction(4, 5))
+    assert plans
+    assert not any("split(" in plan for plan in plans)
