@@ -7,18 +7,32 @@ No branch is crowded, or it would have been in the tree.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields, replace
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from fleetgauge.llm.contexts import END, ROOT, ContextTree, CountShard, shard_numbers, tally
+from fleetgauge.llm.contexts import (
+    END,
+    ROOT,
+    STRETCH_TOKENS,
+    ContextTree,
+    CountShard,
+    entry_keys,
+    extend_key,
+    frequent_keys,
+    shard_numbers,
+    tally,
+)
+from fleetgauge.llm.key_index import KeyIndex
 from fleetgauge.llm.tasks import offsets_of, run_starts
-from fleetgauge.llm.words import extend_hash
 
-_TREE_FIELDS = [field.name for field in fields(ContextTree)]
+_TREE_FIELDS = [column.name for column in fields(ContextTree)]
+_OWN_FIELDS = ["anchors", "paths", "of_tree"]
 _COUNT_COLUMNS = ["token", "node", "count"]
 
 
@@ -30,65 +44,132 @@ class Wave:
     total: int
     shards: int
 
+    @property
+    def shard_range(self) -> tuple[int, int]:
+        """Its first and its last shard, as numbered through all waves."""
+        return self.number * self.shards, (self.number + 1) * self.shards - 1
+
 
 @dataclass(frozen=True)
 class Histories:
     """Tokens whose history goes back further than `nodes`, their longest contexts in the tree.
 
-    `symbols` holds places in `vocabulary`: in row 0 the tokens, and in row k the words that stand
-    k places before those contexts.
+    History i has the `words` from bounds[i] up to bounds[i + 1]: first the token, and then those
+    that stand before its context, from the nearest on.
     """
 
     nodes: np.ndarray
-    vocabulary: np.ndarray
-    symbols: np.ndarray
+    bounds: np.ndarray
+    words: np.ndarray
 
     @classmethod
-    def by_shard(
-        cls, tokens: np.ndarray, tree: ContextTree, max_depth: int, wave: Wave
-    ) -> Iterator[tuple[int, np.ndarray, Histories]]:
-        """Each shard, the positions of the tokens that follow its branches, and their histories."""
-        positions = np.flatnonzero(np.roll(shard_numbers(tokens, wave.total) == wave.number, 1))
-        nodes = tree.longest_contexts(tokens, positions)
-        depths = tree.depths[nodes]
-        oldest = positions - depths
-        rows = np.flatnonzero((depths < max_depth) & ((nodes == ROOT) | (tokens[oldest] != END)))
-        keys = extend_hash(tree.keys[nodes[rows]], tokens[oldest[rows] - 1])
-        numbers = shard_numbers(keys, wave.shards).astype(np.int64)
-        # In order of depth, the padding beyond `max_depth` forms runs that compress to nothing.
-        ranks = numbers * max_depth + depths[rows]
-        order = np.argsort(ranks.astype(np.min_scalar_type(wave.shards * max_depth)), kind="stable")
-        starts, levels = run_starts(numbers[order]), np.arange(1, max_depth + 1)[:, None]
-        for shard, run in zip(numbers[order[starts]], np.split(rows[order], starts[1:])):
-            before = tokens.take(oldest[run] - levels, mode="wrap")
-            before[depths[run] > max_depth - levels] = END
-            symbols, vocabulary = pd.factorize(np.append(tokens[positions[run]], before))
-            symbols = symbols.astype(np.min_scalar_type(len(vocabulary))).reshape(-1, len(run))
-            yield int(shard), positions[run], cls(nodes[run], vocabulary, symbols)
+    def decoded(cls, pieces: Sequence[Mapping[str, pa.Array]], tree: ContextTree) -> Histories:
+        """The histories in some pieces from `encode_histories`, one piece after the other."""
+        nodes = np.concatenate([piece["nodes"].to_numpy() for piece in pieces])
+        bounds = offsets_of(np.concatenate([piece["lengths"].to_numpy() for piece in pieces]))
+        words, start = np.empty(bounds[-1], np.uint64), 0
+        for piece in pieces:
+            codes = piece["codes"].to_numpy()
+            own = tree.keys.take(codes, out=words[start : start + len(codes)], mode="wrap")
+            own[np.flatnonzero(codes == ROOT)] = piece["rare"].to_numpy()
+            start += len(codes)
+        return cls(nodes, bounds, words)
 
-    @classmethod
-    def joined(cls, pieces: Sequence[Histories]) -> Histories:
-        places, vocabulary = pd.factorize(np.concatenate([piece.vocabulary for piece in pieces]))
-        places = places.astype(np.min_scalar_type(len(vocabulary)))
-        starts = offsets_of(np.array([len(piece.vocabulary) for piece in pieces]))
-        symbols = np.hstack([places[start:][piece.symbols] for start, piece in zip(starts, pieces)])
-        return cls(np.concatenate([piece.nodes for piece in pieces]), vocabulary, symbols)
+    def tokens(self, rows: np.ndarray) -> np.ndarray:
+        return self.words.take(self.bounds.take(rows))
 
-    @classmethod
-    def from_arrays(cls, arrays: Mapping[str, pa.Array]) -> Histories:
-        nodes, vocabulary, symbols = (arrays[field.name].to_numpy() for field in fields(cls))
-        return cls(nodes, vocabulary, symbols.reshape(-1, len(nodes)))
+    def go_beyond(self, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Which of `rows` have a longer context than the one that begins at `places` in `words`."""
+        has_more = places + 1 < self.bounds[1:].take(rows)
+        return np.flatnonzero(has_more & (self.words.take(places) != END))
 
-    def arrays(self) -> dict[str, np.ndarray]:
-        return {field.name: getattr(self, field.name).ravel() for field in fields(self)}
 
-    def words(self, level: int, rows: np.ndarray) -> np.ndarray:
-        return self.vocabulary[self.symbols[level][rows]]
+def encode_histories(
+    tokens: np.ndarray,
+    tree: ContextTree,
+    max_depth: int,
+    waves: Sequence[Wave],
+    sieves: np.ndarray | None = None,
+) -> Iterator[tuple[int, np.ndarray, dict[str, np.ndarray]]]:
+    """Each shard of consecutive waves, the positions after its branches, and their histories.
+
+    The tree's words are written as short codes, and only the others as hashes. Given each shard's
+    `Branches.sieve` as a row of `sieves`, a history ends where no retained context can lie beyond.
+    """
+    pieces, step = defaultdict(list), STRETCH_TOKENS * waves[0].total // len(waves)
+    for start in range(0, len(tokens), step):
+        last_words = np.append(tokens[start - 1], tokens[start : start + step][:-1])
+        in_wave = shard_numbers(last_words << np.uint64(48), waves[0].total).view(np.int64)
+        chosen = np.flatnonzero((in_wave >= waves[0].number) & (in_wave <= waves[-1].number))
+        at = start + chosen
+        nodes = tree.contexts_at(tokens, at).astype(np.intp)
+        depths = tree.depths.take(nodes)
+        before = at - depths - 1
+        keys = extend_key(tree.keys.take(nodes), tokens.take(before, mode="wrap"))
+        shards = shard_numbers(keys, waves[0].shards).view(np.int64)
+        shards += in_wave[chosen] * waves[0].shards
+        reach = (max_depth - depths) * ((nodes == ROOT) | (tokens[before + 1] != END))
+        if sieves is not None:
+            reach = _sieved_reach(tokens, before, keys, reach, shards, sieves)
+        rows = np.flatnonzero(reach > 0)
+        shards = shards.astype(np.min_scalar_type(waves[-1].shard_range[1]))
+        rows = rows[np.argsort(shards[rows], kind="stable")]
+        at, lengths = at[rows], (reach[rows] + 1).astype(np.min_scalar_type(max_depth + 1))
+        nodes = nodes[rows].astype(np.min_scalar_type(len(tree.keys)))
+        bounds = offsets_of(lengths)
+        words = _history_words(tokens, at, before[rows], bounds)
+        codes = tree.codes(words)
+        uncoded, starts = np.flatnonzero(codes == ROOT), run_starts(shards[rows])
+        cuts = np.append(starts, len(rows))
+        parts = [_cut(column, cuts) for column in (at, nodes, lengths)]
+        parts += _cut(codes, bounds[cuts]), _cut(words[uncoded], uncoded.searchsorted(bounds[cuts]))
+        for shard, *piece in zip(shards[rows[starts]].tolist(), *parts):
+            pieces[shard].append(piece)
+    for shard, held in pieces.items():
+        at, *columns = map(np.concatenate, zip(*held))
+        yield shard, at, dict(zip(["nodes", "lengths", "codes", "rare"], columns))
+
+
+def _cut(values: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    return [values[start:stop] for start, stop in pairwise(bounds.tolist())]
+
+
+def _history_words(
+    tokens: np.ndarray, at: np.ndarray, before: np.ndarray, bounds: np.ndarray
+) -> np.ndarray:
+    """Between each two `bounds`, the token `at` a place and the words from `before` backwards."""
+    steps, ends = np.full(bounds[-1], -1), before + 2 - np.diff(bounds)
+    steps[bounds[:-1]] = at - np.append(0, ends)[:-1]
+    steps[bounds[:-1] + 1] = before - at
+    return tokens.take(steps.cumsum(out=steps), mode="wrap")
+
 
-    def go_beyond(self, level: int, rows: np.ndarray, tree: ContextTree) -> np.ndarray:
-        """Whether `rows` have a longer context than the one `level` words outside the tree."""
-        has_room = tree.depths[self.nodes[rows]] + level < len(self.symbols) - 1
-        return has_room & (self.words(level, rows) != END)
+def _sieved_reach(
+    tokens: np.ndarray,
+    before: np.ndarray,
+    keys: np.ndarray,
+    most: np.ndarray,
+    shards: np.ndarray,
+    sieves: np.ndarray,
+) -> np.ndarray:
+    """How many ever longer contexts pass their shard's sieve, from `keys` on and up to `most`."""
+    reach, rows = np.zeros_like(most), np.flatnonzero(most > 0)
+    keys, level = keys[rows], 1
+    while len(rows):
+        places, bits = _sieve_bits(keys, sieves.shape[1])
+        is_set = sieves.take(shards[rows] * sieves.shape[1] + places) & bits != 0
+        passing = np.flatnonzero(is_set & (most[rows] >= level))
+        rows = rows[passing]
+        reach[rows] = level
+        keys = extend_key(keys[passing], tokens.take(before[rows] - level, mode="wrap"))
+        level += 1
+    return reach
+
+
+def _sieve_bits(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each key, a byte among `size` and a bit of it. Their upper half has chosen the shard."""
+    numbers = shard_numbers(keys << np.uint64(32), 8 * size).view(np.int64)
+    return numbers >> 3, 1 << (numbers.astype(np.uint8) & 7)
 
 
 @dataclass(frozen=True)
@@ -96,73 +177,98 @@ class Branches:
     """The branches of one shard, and how often each token follows their contexts.
 
     The root of `contexts` stands for the broadcast tree, and depths are counted from there.
-    `anchors` gives each context's longest retained suffix in that tree.
+    `anchors` gives each context's longest retained suffix in that tree. Once the contexts have been
+    tested, `paths` has the keys of the retained ones and of all their suffixes outside the tree,
+    and `of_tree` what the tree gives each entry of `counts`.
     """
 
     contexts: ContextTree
-    anchors: np.ndarray
     counts: pa.Table
+    anchors: np.ndarray
+    paths: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
+    of_tree: np.ndarray = field(default_factory=lambda: np.empty(0))
 
     @classmethod
     def counted(cls, histories: Histories, tree: ContextTree, min_count: int) -> Branches:
         """Every context outside `tree` that occurs at least `min_count` times in `histories`."""
-        rows, keys = np.arange(len(histories.nodes)), tree.keys[histories.nodes]
-        nodes, size = np.zeros(len(rows), np.int32), 1
-        levels, tables = [(tree.keys[:1], [ROOT], [0], [ROOT])], []
+        rows, keys = np.arange(len(histories.nodes)), tree.keys.take(histories.nodes)
+        nodes, oldest, size = np.zeros(len(rows), np.int32), histories.bounds[:-1], 1
+        levels, followers = [(tree.keys[:1], [ROOT], [0], [ROOT])], []
         while len(rows):
-            level = len(levels)
-            keys = extend_hash(keys, histories.words(level, rows))
-            distinct, totals = np.unique(keys, return_counts=True)
-            distinct = distinct[totals >= min_count]
-            places = pd.Index(distinct).get_indexer(keys)
-            parents, suffixes = np.empty((2, len(distinct) + 1), np.int32)
-            parents[places], suffixes[places] = nodes, histories.nodes[rows]
-            depths = np.full(len(distinct), level)
-            levels.append((distinct, parents[:-1], depths, tree.states[suffixes[:-1]]))
+            level, oldest = len(levels), oldest + 1
+            keys = extend_key(keys, histories.words.take(oldest))
+            distinct, _ = frequent_keys(keys, min_count)
+            places = KeyIndex(distinct).find(keys)
             found = np.flatnonzero(places >= 0)
-            rows, keys, nodes = rows[found], keys[found], size + places[found]
-            tables.append(tally(histories.words(0, rows), nodes))
-            grows = histories.go_beyond(level, rows, tree)
-            rows, keys, nodes, size = rows[grows], keys[grows], nodes[grows], size + len(distinct)
-        counts = tally(*(column.to_numpy() for column in pa.concat_tables(tables).columns))
+            places, examples = places[found], np.empty(len(distinct), np.intp)
+            examples[places] = found
+            anchors = tree.states[histories.nodes[rows[examples]]]
+            levels.append((distinct, nodes[examples], np.full(len(distinct), level), anchors))
+            rows, keys, nodes, oldest = rows[found], keys[found], size + places, oldest[found]
+            followers.append((histories.tokens(rows), nodes))
+            grows, size = histories.go_beyond(rows, oldest), size + len(distinct)
+            rows, keys, nodes, oldest = rows[grows], keys[grows], nodes[grows], oldest[grows]
+        counts = tally(*map(np.concatenate, zip(*followers)))
         keys, parents, depths, anchors = map(np.concatenate, zip(*levels))
         nodes = counts["node"].to_numpy()
         totals = np.bincount(nodes, counts["count"], size).astype(np.int64)
         distinct = np.bincount(nodes, minlength=size)
         contexts = ContextTree(keys, parents, depths, totals, distinct, np.zeros(size))
-        return cls(contexts, anchors, counts)
+        return cls(contexts, counts, anchors)
 
     @classmethod
     def from_arrays(cls, arrays: Mapping[str, pa.Array]) -> Branches:
         contexts = ContextTree(*(arrays[name].to_numpy() for name in _TREE_FIELDS))
         counts = pa.table({name: arrays[name] for name in _COUNT_COLUMNS})
-        return cls(contexts, arrays["anchors"].to_numpy(), counts)
+        return cls(contexts, counts, *(arrays[name].to_numpy() for name in _OWN_FIELDS))
 
     def arrays(self) -> dict[str, np.ndarray]:
         return {
             **{name: getattr(self.contexts, name) for name in _TREE_FIELDS},
             **{name: self.counts[name].to_numpy() for name in _COUNT_COLUMNS},
-            "anchors": self.anchors,
+            **{name: getattr(self, name) for name in _OWN_FIELDS},
         }
 
-    def questions(self) -> pa.Table:
-        """Each token and state of the tree whose probability the divergence test needs, sorted."""
-        tokens, nodes, _ = (column.to_numpy() for column in self.counts.columns)
-        return pa.table(tally(tokens, self.anchors[nodes]).columns[:2], ["token", "state"])
+    def questions(self, left_out: int) -> pa.Table:
+        """Each token and state of the tree whose probability the entries build on, sorted."""
+        shard = CountShard(self.counts, left_out)
+        asked = tally(shard.tokens, self.anchors.take(shard.nodes))
+        return pa.table(asked.columns[:2], ["token", "state"])
+
+    def retained(self, answers: Sequence[pa.Table], min_divergence: float) -> tuple[Branches, int]:
+        """The contexts that diverge, and how many tokens follow the branches that hold them.
 
-    def retained(self, answers: pa.Table, tree: ContextTree, min_divergence: float) -> Branches:
-        """The contexts that diverge, given `questions` with their leave-one-out probabilities."""
-        contexts, answered = self.contexts, CountShard(answers, tree)
+        `answers` are the `questions` with their leave-one-out probabilities.
+        """
+        contexts, shard = self.contexts, CountShard(self.counts, 1)
+        of_tree = self._answered(shard, answers)
         for depth in range(1, contexts.depths[-1] + 1):
-            shard, tested = CountShard(self.counts, contexts), contexts.depths == depth
-            rows = np.flatnonzero(tested[shard.nodes])
-            symbols, nodes = shard.symbols[rows], shard.nodes[rows]
-            own, passed_down = shard.mixture(symbols, contexts.states[contexts.parents[nodes]], 1)
-            # Both tables hold the same tokens, and so number them alike.
-            of_suffix = own + passed_down * answered.count(symbols, self.anchors[nodes])
-            gains = contexts.gains(nodes, shard.counts[rows], of_suffix)
+            tested = contexts.depths == depth
+            gains = shard.gains(contexts, tested, of_tree)
             contexts = contexts.retaining(tested, gains, min_divergence)
-        return Branches(contexts, self.anchors, self.counts)._pruned()
+        on_path = contexts.trust > 0
+        for _ in range(contexts.depths[-1]):
+            on_path[contexts.parents[on_path]] = True
+        kept = replace(self, contexts=contexts, paths=contexts.keys[on_path][1:])._pruned()
+        return kept, int(contexts.totals[on_path & (contexts.depths == 1)].sum())
+
+    def anchored(self, answers: Sequence[pa.Table]) -> Branches:
+        """These branches with `of_tree` in place of `paths`, given the answered `questions`."""
+        of_tree = self._answered(CountShard(self.counts), answers)
+        return replace(self, paths=self.paths[:0], of_tree=of_tree)
+
+    def sieve(self, size: int) -> bytes:
+        """A one-hash Bloom filter of `size` bytes that lets the `paths` pass."""
+        sieve = np.zeros(size, np.uint8)
+        np.bitwise_or.at(sieve, *_sieve_bits(self.paths, size))
+        return sieve.tobytes()
+
+    def _answered(self, shard: CountShard, answers: Sequence[pa.Table]) -> np.ndarray:
+        if not answers:
+            return np.empty(0)
+        tokens, states, chances = (c.to_numpy() for c in pa.concat_tables(answers).columns)
+        wanted = entry_keys(shard.tokens, self.anchors.take(shard.nodes))
+        return chances[KeyIndex(entry_keys(tokens, states)).find(wanted)]
 
     def _pruned(self) -> Branches:
         states = self.contexts.states
@@ -170,18 +276,24 @@ class Branches:
         numbers, nodes = np.cumsum(kept, dtype=np.int32) - 1, self.counts["node"].to_numpy()
         columns = {name: getattr(self.contexts, name)[kept] for name in _TREE_FIELDS}
         columns["parents"] = numbers[states[columns["parents"]]]
-        counts = self.counts.set_column(1, "node", pa.array(numbers[nodes])).filter(kept[nodes])
-        return Branches(ContextTree(**columns), self.anchors[kept], counts)
+        rows = np.flatnonzero(kept.take(nodes))
+        counts = self.counts.take(rows).set_column(1, "node", pa.array(numbers.take(nodes[rows])))
+        return Branches(ContextTree(**columns), counts, self.anchors[kept], self.paths)
+
+    @cached_property
+    def _index(self) -> KeyIndex:
+        return KeyIndex(self.contexts.keys)
 
     def longest_contexts(self, histories: Histories, tree: ContextTree) -> np.ndarray:
         """For each history, its longest suffix among these contexts, or else their root."""
-        rows, keys = np.arange(len(histories.nodes)), tree.keys[histories.nodes]
-        nodes = np.zeros(len(rows), np.int32)
+        rows, keys = np.arange(len(histories.nodes)), tree.keys.take(histories.nodes)
+        nodes, oldest = np.zeros(len(rows), np.int32), histories.bounds[:-1] + 1
         # A miss does not end the search, since a context may be retained without its suffix.
-        for level in range(1, self.contexts.depths[-1] + 1):
-            keys = extend_hash(keys, histories.words(level, rows))
-            places = self.contexts.index.get_indexer(keys)
-            nodes[rows[places >= 0]] = places[places >= 0]
-            grows = histories.go_beyond(level, rows, tree)
-            rows, keys = rows[grows], keys[grows]
+        while len(rows):
+            keys = extend_key(keys, histories.words.take(oldest))
+            places = self._index.find(keys)
+            found = np.flatnonzero(places >= 0)
+            nodes[rows[found]] = places[found]
+            grows = histories.go_beyond(rows, oldest)
+            rows, keys, oldest = rows[grows], keys[grows], oldest[grows] + 1
         return nodes

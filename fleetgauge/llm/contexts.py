@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from fleetgauge.llm.tasks import find_sorted, run_starts
-from fleetgauge.llm.words import BETWEEN_WHITE_SPACE, Words, extend_hash
+from fleetgauge.llm.key_index import KeyIndex
+from fleetgauge.llm.tasks import limit_text, run_starts
+from fleetgauge.llm.words import BETWEEN_WHITE_SPACE, Words
 
 ROOT = 0
 
@@ -24,11 +26,40 @@ DISCOUNT = 0.75
 
 TRUST_LEVELS = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.85, 1.0)
 
+# So much text, and so many tokens, are worked on at a time: their arrays fit a core's cache.
+_STRETCH_BYTES = 1 << 18
+STRETCH_TOKENS = 1 << 15
+
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed words of all texts, each text followed by `END`, and the number for each text."""
-    words = Words.split(texts, BETWEEN_WHITE_SPACE)
-    return np.insert(words.hashes(), words.bounds[1:], END), words.counts + 1
+    tokens, counts = [], []
+    for stretch in limit_text([pa.record_batch({"text": texts})], _STRETCH_BYTES):
+        words = Words.split(stretch["text"], BETWEEN_WHITE_SPACE)
+        tokens.append(np.insert(words.hashes(), words.bounds[1:], END))
+        counts.append(words.counts + 1)
+    return np.concatenate(tokens), np.concatenate(counts)
+
+
+def extend_key(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The keys of contexts with one more word. Words are hashes already, and their own keys."""
+    extended = keys * np.uint64(0x9E3779B97F4A7C15)
+    extended += words
+    return extended
+
+
+def entry_keys(tokens: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The keys of tokens after numbered contexts. After the root, a token is its own key."""
+    return extend_key(nodes.astype(np.uint64), tokens)
+
+
+def frequent_keys(keys: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that occur at least `floor` times, sorted, and how often they do."""
+    keys = np.sort(keys)
+    starts = run_starts(keys)
+    counts = np.diff(starts, append=len(keys))
+    frequent = np.flatnonzero(counts >= floor)
+    return keys[starts[frequent]], counts[frequent]
 
 
 def frequent_contexts(tokens: np.ndarray, max_depth: int, floor: float) -> Iterator[pa.RecordBatch]:
@@ -42,14 +73,13 @@ def frequent_contexts(tokens: np.ndarray, max_depth: int, floor: float) -> Itera
     yield rows(shorter[:1], shorter[:1], 0, [len(tokens)])
     for depth in range(1, max_depth + 1):
         added = tokens[positions - depth]
-        keys = extend_hash(shorter, added)
-        distinct, counts = np.unique(keys, return_counts=True)
-        distinct, counts = distinct[counts >= floor], counts[counts >= floor]
-        places = pd.Index(distinct).get_indexer(keys)
+        keys = extend_key(shorter, added)
+        distinct, counts = frequent_keys(keys, floor)
+        places = KeyIndex(distinct).find(keys)
         parents = np.empty(len(distinct) + 1, np.uint64)
         parents[places] = shorter
         yield rows(distinct, parents[:-1], depth, counts)
-        grows = (places >= 0) & (added != END)
+        grows = np.flatnonzero((places >= 0) & (added != END))
         positions, shorter = positions[grows], keys[grows]
 
 
@@ -69,20 +99,32 @@ class ContextTree:
     trust: np.ndarray | None = None
 
     @cached_property
-    def index(self) -> pd.Index:
-        return pd.Index(self.keys)
-
-    def longest_contexts(self, tokens: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
-        """For each token, or those `at` some places, the tree's longest context before it."""
-        at = np.arange(len(tokens)) if at is None else at
+    def _levels(self) -> list[tuple[int, KeyIndex]]:
+        """For each depth from 1, the number of its first context, and an index of its keys."""
+        bounds = np.searchsorted(self.depths, np.arange(1, max(1, self.depths[-1]) + 2)).tolist()
+        return [(start, KeyIndex(self.keys[start:stop])) for start, stop in pairwise(bounds)]
+
+    def codes(self, tokens: np.ndarray) -> np.ndarray:
+        """The numbers of the tokens as contexts of one word, and `ROOT` for those that are none."""
+        first, words = self._levels[0]
+        code_type = np.min_scalar_type(np.searchsorted(self.depths, 2))
+        return (first + words.find(tokens)).astype(code_type)
+
+    def longest_contexts(self, tokens: np.ndarray) -> np.ndarray:
+        """For each token, the tree's longest context before it."""
+        bounds = pairwise([*range(0, len(tokens), STRETCH_TOKENS), len(tokens)])
+        return np.concatenate([self.contexts_at(tokens, np.arange(*ends)) for ends in bounds])
+
+    def contexts_at(self, tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The longest contexts before the tokens `at` some places."""
         nodes = np.zeros(len(at), np.int32)
         rows, keys = np.arange(len(at)), np.zeros(len(at), np.uint64)
-        for depth in range(1, self.depths[-1] + 1):
-            keys = extend_hash(keys, tokens.take(at - depth, mode="wrap"))
-            places = self.index.get_indexer(keys)
+        for depth, (first, index) in enumerate(self._levels, 1):
+            keys = extend_key(keys, tokens.take(at - depth, mode="wrap"))
+            places = index.find(keys)
             found = np.flatnonzero(places >= 0)
             rows, at, keys = rows[found], at[found], keys[found]
-            nodes[rows] = places[found]
+            nodes[rows] = first + places[found]
         return nodes
 
     @cached_property
@@ -93,6 +135,17 @@ class ContextTree:
             states = states[states]
         return states
 
+    @cached_property
+    def suffixes(self) -> np.ndarray:
+        """For each context, its longest retained suffix other than itself."""
+        return self.states[self.parents]
+
+    @cached_property
+    def backoffs(self) -> np.ndarray:
+        """For each context, the log10 of the weight that it leaves to its suffix."""
+        mass = 1 - DISCOUNT * self.distinct / np.maximum(self.totals, 1)
+        return np.log10(1 - self.trust * mass)
+
     def root_probabilities(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
         mass = self.totals[ROOT] - left_out + ROOT_PSEUDO_COUNT * (self.distinct[ROOT] + 1)
         return (counts - left_out + ROOT_PSEUDO_COUNT) / mass
@@ -106,13 +159,6 @@ class ContextTree:
         frequency = np.maximum(counts - left_out - DISCOUNT, 0) / totals
         return frequency, 1 - DISCOUNT * distinct / totals
 
-    def gains(self, nodes: np.ndarray, counts: np.ndarray, of_suffix: np.ndarray) -> np.ndarray:
-        """For each level of trust, the log-likelihood that contexts gain on their suffixes."""
-        frequency, mass = self.own_estimates(nodes, counts, 1)
-        change = frequency / of_suffix - mass
-        gains = (counts * np.log1p(trust * change) for trust in TRUST_LEVELS)
-        return np.array([np.bincount(nodes, gain, len(self.keys)) for gain in gains])
-
     def retaining(
         self, tested: np.ndarray, gains: np.ndarray, min_divergence: float
     ) -> ContextTree:
@@ -124,51 +170,79 @@ class ContextTree:
 
 
 class CountShard:
-    """How often the tokens of one hash range follow each context, sorted by token and context."""
+    """Entries of a token, a context and how often they occur together, sorted in that order.
 
-    def __init__(self, table: pa.Table, tree: ContextTree) -> None:
-        tokens, self.nodes, self.counts = (column.to_numpy() for column in table.columns)
-        starts = run_starts(tokens)
-        self._tree, self._vocabulary = tree, tokens[starts]
-        self.symbols = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(tokens)))
-        self._keys = self.symbols * len(tree.keys) + self.nodes
-
-    def symbols_of(self, tokens: np.ndarray) -> np.ndarray:
-        """The tokens' numbers within this shard, and -1 for unseen ones."""
-        symbols = np.full(len(tokens), -1)
-        found, places = find_sorted(self._vocabulary, tokens)
-        symbols[found] = places
-        return symbols
-
-    def count(self, symbols: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
-        counts = np.zeros(len(symbols), self.counts.dtype)
-        found, places = find_sorted(self._keys, symbols * len(self._tree.keys) + nodes)
-        counts[found] = self.counts[places]
-        return counts
-
-    def probabilities(
-        self, symbols: np.ndarray, states: np.ndarray, left_out: int = 0
-    ) -> np.ndarray:
-        """Smoothed P(symbol | state); with `left_out` 1, as if this occurrence were unseen."""
-        own, passed_down = self.mixture(symbols, states, left_out)
-        of_root = self._tree.root_probabilities(self.count(symbols, ROOT), left_out)
-        return own + passed_down * of_root
+    With `left_out` 1, probabilities are as if the occurrence in question were unseen. What occurs
+    once then has no probability of its own, and is only counted for its context.
+    """
 
-    def mixture(
-        self, symbols: np.ndarray, states: np.ndarray, left_out: int = 0
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """What the contexts add to P(symbol | state), and the weight they leave to the root."""
-        tree = self._tree
-        own, passed_down = np.zeros(len(symbols)), np.ones(len(symbols))
-        rows = np.flatnonzero(states)
+    def __init__(self, table: pa.Table, left_out: int = 0) -> None:
+        tokens, nodes, counts = (column.to_numpy() for column in table.columns)
+        rows = np.flatnonzero(counts > left_out) if left_out else slice(None)
+        self.tokens, self.nodes, self.counts = tokens[rows], nodes[rows], counts[rows]
+        self._left_out, self._singles = left_out, np.bincount(nodes.compress(counts == left_out))
+
+    @cached_property
+    def _index(self) -> KeyIndex:
+        return KeyIndex(entry_keys(self.tokens, self.nodes))
+
+    def find(self, tokens: np.ndarray, nodes: np.ndarray | None = None) -> np.ndarray:
+        """The entries of tokens after `nodes`, or else after the root; -1 where there is none."""
+        return self._index.find(tokens if nodes is None else entry_keys(tokens, nodes))
+
+    def root_probabilities(self, tree: ContextTree) -> np.ndarray:
+        """What the root gives the token of each entry."""
+        roots = np.flatnonzero(self.nodes == ROOT)
+        chances = tree.root_probabilities(self.counts[roots], self._left_out)
+        return np.repeat(chances, np.diff(roots, append=len(self.nodes)))
+
+    def probabilities(self, tree: ContextTree, of_root: np.ndarray) -> np.ndarray:
+        """Smoothed P(token | context) of each entry of a retained context, and else `of_root`."""
+        chances, depths = of_root.copy(), (tree.depths * (tree.trust > 0)).take(self.nodes)
+        for depth in range(1, depths.max(initial=0) + 1):
+            rows = np.flatnonzero(depths == depth)
+            nodes = self.nodes[rows].astype(np.intp)
+            frequency, mass = tree.own_estimates(nodes, self.counts[rows], self._left_out)
+            trust, of_suffix = tree.trust[nodes], self._of_suffixes(tree, rows, chances)
+            chances[rows] = trust * frequency + (1 - trust * mass) * of_suffix
+        return chances
+
+    def gains(self, tree: ContextTree, tested: np.ndarray, of_root: np.ndarray) -> np.ndarray:
+        """For each level of trust, the log-likelihood that contexts gain on their suffixes."""
+        rows = np.flatnonzero(tested.take(self.nodes))
+        of_suffix = self._of_suffixes(tree, rows, self.probabilities(tree, of_root))
+        # All tokens that follow a context once lose alike, whatever the suffix gives them.
+        lone = np.flatnonzero(self._singles * tested[: len(self._singles)])
+        nodes, counts = np.append(self.nodes[rows], lone), self.counts[rows]
+        frequency, mass = tree.own_estimates(nodes, np.append(counts, np.ones_like(lone)), 1)
+        frequency[: len(rows)] /= of_suffix
+        change, occurrences = frequency - mass, np.append(counts, self._singles[lone])
+        gains = (occurrences * np.log1p(trust * change) for trust in TRUST_LEVELS)
+        return np.array([np.bincount(nodes, gain, len(tree.keys)) for gain in gains])
+
+    def lifts(self, tree: ContextTree, of_root: np.ndarray) -> Callable[..., np.ndarray]:
+        """A function of tokens and states: the log10 of P(token | state) over P(token | root)."""
+        return partial(self._lifts, tree, np.log10(self.probabilities(tree, of_root) / of_root))
+
+    def _lifts(
+        self, tree: ContextTree, of_entries: np.ndarray, tokens: np.ndarray, states: np.ndarray
+    ) -> np.ndarray:
+        lifts, rows = np.zeros(len(tokens)), np.flatnonzero(states != ROOT)
         nodes = states[rows]
         while len(rows):
-            frequency, mass = tree.own_estimates(nodes, self.count(symbols[rows], nodes), left_out)
-            own[rows] += passed_down[rows] * tree.trust[nodes] * frequency
-            passed_down[rows] *= 1 - tree.trust[nodes] * mass
-            nodes = tree.states[tree.parents[nodes]]
-            rows, nodes = rows[nodes != ROOT], nodes[nodes != ROOT]
-        return own, passed_down
+            entries, added = self.find(tokens[rows], nodes), tree.backoffs.take(nodes)
+            seen = np.flatnonzero(entries >= 0)
+            added[seen] = of_entries[entries[seen]]
+            lifts[rows] += added
+            nodes = tree.suffixes.take(nodes)
+            unseen = np.flatnonzero((entries < 0) & (nodes != ROOT))
+            rows, nodes = rows[unseen], nodes[unseen]
+        return lifts
+
+    def _of_suffixes(self, tree: ContextTree, rows: np.ndarray, chances: np.ndarray) -> np.ndarray:
+        """Where the root has no entries, as in a branch, `rows` still hold its probabilities."""
+        entries = self.find(self.tokens[rows], tree.suffixes.take(self.nodes[rows]))
+        return chances[np.where(entries < 0, rows, entries)]
 
 
 def shard_numbers(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -178,7 +252,11 @@ def shard_numbers(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 def tally(tokens: np.ndarray, nodes: np.ndarray, counts: np.ndarray | None = None) -> pa.Table:
     """token, node and count of each distinct pair, sorted. Without `counts`, each entry is one."""
-    symbols, vocabulary = pd.factorize(tokens, sort=True)
+    if (tokens[1:] < tokens[:-1]).any():
+        symbols, vocabulary = pd.factorize(tokens, sort=True)
+    else:
+        starts = run_starts(tokens)
+        symbols, vocabulary = np.repeat(starts, np.diff(starts, append=len(tokens))), tokens
     pairs = symbols << 32 | nodes
     if counts is None:
         pairs, counts = np.unique(pairs, return_counts=True)

@@ -10,6 +10,8 @@ All other candidates form the tree's branches. They grow in number with the corp
 tested and looked up in a table sharded by context hash. `min_share` thus decides where a context is
 kept, and has no bearing on the scores. The words sent to the branches outweigh the texts, so a
 large corpus sends them in a few waves, each of which frees its shuffle files before the next.
+A fitted branch stores the tree's probabilities of its tokens, and so scores without asking again.
+Bloom filters of bounded size then keep most words that can match nothing out of the shuffle.
 
 A candidate is retained if its next-token distribution diverges enough from that of its suffix. The
 divergence is estimated with each occurrence left out in turn, since sparse counts would otherwise
@@ -21,10 +23,10 @@ that a batch of them is bound for.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -34,7 +36,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.branches import Branches, Histories, Wave
+from fleetgauge.llm.branches import Branches, Histories, Wave, encode_histories
 from fleetgauge.llm.contexts import (
     END,
     ROOT,
@@ -48,14 +50,20 @@ from fleetgauge.llm.contexts import (
 )
 from fleetgauge.llm.documents import KEY, keyed_texts, spread
 from fleetgauge.llm.tasks import Batches, limit_text, map_batches, run_starts, save
+from fleetgauge.workspace import Checkpoint
 
 MAX_BROADCAST_CONTEXTS = 10_000_000
 
 # The counts of so many input partitions are merged at a time.
 FAN_IN = 256
 
+# The shards' Bloom filters share so many bytes at most. Fuller ones cost time, but never a match.
+MAX_SIEVE_BYTES = 32 << 20
+
+_SIEVE_BYTES_PER_SHARD = 32 << 10
 _TOKENS_PER_SHARD = 3_000_000
 _MOST_WAVES = 3
+_WAVE_LOADS_PER_PASS = 1.2
 _ROWS_PER_CHUNK = 1_000_000
 _BUSIEST_SHARDS = 100_000
 _BATCH_BYTES = 8 << 20
@@ -68,6 +76,7 @@ class SuffixTreeModel:
 
     `counts` has a row for each of `shards` ranges of token hashes. `branches` has the other
     retained contexts: for each wave, a table with a row for each range of context hashes.
+    `sieves` holds those rows' Bloom filters, which about `sent_share` of all tokens pass.
     """
 
     tree: ContextTree
@@ -75,6 +84,8 @@ class SuffixTreeModel:
     branches: Mapping[Wave, DataFrame]
     shards: int
     max_depth: int
+    sieves: np.ndarray
+    sent_share: float
 
     @property
     def train_tokens(self) -> int:
@@ -96,12 +107,12 @@ class SuffixTreeModel:
         counts, copies = _copy_busy_shards(self.counts, self.shards, self.train_tokens)
         requests = map_batches(texts, partial(_request, tree, self.shards, copies), _PARCELS)
         of_tree = _sum_by_document(
-            requests.union(counts),
+            _by_shard(requests.union(counts), self.shards),
             self.shards,
             partial(_score_requests, tree),
             "ends long, n_tokens long, n_known long, base_score double, score double",
         )
-        of_branches = (self._wave_scores(w, texts, tree, counts, copies) for w in self.branches)
+        of_branches = self._branch_scores(texts, tree)
         both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), of_branches, of_tree)
         sums = both.groupBy(KEY).agg(*(F.sum(n).alias(n) for n in both.columns[len(KEY) :]))
         # Repeated rows have been added together, and are told apart by their number of end tokens.
@@ -111,25 +122,23 @@ class SuffixTreeModel:
             *(f"{name} / ends AS {name}" for name in ("base_score", "score")),
         )
 
-    def _wave_scores(
-        self,
-        wave: Wave,
-        texts: DataFrame,
-        tree: Broadcast[ContextTree],
-        counts: DataFrame,
-        copies: Mapping[int, int],
-    ) -> DataFrame:
-        """What a wave's branches add to the score that the tree alone gives each document.
-
-        Each step is saved, so that its shuffle files are gone before the next writes its own.
+    def _branch_scores(self, texts: DataFrame, tree: Broadcast[ContextTree]) -> Iterator[DataFrame]:
+        """What the branches add to the score that the tree alone gives each document.
+
+        Waves share a pass over the texts as far as the sieves thin them out. Each pass is saved,
+        so that its shuffle files are gone before the next writes its own.
         """
-        send = partial(_send_histories, tree, self.max_depth, wave)
-        stored = self.branches[wave].select("shard", F.lit(0), F.lit(False), "parcel")
-        asked = _by_shard(map_batches(texts, send, _PARCELS).union(stored), wave.shards)
-        forward = partial(_forward_matches, tree, self.shards, copies)
-        with save(map_batches(asked, forward, _PARCELS)) as matches:
-            parcels, answer = matches.rows.union(counts), partial(_score_matches, tree)
-            return save(_sum_by_document(parcels, self.shards, answer, "score double")).rows
+        sieves = texts.sparkSession.sparkContext.broadcast(self.sieves)
+        at_once = int(_WAVE_LOADS_PER_PASS / max(self.sent_share, 1 / _MOST_WAVES))
+        for first in range(0, len(self.branches), at_once):
+            waves = list(self.branches)[first : first + at_once]
+            send = partial(_send_histories, tree, self.max_depth, waves, sieves)
+            stored = reduce(DataFrame.union, (self.branches[wave] for wave in waves))
+            stored = stored.select("shard", F.lit(0), F.lit(False), "parcel")
+            parcels = map_batches(texts, send, _PARCELS).union(stored)
+            asked = _by_shard(parcels, sum(wave.shards for wave in waves))
+            answer = partial(_score_histories, tree)
+            yield save(_sum_by_document(asked, self.shards, answer, "score double")).rows
 
 
 def fit_suffix_tree(
@@ -168,14 +177,17 @@ def fit_suffix_tree(
         shared = context.broadcast(tree)
         prune = partial(_prune, shared)
         pruned = save(map_batches(counted.rows, prune, "shard int, tokens long, parcel binary"))
-    waves, branches = min(_MOST_WAVES, -(-shards // context.defaultParallelism)), {}
-    for number in range(waves):
-        wave = Wave(number, waves, max(context.defaultParallelism, -(-shards // waves)))
-        histories = map_batches(texts, partial(_send_histories, shared, max_depth, wave), _PARCELS)
-        branches[wave] = _fit_branches(
-            wave, histories, shared, pruned.rows, shards, min_count, min_divergence
-        )
-    return SuffixTreeModel(tree, pruned.rows, branches, shards, max_depth)
+    total = min(_MOST_WAVES, -(-shards // context.defaultParallelism))
+    per_wave = max(context.defaultParallelism, -(-shards // total))
+    waves = [Wave(number, total, per_wave) for number in range(total)]
+    candidates = [_count_branches(texts, shared, max_depth, wave, min_count) for wave in waves]
+    ask_tree = partial(_ask_tree, shared, pruned.rows, shards, total * per_wave)
+    with _retain_branches(candidates, ask_tree, min_divergence) as retained:
+        fitted, sieves = _anchor_branches(retained.rows, ask_tree, total * per_wave)
+    matching = (retained.figures["tokens"] or 0) / max(1, tokens)
+    sent_share = matching + (1 - matching) * np.bitwise_count(sieves).mean() / 8
+    branches = {wave: fitted.where(F.col("shard").between(*wave.shard_range)) for wave in waves}
+    return SuffixTreeModel(tree, pruned.rows, branches, shards, max_depth, sieves, sent_share)
 
 
 def _candidate_tree(
@@ -269,11 +281,8 @@ def _totals(tree: ContextTree, table: pa.Table) -> list[np.ndarray]:
 
 def _divergences(tested: np.ndarray, tree: ContextTree, table: pa.Table) -> np.ndarray:
     """For each level of trust, the log-likelihood that tested contexts gain on their suffixes."""
-    shard = CountShard(table, tree)
-    rows = np.flatnonzero(tested[shard.nodes])
-    nodes, counts = shard.nodes[rows], shard.counts[rows]
-    of_suffix = shard.probabilities(shard.symbols[rows], tree.states[tree.parents[nodes]], 1)
-    return tree.gains(nodes, counts, of_suffix)
+    shard = CountShard(table, 1)
+    return shard.gains(tree, tested, shard.root_probabilities(tree))
 
 
 def _prune(tree: Broadcast[ContextTree], batches: Batches) -> Batches:
@@ -286,103 +295,138 @@ def _prune(tree: Broadcast[ContextTree], batches: Batches) -> Batches:
             yield pa.record_batch({"shard": [shard], "tokens": [tokens], "parcel": [kept]})
 
 
-def _fit_branches(
-    wave: Wave,
-    histories: DataFrame,
-    tree: Broadcast[ContextTree],
-    counts: DataFrame,
-    shards: int,
-    min_count: int,
-    min_divergence: float,
-) -> DataFrame:
-    """Count the contexts outside the tree, ask it about their tokens, and retain the divergent."""
-    counts, copies = _copy_busy_shards(counts, shards, int(tree.value.totals[ROOT]))
+def _count_branches(
+    texts: DataFrame, tree: Broadcast[ContextTree], max_depth: int, wave: Wave, min_count: int
+) -> Checkpoint:
+    """A parcel for each shard of a wave, with the candidates outside the tree and their counts."""
 
     def count(batches: Batches) -> Batches:
         for (shard, _), parcels in _groups(batches):
-            seen = Histories.joined([Histories.from_arrays(_arrays(table)) for _, table in parcels])
+            seen = Histories.decoded([_arrays(table) for _, table in parcels], tree.value)
             branches = Branches.counted(seen, tree.value, min_count)
             if branches.counts.num_rows:
                 yield _parcels([(shard, 0, True, _pack_arrays(branches.arrays()))])
 
+    sent = map_batches(texts, partial(_send_histories, tree, max_depth, [wave], None), _PARCELS)
+    return save(map_batches(_by_shard(sent, wave.shards), count, _PARCELS))
+
+
+def _ask_tree(
+    tree: Broadcast[ContextTree],
+    counts: DataFrame,
+    shards: int,
+    branch_shards: int,
+    branches: DataFrame,
+    left_out: int,
+) -> DataFrame:
+    """Each shard of `branches`, after parcels with the tree's answers to its questions."""
+    counts, copies = _copy_busy_shards(counts, shards, int(tree.value.totals[ROOT]))
+    branches = branches.selectExpr("shard", "0 AS part", "true AS is_request", "parcel")
+
     def ask(batches: Batches) -> Batches:
-        for (shard, _), parcels in _groups(batches):
-            for _, table in parcels:
-                asked = Branches.from_arrays(_arrays(table)).questions()
-                asked = asked.append_column("asker", pa.repeat(np.int32(shard), asked.num_rows))
-                yield _requests_by_token(asked, shards, copies, shard)
+        for shard, asker, _ in _with_answers(batches):
+            asked = asker.questions(left_out)
+            asked = asked.append_column("asker", pa.repeat(np.int32(shard), asked.num_rows))
+            yield _requests_by_token(asked, shards, copies, shard)
 
     def answer(batches: Batches) -> Batches:
-        for shard, table in _with_counts(tree, batches):
-            symbols = shard.symbols_of(table["token"].to_numpy())
-            chances = shard.probabilities(symbols, table["state"].to_numpy(), 1)
-            parcel = _pack(table.set_column(2, "probability", pa.array(chances)))
-            yield _parcels([(table["asker"][0].as_py(), 0, False, parcel)])
+        for stored, requests in _with_counts(batches):
+            shard, parcels = CountShard(stored, left_out), []
+            chances = shard.probabilities(tree.value, shard.root_probabilities(tree.value))
+            for table in requests:
+                entries = shard.find(table["token"].to_numpy(), table["state"].to_numpy())
+                parcel = _pack(table.set_column(2, "probability", pa.array(chances[entries])))
+                parcels.append((table["asker"][0].as_py(), 0, False, parcel))
+            yield _parcels(parcels)
+
+    requests = map_batches(branches, ask, _PARCELS)
+    answers = map_batches(_by_shard(requests.union(counts), shards), answer, _PARCELS)
+    return _by_shard(answers.union(branches), branch_shards)
 
-    def retain(batches: Batches) -> Batches:
-        for (shard, _), parcels in _groups(batches):
-            *answers, asker = (table for _, table in parcels)
-            answers.sort(key=lambda table: table["token"][0].as_py())
-            branches = Branches.from_arrays(_arrays(asker))
-            kept = branches.retained(pa.concat_tables(answers), tree.value, min_divergence)
-            row = np.int32(shard), len(kept.contexts.keys) - 1, _pack_arrays(kept.arrays())
-            yield pa.record_batch([[value] for value in row], ["shard", "contexts", "parcel"])
 
-    with save(map_batches(_by_shard(histories, wave.shards), count, _PARCELS)) as counted:
-        requests = map_batches(counted.rows, ask, _PARCELS)
-        answers = map_batches(_by_shard(requests.union(counts), shards), answer, _PARCELS)
-        answered = _by_shard(answers.union(counted.rows), wave.shards)
-        return save(map_batches(answered, retain, "shard int, contexts long, parcel binary")).rows
+def _with_answers(batches: Batches) -> Iterator[tuple[int, Branches, list[pa.Table]]]:
+    for (shard, _), parcels in _groups(batches):
+        *answers, asker = (table for _, table in parcels)
+        yield shard, Branches.from_arrays(_arrays(asker)), answers
+
+
+def _retain_branches(
+    candidates: Sequence[Checkpoint], ask_tree: Callable, min_divergence: float
+) -> Checkpoint:
+    """Save the divergent contexts in place of the `candidates`."""
+
+    def retain(batches: Batches) -> Batches:
+        for shard, branches, answers in _with_answers(batches):
+            kept, tokens = branches.retained(answers, min_divergence)
+            row = np.int32(shard), tokens, _pack_arrays(kept.arrays())
+            yield pa.record_batch([[value] for value in row], ["shard", "tokens", "parcel"])
+
+    answered = ask_tree(reduce(DataFrame.union, (saved.rows for saved in candidates)), 1)
+    kept = map_batches(answered, retain, "shard int, tokens long, parcel binary")
+    try:
+        return save(kept, tokens=F.sum("tokens"))
+    finally:
+        for saved in candidates:
+            saved.discard()
+
+
+def _anchor_branches(
+    retained: DataFrame, ask_tree: Callable, shards: int
+) -> tuple[DataFrame, np.ndarray]:
+    """The branches with the tree's probabilities of their tokens, and the sieve of each shard."""
+    size = max(1, min(_SIEVE_BYTES_PER_SHARD, MAX_SIEVE_BYTES // shards))
+    names = ["shard", "contexts", "sieve", "parcel"]
+
+    def anchor(batches: Batches) -> Batches:
+        for shard, branches, answers in _with_answers(batches):
+            parcel = _pack_arrays(branches.anchored(answers).arrays())
+            row = np.int32(shard), len(branches.contexts.keys) - 1, branches.sieve(size), parcel
+            yield pa.record_batch([[value] for value in row], names)
+
+    schema = "shard int, contexts long, sieve binary, parcel binary"
+    fitted = save(map_batches(ask_tree(retained, 0), anchor, schema)).rows
+    sieves = np.zeros((shards, size), np.uint8)
+    for shard, sieve in fitted.select("shard", "sieve").collect():
+        sieves[shard] = np.frombuffer(sieve, np.uint8)
+    return fitted.drop("sieve"), sieves
 
 
 def _send_histories(
-    tree: Broadcast[ContextTree], max_depth: int, wave: Wave, batches: Batches
+    tree: Broadcast[ContextTree],
+    max_depth: int,
+    waves: Sequence[Wave],
+    sieves: Broadcast[np.ndarray] | None,
+    batches: Batches,
 ) -> Batches:
-    """The histories that leave the tree, by their branches' shards; with documents, if keyed."""
+    """The histories that leave the tree, by their branches' shards; with documents, if sieved."""
     for batch in limit_text(batches, _BATCH_BYTES):
         tokens, counts = tokens_of(batch["text"])
-        rows, parcels = np.repeat(np.arange(len(counts), dtype=np.int32), counts), []
-        for shard, at, histories in Histories.by_shard(tokens, tree.value, max_depth, wave):
-            arrays = histories.arrays()
-            if "text_hash" in batch.column_names:
+        rows = np.repeat(np.arange(len(counts), dtype=np.int32), counts) if sieves else None
+        pieces = encode_histories(tokens, tree.value, max_depth, waves, sieves and sieves.value)
+        parcels = []
+        for shard, at, arrays in pieces:
+            if sieves:
                 arrays["document"] = _documents(batch, pa.array(rows[at]))
             parcels.append((shard, 0, True, _pack_arrays(arrays)))
         yield _parcels(parcels)
 
 
-def _match_branches(tree: Broadcast[ContextTree], batches: Batches) -> Iterator[pa.Table]:
-    """The tokens after a branch's retained context, with its part in their probability."""
+def _score_histories(tree: Broadcast[ContextTree], batches: Batches) -> Iterator[pa.Table]:
     for _, parcels in _groups(batches):
         is_request, stored = next(parcels)
         if is_request:
             continue
         branches = Branches.from_arrays(_arrays(stored))
-        shard = CountShard(branches.counts, branches.contexts)
+        lifts = CountShard(branches.counts).lifts(branches.contexts, branches.of_tree)
         for arrays in (_arrays(table) for _, table in parcels):
-            histories = Histories.from_arrays(arrays)
+            histories, documents = Histories.decoded([arrays], tree.value), arrays["document"]
             nodes = branches.longest_contexts(histories, tree.value)
-            rows = np.flatnonzero(nodes)
-            tokens, nodes = histories.words(0, rows), nodes[rows]
-            keys = arrays["document"].take(rows).dictionary_decode().flatten()
-            own, passed_down = shard.mixture(shard.symbols_of(tokens), nodes)
-            columns = [tokens, branches.anchors[nodes].astype(np.int32), own, passed_down, *keys]
-            yield pa.table(columns, ["token", "state", "own", "passed_down", *KEY])
-
-
-def _forward_matches(
-    tree: Broadcast[ContextTree], shards: int, copies: Mapping[int, int], batches: Batches
-) -> Batches:
-    chunks = _in_chunks(_match_branches(tree, batches))
-    for salt, matches in enumerate(chunks, TaskContext.get().partitionId()):
-        yield _requests_by_token(matches, shards, copies, salt)
-
-
-def _score_matches(tree: Broadcast[ContextTree], batches: Batches) -> Iterator[pa.Table]:
-    for shard, table in _with_counts(tree, batches):
-        tokens, states, own, passed_down = (column.to_numpy() for column in table.columns[:4])
-        of_tree = shard.probabilities(shard.symbols_of(tokens), states)
-        gained = np.log10(own / of_tree + passed_down)
-        yield table.select(KEY).append_column("score", pa.array(gained))
+            rows = np.flatnonzero(nodes != ROOT)
+            gained = lifts(histories.tokens(rows), nodes[rows])
+            sums = np.bincount(documents.indices.to_numpy()[rows], gained)
+            if (changed := np.flatnonzero(sums)).size:
+                keys = documents.dictionary.take(changed).flatten()
+                yield pa.table([*keys, sums[changed]], [*KEY, "score"])
 
 
 def _copy_busy_shards(
@@ -416,7 +460,8 @@ def _request(
 ) -> Batches:
     for batch in limit_text(batches, _BATCH_BYTES):
         tokens, counts = tokens_of(batch["text"])
-        states = tree.value.states[tree.value.longest_contexts(tokens)]
+        states = tree.value.states.take(tree.value.longest_contexts(tokens))
+        states = states.astype(np.min_scalar_type(len(tree.value.keys)))
         rows = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
         asked = pa.table({"token": tokens, "state": states, "row": rows})
         salt, parcels = batch["text_hash"][0].as_py(), []
@@ -428,8 +473,8 @@ def _request(
 
 
 def _sum_by_document(parcels: DataFrame, shards: int, score: Callable, figures: str) -> DataFrame:
-    """Add up for each document the `figures` that `score` makes of counts and requests."""
-    answers = map_batches(_by_shard(parcels, shards), partial(_answer, score, shards), _PARCELS)
+    """Add up for each document the `figures` that `score` makes of parcels sorted by shard."""
+    answers = map_batches(parcels, partial(_answer, score, shards), _PARCELS)
     schema = f"doc_id long, text_hash long, {figures}"
     return map_batches(_by_shard(answers, shards), _add_answers, schema)
 
@@ -452,32 +497,37 @@ def _add_answers(batches: Batches) -> Batches:
 
 
 def _score_requests(tree: Broadcast[ContextTree], batches: Batches) -> Iterator[pa.Table]:
-    for shard, table in _with_counts(tree, batches):
-        tokens, documents = table["token"].to_numpy(), table["document"].chunk(0)
-        symbols = shard.symbols_of(tokens)
-        seen = shard.count(symbols, ROOT)
-        add_up = partial(np.bincount, documents.indices.to_numpy())
-        sums = {
-            "ends": add_up(tokens == END).astype(np.int64),
-            "n_tokens": add_up(),
-            "n_known": add_up(seen > 0).astype(np.int64),
-            "base_score": add_up(np.log10(tree.value.root_probabilities(seen))),
-            "score": add_up(np.log10(shard.probabilities(symbols, table["state"].to_numpy()))),
-        }
-        yield pa.table({**dict(zip(KEY, documents.dictionary.flatten())), **sums})
-
-
-def _with_counts(
-    tree: Broadcast[ContextTree], batches: Batches
-) -> Iterator[tuple[CountShard, pa.Table]]:
-    """Each request, with the counts of the shard that it was sent to."""
+    for stored, requests in _with_counts(batches):
+        shard = CountShard(stored)
+        of_root = shard.root_probabilities(tree.value)
+        lifts = shard.lifts(tree.value, of_root)
+        # An unseen token has the entry -1, and so finds the figure at the end.
+        of_root = np.log10(np.append(of_root, tree.value.root_probabilities(0)))
+        for table in requests:
+            tokens, documents = table["token"].to_numpy(), table["document"].chunk(0)
+            entries = shard.find(tokens)
+            add_up = partial(np.add.reduceat, indices=run_starts(documents.indices.to_numpy()))
+            base_score = add_up(of_root[entries])
+            gained = add_up(lifts(tokens, table["state"].to_numpy()))
+            sums = {
+                "ends": add_up(tokens == END, dtype=np.int64),
+                "n_tokens": add_up(np.ones(len(tokens), np.int64)),
+                "n_known": add_up(entries >= 0, dtype=np.int64),
+                "base_score": base_score,
+                "score": base_score + gained,
+            }
+            yield pa.table({**dict(zip(KEY, documents.dictionary.flatten())), **sums})
+
+
+def _with_counts(batches: Batches) -> Iterator[tuple[pa.Table, Iterator[pa.Table]]]:
+    """The counts of each shard, and the requests that were sent to it."""
     for _, parcels in _groups(batches):
-        shard = CountShard(tally(np.empty(0, np.uint64), np.empty(0, np.int32)), tree.value)
-        for is_request, table in parcels:
-            if is_request:
-                yield shard, table
-            else:
-                shard = CountShard(table, tree.value)
+        is_request, first = next(parcels)
+        others = (table for _, table in parcels)
+        if is_request:
+            yield tally(np.empty(0, np.uint64), np.empty(0, np.int32)), chain([first], others)
+        else:
+            yield first, others
 
 
 def _by_shard(parcels: DataFrame, shards: int) -> DataFrame:
@@ -509,12 +559,12 @@ def _in_chunks(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
 
 
 def _split_by_shard(table: pa.Table, by: str, shards: int) -> Iterator[tuple[int, pa.Table]]:
-    """Sort a table by a column of hashes and cut it into the shards' ranges of them."""
-    hashes = table[by].to_numpy().view(np.uint64)
-    if (hashes[1:] < hashes[:-1]).any():
-        order = np.argsort(hashes)
-        table, hashes = table.take(order), hashes[order]
-    numbers = shard_numbers(hashes, shards)
+    """Cut a table into the shards' ranges of a column of hashes. Their rows keep their order."""
+    numbers = shard_numbers(table[by].to_numpy().view(np.uint64), shards)
+    numbers = numbers.astype(np.min_scalar_type(shards))
+    if (numbers[1:] < numbers[:-1]).any():
+        order = np.argsort(numbers, kind="stable")
+        table, numbers = table.take(order), numbers.take(order)
     starts = run_starts(numbers).tolist()
     for start, stop in zip(starts, [*starts[1:], len(numbers)]):
         yield int(numbers[start]), table[start:stop]

@@ -4,10 +4,14 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetgauge.llm import suffix_tree
-from fleetgauge.llm.contexts import DISCOUNT
+from fleetgauge.llm.branches import encode_histories
+from fleetgauge.llm.contexts import DISCOUNT, tokens_of
+from fleetgauge.llm.key_index import KeyIndex
 from fleetgauge.llm.suffix_tree import TRUST_LEVELS, fit_suffix_tree
 from tests.llm.corpora import VOCABULARY, odd_documents, prose
 
@@ -121,6 +125,27 @@ def test_branches_in_several_waves_give_the_same_scores(spark, documents, monkey
     assert found == pytest.approx([plain.describe(text)[3] for text in texts], rel=1e-9)
 
 
+@pytest.mark.parametrize(("sieve_bytes", "is_full"), [(1 << 20, False), (1, True)])
+def test_sieves_spare_the_shuffle_and_lose_no_match(documents, monkeypatch, sieve_bytes, is_full):
+    monkeypatch.setattr(suffix_tree, "MAX_SIEVE_BYTES", sieve_bytes)
+    rng = random.Random(11)
+    texts = [phrased(rng) for _ in range(150)]
+    plain, docs = PlainTree(texts, 4), documents(list(enumerate(texts)))
+
+    model = fit_suffix_tree(docs, min_share=1.0)
+    found = [row.score for row in sorted(model.score(docs).collect())]
+    assert found == pytest.approx([plain.describe(text)[3] for text in texts], rel=1e-9)
+    unseen, _ = tokens_of(pa.array([" ".join(f"unseen{n}" for n in range(5000))]))
+    sent = encode_histories(unseen, model.tree, 4, list(model.branches), model.sieves)
+    assert (sum(len(at) for _, at, _ in sent) > 50) == is_full
+
+
+@pytest.mark.parametrize("size", [0, 1, 5000])
+def test_an_index_finds_its_keys_and_no_others(size):
+    keys = np.random.default_rng(12).integers(0, 2**64, 2 * size + 1, np.uint64)
+    assert KeyIndex(keys[:size]).find(keys).tolist() == [*range(size), *[-1] * (size + 1)]
+
+
 def test_the_next_token_distributions_add_up_to_one():
     rng = random.Random(9)
     plain = PlainTree([phrased(rng) for _ in range(50)], 3)
