@@ -22,9 +22,10 @@ from fleetgauge.llm.contexts import (
     STRETCH_TOKENS,
     ContextTree,
     CountShard,
-    entry_keys,
     extend_key,
     frequent_keys,
+    may_be_frequent,
+    narrowed,
     shard_numbers,
     tally,
 )
@@ -70,8 +71,7 @@ class Histories:
         words, start = np.empty(bounds[-1], np.uint64), 0
         for piece in pieces:
             codes = piece["codes"].to_numpy()
-            own = tree.keys.take(codes, out=words[start : start + len(codes)], mode="wrap")
-            own[np.flatnonzero(codes == ROOT)] = piece["rare"].to_numpy()
+            words[start : start + len(codes)] = tree.decoded(codes, piece["rare"].to_numpy())
             start += len(codes)
         return cls(nodes, bounds, words)
 
@@ -90,25 +90,28 @@ def encode_histories(
     max_depth: int,
     waves: Sequence[Wave],
     sieves: np.ndarray | None = None,
+    contexts: np.ndarray | None = None,
 ) -> Iterator[tuple[int, np.ndarray, dict[str, np.ndarray]]]:
     """Each shard of consecutive waves, the positions after its branches, and their histories.
 
     The tree's words are written as short codes, and only the others as hashes. Given each shard's
     `Branches.sieve` as a row of `sieves`, a history ends where no retained context can lie beyond.
+    `contexts` are the tokens' longest in the tree, where they are known already.
     """
+    contexts = tree.longest_contexts(tokens) if contexts is None else contexts
+    coded, reaches = tree.codes(contexts), narrowed((max_depth - tree.depths) * ~tree.opens_text)
+    last_words = np.roll(tokens.astype(np.uint16), 1)
     pieces, step = defaultdict(list), STRETCH_TOKENS * waves[0].total // len(waves)
     for start in range(0, len(tokens), step):
-        last_words = np.append(tokens[start - 1], tokens[start : start + step][:-1])
-        in_wave = shard_numbers(last_words << np.uint64(48), waves[0].total).view(np.int64)
+        in_wave = last_words[start : start + step] * np.int32(waves[0].total) >> 16
         chosen = np.flatnonzero((in_wave >= waves[0].number) & (in_wave <= waves[-1].number))
         at = start + chosen
-        nodes = tree.contexts_at(tokens, at).astype(np.intp)
-        depths = tree.depths.take(nodes)
-        before = at - depths - 1
+        nodes = contexts.take(at).astype(np.intp)
+        before = at - tree.depths.take(nodes) - 1
         keys = extend_key(tree.keys.take(nodes), tokens.take(before, mode="wrap"))
         shards = shard_numbers(keys, waves[0].shards).view(np.int64)
         shards += in_wave[chosen] * waves[0].shards
-        reach = (max_depth - depths) * ((nodes == ROOT) | (tokens[before + 1] != END))
+        reach = reaches.take(nodes)
         if sieves is not None:
             reach = _sieved_reach(tokens, before, keys, reach, shards, sieves)
         rows = np.flatnonzero(reach > 0)
@@ -117,12 +120,12 @@ def encode_histories(
         at, lengths = at[rows], (reach[rows] + 1).astype(np.min_scalar_type(max_depth + 1))
         nodes = nodes[rows].astype(np.min_scalar_type(len(tree.keys)))
         bounds = offsets_of(lengths)
-        words = _history_words(tokens, at, before[rows], bounds)
-        codes = tree.codes(words)
+        places = _history_places(at, before[rows], bounds)
+        codes = coded.take(places, mode="wrap")
         uncoded, starts = np.flatnonzero(codes == ROOT), run_starts(shards[rows])
-        cuts = np.append(starts, len(rows))
+        rare, cuts = tokens.take(places[uncoded], mode="wrap"), np.append(starts, len(rows))
         parts = [_cut(column, cuts) for column in (at, nodes, lengths)]
-        parts += _cut(codes, bounds[cuts]), _cut(words[uncoded], uncoded.searchsorted(bounds[cuts]))
+        parts += _cut(codes, bounds[cuts]), _cut(rare, uncoded.searchsorted(bounds[cuts]))
         for shard, *piece in zip(shards[rows[starts]].tolist(), *parts):
             pieces[shard].append(piece)
     for shard, held in pieces.items():
@@ -134,14 +137,12 @@ def _cut(values: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     return [values[start:stop] for start, stop in pairwise(bounds.tolist())]
 
 
-def _history_words(
-    tokens: np.ndarray, at: np.ndarray, before: np.ndarray, bounds: np.ndarray
-) -> np.ndarray:
-    """Between each two `bounds`, the token `at` a place and the words from `before` backwards."""
+def _history_places(at: np.ndarray, before: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Between each two `bounds`, the place `at` and then those from `before` backwards."""
     steps, ends = np.full(bounds[-1], -1), before + 2 - np.diff(bounds)
     steps[bounds[:-1]] = at - np.append(0, ends)[:-1]
-    steps[bounds[:-1] + 1] = before - at
-    return tokens.take(steps.cumsum(out=steps), mode="wrap")
+    steps[1:][bounds[:-1]] = before - at
+    return steps.cumsum(out=steps)
 
 
 def _sieved_reach(
@@ -191,16 +192,20 @@ class Branches:
     @classmethod
     def counted(cls, histories: Histories, tree: ContextTree, min_count: int) -> Branches:
         """Every context outside `tree` that occurs at least `min_count` times in `histories`."""
-        rows, keys = np.arange(len(histories.nodes)), tree.keys.take(histories.nodes)
+        keys = tree.keys.take(histories.nodes)
+        rows = np.arange(len(keys), dtype=np.int32)
         nodes, oldest, size = np.zeros(len(rows), np.int32), histories.bounds[:-1], 1
         levels, followers = [(tree.keys[:1], [ROOT], [0], [ROOT])], []
         while len(rows):
             level, oldest = len(levels), oldest + 1
             keys = extend_key(keys, histories.words.take(oldest))
+            if level > 1:
+                likely = may_be_frequent(keys, min_count)
+                rows, keys, nodes, oldest = (a[likely] for a in (rows, keys, nodes, oldest))
             distinct, _ = frequent_keys(keys, min_count)
             places = KeyIndex(distinct).find(keys)
             found = np.flatnonzero(places >= 0)
-            places, examples = places[found], np.empty(len(distinct), np.intp)
+            places, examples = places[found].astype(np.int32), np.empty(len(distinct), np.intp)
             examples[places] = found
             anchors = tree.states[histories.nodes[rows[examples]]]
             levels.append((distinct, nodes[examples], np.full(len(distinct), level), anchors))
@@ -208,7 +213,9 @@ class Branches:
             followers.append((histories.tokens(rows), nodes))
             grows, size = histories.go_beyond(rows, oldest), size + len(distinct)
             rows, keys, nodes, oldest = rows[grows], keys[grows], nodes[grows], oldest[grows]
-        counts = tally(*map(np.concatenate, zip(*followers)))
+        del histories
+        followers = [np.concatenate(column) for column in zip(*followers)]
+        counts = tally(*followers)
         keys, parents, depths, anchors = map(np.concatenate, zip(*levels))
         nodes = counts["node"].to_numpy()
         totals = np.bincount(nodes, counts["count"], size).astype(np.int64)
@@ -230,18 +237,16 @@ class Branches:
         }
 
     def questions(self, left_out: int) -> pa.Table:
-        """Each token and state of the tree whose probability the entries build on, sorted."""
+        """For each entry, in order, the token and the tree's state that it builds on."""
         shard = CountShard(self.counts, left_out)
-        asked = tally(shard.tokens, self.anchors.take(shard.nodes))
-        return pa.table(asked.columns[:2], ["token", "state"])
+        return pa.table({"token": shard.tokens, "state": narrowed(self.anchors).take(shard.nodes)})
 
-    def retained(self, answers: Sequence[pa.Table], min_divergence: float) -> tuple[Branches, int]:
+    def retained(self, of_tree: np.ndarray, min_divergence: float) -> tuple[Branches, int]:
         """The contexts that diverge, and how many tokens follow the branches that hold them.
 
-        `answers` are the `questions` with their leave-one-out probabilities.
+        `of_tree` answers the `questions` with their leave-one-out probabilities.
         """
         contexts, shard = self.contexts, CountShard(self.counts, 1)
-        of_tree = self._answered(shard, answers)
         for depth in range(1, contexts.depths[-1] + 1):
             tested = contexts.depths == depth
             gains = shard.gains(contexts, tested, of_tree)
@@ -252,9 +257,8 @@ class Branches:
         kept = replace(self, contexts=contexts, paths=contexts.keys[on_path][1:])._pruned()
         return kept, int(contexts.totals[on_path & (contexts.depths == 1)].sum())
 
-    def anchored(self, answers: Sequence[pa.Table]) -> Branches:
-        """These branches with `of_tree` in place of `paths`, given the answered `questions`."""
-        of_tree = self._answered(CountShard(self.counts), answers)
+    def anchored(self, of_tree: np.ndarray) -> Branches:
+        """These branches with the answers to their `questions` in place of `paths`."""
         return replace(self, paths=self.paths[:0], of_tree=of_tree)
 
     def sieve(self, size: int) -> bytes:
@@ -263,13 +267,6 @@ class Branches:
         np.bitwise_or.at(sieve, *_sieve_bits(self.paths, size))
         return sieve.tobytes()
 
-    def _answered(self, shard: CountShard, answers: Sequence[pa.Table]) -> np.ndarray:
-        if not answers:
-            return np.empty(0)
-        tokens, states, chances = (c.to_numpy() for c in pa.concat_tables(answers).columns)
-        wanted = entry_keys(shard.tokens, self.anchors.take(shard.nodes))
-        return chances[KeyIndex(entry_keys(tokens, states)).find(wanted)]
-
     def _pruned(self) -> Branches:
         states = self.contexts.states
         kept = states == np.arange(len(states))

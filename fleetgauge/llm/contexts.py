@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
@@ -55,11 +56,19 @@ def entry_keys(tokens: np.ndarray, nodes: np.ndarray) -> np.ndarray:
 
 def frequent_keys(keys: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:
     """The keys that occur at least `floor` times, sorted, and how often they do."""
-    keys = np.sort(keys)
-    starts = run_starts(keys)
-    counts = np.diff(starts, append=len(keys))
-    frequent = np.flatnonzero(counts >= floor)
-    return keys[starts[frequent]], counts[frequent]
+    keys, skipped = np.sort(keys), max(0, math.ceil(floor) - 1)
+    later = keys[skipped:]
+    later = later[later == keys[: len(later)]]
+    starts = run_starts(later)
+    return later[starts], np.diff(starts, append=len(later)) + skipped
+
+
+def may_be_frequent(keys: np.ndarray, floor: float) -> np.ndarray:
+    """The places of all keys that occur `floor` times, and of a few that share their counters."""
+    slots = keys * np.uint64(0x94D049BB133111EB)
+    slots >>= np.uint64(64 - (len(keys) // 3 + 1).bit_length())
+    slots = slots.view(np.int64)
+    return np.flatnonzero((np.bincount(slots) >= floor).take(slots))
 
 
 def frequent_contexts(tokens: np.ndarray, max_depth: int, floor: float) -> Iterator[pa.RecordBatch]:
@@ -74,6 +83,9 @@ def frequent_contexts(tokens: np.ndarray, max_depth: int, floor: float) -> Itera
     for depth in range(1, max_depth + 1):
         added = tokens[positions - depth]
         keys = extend_key(shorter, added)
+        if depth > 1:
+            likely = may_be_frequent(keys, floor)
+            positions, shorter, added, keys = (a[likely] for a in (positions, shorter, added, keys))
         distinct, counts = frequent_keys(keys, floor)
         places = KeyIndex(distinct).find(keys)
         parents = np.empty(len(distinct) + 1, np.uint64)
@@ -104,28 +116,50 @@ class ContextTree:
         bounds = np.searchsorted(self.depths, np.arange(1, max(1, self.depths[-1]) + 2)).tolist()
         return [(start, KeyIndex(self.keys[start:stop])) for start, stop in pairwise(bounds)]
 
-    def codes(self, tokens: np.ndarray) -> np.ndarray:
-        """The numbers of the tokens as contexts of one word, and `ROOT` for those that are none."""
-        first, words = self._levels[0]
-        code_type = np.min_scalar_type(np.searchsorted(self.depths, 2))
-        return (first + words.find(tokens)).astype(code_type)
+    @cached_property
+    def words(self) -> np.ndarray:
+        """The keys of the root and of the contexts of one word. Their numbers serve as codes."""
+        return self.keys[: np.searchsorted(self.depths, 2)]
+
+    @cached_property
+    def _last_words(self) -> np.ndarray:
+        codes = np.where(self.depths > 1, self.parents, np.arange(len(self.keys)))
+        for _ in range(self.depths[-1]):
+            codes = codes[codes]
+        return codes.astype(np.min_scalar_type(len(self.words)))
+
+    @cached_property
+    def opens_text(self) -> np.ndarray:
+        """For each context, whether it goes back to the start of a text."""
+        return self.keys == extend_key(self.keys[self.parents], END)
+
+    def codes(self, contexts: np.ndarray) -> np.ndarray:
+        """The codes of tokens, told by their `longest_contexts`; `ROOT` if they are no `words`."""
+        return np.roll(self._last_words.take(contexts), -1)
+
+    def decoded(self, codes: np.ndarray, rare: np.ndarray) -> np.ndarray:
+        """The hashes of coded tokens, given those of the `rare` ones, which have no code."""
+        tokens = self.words.take(codes)
+        tokens[np.flatnonzero(codes == ROOT)] = rare
+        return tokens
 
     def longest_contexts(self, tokens: np.ndarray) -> np.ndarray:
-        """For each token, the tree's longest context before it."""
-        bounds = pairwise([*range(0, len(tokens), STRETCH_TOKENS), len(tokens)])
-        return np.concatenate([self.contexts_at(tokens, np.arange(*ends)) for ends in bounds])
-
-    def contexts_at(self, tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The longest contexts before the tokens `at` some places."""
-        nodes = np.zeros(len(at), np.int32)
-        rows, keys = np.arange(len(at)), np.zeros(len(at), np.uint64)
-        for depth, (first, index) in enumerate(self._levels, 1):
-            keys = extend_key(keys, tokens.take(at - depth, mode="wrap"))
-            places = index.find(keys)
+        """For each token, the tree's longest context before it. The last precedes the first."""
+        nodes = np.zeros(len(tokens), np.min_scalar_type(len(self.keys)))
+        (first_word, words), *deeper = self._levels
+        for start in range(0, len(tokens), STRETCH_TOKENS):
+            keys = tokens[start : start + STRETCH_TOKENS]
+            places = words.find(keys)
+            nodes[start : start + len(keys)] = first_word + places
             found = np.flatnonzero(places >= 0)
-            rows, at, keys = rows[found], at[found], keys[found]
-            nodes[rows] = first + places[found]
-        return nodes
+            at = start + found
+            for back, (first, index) in enumerate(deeper, 1):
+                keys = extend_key(keys[found], tokens.take(at - back, mode="wrap"))
+                places = index.find(keys)
+                found = np.flatnonzero(places >= 0)
+                at = at[found]
+                nodes[at] = first + places[found]
+        return np.roll(nodes, 1)
 
     @cached_property
     def states(self) -> np.ndarray:
@@ -257,13 +291,35 @@ def tally(tokens: np.ndarray, nodes: np.ndarray, counts: np.ndarray | None = Non
     else:
         starts = run_starts(tokens)
         symbols, vocabulary = np.repeat(starts, np.diff(starts, append=len(tokens))), tokens
+    return _tally_symbols(symbols, vocabulary, nodes, counts)
+
+
+def tally_coded(
+    tree: ContextTree, codes: np.ndarray, rare: np.ndarray, nodes: np.ndarray
+) -> pa.Table:
+    """The `tally` of coded tokens."""
+    numbers, vocabulary = pd.factorize(np.append(tree.words, rare), sort=True)
+    symbols = numbers.take(codes)
+    symbols[np.flatnonzero(codes == ROOT)] = numbers[len(tree.words) :]
+    return _tally_symbols(symbols, vocabulary, nodes, None)
+
+
+def _tally_symbols(
+    symbols: np.ndarray, vocabulary: np.ndarray, nodes: np.ndarray, counts: np.ndarray | None
+) -> pa.Table:
     pairs = symbols << 32 | nodes
     if counts is None:
-        pairs, counts = np.unique(pairs, return_counts=True)
+        pairs.sort()
+        starts = run_starts(pairs)
+        pairs, counts = pairs[starts], np.diff(starts, append=len(pairs))
     else:
         order = np.argsort(pairs, kind="stable")
         starts = run_starts(pairs[order])
-        pairs, counts = pairs[order[starts]], np.add.reduceat(counts[order], starts)
-    return pa.table(
-        {"token": vocabulary[pairs >> 32], "node": pairs.astype(np.int32), "count": counts}
-    )
+        pairs, counts = pairs[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.int64)
+    nodes, counts = narrowed(pairs.astype(np.int32)), narrowed(counts)
+    return pa.table({"token": vocabulary[pairs >> 32], "node": nodes, "count": counts})
+
+
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Numbers from zero up in the smallest signed type that holds them."""
+    return numbers.astype(np.min_scalar_type(-1 - int(numbers.max(initial=0))))

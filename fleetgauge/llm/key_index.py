@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+
+_FACTOR = 0xBF58476D1CE4E5B9
+_KEYS_AT_ONCE = 1 << 17
 
 
 class KeyIndex:
     """The places of distinct keys.
 
     Most keys have a slot to themselves and are found by two array reads, whose waits for memory
-    overlap. Only those that lost their slot to another key go through pandas, one after the other.
+    overlap. Only those that lost their slot to another key go on to a further, sparser index.
     """
 
-    def __init__(self, keys: np.ndarray) -> None:
-        bits = (3 * len(keys) + 1).bit_length()
+    def __init__(self, keys: np.ndarray, level: int = 1) -> None:
+        bits = ((3 if level == 1 else 16) * len(keys) + 1).bit_length()
+        self._factor = np.uint64(pow(_FACTOR, level, 1 << 64))
         self._keys, self._shift = keys, np.uint64(64 - bits)
         # A slot holds twice the place of its key, and one more if other keys wanted it too.
         self._table = np.zeros(1 << bits, np.int32)
@@ -22,21 +25,28 @@ class KeyIndex:
         self._table[slots] = entries
         lost = np.flatnonzero(self._table.take(slots) != entries)
         self._table[slots[lost]] |= 1
-        self._others, self._other_places = pd.Index(keys[lost]), np.append(lost, -1)
+        self._others = KeyIndex(keys[lost], level + 1) if len(lost) else None
+        self._other_places = np.append(lost, -1)
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """The place of each wanted key, or -1."""
         if not len(self._keys):
             return np.full(len(wanted), -1)
+        if len(wanted) > _KEYS_AT_ONCE:
+            places = np.empty(len(wanted), np.intp)
+            for start in range(0, len(wanted), _KEYS_AT_ONCE):
+                stretch = slice(start, start + _KEYS_AT_ONCE)
+                places[stretch] = self.find(wanted[stretch])
+            return places
         entries = self._table.take(self._slots(wanted), mode="wrap")
         places = (entries >> 1).astype(np.intp)
         missed = self._keys.take(places, mode="wrap") != wanted
         places |= -missed.view(np.int8)
         if (again := np.flatnonzero(missed & (entries & 1 == 1))).size:
-            places[again] = self._other_places[self._others.get_indexer(wanted[again])]
+            places[again] = self._other_places[self._others.find(wanted[again])]
         return places
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
-        slots = keys * np.uint64(0xBF58476D1CE4E5B9)
+        slots = keys * self._factor
         slots >>= self._shift
         return slots.view(np.int64)

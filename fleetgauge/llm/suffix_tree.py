@@ -17,6 +17,9 @@ A candidate is retained if its next-token distribution diverges enough from that
 divergence is estimated with each occurrence left out in turn, since sparse counts would otherwise
 make every context look informative. The same figure chooses how far it is smoothed to the suffix.
 
+The texts are split into words and matched with the tree once for all waves, and saved in that form:
+the longest context before each token, which also tells the word before, and the other words' hashes.
+
 Counts, look-ups and their answers travel in parcels: compressed Arrow tables, one for each shard
 that a batch of them is bound for.
 """
@@ -26,14 +29,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.branches import Branches, Histories, Wave, encode_histories
@@ -44,13 +47,16 @@ from fleetgauge.llm.contexts import (
     ContextTree,
     CountShard,
     frequent_contexts,
+    narrowed,
     shard_numbers,
     tally,
+    tally_coded,
     tokens_of,
 )
 from fleetgauge.llm.documents import KEY, keyed_texts, spread
-from fleetgauge.llm.tasks import Batches, limit_text, map_batches, run_starts, save
-from fleetgauge.workspace import Checkpoint
+from fleetgauge.llm.tasks import Batches, limit_text, map_batches, offsets_of, run_starts, save
+from fleetgauge.session import session_settings
+from fleetgauge.workspace import Checkpoint, checkpoint
 
 MAX_BROADCAST_CONTEXTS = 10_000_000
 
@@ -62,6 +68,7 @@ MAX_SIEVE_BYTES = 32 << 20
 
 _SIEVE_BYTES_PER_SHARD = 32 << 10
 _TOKENS_PER_SHARD = 3_000_000
+_SHARDS_PER_SUM = 6
 _MOST_WAVES = 3
 _WAVE_LOADS_PER_PASS = 1.2
 _ROWS_PER_CHUNK = 1_000_000
@@ -69,6 +76,15 @@ _BUSIEST_SHARDS = 100_000
 _BATCH_BYTES = 8 << 20
 _PARCELS = "shard int, part int, is_request boolean, parcel binary"
 
+# Parcels are few large rows of hashes or of compressed bytes, which Parquet cannot make smaller.
+_PARCEL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "uncompressed",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.block.size": str(32 << 20),
+}
+
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
@@ -103,17 +119,9 @@ class SuffixTreeModel:
         ignored.
         """
         tree = docs.sparkSession.sparkContext.broadcast(self.tree)
-        texts = spread(keyed_texts(docs), *KEY)
-        counts, copies = _copy_busy_shards(self.counts, self.shards, self.train_tokens)
-        requests = map_batches(texts, partial(_request, tree, self.shards, copies), _PARCELS)
-        of_tree = _sum_by_document(
-            _by_shard(requests.union(counts), self.shards),
-            self.shards,
-            partial(_score_requests, tree),
-            "ends long, n_tokens long, n_known long, base_score double, score double",
-        )
-        of_branches = self._branch_scores(texts, tree)
-        both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), of_branches, of_tree)
+        with _code_texts(spread(keyed_texts(docs), *KEY), tree) as coded:
+            parts = [*self._tree_scores(coded.rows, tree), *self._branch_scores(coded.rows, tree)]
+        both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
         sums = both.groupBy(KEY).agg(*(F.sum(n).alias(n) for n in both.columns[len(KEY) :]))
         # Repeated rows have been added together, and are told apart by their number of end tokens.
         return sums.withColumn("repeat", F.explode(F.sequence(F.lit(1), "ends"))).selectExpr(
@@ -122,20 +130,32 @@ class SuffixTreeModel:
             *(f"{name} / ends AS {name}" for name in ("base_score", "score")),
         )
 
-    def _branch_scores(self, texts: DataFrame, tree: Broadcast[ContextTree]) -> Iterator[DataFrame]:
+    def _tree_scores(self, coded: DataFrame, tree: Broadcast[ContextTree]) -> Iterator[DataFrame]:
+        """What the tree alone gives each document. With waves, half the shards answer at a time."""
+        counts, copies = _copy_busy_shards(self.counts, self.shards, self.train_tokens)
+        figures = "ends long, n_tokens long, n_known long, base_score double, score double"
+        turns = min(2, len(self.branches))
+        for first, stop in pairwise(self.shards * turn // turns for turn in range(turns + 1)):
+            request = partial(_request, tree, self.shards, range(first, stop), copies)
+            stored = counts.where(F.col("shard").between(first, stop - 1))
+            asked = _by_shard(map_batches(coded, request, _PARCELS).union(stored), stop - first)
+            answer = partial(_score_requests, tree)
+            yield save(_sum_by_document(asked, self.shards, answer, figures)).rows
+
+    def _branch_scores(self, coded: DataFrame, tree: Broadcast[ContextTree]) -> Iterator[DataFrame]:
         """What the branches add to the score that the tree alone gives each document.
 
         Waves share a pass over the texts as far as the sieves thin them out. Each pass is saved,
         so that its shuffle files are gone before the next writes its own.
         """
-        sieves = texts.sparkSession.sparkContext.broadcast(self.sieves)
+        sieves = coded.sparkSession.sparkContext.broadcast(self.sieves)
         at_once = int(_WAVE_LOADS_PER_PASS / max(self.sent_share, 1 / _MOST_WAVES))
         for first in range(0, len(self.branches), at_once):
             waves = list(self.branches)[first : first + at_once]
             send = partial(_send_histories, tree, self.max_depth, waves, sieves)
             stored = reduce(DataFrame.union, (self.branches[wave] for wave in waves))
             stored = stored.select("shard", F.lit(0), F.lit(False), "parcel")
-            parcels = map_batches(texts, send, _PARCELS).union(stored)
+            parcels = map_batches(coded, send, _PARCELS).union(stored)
             asked = _by_shard(parcels, sum(wave.shards for wave in waves))
             answer = partial(_score_histories, tree)
             yield save(_sum_by_document(asked, self.shards, answer, "score double")).rows
@@ -163,24 +183,19 @@ def fit_suffix_tree(
         raise ValueError(f"min_share must give at most {MAX_BROADCAST_CONTEXTS} frequent contexts")
     context = docs.sparkSession.sparkContext
     texts = spread(keyed_texts(docs), *KEY).select("text")
-    tree, tokens, sources = _candidate_tree(texts, max_depth, min_share, min_count)
+    tree, tokens = _candidate_tree(texts, max_depth, min_share, min_count)
     shards = max(context.defaultParallelism, -(-tokens // _TOKENS_PER_SHARD))
-    with save(_count_tokens(texts, context.broadcast(tree), shards, sources)) as counted:
-        totals, distinct = _sum_by_context(counted.rows, tree, _totals, 2).round().astype(np.int64)
-        tree = replace(tree, totals=totals, distinct=distinct, trust=np.zeros(len(totals)))
-        is_candidate = totals >= min_count
-        for depth in np.unique(tree.depths[is_candidate])[1:]:
-            tested = is_candidate & (tree.depths == depth)
-            test = partial(_divergences, tested)
-            gains = _sum_by_context(counted.rows, tree, test, len(TRUST_LEVELS))
-            tree = tree.retaining(tested, gains, min_divergence)
-        shared = context.broadcast(tree)
-        prune = partial(_prune, shared)
-        pruned = save(map_batches(counted.rows, prune, "shard int, tokens long, parcel binary"))
     total = min(_MOST_WAVES, -(-shards // context.defaultParallelism))
     per_wave = max(context.defaultParallelism, -(-shards // total))
     waves = [Wave(number, total, per_wave) for number in range(total)]
-    candidates = [_count_branches(texts, shared, max_depth, wave, min_count) for wave in waves]
+    shared = context.broadcast(tree)
+    with _code_texts(texts, shared) as coded:
+        with _save_parcels(_count_tokens(coded.rows, shared, shards)) as counted:
+            tree = _retain_contexts(counted.rows, tree, min_count, min_divergence)
+            shared = context.broadcast(tree)
+            prune, schema = partial(_prune, shared), "shard int, tokens long, parcel binary"
+            pruned = _save_parcels(map_batches(counted.rows, prune, schema))
+        candidates = [_count_branches(coded.rows, shared, max_depth, w, min_count) for w in waves]
     ask_tree = partial(_ask_tree, shared, pruned.rows, shards, total * per_wave)
     with _retain_branches(candidates, ask_tree, min_divergence) as retained:
         fitted, sieves = _anchor_branches(retained.rows, ask_tree, total * per_wave)
@@ -192,8 +207,8 @@ def fit_suffix_tree(
 
 def _candidate_tree(
     texts: DataFrame, max_depth: int, min_share: float, min_count: int
-) -> tuple[ContextTree, int, int]:
-    """A superset of the frequent contexts, the number of tokens, and that of input partitions.
+) -> tuple[ContextTree, int]:
+    """A superset of the frequent contexts, and the number of tokens.
 
     A batch reports the contexts that reach half of `min_share` in it. What it leaves out adds up to
     less than that half overall, so no frequent context is missed.
@@ -205,32 +220,52 @@ def _candidate_tree(
             yield from frequent_contexts(tokens, max_depth, min_share / 2 * len(tokens))
 
     reported = map_batches(texts, report, "key long, parent long, depth long, count long")
-    summed = reported.withColumn("source", F.spark_partition_id()).groupBy("depth", "key", "parent")
-    summed = summed.agg(F.sum("count").alias("count"), F.max("source").alias("source"))
-    with save(summed, tokens=F.max("count"), last_source=F.max("source")) as seen:
+    summed = reported.groupBy("depth", "key", "parent").agg(F.sum("count").alias("count"))
+    with save(summed, tokens=F.max("count")) as seen:
         tokens = seen.figures["tokens"] or 0
         floor = max(min_count, min_share * tokens) - min_share / 2 * tokens
         table = seen.rows.where((F.col("count") >= floor) & (F.col("depth") > 0)).toArrow()
     table = table.sort_by([("depth", "ascending"), ("key", "ascending")])
     depths, keys, parents = (np.append(0, table[n].to_numpy()) for n in ("depth", "key", "parent"))
     tree = ContextTree(keys.view(np.uint64), pd.Index(keys).get_indexer(parents), depths)
-    return tree, tokens, (seen.figures["last_source"] or 0) + 1
+    return tree, tokens
 
 
-def _count_tokens(
-    texts: DataFrame, tree: Broadcast[ContextTree], shards: int, sources: int
-) -> DataFrame:
+def _code_texts(texts: DataFrame, tree: Broadcast[ContextTree]) -> Checkpoint:
+    """A parcel for each batch of texts, with their other columns and their numbers of tokens."""
+
+    def code(batches: Batches) -> Batches:
+        for batch in limit_text(batches, _BATCH_BYTES):
+            tokens, counts = tokens_of(batch["text"])
+            nodes = tree.value.longest_contexts(tokens)
+            rare = tokens.compress(np.roll(nodes, -1) == ROOT)
+            arrays = {name: batch[name] for name in batch.column_names if name != "text"}
+            arrays |= {"counts": counts, "nodes": nodes, "rare": rare}
+            yield pa.record_batch({"parcel": [_pack_arrays(arrays, compression=None)]})
+
+    return _save_parcels(map_batches(texts, code, "parcel binary"))
+
+
+def _coded_texts(batches: Batches) -> Iterator[tuple[dict[str, pa.Array], np.ndarray, np.ndarray]]:
+    """Each parcel of `_code_texts`, its tokens' longest contexts, and the rare tokens' hashes."""
+    for batch in batches:
+        for parcel in batch["parcel"]:
+            texts = _arrays(_unpack(parcel))
+            yield texts, texts["nodes"].to_numpy(), texts["rare"].to_numpy()
+
+
+def _count_tokens(coded: DataFrame, tree: Broadcast[ContextTree], shards: int) -> DataFrame:
     """A parcel for each shard with the exact counts of its tokens after every context."""
 
     def count(batches: Batches) -> Batches:
-        for batch in limit_text(batches, _BATCH_BYTES):
-            tokens, _ = tokens_of(batch["text"])
-            counts = tally(tokens, tree.value.longest_contexts(tokens))
+        for _, nodes, rare in _coded_texts(batches):
+            counts = tally_coded(tree.value, tree.value.codes(nodes), rare, nodes)
             pieces = _split_by_shard(counts, "token", shards)
             source = TaskContext.get().partitionId()
             yield _parcels((shard, source, False, _pack(piece)) for shard, piece in pieces)
 
-    parcels, is_last = map_batches(texts, count, _PARCELS), False
+    parcels, is_last = map_batches(coded, count, _PARCELS), False
+    sources = max(1, coded.rdd.getNumPartitions())
     while not is_last:
         sources = -(-sources // FAN_IN)
         is_last = sources == 1
@@ -241,7 +276,7 @@ def _count_tokens(
 
 def _merge(tree: Broadcast[ContextTree], credit_suffixes: bool, batches: Batches) -> Batches:
     def merged(tables: list[pa.Table]) -> pa.Table:
-        return tally(*(column.to_numpy() for column in pa.concat_tables(tables).columns))
+        return tally(*(column.to_numpy() for column in _joined(tables).columns))
 
     for (shard, part), parcels in _groups(batches):
         tables = []
@@ -253,6 +288,20 @@ def _merge(tree: Broadcast[ContextTree], credit_suffixes: bool, batches: Batches
         yield _parcels([(shard, part, False, _pack(merged(tables)))])
 
 
+def _retain_contexts(
+    counts: DataFrame, tree: ContextTree, min_count: int, min_divergence: float
+) -> ContextTree:
+    """The tree with its totals, and with trust in the contexts that diverge."""
+    totals, distinct = _sum_by_context(counts, tree, _totals, 2).round().astype(np.int64)
+    tree = replace(tree, totals=totals, distinct=distinct, trust=np.zeros(len(totals)))
+    is_candidate = totals >= min_count
+    for depth in np.unique(tree.depths[is_candidate])[1:]:
+        tested = is_candidate & (tree.depths == depth)
+        gains = _sum_by_context(counts, tree, partial(_divergences, tested), len(TRUST_LEVELS))
+        tree = tree.retaining(tested, gains, min_divergence)
+    return tree
+
+
 def _sum_by_context(counts: DataFrame, tree: ContextTree, measure, figures: int) -> np.ndarray:
     """Add up over all shards the rows of figures, a column per context, that `measure` gives."""
     shared, names = counts.sparkSession.sparkContext.broadcast(tree), [
@@ -296,19 +345,24 @@ def _prune(tree: Broadcast[ContextTree], batches: Batches) -> Batches:
 
 
 def _count_branches(
-    texts: DataFrame, tree: Broadcast[ContextTree], max_depth: int, wave: Wave, min_count: int
+    coded: DataFrame, tree: Broadcast[ContextTree], max_depth: int, wave: Wave, min_count: int
 ) -> Checkpoint:
     """A parcel for each shard of a wave, with the candidates outside the tree and their counts."""
 
+    def decoded(parcels: Iterator[tuple[bool, pa.Table]]) -> Histories:
+        histories = Histories.decoded([_arrays(table) for _, table in parcels], tree.value)
+        # Counting takes the most memory of all steps, and cannot use what Arrow holds in reserve.
+        pa.default_memory_pool().release_unused()
+        return histories
+
     def count(batches: Batches) -> Batches:
         for (shard, _), parcels in _groups(batches):
-            seen = Histories.decoded([_arrays(table) for _, table in parcels], tree.value)
-            branches = Branches.counted(seen, tree.value, min_count)
+            branches = Branches.counted(decoded(parcels), tree.value, min_count)
             if branches.counts.num_rows:
                 yield _parcels([(shard, 0, True, _pack_arrays(branches.arrays()))])
 
-    sent = map_batches(texts, partial(_send_histories, tree, max_depth, [wave], None), _PARCELS)
-    return save(map_batches(_by_shard(sent, wave.shards), count, _PARCELS))
+    sent = map_batches(coded, partial(_send_histories, tree, max_depth, [wave], None), _PARCELS)
+    return _save_parcels(map_batches(_by_shard(sent, wave.shards), count, _PARCELS))
 
 
 def _ask_tree(
@@ -325,18 +379,22 @@ def _ask_tree(
 
     def ask(batches: Batches) -> Batches:
         for shard, asker, _ in _with_answers(batches):
-            asked = asker.questions(left_out)
-            asked = asked.append_column("asker", pa.repeat(np.int32(shard), asked.num_rows))
-            yield _requests_by_token(asked, shards, copies, shard)
+            parcels = []
+            for number, asked in _split_by_shard(asker.questions(left_out), "token", shards):
+                arrays = {name: asked[name].to_numpy() for name in asked.column_names}
+                parcel = _pack_arrays({**arrays, "asker": [shard], "number": [number]})
+                parcels.append((number, shard % copies.get(number, 1), True, parcel))
+            yield _parcels(parcels)
 
     def answer(batches: Batches) -> Batches:
         for stored, requests in _with_counts(batches):
             shard, parcels = CountShard(stored, left_out), []
             chances = shard.probabilities(tree.value, shard.root_probabilities(tree.value))
-            for table in requests:
-                entries = shard.find(table["token"].to_numpy(), table["state"].to_numpy())
-                parcel = _pack(table.set_column(2, "probability", pa.array(chances[entries])))
-                parcels.append((table["asker"][0].as_py(), 0, False, parcel))
+            for asked in map(_arrays, requests):
+                entries = shard.find(asked["token"].to_numpy(), asked["state"].to_numpy())
+                arrays = {"number": asked["number"], "probability": chances[entries]}
+                parcel = _pack_arrays(arrays, compression=None)
+                parcels.append((asked["asker"][0].as_py(), 0, False, parcel))
             yield _parcels(parcels)
 
     requests = map_batches(branches, ask, _PARCELS)
@@ -344,10 +402,13 @@ def _ask_tree(
     return _by_shard(answers.union(branches), branch_shards)
 
 
-def _with_answers(batches: Batches) -> Iterator[tuple[int, Branches, list[pa.Table]]]:
+def _with_answers(batches: Batches) -> Iterator[tuple[int, Branches, np.ndarray]]:
+    """Each shard, its branches, and the tree's answers in the order of their questions."""
     for (shard, _), parcels in _groups(batches):
-        *answers, asker = (table for _, table in parcels)
-        yield shard, Branches.from_arrays(_arrays(asker)), answers
+        *answers, asker = (_arrays(table) for _, table in parcels)
+        answers.sort(key=lambda answer: answer["number"][0].as_py())
+        chances = (answer["probability"].to_numpy() for answer in answers)
+        yield shard, Branches.from_arrays(asker), np.concatenate([np.empty(0), *chances])
 
 
 def _retain_branches(
@@ -364,7 +425,7 @@ def _retain_branches(
     answered = ask_tree(reduce(DataFrame.union, (saved.rows for saved in candidates)), 1)
     kept = map_batches(answered, retain, "shard int, tokens long, parcel binary")
     try:
-        return save(kept, tokens=F.sum("tokens"))
+        return _save_parcels(kept, tokens=F.sum("tokens"))
     finally:
         for saved in candidates:
             saved.discard()
@@ -384,7 +445,7 @@ def _anchor_branches(
             yield pa.record_batch([[value] for value in row], names)
 
     schema = "shard int, contexts long, sieve binary, parcel binary"
-    fitted = save(map_batches(ask_tree(retained, 0), anchor, schema)).rows
+    fitted = _save_parcels(map_batches(ask_tree(retained, 0), anchor, schema)).rows
     sieves = np.zeros((shards, size), np.uint8)
     for shard, sieve in fitted.select("shard", "sieve").collect():
         sieves[shard] = np.frombuffer(sieve, np.uint8)
@@ -399,14 +460,13 @@ def _send_histories(
     batches: Batches,
 ) -> Batches:
     """The histories that leave the tree, by their branches' shards; with documents, if sieved."""
-    for batch in limit_text(batches, _BATCH_BYTES):
-        tokens, counts = tokens_of(batch["text"])
-        rows = np.repeat(np.arange(len(counts), dtype=np.int32), counts) if sieves else None
-        pieces = encode_histories(tokens, tree.value, max_depth, waves, sieves and sieves.value)
-        parcels = []
+    for texts, nodes, rare in _coded_texts(batches):
+        tokens, parcels = tree.value.decoded(tree.value.codes(nodes), rare), []
+        rows, filters = (_rows_of_tokens(texts), sieves.value) if sieves else (None, None)
+        pieces = encode_histories(tokens, tree.value, max_depth, waves, filters, nodes)
         for shard, at, arrays in pieces:
             if sieves:
-                arrays["document"] = _documents(batch, pa.array(rows[at]))
+                arrays |= _documents(texts, rows.take(at))
             parcels.append((shard, 0, True, _pack_arrays(arrays)))
         yield _parcels(parcels)
 
@@ -419,13 +479,12 @@ def _score_histories(tree: Broadcast[ContextTree], batches: Batches) -> Iterator
         branches = Branches.from_arrays(_arrays(stored))
         lifts = CountShard(branches.counts).lifts(branches.contexts, branches.of_tree)
         for arrays in (_arrays(table) for _, table in parcels):
-            histories, documents = Histories.decoded([arrays], tree.value), arrays["document"]
+            histories = Histories.decoded([arrays], tree.value)
             nodes = branches.longest_contexts(histories, tree.value)
-            rows = np.flatnonzero(nodes != ROOT)
-            gained = lifts(histories.tokens(rows), nodes[rows])
-            sums = np.bincount(documents.indices.to_numpy()[rows], gained)
+            gained = lifts(histories.words.take(histories.bounds[:-1]), nodes)
+            sums = np.add.reduceat(gained, _first_tokens(arrays))
             if (changed := np.flatnonzero(sums)).size:
-                keys = documents.dictionary.take(changed).flatten()
+                keys = (arrays[name].take(changed) for name in KEY)
                 yield pa.table([*keys, sums[changed]], [*KEY, "score"])
 
 
@@ -442,38 +501,48 @@ def _copy_busy_shards(
     return counts.select("shard", part, F.lit(False), "parcel"), dict(busiest.take(_BUSIEST_SHARDS))
 
 
-def _requests_by_token(
-    asked: pa.Table, shards: int, copies: Mapping[int, int], salt: int
-) -> pa.RecordBatch:
-    pieces = _split_by_shard(asked, "token", shards)
-    return _parcels((n, salt % copies.get(n, 1), True, _pack(piece)) for n, piece in pieces)
+def _rows_of_tokens(texts: Mapping[str, pa.Array]) -> np.ndarray:
+    counts = texts["counts"].to_numpy()
+    return np.repeat(np.arange(len(counts), dtype=np.min_scalar_type(len(counts))), counts)
+
 
+def _documents(texts: Mapping[str, pa.Array], rows: np.ndarray) -> dict[str, pa.Array]:
+    """The key of the document and the number of tokens, for each run of equal `rows`."""
+    starts = run_starts(rows)
+    owners, counts = pa.array(rows[starts]), pa.array(narrowed(np.diff(starts, append=len(rows))))
+    return {**{name: texts[name].take(owners) for name in KEY}, "counts": counts}
 
-def _documents(batch: pa.RecordBatch, rows: pa.Array) -> pa.DictionaryArray:
-    owners = rows.dictionary_encode()
-    keys = batch.select(KEY).take(owners.dictionary).to_struct_array()
-    return pa.DictionaryArray.from_arrays(owners.indices, keys)
+
+def _first_tokens(documents: Mapping[str, pa.Array]) -> np.ndarray:
+    return offsets_of(documents["counts"].to_numpy())[:-1]
 
 
 def _request(
-    tree: Broadcast[ContextTree], shards: int, copies: Mapping[int, int], batches: Batches
+    tree: Broadcast[ContextTree],
+    shards: int,
+    asked: range,
+    copies: Mapping[int, int],
+    batches: Batches,
 ) -> Batches:
-    for batch in limit_text(batches, _BATCH_BYTES):
-        tokens, counts = tokens_of(batch["text"])
-        states = tree.value.states.take(tree.value.longest_contexts(tokens))
-        states = states.astype(np.min_scalar_type(len(tree.value.keys)))
-        rows = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
-        asked = pa.table({"token": tokens, "state": states, "row": rows})
-        salt, parcels = batch["text_hash"][0].as_py(), []
-        for shard, piece in _split_by_shard(asked, "token", shards):
-            documents = _documents(batch, piece["row"].combine_chunks())
-            parcel = _pack(piece.set_column(2, "document", documents))
+    """The tokens that belong to the `asked` shards, with their contexts and documents."""
+    for texts, nodes, rare in _coded_texts(batches):
+        codes, rows = tree.value.codes(nodes), _rows_of_tokens(texts)
+        tokens = tree.value.decoded(codes, rare)
+        numbers = shard_numbers(tokens, shards).astype(np.min_scalar_type(shards))
+        chosen = np.flatnonzero((numbers >= asked.start) & (numbers < asked.stop))
+        chosen = chosen[np.argsort(numbers[chosen], kind="stable")]
+        salt, parcels = texts["text_hash"][0].as_py(), []
+        for at in np.split(chosen, run_starts(numbers[chosen]))[1:]:
+            shard, own = int(numbers[at[0]]), codes.take(at)
+            arrays = {"nodes": nodes[at], "codes": own, "rare": tokens[at.compress(own == ROOT)]}
+            parcel = _pack_arrays(arrays | _documents(texts, rows.take(at)))
             parcels.append((shard, salt % copies.get(shard, 1), True, parcel))
         yield _parcels(parcels)
 
 
 def _sum_by_document(parcels: DataFrame, shards: int, score: Callable, figures: str) -> DataFrame:
     """Add up for each document the `figures` that `score` makes of parcels sorted by shard."""
+    shards = max(parcels.sparkSession.sparkContext.defaultParallelism, shards // _SHARDS_PER_SUM)
     answers = map_batches(parcels, partial(_answer, score, shards), _PARCELS)
     schema = f"doc_id long, text_hash long, {figures}"
     return map_batches(_by_shard(answers, shards), _add_answers, schema)
@@ -503,20 +572,20 @@ def _score_requests(tree: Broadcast[ContextTree], batches: Batches) -> Iterator[
         lifts = shard.lifts(tree.value, of_root)
         # An unseen token has the entry -1, and so finds the figure at the end.
         of_root = np.log10(np.append(of_root, tree.value.root_probabilities(0)))
-        for table in requests:
-            tokens, documents = table["token"].to_numpy(), table["document"].chunk(0)
+        for asked in map(_arrays, requests):
+            tokens = tree.value.decoded(asked["codes"].to_numpy(), asked["rare"].to_numpy())
             entries = shard.find(tokens)
-            add_up = partial(np.add.reduceat, indices=run_starts(documents.indices.to_numpy()))
+            add_up = partial(np.add.reduceat, indices=_first_tokens(asked))
             base_score = add_up(of_root[entries])
-            gained = add_up(lifts(tokens, table["state"].to_numpy()))
+            gained = add_up(lifts(tokens, tree.value.states.take(asked["nodes"].to_numpy())))
             sums = {
                 "ends": add_up(tokens == END, dtype=np.int64),
-                "n_tokens": add_up(np.ones(len(tokens), np.int64)),
+                "n_tokens": asked["counts"].cast(pa.int64()),
                 "n_known": add_up(entries >= 0, dtype=np.int64),
                 "base_score": base_score,
                 "score": base_score + gained,
             }
-            yield pa.table({**dict(zip(KEY, documents.dictionary.flatten())), **sums})
+            yield pa.table({**{name: asked[name] for name in KEY}, **sums})
 
 
 def _with_counts(batches: Batches) -> Iterator[tuple[pa.Table, Iterator[pa.Table]]]:
@@ -530,6 +599,11 @@ def _with_counts(batches: Batches) -> Iterator[tuple[pa.Table, Iterator[pa.Table
             yield first, others
 
 
+def _save_parcels(parcels: DataFrame, **figures: Column) -> Checkpoint:
+    with session_settings(parcels.sparkSession, _PARCEL_SETTINGS):
+        return checkpoint(parcels, **figures)
+
+
 def _by_shard(parcels: DataFrame, shards: int) -> DataFrame:
     dealt = parcels.repartitionById(shards, F.expr(f"int(pmod(shard + 7919L * part, {shards}))"))
     return dealt.sortWithinPartitions("shard", "part", "is_request")
@@ -552,10 +626,15 @@ def _in_chunks(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
         held.append(table)
         rows += table.num_rows
         if rows >= _ROWS_PER_CHUNK:
-            yield pa.concat_tables(held)
+            yield _joined(held)
             held, rows = [], 0
     if held:
-        yield pa.concat_tables(held)
+        yield _joined(held)
+
+
+def _joined(tables: Sequence[pa.Table]) -> pa.Table:
+    """The rows of tables whose integers may differ in width."""
+    return pa.concat_tables(tables, promote_options="permissive")
 
 
 def _split_by_shard(table: pa.Table, by: str, shards: int) -> Iterator[tuple[int, pa.Table]]:
@@ -577,10 +656,9 @@ def _parcels(rows: Iterable[tuple[int, int, bool, bytes]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(list(rows), row_type))
 
 
-def _pack(table: pa.Table) -> bytes:
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(
-        compression="zstd", use_threads=False
-    )
+def _pack(table: pa.Table, compression: str | None = "zstd") -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
     with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
         writer.write_table(table)
     return sink.getvalue().to_pybytes()
@@ -591,10 +669,12 @@ def _unpack(parcel: pa.BinaryScalar) -> pa.Table:
     return pa.ipc.open_stream(parcel.as_buffer(), options=options).read_all()
 
 
-def _pack_arrays(arrays: Mapping[str, np.ndarray | pa.Array]) -> bytes:
+def _pack_arrays(
+    arrays: Mapping[str, np.ndarray | pa.Array], compression: str | None = "zstd"
+) -> bytes:
     """A parcel of arrays that differ in length, as one row of lists."""
     lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays.values()]
-    return _pack(pa.table(lists, list(arrays)))
+    return _pack(pa.table(lists, list(arrays)), compression)
 
 
 def _arrays(table: pa.Table) -> dict[str, pa.Array]:

@@ -10,7 +10,7 @@ import pytest
 
 from fleetgauge.llm import suffix_tree
 from fleetgauge.llm.branches import encode_histories
-from fleetgauge.llm.contexts import DISCOUNT, tokens_of
+from fleetgauge.llm.contexts import DISCOUNT, frequent_keys, may_be_frequent, tally, tokens_of
 from fleetgauge.llm.key_index import KeyIndex
 from fleetgauge.llm.suffix_tree import TRUST_LEVELS, fit_suffix_tree
 from tests.llm.corpora import VOCABULARY, odd_documents, prose
@@ -140,7 +140,7 @@ def test_sieves_spare_the_shuffle_and_lose_no_match(documents, monkeypatch, siev
     assert (sum(len(at) for _, at, _ in sent) > 50) == is_full
 
 
-@pytest.mark.parametrize("size", [0, 1, 5000])
+@pytest.mark.parametrize("size", [0, 1, 5000, 200_000])
 def test_an_index_finds_its_keys_and_no_others(size):
     keys = np.random.default_rng(12).integers(0, 2**64, 2 * size + 1, np.uint64)
     assert KeyIndex(keys[:size]).find(keys).tolist() == [*range(size), *[-1] * (size + 1)]
@@ -159,3 +159,39 @@ def test_empty_tables(documents):
     assert model.train_tokens == 0
     assert model.score(documents([])).count() == 0
     assert tuple(model.score(documents([(1, "a b")])).first()) == (1, 3, 0, 0.0, 0.0)
+
+
+def test_waves_share_one_reading_of_the_texts(spark, documents, monkeypatch):
+    rng, reads = random.Random(13), spark.sparkContext.accumulator(0)
+    texts = [phrased(rng) for _ in range(150)]
+    per_shard = sum(map(len, map(tokens, texts))) // (2 * spark.sparkContext.defaultParallelism + 1)
+    monkeypatch.setattr(suffix_tree, "_TOKENS_PER_SHARD", per_shard)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    docs = documents(list(enumerate(texts)))
+    docs = docs.mapInArrow(counted, docs.schema)
+    model = fit_suffix_tree(docs, min_share=0.05)
+    assert len(model.branches) == 3
+    assert reads.value == 2 * len(texts)
+    assert len(model.score(docs).collect()) == len(texts)
+    assert reads.value == 3 * len(texts)
+
+
+@pytest.mark.parametrize("count", [127, 128, 2**15 - 1, 2**15, 2**31 - 1, 2**31])
+def test_narrow_counts_add_up_without_overflow(count):
+    once = tally(np.array([7], np.uint64), np.array([200]), np.array([count]))
+    twice = tally(*(column.to_numpy() for column in pa.concat_tables([once, once]).columns))
+    assert twice.to_pylist() == [{"token": 7, "node": 200, "count": 2 * count}]
+
+
+@pytest.mark.parametrize("size", [0, 3, 5000])
+@pytest.mark.parametrize("floor", [0.01, 2, 4.5, 5])
+def test_shared_counters_lose_no_frequent_key(size, floor):
+    keys = np.random.default_rng(14).integers(0, 2000, size, np.uint64)
+    found, counts = frequent_keys(keys[may_be_frequent(keys, floor)], floor)
+    expected = [item for item in sorted(Counter(keys.tolist()).items()) if item[1] >= floor]
+    assert list(zip(found.tolist(), counts.tolist())) == expected
