@@ -28,7 +28,7 @@ from fleetgauge.llm.documents import KEY, apply_findings, keyed_texts, spread
 from fleetgauge.llm.tasks import save
 from fleetgauge.operators.links import join_ends
 from fleetgauge.operators.skew import join_skewed
-from fleetgauge.session import session_setting
+from fleetgauge.session import session_settings
 from fleetgauge.workspace import Checkpoint
 
 # Words are counted in at most 2 ** COUNTER_BITS counters, picked by hash. Sharing one blurs the
@@ -61,10 +61,19 @@ _SETTINGS = {
     # The tables in between hold mostly hashes, on which Spark would try every encoding in vain.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "parquet.enable.dictionary": "false",
+    "parquet.compression.codec.zstd.level": "-1",
+    # Their many small files and partitions are read in few tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A join need not sort its sides if all partitions of one turn out small enough to be hashed.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
-_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+
+# The counters then lie in columns, which take a fraction of the memory that rows would.
+_COUNT_SETTINGS = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(COUNTER_BITS),
+    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+}
 
 _SET = ["set_id", "size", "bitmap"]
 _FILTERED_BY = [*_SET, "half_bitmap"]
@@ -109,16 +118,17 @@ def repeated_lines(
     similarity = Fraction(threshold).limit_denominator(10_000)
     texts, steps = spread(keyed_texts(docs), *KEY), steps or WordSteps(_word_sets, _with_prefixes)
     with ExitStack() as stack:
-        for key, value in _SETTINGS.items():
-            stack.enter_context(session_setting(docs.sparkSession, key, value))
+        stack.enter_context(session_settings(docs.sparkSession, _SETTINGS))
         with _cached(steps.word_sets(texts)) as lines:
             counters = 1 << min(COUNTER_BITS, lines.count().bit_length() + 3)
             ranked = steps.with_prefixes(lines, _prefix_size(similarity), counters)
             # The sets are read a dozen times, mostly without their prefixes.
-            saved = stack.enter_context(save(_distinct_sets(ranked), words=F.sum(F.size("prefix"))))
+            figures = {"words": F.sum(F.size("prefix")), "copied": F.count_if(F.col("copies") > 1)}
+            saved = stack.enter_context(save(_distinct_sets(ranked), **figures))
             sets, prefix_words = saved.rows, saved.figures["words"] or 0
             firsts = sets.where("copies > 1").select(*_SET, F.struct(*_PLACE).alias("first"))
-            again = join_skewed(lines, firsts, _SET).where(F.struct(*_PLACE) != F.col("first"))
+            likely = lines.where(_may_be_among(firsts, "set_id", saved.figures["copied"] or 0))
+            again = join_skewed(likely, firsts, _SET).where(F.struct(*_PLACE) != F.col("first"))
             keep = partial(_save_findings, prefix_words)
             same = keep(again.select(_PLACE).distinct()).rows
         verify = partial(_later_of_matches, texts, sets, similarity, keep)
@@ -164,7 +174,12 @@ def remove_repeated_lines(
         }
         return {"text": text, **(counts if with_counts else {})}
 
-    return apply_findings(docs, save(removed).rows, shortened)
+    return apply_findings(docs, _hashed(save(removed)), shortened)
+
+
+def _hashed(findings: Checkpoint) -> DataFrame:
+    """Findings as the hashed side of a join, so that the texts need not be sorted."""
+    return findings.rows if findings.fits_broadcast() else findings.rows.hint("shuffle_hash")
 
 
 @contextmanager
@@ -241,7 +256,7 @@ def _with_prefixes(lines: DataFrame, prefix_size: Column, counters: int) -> Data
     # A count is kept on a logarithmic scale in one byte, so that all of them fit a core's cache.
     steps = F.least(F.floor(8 * F.log2(F.count("*"))), F.lit(255)) - 128
     counted = words.groupBy(F.col("word").bitwiseAND(counters - 1)).agg(steps)
-    with session_setting(lines.sparkSession, _FAST_MAP_BITS, str(COUNTER_BITS)):
+    with session_settings(lines.sparkSession, _COUNT_SETTINGS):
         lines = lines.withColumn("counts", _lookup_table(counted, counters, "byte"))
     # Spark sorts an array without boxing it only if it knows that none of it is null.
     rank = f"shiftleft(bigint(counts[w & {counters - 1}]), 33) + w"
@@ -258,14 +273,12 @@ def _lookup_table(entries: DataFrame, length: int, kind: str = "long") -> Column
     return save(dense.agg(values.alias("values"))).rows.scalar()
 
 
-def _may_be_among(wanted: Checkpoint) -> Column:
-    """A one-hash Bloom filter on text_hash, to spare most other texts the shuffle of a join."""
-    if wanted.fits_broadcast():
-        return F.lit(True)
-    length = 1 << min(COUNTER_BITS, wanted.count.bit_length())
-    index = F.expr(f"int(shiftright(text_hash, 6) & {length - 1})")
-    bit = F.expr("shiftleft(1L, int(text_hash & 63))")
-    table = _lookup_table(wanted.rows.groupBy(index).agg(F.bit_or(bit)), length)
+def _may_be_among(wanted: DataFrame, hashes: str, count: int) -> Column:
+    """A one-hash Bloom filter of `count` hashes, to spare most other rows the shuffle of a join."""
+    length = 1 << min(COUNTER_BITS, (count // 4).bit_length())
+    index = F.expr(f"int(shiftright({hashes}, 6) & {length - 1})")
+    bit = F.expr(f"shiftleft(1L, int({hashes} & 63))")
+    table = _lookup_table(wanted.groupBy(index).agg(F.bit_or(bit)), length)
     return F.get(table, index).bitwiseAND(bit) != 0
 
 
@@ -335,7 +348,7 @@ def _all_pairs(
     """The candidates with at least one set that is not `settled`, in turns.
 
     Under a founder's word the settled sets are indexed apart, where only the others look for them.
-    Sets are also indexed by their `_band`, and a word looks only where a partner can lie.
+    A pair meets in the `_band` of its larger set, so a set is indexed wherever that can lie.
     """
     known_by = ["set_id", "text_hash"]
     marked = sets.join(settled.selectExpr(*known_by, "true AS settled"), known_by, "left")
@@ -346,13 +359,13 @@ def _all_pairs(
         return words.join(crowded, "word", "left").fillna(False)
 
     size, share = F.col("size"), similarity / (1 + similarity)
-    probes = words_in(F.explode(F.sequence(_band(_ceil_times(size, similarity)), _band(size))))
-    needed = (size + F.expr("shiftleft(1L, band)")) * share.numerator
-    probes = probes.where((size - F.col("position")).cast("long") * share.denominator >= needed)
     lanes = F.expr("if(crowded AND NOT settled, array(0L, 1L), array(0L))")
-    probes = probes.withColumn("lane", F.explode(lanes))
+    probes = words_in(_band(size)).withColumn("lane", F.explode(lanes))
+    largest = F.expr(f"size * {similarity.denominator}L div {max(1, similarity.numerator)}")
+    index = words_in(F.explode(F.sequence(_band(size), _band(F.least(largest, F.lit(2**31 - 1))))))
     # The smaller set of a pair overlaps by a larger share, so fewer of its words are indexed.
-    index = words_in(_band(size)).where(F.col("position") < _prefix_size(2 * share))
+    needed = (size + F.greatest(size, F.expr("shiftleft(1L, band)"))) * share.numerator
+    index = index.where((size - F.col("position")).cast("long") * share.denominator >= needed)
     # A word has many partners, which a merge reads in a row and a hash join one by one.
     index = index.withColumn("lane", F.expr("bigint(crowded AND settled)")).hint("merge")
     wanted = "(b.size, b.set_id) < (a.size, a.set_id)", "NOT (a.settled AND b.settled)"
@@ -374,8 +387,9 @@ def _later_of_matches(
     involved = pairs.select(F.explode(F.array(*pairs.columns)).alias("set_id")).distinct()
     by_document = sets.join(involved, "set_id").groupBy(KEY)
     wanted = keep(by_document.agg(F.collect_list(F.struct("set_id", "line")).alias("sets")))
-    likely = texts.where(_may_be_among(wanted))
-    chosen = apply_findings(likely, wanted.rows, lambda found: {"sets": found["sets"]}, "inner")
+    if not wanted.fits_broadcast():
+        texts = texts.where(_may_be_among(wanted.rows, "text_hash", wanted.count))
+    chosen = apply_findings(texts, _hashed(wanted), lambda found: {"sets": found["sets"]}, "inner")
     with_text = _with_lines(
         lambda lines: F.transform("sets", lambda s: s.withField("text", lines[s["line"]]))
     )

@@ -107,3 +107,9 @@ def test_sets_match_across_bands_without_a_return_to_the_texts(
     assert bag(result) == compare_all_lines(rows, Fraction(4, 5))
     assert plans
     assert not any("split(" in plan for plan in plans)
+
+
+def test_texts_are_not_sorted_to_meet_their_findings(documents, without_broadcasts):
+    result = remove_repeated_lines(documents([(1, "a b"), (2, "b a\nc")]))
+    assert bag(result) == Counter([(1, "a b"), (2, "c")])
+    assert "Sort" not in result._jdf.queryExecution().executedPlan().toString()
