op7_suffix_tree_scores: shuffle the branches once while fitting

Symptom: Fitting sent the retained branches through a second shuffle, only to store the tree's probabilities inside them.
Evidence: On 0.10 GB of texts the job wrote and read 1,082 MB of shuffle; on 0.51 GB that one exchange took 462 of 6,279 MB.
Fix: Store the probabilities as they are made and let them meet the branches in the scoring shuffle, which both cross anyway; build the Bloom filters when the branches are retained.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 998 -> 831 s, shuffle 7.08 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 10.07 -> 10.08 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 9445 -> 8613 s, shuffle 98.95 -> 64.41 GB, spill 0.00 -> 0.00 GB, read 98.66 -> 100.34 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 465 -> 373 s, shuffle 2.04 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.50 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -33,7 +33,6 @@ from fleetgauge.llm.key_index import KeyIndex
 from fleetgauge.llm.tasks import offsets_of, run_starts
 
 _TREE_FIELDS = [column.name for column in fields(ContextTree)]
-_OWN_FIELDS = ["anchors", "paths", "of_tree"]
 _COUNT_COLUMNS = ["token", "node", "count"]
 
 
@@ -179,15 +178,14 @@ class Branches:
 
     The root of `contexts` stands for the broadcast tree, and depths are counted from there.
     `anchors` gives each context's longest retained suffix in that tree. Once the contexts have been
-    tested, `paths` has the keys of the retained ones and of all their suffixes outside the tree,
-    and `of_tree` what the tree gives each entry of `counts`.
+    tested, `paths` has the keys of the retained ones and of all their suffixes outside the tree.
+    Those only make the `sieve`, and are not among the `arrays`.
     """
 
     contexts: ContextTree
     counts: pa.Table
     anchors: np.ndarray
     paths: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
-    of_tree: np.ndarray = field(default_factory=lambda: np.empty(0))
 
     @classmethod
     def counted(cls, histories: Histories, tree: ContextTree, min_count: int) -> Branches:
@@ -227,13 +225,13 @@ class Branches:
     def from_arrays(cls, arrays: Mapping[str, pa.Array]) -> Branches:
         contexts = ContextTree(*(arrays[name].to_numpy() for name in _TREE_FIELDS))
         counts = pa.table({name: arrays[name] for name in _COUNT_COLUMNS})
-        return cls(contexts, counts, *(arrays[name].to_numpy() for name in _OWN_FIELDS))
+        return cls(contexts, counts, arrays["anchors"].to_numpy())
 
     def arrays(self) -> dict[str, np.ndarray]:
         return {
             **{name: getattr(self.contexts, name) for name in _TREE_FIELDS},
             **{name: self.counts[name].to_numpy() for name in _COUNT_COLUMNS},
-            **{name: getattr(self, name) for name in _OWN_FIELDS},
+            "anchors": self.anchors,
         }
 
     def questions(self, left_out: int) -> pa.Table:
@@ -257,10 +255,6 @@ class Branches:
         kept = replace(self, contexts=contexts, paths=contexts.keys[on_path][1:])._pruned()
         return kept, int(contexts.totals[on_path & (contexts.depths == 1)].sum())
 
-    def anchored(self, of_tree: np.ndarray) -> Branches:
-        """These branches with the answers to their `questions` in place of `paths`."""
-        return replace(self, paths=self.paths[:0], of_tree=of_tree)
-
     def sieve(self, size: int) -> bytes:
         """A one-hash Bloom filter of `size` bytes that lets the `paths` pass."""
         sieve = np.zeros(size, np.uint8)

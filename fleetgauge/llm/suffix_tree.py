@@ -10,7 +10,7 @@ All other candidates form the tree's branches. They grow in number with the corp
 tested and looked up in a table sharded by context hash. `min_share` thus decides where a context is
 kept, and has no bearing on the scores. The words sent to the branches outweigh the texts, so a
 large corpus sends them in a few waves, each of which frees its shuffle files before the next.
-A fitted branch stores the tree's probabilities of its tokens, and so scores without asking again.
+The tree's probabilities of a fitted branch's tokens are stored, and meet it in the scoring shuffle.
 Bloom filters of bounded size then keep most words that can match nothing out of the shuffle.
 
 A candidate is retained if its next-token distribution diverges enough from that of its suffix. The
@@ -92,12 +92,14 @@ class SuffixTreeModel:
 
     `counts` has a row for each of `shards` ranges of token hashes. `branches` has the other
     retained contexts: for each wave, a table with a row for each range of context hashes.
-    `sieves` holds those rows' Bloom filters, which about `sent_share` of all tokens pass.
+    `sieves` holds those rows' Bloom filters, which about `sent_share` of all tokens pass, and
+    `of_tree` the parcels with the tree's probabilities of their tokens.
     """
 
     tree: ContextTree
     counts: DataFrame
     branches: Mapping[Wave, DataFrame]
+    of_tree: DataFrame
     shards: int
     max_depth: int
     sieves: np.ndarray
@@ -154,7 +156,8 @@ class SuffixTreeModel:
             waves = list(self.branches)[first : first + at_once]
             send = partial(_send_histories, tree, self.max_depth, waves, sieves)
             stored = reduce(DataFrame.union, (self.branches[wave] for wave in waves))
-            stored = stored.select("shard", F.lit(0), F.lit(False), "parcel")
+            in_pass = F.col("shard").between(waves[0].shard_range[0], waves[-1].shard_range[1])
+            stored = _as_parcels(stored).union(self.of_tree.where(in_pass))
             parcels = map_batches(coded, send, _PARCELS).union(stored)
             asked = _by_shard(parcels, sum(wave.shards for wave in waves))
             answer = partial(_score_histories, tree)
@@ -196,13 +199,16 @@ def fit_suffix_tree(
             prune, schema = partial(_prune, shared), "shard int, tokens long, parcel binary"
             pruned = _save_parcels(map_batches(counted.rows, prune, schema))
         candidates = [_count_branches(coded.rows, shared, max_depth, w, min_count) for w in waves]
-    ask_tree = partial(_ask_tree, shared, pruned.rows, shards, total * per_wave)
-    with _retain_branches(candidates, ask_tree, min_divergence) as retained:
-        fitted, sieves = _anchor_branches(retained.rows, ask_tree, total * per_wave)
+    ask_tree = partial(_ask_tree, shared, pruned.rows, shards)
+    retained, sieves = _retain_branches(candidates, ask_tree, total * per_wave, min_divergence)
+    fitted = retained.rows.select("shard", "contexts", "parcel")
+    of_tree = _save_parcels(ask_tree(_as_parcels(fitted), 0)).rows
     matching = (retained.figures["tokens"] or 0) / max(1, tokens)
     sent_share = matching + (1 - matching) * np.bitwise_count(sieves).mean() / 8
     branches = {wave: fitted.where(F.col("shard").between(*wave.shard_range)) for wave in waves}
-    return SuffixTreeModel(tree, pruned.rows, branches, shards, max_depth, sieves, sent_share)
+    return SuffixTreeModel(
+        tree, pruned.rows, branches, of_tree, shards, max_depth, sieves, sent_share
+    )
 
 
 def _candidate_tree(
@@ -359,26 +365,20 @@ def _count_branches(
         for (shard, _), parcels in _groups(batches):
             branches = Branches.counted(decoded(parcels), tree.value, min_count)
             if branches.counts.num_rows:
-                yield _parcels([(shard, 0, True, _pack_arrays(branches.arrays()))])
+                yield _parcels([(shard, 0, False, _pack_arrays(branches.arrays()))])
 
     sent = map_batches(coded, partial(_send_histories, tree, max_depth, [wave], None), _PARCELS)
     return _save_parcels(map_batches(_by_shard(sent, wave.shards), count, _PARCELS))
 
 
 def _ask_tree(
-    tree: Broadcast[ContextTree],
-    counts: DataFrame,
-    shards: int,
-    branch_shards: int,
-    branches: DataFrame,
-    left_out: int,
+    tree: Broadcast[ContextTree], counts: DataFrame, shards: int, branches: DataFrame, left_out: int
 ) -> DataFrame:
-    """Each shard of `branches`, after parcels with the tree's answers to its questions."""
+    """Parcels for each shard of `branches`, with the tree's answers to its questions."""
     counts, copies = _copy_busy_shards(counts, shards, int(tree.value.totals[ROOT]))
-    branches = branches.selectExpr("shard", "0 AS part", "true AS is_request", "parcel")
 
     def ask(batches: Batches) -> Batches:
-        for shard, asker, _ in _with_answers(batches):
+        for shard, asker, _, _ in _with_answers(batches):
             parcels = []
             for number, asked in _split_by_shard(asker.questions(left_out), "token", shards):
                 arrays = {name: asked[name].to_numpy() for name in asked.column_names}
@@ -393,63 +393,62 @@ def _ask_tree(
             for asked in map(_arrays, requests):
                 entries = shard.find(asked["token"].to_numpy(), asked["state"].to_numpy())
                 arrays = {"number": asked["number"], "probability": chances[entries]}
-                parcel = _pack_arrays(arrays, compression=None)
-                parcels.append((asked["asker"][0].as_py(), 0, False, parcel))
+                parcels.append((asked["asker"][0].as_py(), 0, False, _pack_arrays(arrays)))
             yield _parcels(parcels)
 
     requests = map_batches(branches, ask, _PARCELS)
-    answers = map_batches(_by_shard(requests.union(counts), shards), answer, _PARCELS)
-    return _by_shard(answers.union(branches), branch_shards)
+    return map_batches(_by_shard(requests.union(counts), shards), answer, _PARCELS)
 
 
-def _with_answers(batches: Batches) -> Iterator[tuple[int, Branches, np.ndarray]]:
-    """Each shard, its branches, and the tree's answers in the order of their questions."""
+def _with_answers(
+    batches: Batches,
+) -> Iterator[tuple[int, Branches, np.ndarray, Iterator[pa.Table]]]:
+    """Each shard with branches: those, the tree's answers in order, and the requests sent to it."""
     for (shard, _), parcels in _groups(batches):
-        *answers, asker = (_arrays(table) for _, table in parcels)
-        answers.sort(key=lambda answer: answer["number"][0].as_py())
-        chances = (answer["probability"].to_numpy() for answer in answers)
-        yield shard, Branches.from_arrays(asker), np.concatenate([np.empty(0), *chances])
+        kinds = groupby(parcels, itemgetter(0))
+        is_request, stored = next(kinds)
+        if not is_request:
+            branches, answers = _answered(_arrays(table) for _, table in stored)
+            yield shard, branches, answers, (table for _, sent in kinds for _, table in sent)
+
+
+def _answered(stored: Iterable[Mapping[str, pa.Array]]) -> tuple[Branches, np.ndarray]:
+    """The branches among a shard's parcels, and the answers in the order of their questions."""
+    answers = {}
+    for arrays in stored:
+        if "probability" in arrays:
+            answers[arrays["number"][0].as_py()] = arrays["probability"].to_numpy()
+        else:
+            branches = Branches.from_arrays(arrays)
+    return branches, np.concatenate([np.empty(0), *(answers[n] for n in sorted(answers))])
 
 
 def _retain_branches(
-    candidates: Sequence[Checkpoint], ask_tree: Callable, min_divergence: float
-) -> Checkpoint:
-    """Save the divergent contexts in place of the `candidates`."""
+    candidates: Sequence[Checkpoint], ask_tree: Callable, shards: int, min_divergence: float
+) -> tuple[Checkpoint, np.ndarray]:
+    """The divergent contexts, saved in place of the `candidates`, and the sieve of each shard."""
+    size = max(1, min(_SIEVE_BYTES_PER_SHARD, MAX_SIEVE_BYTES // shards))
+    names = ["shard", "contexts", "tokens", "sieve", "parcel"]
 
     def retain(batches: Batches) -> Batches:
-        for shard, branches, answers in _with_answers(batches):
+        for shard, branches, answers, _ in _with_answers(batches):
             kept, tokens = branches.retained(answers, min_divergence)
-            row = np.int32(shard), tokens, _pack_arrays(kept.arrays())
-            yield pa.record_batch([[value] for value in row], ["shard", "tokens", "parcel"])
+            parcel = _pack_arrays(kept.arrays())
+            row = np.int32(shard), len(kept.contexts.keys) - 1, tokens, kept.sieve(size), parcel
+            yield pa.record_batch([[value] for value in row], names)
 
-    answered = ask_tree(reduce(DataFrame.union, (saved.rows for saved in candidates)), 1)
-    kept = map_batches(answered, retain, "shard int, tokens long, parcel binary")
+    counted = reduce(DataFrame.union, (saved.rows for saved in candidates))
+    answered = _by_shard(ask_tree(counted, 1).union(counted), shards)
+    schema = "shard int, contexts long, tokens long, sieve binary, parcel binary"
     try:
-        return _save_parcels(kept, tokens=F.sum("tokens"))
+        retained = _save_parcels(map_batches(answered, retain, schema), tokens=F.sum("tokens"))
     finally:
         for saved in candidates:
             saved.discard()
-
-
-def _anchor_branches(
-    retained: DataFrame, ask_tree: Callable, shards: int
-) -> tuple[DataFrame, np.ndarray]:
-    """The branches with the tree's probabilities of their tokens, and the sieve of each shard."""
-    size = max(1, min(_SIEVE_BYTES_PER_SHARD, MAX_SIEVE_BYTES // shards))
-    names = ["shard", "contexts", "sieve", "parcel"]
-
-    def anchor(batches: Batches) -> Batches:
-        for shard, branches, answers in _with_answers(batches):
-            parcel = _pack_arrays(branches.anchored(answers).arrays())
-            row = np.int32(shard), len(branches.contexts.keys) - 1, branches.sieve(size), parcel
-            yield pa.record_batch([[value] for value in row], names)
-
-    schema = "shard int, contexts long, sieve binary, parcel binary"
-    fitted = _save_parcels(map_batches(ask_tree(retained, 0), anchor, schema)).rows
     sieves = np.zeros((shards, size), np.uint8)
-    for shard, sieve in fitted.select("shard", "sieve").collect():
+    for shard, sieve in retained.rows.select("shard", "sieve").collect():
         sieves[shard] = np.frombuffer(sieve, np.uint8)
-    return fitted.drop("sieve"), sieves
+    return retained, sieves
 
 
 def _send_histories(
@@ -472,13 +471,9 @@ def _send_histories(
 
 
 def _score_histories(tree: Broadcast[ContextTree], batches: Batches) -> Iterator[pa.Table]:
-    for _, parcels in _groups(batches):
-        is_request, stored = next(parcels)
-        if is_request:
-            continue
-        branches = Branches.from_arrays(_arrays(stored))
-        lifts = CountShard(branches.counts).lifts(branches.contexts, branches.of_tree)
-        for arrays in (_arrays(table) for _, table in parcels):
+    for _, branches, of_tree, requests in _with_answers(batches):
+        lifts = CountShard(branches.counts).lifts(branches.contexts, of_tree)
+        for arrays in map(_arrays, requests):
             histories = Histories.decoded([arrays], tree.value)
             nodes = branches.longest_contexts(histories, tree.value)
             gained = lifts(histories.words.take(histories.bounds[:-1]), nodes)
@@ -599,6 +594,10 @@ def _with_counts(batches: Batches) -> Iterator[tuple[pa.Table, Iterator[pa.Table
             yield first, others
 
 
+def _as_parcels(stored: DataFrame) -> DataFrame:
+    return stored.selectExpr("shard", "0 AS part", "false AS is_request", "parcel")
+
+
 def _save_parcels(parcels: DataFrame, **figures: Column) -> Checkpoint:
     with session_settings(parcels.sparkSession, _PARCEL_SETTINGS):
         return checkpoint(parcels, **figures)

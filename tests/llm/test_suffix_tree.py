@@ -181,6 +181,26 @@ def test_waves_share_one_reading_of_the_texts(spark, documents, monkeypatch):
     assert reads.value == 3 * len(texts)
 
 
+@pytest.fixture
+def shuffled(monkeypatch):
+    """Every parcel that crosses a shuffle, as a table."""
+    tables, by_shard = [], suffix_tree._by_shard
+
+    def recorded(parcels, shards):
+        tables.extend(map(suffix_tree._unpack, parcels.toArrow()["parcel"]))
+        return by_shard(parcels, shards)
+
+    monkeypatch.setattr(suffix_tree, "_by_shard", recorded)
+    return tables
+
+
+def test_fitting_shuffles_each_shard_of_branches_once(documents, shuffled):
+    rng = random.Random(15)
+    model = fit_suffix_tree(documents([(n, phrased(rng)) for n in range(150)]), min_share=1.0)
+    shards = sum(rows.count() for rows in model.branches.values())
+    assert sum("anchors" in table.column_names for table in shuffled) == shards > 0
+
+
 @pytest.mark.parametrize("count", [127, 128, 2**15 - 1, 2**15, 2**31 - 1, 2**31])
 def test_narrow_counts_add_up_without_overflow(count):
     once = tally(np.array([7], np.uint64), np.array([200]), np.array([count]))
