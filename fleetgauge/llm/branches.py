op7_suffix_tree_scores: shuffle common words by rank, not as hashes

Symptom: Every word outside the tree crossed the shuffle as an 8-byte hash, once in each of up to five histories.
Evidence: On 0.10 GB of texts the job wrote and read 1,009 MB of shuffle, 393 MB of it the histories that the branches are counted from.
Fix: Number the words by the counts that the first pass already makes, and broadcast at most 262,144 of them (2 MB at any corpus size); rarer words still go as hashes.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 998 -> 831 s, shuffle 7.08 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 10.07 -> 10.08 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 9445 -> 8613 s, shuffle 98.95 -> 64.41 GB, spill 0.00 -> 0.00 GB, read 98.66 -> 100.34 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 465 -> 373 s, shuffle 2.04 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.50 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -22,6 +22,7 @@ from fleetgauge.llm.contexts import (
     STRETCH_TOKENS,
     ContextTree,
     CountShard,
+    Vocabulary,
     extend_key,
     frequent_keys,
     may_be_frequent,
@@ -63,14 +64,16 @@ class Histories:
     words: np.ndarray
 
     @classmethod
-    def decoded(cls, pieces: Sequence[Mapping[str, pa.Array]], tree: ContextTree) -> Histories:
-        """The histories in some pieces from `encode_histories`, one piece after the other."""
+    def decoded(
+        cls, pieces: Sequence[Mapping[str, pa.Array]], tree: ContextTree, vocabulary: Vocabulary
+    ) -> Histories:
+        """The histories in pieces from `encode_histories` whose hashes `vocabulary` has coded."""
         nodes = np.concatenate([piece["nodes"].to_numpy() for piece in pieces])
         bounds = offsets_of(np.concatenate([piece["lengths"].to_numpy() for piece in pieces]))
         words, start = np.empty(bounds[-1], np.uint64), 0
         for piece in pieces:
             codes = piece["codes"].to_numpy()
-            words[start : start + len(codes)] = tree.decoded(codes, piece["rare"].to_numpy())
+            words[start : start + len(codes)] = tree.decoded(codes, vocabulary.decoded(piece))
             start += len(codes)
         return cls(nodes, bounds, words)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import pairwise
@@ -203,6 +203,29 @@ class ContextTree:
         return replace(self, trust=np.where(is_retained, best, self.trust))
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The hashes of the commonest words outside the tree, by rank. Rank 0 stands for all others."""
+
+    words: np.ndarray
+
+    @cached_property
+    def _index(self) -> KeyIndex:
+        return KeyIndex(self.words)
+
+    def coded(self, hashes: np.ndarray) -> dict[str, np.ndarray]:
+        """The `ranks` of words, and the hashes of the `rare` ones, which have none."""
+        ranks = np.maximum(self._index.find(hashes), 0).astype(np.min_scalar_type(len(self.words)))
+        return {"ranks": ranks, "rare": hashes.compress(ranks == 0)}
+
+    def decoded(self, arrays: Mapping[str, pa.Array]) -> np.ndarray:
+        """The hashes that `coded` was given."""
+        ranks = arrays["ranks"].to_numpy()
+        hashes = self.words.take(ranks)
+        hashes[np.flatnonzero(ranks == 0)] = arrays["rare"].to_numpy()
+        return hashes
+
+
 class CountShard:
     """Entries of a token, a context and how often they occur together, sorted in that order.
 

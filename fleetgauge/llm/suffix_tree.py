@@ -21,7 +21,7 @@ The texts are split into words and matched with the tree once for all waves, and
 the longest context before each token, which also tells the word before, and the other words' hashes.
 
 Counts, look-ups and their answers travel in parcels: compressed Arrow tables, one for each shard
-that a batch of them is bound for.
+that a batch of them is bound for. In histories and look-ups, common words go by their rank.
 """
 
 from __future__ import annotations
@@ -46,6 +46,7 @@ from fleetgauge.llm.contexts import (
     TRUST_LEVELS,
     ContextTree,
     CountShard,
+    Vocabulary,
     frequent_contexts,
     narrowed,
     shard_numbers,
@@ -60,6 +61,9 @@ from fleetgauge.workspace import Checkpoint, checkpoint
 
 MAX_BROADCAST_CONTEXTS = 10_000_000
 
+# So many words outside the tree are broadcast at most. The others are shuffled as hashes.
+MAX_VOCABULARY_WORDS = 1 << 18
+
 # The counts of so many input partitions are merged at a time.
 FAN_IN = 256
 
@@ -88,7 +92,7 @@ _PARCEL_SETTINGS = {
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted model, with its frequent contexts in `tree`.
+    """A fitted model, with its frequent contexts in `tree` and further words in `vocabulary`.
 
     `counts` has a row for each of `shards` ranges of token hashes. `branches` has the other
     retained contexts: for each wave, a table with a row for each range of context hashes.
@@ -97,6 +101,7 @@ class SuffixTreeModel:
     """
 
     tree: ContextTree
+    vocabulary: Broadcast[Vocabulary]
     counts: DataFrame
     branches: Mapping[Wave, DataFrame]
     of_tree: DataFrame
@@ -138,10 +143,11 @@ class SuffixTreeModel:
         figures = "ends long, n_tokens long, n_known long, base_score double, score double"
         turns = min(2, len(self.branches))
         for first, stop in pairwise(self.shards * turn // turns for turn in range(turns + 1)):
-            request = partial(_request, tree, self.shards, range(first, stop), copies)
+            answering = range(first, stop)
+            request = partial(_request, tree, self.vocabulary, self.shards, answering, copies)
             stored = counts.where(F.col("shard").between(first, stop - 1))
             asked = _by_shard(map_batches(coded, request, _PARCELS).union(stored), stop - first)
-            answer = partial(_score_requests, tree)
+            answer = partial(_score_requests, tree, self.vocabulary)
             yield save(_sum_by_document(asked, self.shards, answer, figures)).rows
 
     def _branch_scores(self, coded: DataFrame, tree: Broadcast[ContextTree]) -> Iterator[DataFrame]:
@@ -154,13 +160,13 @@ class SuffixTreeModel:
         at_once = int(_WAVE_LOADS_PER_PASS / max(self.sent_share, 1 / _MOST_WAVES))
         for first in range(0, len(self.branches), at_once):
             waves = list(self.branches)[first : first + at_once]
-            send = partial(_send_histories, tree, self.max_depth, waves, sieves)
+            send = partial(_send_histories, tree, self.vocabulary, self.max_depth, waves, sieves)
             stored = reduce(DataFrame.union, (self.branches[wave] for wave in waves))
             in_pass = F.col("shard").between(waves[0].shard_range[0], waves[-1].shard_range[1])
             stored = _as_parcels(stored).union(self.of_tree.where(in_pass))
             parcels = map_batches(coded, send, _PARCELS).union(stored)
             asked = _by_shard(parcels, sum(wave.shards for wave in waves))
-            answer = partial(_score_histories, tree)
+            answer = partial(_score_histories, tree, self.vocabulary)
             yield save(_sum_by_document(asked, self.shards, answer, "score double")).rows
 
 
@@ -186,19 +192,21 @@ def fit_suffix_tree(
         raise ValueError(f"min_share must give at most {MAX_BROADCAST_CONTEXTS} frequent contexts")
     context = docs.sparkSession.sparkContext
     texts = spread(keyed_texts(docs), *KEY).select("text")
-    tree, tokens = _candidate_tree(texts, max_depth, min_share, min_count)
+    tree, vocabulary, tokens = _candidate_tree(texts, max_depth, min_share, min_count)
     shards = max(context.defaultParallelism, -(-tokens // _TOKENS_PER_SHARD))
     total = min(_MOST_WAVES, -(-shards // context.defaultParallelism))
     per_wave = max(context.defaultParallelism, -(-shards // total))
     waves = [Wave(number, total, per_wave) for number in range(total)]
-    shared = context.broadcast(tree)
+    shared, words = context.broadcast(tree), context.broadcast(vocabulary)
     with _code_texts(texts, shared) as coded:
         with _save_parcels(_count_tokens(coded.rows, shared, shards)) as counted:
             tree = _retain_contexts(counted.rows, tree, min_count, min_divergence)
             shared = context.broadcast(tree)
             prune, schema = partial(_prune, shared), "shard int, tokens long, parcel binary"
             pruned = _save_parcels(map_batches(counted.rows, prune, schema))
-        candidates = [_count_branches(coded.rows, shared, max_depth, w, min_count) for w in waves]
+        candidates = [
+            _count_branches(coded.rows, shared, words, max_depth, wave, min_count) for wave in waves
+        ]
     ask_tree = partial(_ask_tree, shared, pruned.rows, shards)
     retained, sieves = _retain_branches(candidates, ask_tree, total * per_wave, min_divergence)
     fitted = retained.rows.select("shard", "contexts", "parcel")
@@ -207,17 +215,18 @@ def fit_suffix_tree(
     sent_share = matching + (1 - matching) * np.bitwise_count(sieves).mean() / 8
     branches = {wave: fitted.where(F.col("shard").between(*wave.shard_range)) for wave in waves}
     return SuffixTreeModel(
-        tree, pruned.rows, branches, of_tree, shards, max_depth, sieves, sent_share
+        tree, words, pruned.rows, branches, of_tree, shards, max_depth, sieves, sent_share
     )
 
 
 def _candidate_tree(
     texts: DataFrame, max_depth: int, min_share: float, min_count: int
-) -> tuple[ContextTree, int]:
-    """A superset of the frequent contexts, and the number of tokens.
+) -> tuple[ContextTree, Vocabulary, int]:
+    """A superset of the frequent contexts, the next commonest words, and the number of tokens.
 
     A batch reports the contexts that reach half of `min_share` in it. What it leaves out adds up to
-    less than that half overall, so no frequent context is missed.
+    less than that half overall, so no frequent context is missed. The commonest contexts of each
+    depth get the lowest numbers, which compress best.
     """
 
     def report(batches: Batches) -> Batches:
@@ -231,10 +240,13 @@ def _candidate_tree(
         tokens = seen.figures["tokens"] or 0
         floor = max(min_count, min_share * tokens) - min_share / 2 * tokens
         table = seen.rows.where((F.col("count") >= floor) & (F.col("depth") > 0)).toArrow()
-    table = table.sort_by([("depth", "ascending"), ("key", "ascending")])
+        others = seen.rows.where((F.col("count") < floor) & (F.col("depth") == 1))
+        ranked = others.orderBy(F.desc("count"), "key").limit(MAX_VOCABULARY_WORDS)
+        words = np.append(0, ranked.select("key").toArrow()["key"].to_numpy())
+    table = table.sort_by([("depth", "ascending"), ("count", "descending"), ("key", "ascending")])
     depths, keys, parents = (np.append(0, table[n].to_numpy()) for n in ("depth", "key", "parent"))
     tree = ContextTree(keys.view(np.uint64), pd.Index(keys).get_indexer(parents), depths)
-    return tree, tokens
+    return tree, Vocabulary(words.view(np.uint64)), tokens
 
 
 def _code_texts(texts: DataFrame, tree: Broadcast[ContextTree]) -> Checkpoint:
@@ -351,12 +363,19 @@ def _prune(tree: Broadcast[ContextTree], batches: Batches) -> Batches:
 
 
 def _count_branches(
-    coded: DataFrame, tree: Broadcast[ContextTree], max_depth: int, wave: Wave, min_count: int
+    coded: DataFrame,
+    tree: Broadcast[ContextTree],
+    words: Broadcast[Vocabulary],
+    max_depth: int,
+    wave: Wave,
+    min_count: int,
 ) -> Checkpoint:
     """A parcel for each shard of a wave, with the candidates outside the tree and their counts."""
 
     def decoded(parcels: Iterator[tuple[bool, pa.Table]]) -> Histories:
-        histories = Histories.decoded([_arrays(table) for _, table in parcels], tree.value)
+        histories = Histories.decoded(
+            [_arrays(table) for _, table in parcels], tree.value, words.value
+        )
         # Counting takes the most memory of all steps, and cannot use what Arrow holds in reserve.
         pa.default_memory_pool().release_unused()
         return histories
@@ -367,7 +386,8 @@ def _count_branches(
             if branches.counts.num_rows:
                 yield _parcels([(shard, 0, False, _pack_arrays(branches.arrays()))])
 
-    sent = map_batches(coded, partial(_send_histories, tree, max_depth, [wave], None), _PARCELS)
+    send = partial(_send_histories, tree, words, max_depth, [wave], None)
+    sent = map_batches(coded, send, _PARCELS)
     return _save_parcels(map_batches(_by_shard(sent, wave.shards), count, _PARCELS))
 
 
@@ -453,6 +473,7 @@ def _retain_branches(
 
 def _send_histories(
     tree: Broadcast[ContextTree],
+    words: Broadcast[Vocabulary],
     max_depth: int,
     waves: Sequence[Wave],
     sieves: Broadcast[np.ndarray] | None,
@@ -464,17 +485,20 @@ def _send_histories(
         rows, filters = (_rows_of_tokens(texts), sieves.value) if sieves else (None, None)
         pieces = encode_histories(tokens, tree.value, max_depth, waves, filters, nodes)
         for shard, at, arrays in pieces:
+            arrays |= words.value.coded(arrays["rare"])
             if sieves:
                 arrays |= _documents(texts, rows.take(at))
             parcels.append((shard, 0, True, _pack_arrays(arrays)))
         yield _parcels(parcels)
 
 
-def _score_histories(tree: Broadcast[ContextTree], batches: Batches) -> Iterator[pa.Table]:
+def _score_histories(
+    tree: Broadcast[ContextTree], words: Broadcast[Vocabulary], batches: Batches
+) -> Iterator[pa.Table]:
     for _, branches, of_tree, requests in _with_answers(batches):
         lifts = CountShard(branches.counts).lifts(branches.contexts, of_tree)
         for arrays in map(_arrays, requests):
-            histories = Histories.decoded([arrays], tree.value)
+            histories = Histories.decoded([arrays], tree.value, words.value)
             nodes = branches.longest_contexts(histories, tree.value)
             gained = lifts(histories.words.take(histories.bounds[:-1]), nodes)
             sums = np.add.reduceat(gained, _first_tokens(arrays))
@@ -514,6 +538,7 @@ def _first_tokens(documents: Mapping[str, pa.Array]) -> np.ndarray:
 
 def _request(
     tree: Broadcast[ContextTree],
+    words: Broadcast[Vocabulary],
     shards: int,
     asked: range,
     copies: Mapping[int, int],
@@ -529,7 +554,8 @@ def _request(
         salt, parcels = texts["text_hash"][0].as_py(), []
         for at in np.split(chosen, run_starts(numbers[chosen]))[1:]:
             shard, own = int(numbers[at[0]]), codes.take(at)
-            arrays = {"nodes": nodes[at], "codes": own, "rare": tokens[at.compress(own == ROOT)]}
+            others = words.value.coded(tokens[at.compress(own == ROOT)])
+            arrays = {"nodes": nodes[at], "codes": own, **others}
             parcel = _pack_arrays(arrays | _documents(texts, rows.take(at)))
             parcels.append((shard, salt % copies.get(shard, 1), True, parcel))
         yield _parcels(parcels)
@@ -560,7 +586,9 @@ def _add_answers(batches: Batches) -> Batches:
         yield from totals[0].to_batches()
 
 
-def _score_requests(tree: Broadcast[ContextTree], batches: Batches) -> Iterator[pa.Table]:
+def _score_requests(
+    tree: Broadcast[ContextTree], words: Broadcast[Vocabulary], batches: Batches
+) -> Iterator[pa.Table]:
     for stored, requests in _with_counts(batches):
         shard = CountShard(stored)
         of_root = shard.root_probabilities(tree.value)
@@ -568,7 +596,7 @@ def _score_requests(tree: Broadcast[ContextTree], batches: Batches) -> Iterator[
         # An unseen token has the entry -1, and so finds the figure at the end.
         of_root = np.log10(np.append(of_root, tree.value.root_probabilities(0)))
         for asked in map(_arrays, requests):
-            tokens = tree.value.decoded(asked["codes"].to_numpy(), asked["rare"].to_numpy())
+            tokens = tree.value.decoded(asked["codes"].to_numpy(), words.value.decoded(asked))
             entries = shard.find(tokens)
             add_up = partial(np.add.reduceat, indices=_first_tokens(asked))
             base_score = add_up(of_root[entries])

@@ -201,6 +201,21 @@ def test_fitting_shuffles_each_shard_of_branches_once(documents, shuffled):
     assert sum("anchors" in table.column_names for table in shuffled) == shards > 0
 
 
+def test_only_words_beyond_the_vocabulary_are_shuffled_as_hashes(documents, shuffled, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "MAX_VOCABULARY_WORDS", 10)
+    rng = random.Random(16)
+    rows = [(n, phrased(rng)) for n in range(150)] + odd_documents(200)
+    plain, docs = PlainTree([text for _, text in rows], 4), documents(rows)
+
+    model = fit_suffix_tree(docs, min_share=0.02)
+    found = sorted(row.score for row in model.score(docs).collect())
+    assert found == pytest.approx(sorted(plain.describe(text)[3] for _, text in rows), rel=1e-9)
+    sent = [table["rare"][0].as_py() for table in shuffled if "rare" in table.column_names]
+    hashes, ranked = set().union(*sent), model.vocabulary.value.words[1:].tolist()
+    assert len(ranked) == 10
+    assert hashes and hashes.isdisjoint(ranked)
+
+
 @pytest.mark.parametrize("count", [127, 128, 2**15 - 1, 2**15, 2**31 - 1, 2**31])
 def test_narrow_counts_add_up_without_overflow(count):
     once = tally(np.array([7], np.uint64), np.array([200]), np.array([count]))
