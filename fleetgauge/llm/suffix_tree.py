op7_suffix_tree_scores: shuffle row numbers in place of document keys

Symptom: Each look-up and partial score carried its document's id and text hash, once for every shard that the document touches, so this cost grew faster than the corpus.
Evidence: On 0.51 GB of texts the partial scores took 423 MB of shuffle; on 0.10 GB the whole job wrote and read 866 MB.
Fix: Number the rows when the coded texts are saved, send only that number, and add doc_id and n_tokens in the last sum.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 998 -> 831 s, shuffle 7.08 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 10.07 -> 10.08 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 9445 -> 8613 s, shuffle 98.95 -> 64.41 GB, spill 0.00 -> 0.00 GB, read 98.66 -> 100.34 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 465 -> 373 s, shuffle 2.04 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.50 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -21,7 +21,8 @@ The texts are split into words and matched with the tree once for all waves, and
 the longest context before each token, which also tells the word before, and the other words' hashes.
 
 Counts, look-ups and their answers travel in parcels: compressed Arrow tables, one for each shard
-that a batch of them is bound for. In histories and look-ups, common words go by their rank.
+that a batch of them is bound for. In histories and look-ups, common words go by their rank,
+and a document by the number that it was saved with.
 """
 
 from __future__ import annotations
@@ -41,7 +42,6 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.branches import Branches, Histories, Wave, encode_histories
 from fleetgauge.llm.contexts import (
-    END,
     ROOT,
     TRUST_LEVELS,
     ContextTree,
@@ -56,6 +56,7 @@ from fleetgauge.llm.contexts import (
 )
 from fleetgauge.llm.documents import KEY, keyed_texts, spread
 from fleetgauge.llm.tasks import Batches, limit_text, map_batches, offsets_of, run_starts, save
+from fleetgauge.llm.words import extend_hash
 from fleetgauge.session import session_settings
 from fleetgauge.workspace import Checkpoint, checkpoint
 
@@ -126,21 +127,22 @@ class SuffixTreeModel:
         ignored.
         """
         tree = docs.sparkSession.sparkContext.broadcast(self.tree)
-        with _code_texts(spread(keyed_texts(docs), *KEY), tree) as coded:
-            parts = [*self._tree_scores(coded.rows, tree), *self._branch_scores(coded.rows, tree)]
+        texts = spread(keyed_texts(docs), *KEY)
+        # The numbers are saved before they are used, so a repeated task cannot mix them up.
+        with _code_texts(texts.withColumn("row", F.monotonically_increasing_id()), tree) as coded:
+            parts = [
+                _coded_documents(coded.rows),
+                *self._tree_scores(coded.rows, tree),
+                *self._branch_scores(coded.rows, tree),
+            ]
         both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        sums = both.groupBy(KEY).agg(*(F.sum(n).alias(n) for n in both.columns[len(KEY) :]))
-        # Repeated rows have been added together, and are told apart by their number of end tokens.
-        return sums.withColumn("repeat", F.explode(F.sequence(F.lit(1), "ends"))).selectExpr(
-            "doc_id",
-            *(f"{name} div ends AS {name}" for name in ("n_tokens", "n_known")),
-            *(f"{name} / ends AS {name}" for name in ("base_score", "score")),
-        )
+        sums = (F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score"))
+        return both.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *sums).drop("row")
 
     def _tree_scores(self, coded: DataFrame, tree: Broadcast[ContextTree]) -> Iterator[DataFrame]:
         """What the tree alone gives each document. With waves, half the shards answer at a time."""
         counts, copies = _copy_busy_shards(self.counts, self.shards, self.train_tokens)
-        figures = "ends long, n_tokens long, n_known long, base_score double, score double"
+        figures = "n_known long, base_score double, score double"
         turns = min(2, len(self.branches))
         for first, stop in pairwise(self.shards * turn // turns for turn in range(turns + 1)):
             answering = range(first, stop)
@@ -250,26 +252,41 @@ def _candidate_tree(
 
 
 def _code_texts(texts: DataFrame, tree: Broadcast[ContextTree]) -> Checkpoint:
-    """A parcel for each batch of texts, with their other columns and their numbers of tokens."""
+    """Two parcels for each batch of texts: its other columns with n_tokens, and its tokens."""
 
     def code(batches: Batches) -> Batches:
         for batch in limit_text(batches, _BATCH_BYTES):
             tokens, counts = tokens_of(batch["text"])
             nodes = tree.value.longest_contexts(tokens)
             rare = tokens.compress(np.roll(nodes, -1) == ROOT)
-            arrays = {name: batch[name] for name in batch.column_names if name != "text"}
-            arrays |= {"counts": counts, "nodes": nodes, "rare": rare}
-            yield pa.record_batch({"parcel": [_pack_arrays(arrays, compression=None)]})
+            documents = pa.table(batch).drop_columns("text").append_column("n_tokens", [counts])
+            arrays = {"nodes": nodes, "rare": rare}
+            yield pa.record_batch(
+                [[_pack(documents)], [_pack_arrays(arrays, compression=None)]],
+                ["documents", "parcel"],
+            )
 
-    return _save_parcels(map_batches(texts, code, "parcel binary"))
+    return _save_parcels(map_batches(texts, code, "documents binary, parcel binary"))
 
 
-def _coded_texts(batches: Batches) -> Iterator[tuple[dict[str, pa.Array], np.ndarray, np.ndarray]]:
-    """Each parcel of `_code_texts`, its tokens' longest contexts, and the rare tokens' hashes."""
+def _coded_texts(batches: Batches) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Each batch's documents, their tokens' longest contexts, and the rare tokens' hashes."""
     for batch in batches:
-        for parcel in batch["parcel"]:
-            texts = _arrays(_unpack(parcel))
-            yield texts, texts["nodes"].to_numpy(), texts["rare"].to_numpy()
+        for documents, parcel in zip(batch["documents"], batch["parcel"]):
+            tokens = _arrays(_unpack(parcel))
+            yield _unpack(documents), tokens["nodes"].to_numpy(), tokens["rare"].to_numpy()
+
+
+def _coded_documents(coded: DataFrame) -> DataFrame:
+    """row, doc_id and n_tokens of the numbered texts, saved apart from their tokens."""
+
+    def unpack(batches: Batches) -> Batches:
+        for batch in batches:
+            for documents in batch["documents"]:
+                yield from _unpack(documents).select(["row", "doc_id", "n_tokens"]).to_batches()
+
+    schema = "row long, doc_id long, n_tokens long"
+    return save(map_batches(coded.select("documents"), unpack, schema)).rows
 
 
 def _count_tokens(coded: DataFrame, tree: Broadcast[ContextTree], shards: int) -> DataFrame:
@@ -278,7 +295,7 @@ def _count_tokens(coded: DataFrame, tree: Broadcast[ContextTree], shards: int) -
     def count(batches: Batches) -> Batches:
         for _, nodes, rare in _coded_texts(batches):
             counts = tally_coded(tree.value, tree.value.codes(nodes), rare, nodes)
-            pieces = _split_by_shard(counts, "token", shards)
+            pieces = _split_by_token(counts, shards)
             source = TaskContext.get().partitionId()
             yield _parcels((shard, source, False, _pack(piece)) for shard, piece in pieces)
 
@@ -400,7 +417,7 @@ def _ask_tree(
     def ask(batches: Batches) -> Batches:
         for shard, asker, _, _ in _with_answers(batches):
             parcels = []
-            for number, asked in _split_by_shard(asker.questions(left_out), "token", shards):
+            for number, asked in _split_by_token(asker.questions(left_out), shards):
                 arrays = {name: asked[name].to_numpy() for name in asked.column_names}
                 parcel = _pack_arrays({**arrays, "asker": [shard], "number": [number]})
                 parcels.append((number, shard % copies.get(number, 1), True, parcel))
@@ -503,8 +520,7 @@ def _score_histories(
             gained = lifts(histories.words.take(histories.bounds[:-1]), nodes)
             sums = np.add.reduceat(gained, _first_tokens(arrays))
             if (changed := np.flatnonzero(sums)).size:
-                keys = (arrays[name].take(changed) for name in KEY)
-                yield pa.table([*keys, sums[changed]], [*KEY, "score"])
+                yield pa.table({"row": arrays["row"].take(changed), "score": sums[changed]})
 
 
 def _copy_busy_shards(
@@ -520,16 +536,16 @@ def _copy_busy_shards(
     return counts.select("shard", part, F.lit(False), "parcel"), dict(busiest.take(_BUSIEST_SHARDS))
 
 
-def _rows_of_tokens(texts: Mapping[str, pa.Array]) -> np.ndarray:
-    counts = texts["counts"].to_numpy()
+def _rows_of_tokens(texts: pa.Table) -> np.ndarray:
+    counts = texts["n_tokens"].to_numpy()
     return np.repeat(np.arange(len(counts), dtype=np.min_scalar_type(len(counts))), counts)
 
 
-def _documents(texts: Mapping[str, pa.Array], rows: np.ndarray) -> dict[str, pa.Array]:
-    """The key of the document and the number of tokens, for each run of equal `rows`."""
+def _documents(texts: pa.Table, rows: np.ndarray) -> dict[str, np.ndarray]:
+    """The number of the document and that of its tokens, for each run of equal `rows`."""
     starts = run_starts(rows)
-    owners, counts = pa.array(rows[starts]), pa.array(narrowed(np.diff(starts, append=len(rows))))
-    return {**{name: texts[name].take(owners) for name in KEY}, "counts": counts}
+    counts = narrowed(np.diff(starts, append=len(rows)))
+    return {"row": texts["row"].to_numpy().take(rows[starts]), "counts": counts}
 
 
 def _first_tokens(documents: Mapping[str, pa.Array]) -> np.ndarray:
@@ -565,14 +581,14 @@ def _sum_by_document(parcels: DataFrame, shards: int, score: Callable, figures:
     """Add up for each document the `figures` that `score` makes of parcels sorted by shard."""
     shards = max(parcels.sparkSession.sparkContext.defaultParallelism, shards // _SHARDS_PER_SUM)
     answers = map_batches(parcels, partial(_answer, score, shards), _PARCELS)
-    schema = f"doc_id long, text_hash long, {figures}"
-    return map_batches(_by_shard(answers, shards), _add_answers, schema)
+    return map_batches(_by_shard(answers, shards), _add_answers, f"row long, {figures}")
 
 
 def _answer(score: Callable, shards: int, batches: Batches) -> Batches:
-    """What each shard adds to the scores of each document, dealt out by the documents' hashes."""
+    """What each shard adds to the scores of each document, dealt out by a hash of its number."""
     for sums in _in_chunks(score(batches)):
-        pieces = _split_by_shard(sums, "text_hash", shards)
+        hashes = extend_hash(sums["row"].to_numpy().view(np.uint64), np.uint64(0))
+        pieces = _split_by_shard(sums, hashes, shards)
         yield _parcels((shard, 0, False, _pack(piece)) for shard, piece in pieces)
 
 
@@ -580,8 +596,8 @@ def _add_answers(batches: Batches) -> Batches:
     for _, parcels in _groups(batches):
         totals = []
         for chunk in _in_chunks(table for _, table in parcels):
-            documents = pa.concat_tables([*totals, chunk]).group_by(KEY, use_threads=False)
-            sums = documents.aggregate([(name, "sum") for name in chunk.column_names[len(KEY) :]])
+            documents = pa.concat_tables([*totals, chunk]).group_by("row", use_threads=False)
+            sums = documents.aggregate([(name, "sum") for name in chunk.column_names[1:]])
             totals = [sums.rename_columns(chunk.column_names)]
         yield from totals[0].to_batches()
 
@@ -602,13 +618,11 @@ def _score_requests(
             base_score = add_up(of_root[entries])
             gained = add_up(lifts(tokens, tree.value.states.take(asked["nodes"].to_numpy())))
             sums = {
-                "ends": add_up(tokens == END, dtype=np.int64),
-                "n_tokens": asked["counts"].cast(pa.int64()),
                 "n_known": add_up(entries >= 0, dtype=np.int64),
                 "base_score": base_score,
                 "score": base_score + gained,
             }
-            yield pa.table({**{name: asked[name] for name in KEY}, **sums})
+            yield pa.table({"row": asked["row"], **sums})
 
 
 def _with_counts(batches: Batches) -> Iterator[tuple[pa.Table, Iterator[pa.Table]]]:
@@ -664,9 +678,15 @@ def _joined(tables: Sequence[pa.Table]) -> pa.Table:
     return pa.concat_tables(tables, promote_options="permissive")
 
 
-def _split_by_shard(table: pa.Table, by: str, shards: int) -> Iterator[tuple[int, pa.Table]]:
-    """Cut a table into the shards' ranges of a column of hashes. Their rows keep their order."""
-    numbers = shard_numbers(table[by].to_numpy().view(np.uint64), shards)
+def _split_by_token(table: pa.Table, shards: int) -> Iterator[tuple[int, pa.Table]]:
+    return _split_by_shard(table, table["token"].to_numpy(), shards)
+
+
+def _split_by_shard(
+    table: pa.Table, hashes: np.ndarray, shards: int
+) -> Iterator[tuple[int, pa.Table]]:
+    """Cut a table into the shards' ranges of its rows' `hashes`. The rows keep their order."""
+    numbers = shard_numbers(hashes, shards)
     numbers = numbers.astype(np.min_scalar_type(shards))
     if (numbers[1:] < numbers[:-1]).any():
         order = np.argsort(numbers, kind="stable")

@@ -216,6 +216,19 @@ def test_only_words_beyond_the_vocabulary_are_shuffled_as_hashes(documents, shuf
     assert hashes and hashes.isdisjoint(ranked)
 
 
+def test_ids_stay_out_of_the_look_ups_and_odd_rows_keep_their_scores(documents, shuffled):
+    rng = random.Random(17)
+    rows = [(n, phrased(rng)) for n in range(50)] + odd_documents(200) * 2
+    plain, docs = PlainTree([text for _, text in rows], 4), documents(rows)
+
+    model = fit_suffix_tree(docs, min_share=1.0)
+    found = sorted(map(tuple, model.score(docs).collect()), key=str)
+    expected = sorted(((doc_id, *plain.describe(text)) for doc_id, text in rows), key=str)
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    assert [row[3:] for row in found] == [pytest.approx(row[3:], rel=1e-9) for row in expected]
+    assert not any({"doc_id", "text_hash"} & set(table.column_names) for table in shuffled)
+
+
 @pytest.mark.parametrize("count", [127, 128, 2**15 - 1, 2**15, 2**31 - 1, 2**31])
 def test_narrow_counts_add_up_without_overflow(count):
     once = tally(np.array([7], np.uint64), np.array([200]), np.array([count]))
