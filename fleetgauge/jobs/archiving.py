@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.numbers import or_zero
 from fleetgauge.functions.times import hour_start, utc_date
 from fleetgauge.operators.quality import flow_status
-from fleetgauge.operators.repeats import merge_repeats
+from fleetgauge.operators.repeats import count_repeats, merge_repeats
 from fleetgauge.sinks.datasets import day_folders, extend_folders, hour_folders, write_folders
 from fleetgauge.sources.archive import FLOW_METER, Paths, read_all_meters
 from fleetgauge.storage import Storage, literal
+from fleetgauge.workspace import checkpoint
 
 # In this order a file holds each resource's id once, however large the fleet is.
 _SAMPLE_ORDER = ("resource_id", "ts")
@@ -64,21 +65,26 @@ def compact_samples(spark: SparkSession, paths: Paths, out_dir: str) -> DataFram
     """
     hourly, root = read_all_meters(spark, paths), f"{out_dir}/daily_archive"
     day = ["counter_name", utc_date().alias("sample_date")]
-    rows = hourly
+    folders = {"meter": F.col("counter_name"), **day_folders()}
+    rows, order = hourly.withColumns(folders), [*folders, *_SAMPLE_ORDER]
+
+    def counted(placed: DataFrame) -> DataFrame:
+        return count_repeats(placed, order, "recorded_at", "counter_name", *day_folders())
+
+    # One count of the hourly files names their days, sizes the merge and gives rows_before.
+    sizes = hourly_sizes = checkpoint(counted(rows)).rows
     if Storage(spark).glob(f"{literal(root)}/meter=*"):
         dated = spark.read.schema(hourly.schema).parquet(literal(root))
-        touched = hourly.withColumns(day_folders()).select("counter_name", *day_folders()).distinct(
-            
-        )
-        rows = hourly.union(
-            dated.join(touched, touched.columns, "left_semi").select(hourly.columns)
-        )
-    folders = {"meter": F.col("counter_name"), **day_folders()}
-    placed = rows.withColumns(folders)
-    kept = merge_repeats(placed, [*folders, *_SAMPLE_ORDER], "recorded_at", F.min).drop(*folders)
+        touched = hourly_sizes.select("counter_name", *day_folders()).distinct()
+        stored = dated.join(touched, touched.columns, "left_semi").select(hourly.columns)
+        stored = stored.withColumns(folders)
+        rows, sizes = rows.union(stored), sizes.union(counted(stored))
+    kept = merge_repeats(rows, order, "recorded_at", F.min, sizes).drop(*folders)
     write_folders(kept, root, folders, rebalance=False, order=_SAMPLE_ORDER)
 
-    before = hourly.groupBy(*day).agg(F.count("*").alias("rows_before"))
+    before = hourly_sizes.groupBy(
+        "counter_name", F.make_date(*day_folders()).alias("sample_date")
+    ).agg(F.sum("count").alias("rows_before"))
     after = (
         _read_back(kept, root)
         .groupBy(*day)

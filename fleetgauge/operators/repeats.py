@@ -10,11 +10,21 @@ from pyspark.sql import functions as F
 from fleetgauge.operators import skew
 
 ROWS_PER_FILE = 1_000_000
-_COUNTERS = 1024
+
+
+def count_repeats(
+    rows: DataFrame, order: Sequence[str], value: str, *by: Column | str
+) -> DataFrame:
+    """The `sizes` for `merge_repeats`, with their `count` broken down by the caller's columns."""
+    return skew.count_by_hash(rows, _keys(rows, order, value), *by)
 
 
 def merge_repeats(
-    rows: DataFrame, order: Sequence[str], value: str, pick: Callable[[str], Column]
+    rows: DataFrame,
+    order: Sequence[str],
+    value: str,
+    pick: Callable[[str], Column],
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Make one row of all that differ only in `value`, with its `pick`: `F.min` or `F.max`.
 
@@ -24,17 +34,17 @@ def merge_repeats(
 
     No range can cut through the repeats of one row. Rows are therefore first counted by their
     hash, and those of a counter that stands out are merged beforehand, starting where they lie.
+    A caller that counts the rows anyway can spare that pass with the `sizes` of `count_repeats`.
     """
-    keys = [*order, *(name for name in rows.columns if name not in (*order, value))]
+    keys = _keys(rows, order, value)
 
     def merged(part: DataFrame) -> DataFrame:
         return part.groupBy(*keys).agg(pick(value).alias(value)).select(*rows.columns)
 
-    counter = F.pmod(F.xxhash64(*keys), F.lit(_COUNTERS))
-    counts = dict(rows.groupBy(counter).count().collect())
-    total, thinned = sum(counts.values()), rows
-    if crowded := [n for n in counts if counts[n] > total / _COUNTERS + skew.CROWDED_ROWS]:
-        is_crowded = counter.isin(crowded)
-        thinned = rows.where(~is_crowded).union(merged(rows.where(is_crowded)))
+    thinned, total = skew.thin_crowded(rows, keys, merged, sizes)
     tasks = skew.task_count(rows.sparkSession, total, ROWS_PER_FILE)
     return merged(thinned.repartitionByRange(tasks, *keys))
+
+
+def _keys(rows: DataFrame, order: Sequence[str], value: str) -> list[str]:
+    return [*order, *(name for name in rows.columns if name not in (*order, value))]

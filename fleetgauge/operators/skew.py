@@ -25,6 +25,7 @@ MAX_FILTER_VALUES = 200
 
 _ROWS_WORTH_A_TASK = 20_000
 _LOOKUP_ROWS_PER_TASK = 500_000
+_COUNTERS = 1024
 
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
@@ -109,6 +110,34 @@ def split_by_size(
     return ordinary(others).unionByName(crowded(own))
 
 
+def count_by_hash(rows: DataFrame, keys: Sequence[Column | str], *by: Column | str) -> DataFrame:
+    """The `count` of rows for each of a fixed number of counters that `keys` hash to, and `by`."""
+    return rows.groupBy(*by, _counter(keys).alias("counter")).count()
+
+
+def thin_crowded(
+    rows: DataFrame, keys: Sequence[Column | str], thin: Transform, sizes: DataFrame | None = None
+) -> tuple[DataFrame, int]:
+    """`rows` with `thin` applied to those of all crowded keys, and their number before that.
+
+    The rows are first counted by `count_by_hash`, unless the caller has those `sizes` already.
+    `thin` gets the whole of each counter that stands out, and thus some ordinary keys too.
+    """
+    if sizes is None:
+        counts = dict(count_by_hash(rows, keys).collect())
+    else:
+        counts = dict(sizes.groupBy("counter").sum("count").collect())
+    total = sum(counts.values())
+    if crowded := [n for n in counts if counts[n] > total / _COUNTERS + CROWDED_ROWS]:
+        is_crowded = _counter(keys).isin(crowded)
+        rows = rows.where(~is_crowded).union(thin(rows.where(is_crowded)))
+    return rows, total
+
+
+def _counter(keys: Sequence[Column | str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_COUNTERS))
+
+
 @dataclass(frozen=True)
 class Running:
     """An aggregate over the rows of a key up to the current one, or from it on if `reverse`.

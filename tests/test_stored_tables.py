@@ -103,6 +103,29 @@ def test_compacting_a_part_of_a_day_keeps_the_rest(spark, table, tmp_path):
         assert_rows(days.select("rows_before", "rows_after"), [(read, 10)])
 
 
+def test_compaction_counts_the_hourly_files_once(spark, table, tmp_path, monkeypatch):
+    rows = [sample(None, None, at()), sample("a", 1.0, at()), sample("a", 2.0, NEXT_DAY)] * 2
+    archiving.store_samples(table("samples", [*rows, sample("a", 1.0, None)]), f"{tmp_path}/hourly")
+    reads, read_all_meters = spark.sparkContext.accumulator(0), archiving.read_all_meters
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    def watched(*arguments):
+        hourly = read_all_meters(*arguments)
+        return hourly.mapInArrow(counted, hourly.schema)
+
+    monkeypatch.setattr(archiving, "read_all_meters", watched)
+    expected = [(at().date(), 4, 2, 1.0), (NEXT_DAY.date(), 2, 1, 2.0)]
+    for runs in (1, 2):
+        days = archiving.compact_samples(spark, all_paths(f"{tmp_path}/hourly"), str(tmp_path))
+        assert_rows(days.drop("counter_name", "last_recorded_at"), expected)
+        # Once to count and once to merge: rows that fit one task need no search for ranges.
+        assert reads.value == runs * 2 * len(rows)
+
+
 def test_a_stop_while_a_file_is_replaced_leaves_the_earlier_one(spark, tmp_path):
     storage, path = Storage(spark), f"{tmp_path}/report.txt"
     for text in ("first", "second"):
