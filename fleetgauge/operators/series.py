cpu_regular_series: resample ordinary readings in one shuffle

Symptom: Readings were shuffled by instant, by grid cell and by resource, and the first two steps hardly thin a series that reports once per cell.
Evidence: For 6.07 million samples the three exchanges wrote and read 150, 143 and 90 MB, and a task held up to 92 MB.
Fix: Shuffle once, in sorted order, by resource and block of time, each block with the gap before it. Only blocks that a first count finds crowded still take the two thinning steps.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 454 -> 308 s, shuffle 4.52 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.33 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 1786 -> 1097 s, shuffle 29.96 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 7.96 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 470 -> 671 MB; with hot keys, at 1 GB of input CPU 380 -> 291 s, shuffle 3.77 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 1.32 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -11,12 +11,23 @@ from fleetgauge.functions.times import HOUR, MINUTE, SECOND, micros, micros_betw
 from fleetgauge.operators.meters import cpu_samples, finite_cpu_samples
 from fleetgauge.operators.ordered import time_slices, trailing_tasks, with_trailing_sums
 from fleetgauge.operators.percentiles import exact_percentiles, median_and_spread
-from fleetgauge.operators.skew import join_skewed, running_max, split_by_size, with_running
+from fleetgauge.operators.skew import (
+    join_skewed,
+    running_max,
+    split_by_size,
+    task_count,
+    thin_crowded,
+    with_running,
+)
 from fleetgauge.workspace import checkpoint
 
 # Scales a median absolute deviation to the standard deviation of normally distributed data.
 MAD_TO_SIGMA = 0.6745
 
+# A series is resampled in blocks of so many gaps. The readings of the last are shuffled twice.
+GAPS_PER_BLOCK = 48
+RESAMPLED_ROWS_PER_TASK = 250_000
+
 
 def cpu_trailing_average(samples: DataFrame, length: timedelta = HOUR) -> DataFrame:
     """At every moment a resource reported, its mean CPU over the preceding `length`."""
@@ -89,17 +100,28 @@ def cpu_regular_series(
 ) -> DataFrame:
     """Resample CPU readings to a clock grid, drawing straight lines over gaps up to `max_gap`.
 
-    Only the first and last reading between two grid times matter, so a series is cut down to
-    those before it is sorted.
+    One shuffle deals a series out in blocks of time, each with the readings of the `max_gap`
+    before it. Rows enter it in order, so that their repeated ids compress. The blocks are counted
+    in a first pass, and crowded ones are cut down to the readings that matter.
     """
-    reading = F.struct("ts", "cpu_util")
+    length = GAPS_PER_BLOCK * max(step, max_gap)
+    own_block = slot_number("ts", length)
+    cpu, total = thin_crowded(
+        cpu_samples(samples), ["resource_id", own_block], lambda part: _cell_ends(part, step)
+    )
+    last_block = slot_number(F.timestamp_micros(F.unix_micros("ts") + micros(max_gap)), length)
+    tasks = task_count(samples.sparkSession, total, RESAMPLED_ROWS_PER_TASK)
+    in_order = Window.partitionBy("resource_id", "block").orderBy("ts")
+    at_instant = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    opens_cell = ~slot_number("before.ts", step).eqNullSafe(F.col("cell"))
     cells = (
-        cpu_samples(samples)
-        .groupBy("resource_id", "ts")
-        .agg(F.avg("cpu_util").alias("cpu_util"))
-        .groupBy("resource_id", slot_number("ts", step).alias("cell"))
-        .agg(F.min(reading).alias("after"), F.max(reading).alias("last"))
-        .withColumn("before", F.lag("last").over(Window.partitionBy("resource_id").orderBy("cell")))
+        cpu.sortWithinPartitions("resource_id", "ts")
+        .withColumn("block", F.explode(F.sequence(own_block, last_block)))
+        .repartition(tasks, "resource_id", "block")
+        .withColumn("after", F.struct("ts", F.avg("cpu_util").over(at_instant).alias("cpu_util")))
+        .withColumn("before", F.lag("after").over(in_order))
+        .withColumn("cell", slot_number("ts", step))
+        .where(opens_cell & (F.col("block") == own_block))
     )
     bridged = micros_between("before.ts", "after.ts") <= micros(max_gap)
     first_cell = F.when(bridged, slot_number("before.ts", step) + 1).otherwise(F.col("cell"))
@@ -118,6 +140,18 @@ def cpu_regular_series(
     )
 
 
+def _cell_ends(cpu: DataFrame, step: timedelta) -> DataFrame:
+    """The mean readings at the first and at the last instant between each two grid times."""
+    reading = F.struct("ts", "cpu_util")
+    return (
+        cpu.groupBy("resource_id", "ts")
+        .agg(F.avg("cpu_util").alias("cpu_util"))
+        .groupBy("resource_id", slot_number("ts", step))
+        .agg(F.array(F.min(reading), F.max(reading)).alias("ends"))
+        .select("resource_id", F.inline(F.array_distinct("ends")))
+    )
+
+
 def cpu_overload_episodes(
     samples: DataFrame,
     threshold: float = 90.0,

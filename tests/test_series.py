@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
-from statistics import correlation
+from collections import defaultdict
+from datetime import timedelta
+from itertools import combinations, pairwise
+from statistics import correlation, mean
 
 import pytest
 
@@ -43,6 +45,33 @@ def test_resampling_bridges_short_gaps_only(readings):
     assert_rows(grid.drop("resource_id"), [*bridged, (at(70), 7.0, False)])
 
 
+def test_resampling_shuffles_ordinary_readings_once(readings, capsys):
+    series.cpu_regular_series(readings((5, 0.0), (35, 30.0))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+@pytest.mark.usefixtures("either_key_size")
+@pytest.mark.parametrize(("step", "max_gap"), [(10, 30), (7, 25), (60, 5), (10, 0)])
+def test_resampling_is_seamless_across_blocks(table, monkeypatch, step, max_gap):
+    monkeypatch.setattr(series, "GAPS_PER_BLOCK", 2)
+    chance, volumes = random.Random(6), defaultdict(list)
+    rows = [sample(None, 1.0, at()), sample("a", 1.0, None), sample("a", 1.0, at(), "CPU_Util")]
+    for minute in chance.choices(range(-900, 900), k=150):
+        for volume in chance.choices([None, 5.0, 5.0, 80.0], k=chance.randint(1, 3)):
+            rows += [sample(rid, volume, at(minute)) for rid in "aA"]
+            volumes[minute].append(volume or 0.0)
+
+    line = {minute: (mean(values), False) for minute, values in volumes.items()}
+    for start, end in pairwise(sorted(volumes)):
+        if end - start <= max_gap:
+            first, slope = line[start][0], (line[end][0] - line[start][0]) / (end - start)
+            line |= {m: (first + slope * (m - start), True) for m in range(start + 1, end)}
+    on_grid = [minute for minute in line if at(minute).timestamp() % (60 * step) == 0]
+    spans = timedelta(minutes=step), timedelta(minutes=max_gap)
+    grid = series.cpu_regular_series(table("samples", rows), *spans)
+    assert_rows(grid, [(rid, at(minute), *line[minute]) for rid in "aA" for minute in on_grid])
+
+
 def test_a_dip_or_a_pause_ends_an_overload(readings):
     long_enough = (0, 90.0), (15, 10.0), (15, 96.0), (20, 99.0), (21, 89.9)
     dipped = (22, 95.0), (35, 95.0), (46, 5.0), (47, 95.0)
